@@ -1,0 +1,292 @@
+"""One boosted-tree model over the rows of all series, trained in a few passes over sharded data.
+
+Growing tree after tree, level by level, takes one Spark job per level of every tree: 1,500 jobs for 300
+trees of depth 5, each moving histograms. Here all trees of all candidates grow together instead.
+
+Splits take one pass per level. Every shard boosts through the trees as far as they are decided, tries its
+own best split at each open node and nominates it. Spark counts the nominations and the most frequent one
+wins, much as in Meng et al., "A Communication-Efficient Parallel Algorithm for Decision Tree" (NIPS 2016).
+
+Leaf values are exact over all rows, and take one pass per few dozen trees. Under squared loss, what a tree
+leaves of the residuals in a later tree's leaf follows from the number of rows that their leaves share. So
+the shards add up those overlaps, and the values are then solved for one tree after another.
+
+No pass keeps state on the executors: a lost task rereads its shard. What is collected is bounded by the
+number of tree nodes.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from queuecast.models.ensemble import Model, stored_trees
+from queuecast.models.settings import SEED, Settings
+from queuecast.models.shards import Block, Shards
+from queuecast.models.trees import (
+    MIN_GAIN,
+    WORKING_SET,
+    Splits,
+    boost,
+    find_leaves,
+    leaf_values,
+    level_nodes,
+    sample_columns,
+)
+from queuecast.operators.splits import Period
+
+# With a small learning rate, successive trees face nearly the same residuals. Shards then take turns: each
+# nominates for every n-th tree and takes steps n times as long, up to this learning rate.
+TURN_RATE = 0.2
+# The overlap table of a pass has half the square of this many cells.
+LEAVES_PER_PASS = 1600
+# The most overlap tables that one task adds up.
+FAN_IN = 128
+
+
+class Fit(NamedTuple):
+    """A model and, shaped (trees, leaves), what each leaf held in training and the value it got."""
+
+    model: Model
+    rows: np.ndarray
+    residual_sums: np.ndarray
+    values: np.ndarray
+
+
+@dataclass
+class Family:
+    """The fits on one period that differ only in depth and number of trees.
+
+    They share their splits: a smaller model is the top levels of the first trees. `settings` are the largest
+    model's. `residual_sums` and `values` are shaped (depths, trees, leaves) and, like `rows`, are kept per
+    leaf of the deepest trees.
+    """
+
+    number: int
+    period: int
+    settings: Settings
+    depths: list[int]
+
+    def __post_init__(self):
+        trees, leaves = self.settings.n_estimators, 2**self.settings.max_depth
+        self.splits = Splits.none(trees, depth=self.settings.max_depth)
+        self.rows = np.zeros((0, leaves), np.int64)
+        self.residual_sums = self.values = np.zeros((len(self.depths), 0, leaves))
+
+
+def fit_pooled(
+    examples: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    period: Period,
+    settings: Settings = Settings(),
+    seed: int = SEED,
+) -> Fit:
+    """Fit one model to the `examples` in `period`, which have `label` and no missing feature."""
+    return fit_candidates(Shards(examples, keys, features, [period], seed), [settings], seed)[0][0]
+
+
+def fit_candidates(shards: Shards, candidates: Sequence[Settings], seed: int = SEED) -> list[list[Fit]]:
+    """Fit every candidate on every period of `shards`. The result is indexed by period, then candidate.
+
+    A fit is the same whichever other candidates accompany it.
+    """
+    relatives = defaultdict(list)
+    for candidate in candidates:
+        candidate.check()
+        relatives[family_trait(candidate)].append(candidate)
+    families = {}
+    for period in range(len(shards.periods)):
+        for trait, members in relatives.items():
+            largest, depths = Settings(*map(max, zip(*members))), sorted({member.max_depth for member in members})
+            families[period, trait] = Family(len(families), period, largest, depths)
+
+    deepest = max(candidate.max_depth for candidate in candidates)
+    for level in range(deepest):
+        _elect_splits(shards, list(families.values()), level, seed)
+    step = max(1, LEAVES_PER_PASS >> deepest)
+    for first in range(0, max(candidate.n_estimators for candidate in candidates), step):
+        _solve_leaves(shards, list(families.values()), first, first + step)
+    return [
+        [_extract(shards, families[period, family_trait(candidate)], candidate, seed) for candidate in candidates]
+        for period in range(len(shards.periods))
+    ]
+
+
+def family_trait(settings: Settings) -> tuple[float, ...]:
+    """Candidates with the same trait cost little more to fit than the largest of them alone."""
+    return settings.learning_rate, settings.colsample_bytree, settings.reg_lambda, settings.reg_alpha
+
+
+def _elect_splits(shards: Shards, families: list[Family], level: int, seed: int) -> None:
+    """Decide one level of every tree: the most nominated split wins, then the one that gained most."""
+    voters = shards.count
+
+    def nominate(shard: int, blocks: list[Block], assigned: list[Family]) -> Iterator[pa.RecordBatch]:
+        for group in _side_by_side(assigned, blocks):
+            yield _nominations(group, [blocks[family.period] for family in group], level, shard, voters, seed)
+
+    growing = [family for family in families if family.settings.max_depth > level]
+    elected = (
+        shards.map(nominate, growing, "family bigint, node bigint, feature smallint, cut smallint, gain float")
+        .groupBy("family", "node", "feature", "cut")
+        .agg(F.count("*").alias("votes"), F.max("gain").alias("gain"))
+        .groupBy("family", "node")
+        .agg(F.max(F.struct("votes", "gain", "feature", "cut")).alias("winner"))
+        .select("family", "node", "winner.feature", "winner.cut")
+    )
+    for number, won in elected.toArrow().to_pandas().groupby("family"):
+        families[number].splits.feature.put(won["node"], won["feature"])
+        families[number].splits.cut.put(won["node"], won["cut"])
+
+
+def _side_by_side(families: list[Family], blocks: list[Block]) -> Iterator[list[Family]]:
+    """Groups of families that can be boosted in one go and together fit the working set."""
+    alike = defaultdict(list)
+    for family in families:
+        if blocks[family.period].share:
+            alike[family.settings._replace(reg_lambda=0, reg_alpha=0)].append(family)
+    size = max(1, WORKING_SET // max(len(block.residual) for block in blocks))
+    for group in alike.values():
+        yield from (group[first : first + size] for first in range(0, len(group), size))
+
+
+def _nominations(
+    group: list[Family], blocks: list[Block], level: int, shard: int, voters: int, seed: int
+) -> pa.RecordBatch:
+    """One shard's best split, at `level`, for every open node of the trees whose turn it has."""
+    shared = group[0].settings
+    turns = max(1, min(voters, int(TURN_RATE / shared.learning_rate)))
+    turn = slice(shard % turns, None, turns)
+    decided = [family.splits.at(turn, slice(level_nodes(level).stop)) for family in group]
+    splits = Splits(*(np.stack(arrays, axis=1) for arrays in zip(*decided)))
+    # The penalties are meant for all rows, so a shard applies its share of them.
+    lineup = [
+        family.settings._replace(
+            learning_rate=1 - (1 - shared.learning_rate) ** turns,
+            reg_lambda=family.settings.reg_lambda * block.share,
+            reg_alpha=family.settings.reg_alpha * block.share,
+        )
+        for family, block in zip(group, blocks)
+    ]
+    codes, residuals, _ = zip(*blocks)
+    gains, _ = boost(codes, residuals, lineup, splits, sample_columns(len(codes[0]), shared, seed)[turn], level)
+    found = tree, member, node = np.nonzero(gains > MIN_GAIN)
+    return pa.record_batch(
+        {
+            "family": np.array([family.number for family in group])[member],
+            "node": np.ravel_multi_index((turn.start + tree * turns, node), group[0].splits.feature.shape),
+            "feature": splits.feature[found],
+            "cut": splits.cut[found].astype(np.int16),
+            "gain": gains[found],
+        }
+    )
+
+
+def _solve_leaves(shards: Shards, families: list[Family], first: int, end: int) -> None:
+    """Set the leaf values of the trees from `first` up to `end`, exactly, from one pass over all rows."""
+    pending = [family for family in families if family.settings.n_estimators > first]
+    plans = {family.number: (family.settings, family.depths) for family in pending}
+    schema = "family bigint, part bigint, arrays binary"
+
+    def measure(shard: int, blocks: list[Block], assigned: list[tuple]) -> Iterator[pa.RecordBatch]:
+        for number, period, splits, values in assigned:
+            if blocks[period].share:
+                yield _pack(number, shard, _leaf_totals(blocks[period], splits, values))
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _pack(key[0].as_py(), key[1].as_py(), _add_up(batches))
+
+    def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _pack(key[0].as_py(), 0, _boost_leaves(*plans[key[0].as_py()], *_add_up(batches)))
+
+    work = [(family.number, family.period, family.splits.at(slice(end)), family.values) for family in pending]
+    totals, parts = shards.map(measure, work, schema), shards.count
+    while parts > FAN_IN:
+        parts = math.ceil(parts / FAN_IN)
+        totals = totals.withColumn("part", F.col("part") % parts).groupBy("family", "part").applyInArrow(add, schema)
+    for solved in totals.groupBy("family").applyInArrow(solve, schema).collect():
+        family, (rows, residual_sums, values) = families[solved.family], pickle.loads(solved.arrays)
+        family.rows = np.concatenate([family.rows, rows])
+        family.residual_sums = np.concatenate([family.residual_sums, residual_sums], axis=1)
+        family.values = np.concatenate([family.values, values], axis=1)
+
+
+def _leaf_totals(block: Block, splits: Splits, values: np.ndarray) -> list[np.ndarray]:
+    """A block's part of what it takes to solve the trees of `splits` that have no `values` yet.
+
+    That is, per leaf: its rows, their residuals after the solved trees for each depth, and how many of them
+    are in each leaf of every earlier unsolved tree.
+    """
+    solved, width = values.shape[1:]
+    residuals = np.tile(block.residual, (len(values), 1))
+    for leaves in find_leaves(block.codes, splits.at(slice(solved))):
+        for residual, value in zip(residuals, values):
+            residual -= value.take(leaves).sum(axis=0)
+
+    leaves = np.concatenate([*find_leaves(block.codes, splits.at(slice(solved, None)))])
+    own = leaves % width
+    rows = np.array([np.bincount(leaf, minlength=width) for leaf in own])
+    sums = np.array([[np.bincount(leaf, residual, width) for leaf in own] for residual in residuals])
+    leaves *= width
+    overlaps = [np.bincount((leaves[:tree] + leaf).ravel(), minlength=tree * width**2) for tree, leaf in enumerate(own)]
+    return [rows, sums, np.concatenate(overlaps).astype(np.min_scalar_type(len(block.residual)))]
+
+
+def _boost_leaves(
+    settings: Settings, depths: list[int], rows: np.ndarray, sums: np.ndarray, overlaps: np.ndarray
+) -> list[np.ndarray]:
+    """From the totals over all rows, each leaf's rows, residual sum when its tree is added, and value."""
+    width = rows.shape[1]
+    values = np.zeros(sums.shape)
+    for tree, shared in enumerate(np.split(overlaps, np.arange(len(rows) - 1).cumsum() * width**2)):
+        shared = shared.reshape(tree * width, width).astype(np.float64)
+        for depth, total, value in zip(depths, sums, values):
+            total[tree] -= value[:tree].ravel() @ shared
+            merged = _merge_leaves(total[tree], depth), _merge_leaves(rows[tree], depth)
+            step = leaf_values(*merged, settings.learning_rate, settings.reg_lambda, settings.reg_alpha)
+            value[tree] = np.repeat(step, width >> depth)
+    return [rows, sums, values]
+
+
+def _merge_leaves(totals: np.ndarray, depth: int) -> np.ndarray:
+    """Totals per leaf of deep trees, added up to the leaves of the same trees cut off at `depth`."""
+    return totals.reshape(*totals.shape[:-1], 2**depth, -1).sum(axis=-1)
+
+
+def _pack(family: int, part: int, arrays: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"family": [family], "part": [part], "arrays": [pickle.dumps(arrays)]})
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+    totals = []
+    for batch in batches:
+        for packed in batch["arrays"]:
+            arrays = pickle.loads(packed.as_buffer())
+            totals = totals or [np.zeros(array.shape, np.promote_types(array.dtype, np.int64)) for array in arrays]
+            for total, array in zip(totals, arrays):
+                total += array
+    return totals
+
+
+def _extract(shards: Shards, family: Family, settings: Settings, seed: int) -> Fit:
+    depth, trees = settings.max_depth, slice(settings.n_estimators)
+    variant = family.depths.index(depth)
+    splits = family.splits.at(trees, slice(2**depth - 1))
+    values = family.values[variant, trees, :: 2 ** (family.settings.max_depth - depth)]
+    stored = stored_trees(shards.starts[family.period], splits, values, shards.edges[family.period], shards.features)
+    return Fit(
+        Model(shards.features, settings, seed, stored),
+        _merge_leaves(family.rows[trees], depth),
+        _merge_leaves(family.residual_sums[variant, trees], depth),
+        values,
+    )

@@ -1,0 +1,123 @@
+"""Pooled training rows, dealt into random shards that every pass of a fit reads again."""
+
+from __future__ import annotations
+
+import itertools
+import math
+import operator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from queuecast.models.ensemble import feature_matrix
+from queuecast.models.trees import bin_edges, encode
+from queuecast.operators.splits import Period
+from queuecast.storage.scratch import materialize
+
+BINS = 64
+# Small inputs are cut into up to eight shards. Beyond that, shards fill up to about 50 MB of features.
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 2048, 131_072
+MAX_PARTITIONS = 100_000
+
+
+class Block(NamedTuple):
+    """The rows of one training period in one shard, and the `share` of the period's rows they make up."""
+
+    codes: np.ndarray
+    residual: np.ndarray
+    share: float
+
+
+def shard_count(rows: int) -> int:
+    return max(2, min(8, rows // MIN_SHARD_ROWS), math.ceil(rows / MAX_SHARD_ROWS))
+
+
+def deal_shards(rows: DataFrame, keys: Sequence[str], count: int, seed: int) -> DataFrame:
+    """Give each row one of `count` values of `shard`, by a hash of its series and date, and partition by it."""
+    shard = F.pmod(F.xxhash64(*keys, "date", F.lit(seed)), F.lit(count)).cast("int")
+    return rows.withColumn("shard", shard).repartitionById(min(count, MAX_PARTITIONS), "shard")
+
+
+class Shards:
+    """The examples of one or more training periods, stored once in the shared folder.
+
+    A row's shard follows from a hash of its identity. So shards are alike and evenly filled however skewed
+    the series are, and a fit does not depend on the order of its input or on the size of the cluster.
+    Each period gets its own starting value and bin edges, from its own rows only.
+    """
+
+    def __init__(
+        self, examples: DataFrame, keys: Sequence[str], features: Sequence[str], periods: Sequence[Period], seed: int
+    ):
+        self.features, self.periods = list(features), list(periods)
+        self.count = shard_count(max(period.rows for period in periods))
+        self._flags = [f"in_period_{index}" for index in range(len(periods))]
+        training = examples.where(reduce(operator.or_, (period.holds() for period in periods)))
+        dealt = deal_shards(training, keys, self.count, seed).sortWithinPartitions("shard", *keys, "date")
+        flags = [period.holds().alias(flag) for period, flag in zip(periods, self._flags)]
+        self._rows = materialize(dealt.select("shard", *flags, "label", *features), "shards")
+        means = [F.avg(F.when(F.col(flag), F.col("label"))) for flag in self._flags]
+        self.starts = list(self._rows.agg(*means).first())
+        self.edges = self._agree_on_edges()
+
+    def map(
+        self, work: Callable[[int, list[Block], list], Iterable[pa.RecordBatch]], items: list, schema: str
+    ) -> DataFrame:
+        """Run `work(shard, blocks, items)` on every shard, with one block per period.
+
+        With fewer shards than cores, each shard is read by several tasks that divide the items among them.
+        """
+        features, flags, starts, edges = self.features, self._flags, self.starts, self.edges
+        sizes = [period.rows for period in self.periods]
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        readers = max(1, min(len(items), cores // self.count))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, rows in _whole_shards(batches):
+                blocks = [
+                    Block(encode(part[:-1], edges[period]), part[-1] - starts[period], part.shape[1] / sizes[period])
+                    for period, part in enumerate(_by_period(rows, [*features, "label"], flags))
+                ]
+                yield from work(shard, blocks, items[rows["reader"][0].as_py() :: readers])
+
+        copies = (self._rows.withColumn("reader", F.lit(reader)) for reader in range(readers))
+        return reduce(DataFrame.union, copies).mapInArrow(run, schema)
+
+    def _agree_on_edges(self) -> np.ndarray:
+        """Bin edges shaped (periods, features, edges): the mid-range of the shards' own quantiles."""
+        features, flags = self.features, self._flags
+        edges = np.zeros((len(flags), len(features), BINS - 1))
+
+        def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, rows in _whole_shards(batches):
+                for period, matrix in enumerate(_by_period(rows, features, flags)):
+                    if matrix.size:
+                        own = bin_edges(matrix, BINS).ravel()
+                        yield pa.record_batch({"cell": period * own.size + np.arange(own.size), "edge": own})
+
+        proposals = self._rows.mapInArrow(propose, "cell bigint, edge double")
+        agreed = proposals.groupBy("cell").agg(((F.min("edge") + F.max("edge")) / 2).alias("edge")).toArrow()
+        edges.put(agreed["cell"].to_numpy(), agreed["edge"].to_numpy())
+        return edges
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Regroup batches that are ordered by shard, holding one shard in memory at a time."""
+    pieces = (
+        (shard, batch.filter(pc.equal(batch["shard"], shard)))
+        for batch in batches
+        for shard in batch["shard"].unique().to_pylist()
+    )
+    for shard, group in itertools.groupby(pieces, key=operator.itemgetter(0)):
+        yield shard, pa.Table.from_batches(piece for _, piece in group)
+
+
+def _by_period(rows: pa.Table, columns: Sequence[str], flags: Sequence[str]) -> Iterator[np.ndarray]:
+    matrix = feature_matrix(rows, columns)
+    return (matrix.compress(rows[flag].to_numpy(), axis=1) for flag in flags)
