@@ -69,6 +69,7 @@ TOPICS = {
         per_queue.per_queue_search,
         per_queue.refit_holdout,
         pooled.gbt_fit_and_reload,
+        pooled.gbt_fit,
         pooled.regularized_boosting,
         pooled.walk_forward_backtest,
         pooled.next_week_forecast,

@@ -119,13 +119,24 @@ def labelled(features: DataFrame, framing: Framing) -> DataFrame:
     return features.select("queue_id", "market_id", "date", F.col(framing.label).alias("label"), *framing.features)
 
 
+def is_complete(framing: Framing) -> Column:
+    """Whether a row has every one of the model's features.
+
+    A series' rolling statistics are all present if its longest mean is. Testing only that one lets Spark
+    skip the others in jobs that don't use them.
+    """
+    longest = (f"_{max(framing.spans)}_day_lag_mean", "_day_lag")
+    telling = (name for name in framing.features if "_day_lag" not in name or name.endswith(longest))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in telling))
+
+
 def complete_examples(features: DataFrame, framing: Framing = WEEK_AHEAD) -> DataFrame:
     """The examples with no missing value: queue, date, `label` and the model's features.
 
     Unshifted statistics cover the same day's reservation total, so there a missing total drops the
     example too.
     """
-    return labelled(features, framing).drop("market_id").dropna()
+    return labelled(features, framing).drop("market_id").where(is_complete(framing) & F.col("label").isNotNull())
 
 
 def upcoming_features(calls: DataFrame, reservations: DataFrame, framing: Framing = LEAK_FREE) -> DataFrame:

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from queuecast.functions.numeric import row_sum
-
 # Look-backs of one, two and three weeks.
 SPANS = (7, 14, 21)
 STATISTICS = ("mean", "std", "max", "min")
@@ -50,16 +49,21 @@ def with_window_features(
     observed = F.col(value)
     if dict(series.dtypes)[value] in ("float", "double"):
         observed = F.nanvl(observed, F.lit(None))
-    blocks = {f"block_{i}": F.lag("block", shift + i * size).over(order) for i in range(max(spans) // size)}
+    summary = _summarize_block(observed, order, size)
+    earlier = {
+        f"{part}_{block}": F.lag(part, shift + block * size).over(order)
+        for block in range(max(spans) // size)
+        for part in summary
+    }
     lags = {f"{value}_{span}_day_lag": F.lag(observed, span).over(order) for span in spans}
     statistics = {
-        f"{lag}_{name}": statistic
+        f"{lag}_{name}": F.expr(formula)
         for lag, span in zip(lags, spans)
-        for name, statistic in _combine_blocks([F.col(block) for block in blocks][: span // size], size).items()
+        for name, formula in _combine_blocks(span // size, size).items()
     }
     return (
-        series.withColumns({"block": _summarize_block(observed, order, size), **lags})
-        .withColumns(blocks)
+        series.withColumns({**summary, **lags})
+        .withColumns(earlier)
         .withColumns(statistics)
         .select(*series.columns, *window_feature_names(value, spans))
     )
@@ -104,20 +108,25 @@ def last_rows(series: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return series.withColumn("age", age).where(F.col("age") <= count)
 
 
-def _summarize_block(value: Column, order: WindowSpec, size: int) -> Column:
-    """Sum, variance and extremes of the current row and the ones before it; null unless `size` are present."""
+def _summarize_block(value: Column, order: WindowSpec, size: int) -> dict[str, Column]:
+    """Sum, variance and extremes of the `size` rows up to the current one. The sum is null unless all are present."""
     frame = order.rowsBetween(1 - size, 0)
-    parts = {"sum": F.sum(value.cast("double")), "variance": F.var_pop(value), "max": F.max(value), "min": F.min(value)}
-    summary = F.struct(*(part.over(frame).alias(name) for name, part in parts.items()))
-    return F.when(F.count(value).over(frame) == size, summary)
-
-
-def _combine_blocks(blocks: Sequence[Column], size: int) -> dict[str, Column]:
-    """The statistics of equally long blocks taken together; null if any block is."""
-    rows = size * len(blocks)
-    mean = row_sum(block["sum"] for block in blocks) / rows
-    high = F.when(mean.isNotNull(), F.array_max(F.array(*(block["max"] for block in blocks))))
-    low = F.when(mean.isNotNull(), F.array_min(F.array(*(block["min"] for block in blocks))))
-    squares = size * row_sum(block["variance"] + (block["sum"] / size - mean) ** 2 for block in blocks)
-    std = F.when(high == low, 0.0).otherwise(F.sqrt(squares / (rows - 1)))
-    return dict(zip(STATISTICS, (mean, std, high, low)))
+    return {
+        "block_sum": F.when(F.count(value).over(frame) == size, F.sum(value.cast("double")).over(frame)),
+        "block_variance": F.var_pop(value).over(frame),
+        "block_max": F.max(value).over(frame),
+        "block_min": F.min(value).over(frame),
+    }
+
+
+def _combine_blocks(count: int, size: int) -> dict[str, str]:
+    """SQL for the statistics of the latest `count` blocks taken together; null if one of them is not full."""
+    blocks, rows = range(count), count * size
+    total = " + ".join(f"block_sum_{block}" for block in blocks)
+    mean = f"({total}) / {rows}"
+    high = reduce("greatest({}, {})".format, (f"block_max_{block}" for block in blocks))
+    low = reduce("least({}, {})".format, (f"block_min_{block}" for block in blocks))
+    spread = " + ".join(f"block_variance_{block} + pow(block_sum_{block} / {size} - {mean}, 2)" for block in blocks)
+    std = f"if({high} = {low}, 0, sqrt(({spread}) * {size} / {rows - 1}))"
+    guarded = (f"if(({total}) IS NULL, NULL, {formula})" for formula in (std, high, low))
+    return dict(zip(STATISTICS, (mean, *guarded)))

@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.functions.dates import date_literal
-from queuecast.functions.numeric import count_true
-from queuecast.operators.features import LEAK_FREE, QUEUE, WEEK_AHEAD, Framing, build_features, complete_examples
+from queuecast.operators.features import (
+    LEAK_FREE,
+    QUEUE,
+    WEEK_AHEAD,
+    Framing,
+    build_features,
+    complete_examples,
+    is_complete,
+)
 from queuecast.operators.partitions import no_rows
 from queuecast.operators.splits import (
     TRAIN_SHARE,
@@ -91,10 +98,9 @@ def fold_bounds(spark: SparkSession, data_dir: str, *, folds: Folds = Folds()) -
 def split_summary(spark: SparkSession, data_dir: str, *, folds: Folds = Folds()) -> DataFrame:
     """Show per queue how many rows survive each preparation stage, and whether it can be cross-validated."""
     calls = CALLS.load(spark, data_dir)
-    is_complete = count_true(F.col(name).isNull() for name in WEEK_AHEAD.columns) == 0
     joined = (
         build_features(calls, RESERVATIONS.load(spark, data_dir))
-        .select("queue_id", F.when(is_complete, F.col("date")).alias("complete_date"))
+        .select("queue_id", F.when(is_complete(WEEK_AHEAD), F.col("date")).alias("complete_date"))
         .groupBy("queue_id")
         .agg(
             F.count("*").alias("joined_rows"),

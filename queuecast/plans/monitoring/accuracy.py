@@ -5,6 +5,8 @@ Only the last forecast issued for a day counts, and only if it is finite and the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ def rolling_error_monitor(spark: SparkSession, data_dir: str, *, days: int = 28)
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell per queue whether a model beats repeating the calls of a week earlier: `relative_mse` is then below 1."""
-    calls = CALLS.load(spark, data_dir)
+    calls = _calls_on_target_dates(spark, data_dir, days_before=(0, 7))
     # Shifting the forecasts' side lets both joins use the partitioning that the call series already has.
     naive = counted(calls).select("queue_id", F.col("date").alias("week_before"), F.col("calls").alias("naive"))
     return (
@@ -167,5 +169,15 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_forecasts(read_table(spark, data_dir, "issued_forecasts"))
 
 
+def _calls_on_target_dates(spark: SparkSession, data_dir: str, days_before: Sequence[int] = (0,)) -> DataFrame:
+    """The call series on the dates that any forecast is for, so that the older history is never shuffled.
+
+    What is broadcast is a set of distinct dates, which the calendar bounds.
+    """
+    targets = read_table(spark, data_dir, "issued_forecasts").select("target_date").distinct()
+    dates = targets.select(F.explode(F.array(*(F.date_sub("target_date", days) for days in days_before))).alias("date"))
+    return CALLS.series(CALLS.reports(spark, data_dir).join(F.broadcast(dates), "date", "left_semi"))
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_actuals(_forecasts(spark, data_dir), CALLS.load(spark, data_dir))
+    return with_actuals(_forecasts(spark, data_dir), _calls_on_target_dates(spark, data_dir))

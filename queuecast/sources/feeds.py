@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.functions.dates import parse_day
-from queuecast.operators.partitions import use_all_cores
 from queuecast.operators.versions import newest
 from queuecast.sources.tables import read_table
 
@@ -33,7 +32,7 @@ class Feed:
 
     def reports(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Every report as it was sent, with its parsed `date`."""
-        return with_date(use_all_cores(read_table(spark, data_dir, self.table)))
+        return with_date(read_table(spark, data_dir, self.table))
 
     def series(self, reports: DataFrame) -> DataFrame:
         """One row per series and valid date: the report with the greatest `record_id`.

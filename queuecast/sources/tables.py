@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -65,6 +63,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow the same location as a stream, oldest files first."""
     # A file stream takes a folder or a pattern. As a pattern, the path can also be a single file.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
-    pattern = table_path(folder, "{" + name + "}")
+    pattern = table_path(data_dir, "{" + name + "}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

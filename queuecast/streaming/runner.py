@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.functions.dates import date_literal, week_start
-from queuecast.operators.partitions import use_all_cores
 from queuecast.sources.tables import stream_table
 from queuecast.storage.scratch import cached
 from queuecast.storage.store import Store
@@ -49,7 +48,7 @@ class StreamJob:
         stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
         def split(batch: DataFrame, batch_id: int) -> None:
-            with cached(use_all_cores(batch)) as rows:
+            with cached(batch) as rows:
                 apply(batch_id, *(rows.where(F.col(table).isNotNull()).select(f"{table}.*") for table in tables))
 
         self.run(stream, split)
