@@ -214,8 +214,8 @@ def _solve_leaves(shards: Shards, families: list[Family], first: int, end: int)
     while parts > FAN_IN:
         parts = math.ceil(parts / FAN_IN)
         totals = totals.withColumn("part", F.col("part") % parts).groupBy("family", "part").applyInArrow(add, schema)
-    for solved in totals.groupBy("family").applyInArrow(solve, schema).collect():
-        family, (rows, residual_sums, values) = families[solved.family], pickle.loads(solved.arrays)
+    for solved in totals.groupBy("family").applyInArrow(solve, schema).toArrow().combine_chunks().to_batches(1):
+        family, (rows, residual_sums, values) = families[solved["family"][0].as_py()], _add_up([solved])
         family.rows = np.concatenate([family.rows, rows])
         family.residual_sums = np.concatenate([family.residual_sums, residual_sums], axis=1)
         family.values = np.concatenate([family.values, values], axis=1)
@@ -228,18 +228,20 @@ def _leaf_totals(block: Block, splits: Splits, values: np.ndarray) -> list[np.nd
     are in each leaf of every earlier unsolved tree.
     """
     solved, width = values.shape[1:]
+    leaves = find_leaves(block.codes, splits)
     residuals = np.tile(block.residual, (len(values), 1))
-    for leaves in find_leaves(block.codes, splits.at(slice(solved))):
-        for residual, value in zip(residuals, values):
-            residual -= value.take(leaves).sum(axis=0)
+    for tree in range(solved):
+        residuals -= values[:, tree].take(leaves[tree], axis=1)
 
-    leaves = np.concatenate([*find_leaves(block.codes, splits.at(slice(solved, None)))])
-    own = leaves % width
-    rows = np.array([np.bincount(leaf, minlength=width) for leaf in own])
-    sums = np.array([[np.bincount(leaf, residual, width) for leaf in own] for residual in residuals])
-    leaves *= width
-    overlaps = [np.bincount((leaves[:tree] + leaf).ravel(), minlength=tree * width**2) for tree, leaf in enumerate(own)]
-    return [rows, sums, np.concatenate(overlaps).astype(np.min_scalar_type(len(block.residual)))]
+    new = leaves[solved:].astype(np.intp)
+    rows = np.array([np.bincount(leaf, minlength=width) for leaf in new])
+    sums = np.array([[np.bincount(leaf, residual, width) for leaf in new] for residual in residuals])
+    overlaps = [np.zeros(tree * width**2, np.min_scalar_type(len(block.residual))) for tree in range(len(new))]
+    for some in np.array_split(new, math.ceil(new.size / WORKING_SET / 8), axis=1):
+        earlier = (some + np.arange(len(some))[:, None] * width) * width
+        for tree, overlap in enumerate(overlaps):
+            overlap += np.bincount((earlier[:tree] + some[tree]).ravel(), minlength=overlap.size).astype(overlap.dtype)
+    return [rows, sums, np.concatenate(overlaps)]
 
 
 def _boost_leaves(
@@ -264,17 +266,20 @@ def _merge_leaves(totals: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _pack(family: int, part: int, arrays: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"family": [family], "part": [part], "arrays": [pickle.dumps(arrays)]})
+    """Arrays as one row. Only their non-zero cells are kept, since most pairs of leaves share no row."""
+    filled = (np.flatnonzero(array != 0) for array in arrays)
+    sparse = [(array.shape, cells.astype(np.uint32), array.take(cells)) for array, cells in zip(arrays, filled)]
+    return pa.record_batch({"family": [family], "part": [part], "arrays": [pickle.dumps(sparse)]})
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+    """The sums of the arrays in packed rows."""
     totals = []
-    for batch in batches:
-        for packed in batch["arrays"]:
-            arrays = pickle.loads(packed.as_buffer())
-            totals = totals or [np.zeros(array.shape, np.promote_types(array.dtype, np.int64)) for array in arrays]
-            for total, array in zip(totals, arrays):
-                total += array
+    for packed in (packed for batch in batches for packed in batch["arrays"]):
+        sparse = pickle.loads(packed.as_buffer())
+        totals = totals or [np.zeros(shape, np.promote_types(values.dtype, np.int64)) for shape, _, values in sparse]
+        for total, (_, cells, values) in zip(totals, sparse):
+            np.add.at(total.ravel(), cells, values.astype(total.dtype))
     return totals
 
 

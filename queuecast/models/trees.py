@@ -9,7 +9,7 @@ does not split sends every row left, so each row ends in one of 2^d leaves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -67,15 +67,23 @@ def sample_columns(features: int, settings: Settings, seed: int) -> np.ndarray:
     return np.sort(shuffled[:, : max(1, int(features * settings.colsample_bytree))], axis=1)
 
 
-def find_leaves(codes: np.ndarray, splits: Splits) -> Iterator[np.ndarray]:
-    """For a few trees at a time, the leaf of every row. Leaves are numbered on through all trees."""
-    trees, step = len(splits.feature), max(1, WORKING_SET // codes.shape[1])
-    for first in range(0, trees, step):
-        some = splits.at(slice(first, first + step))
-        node = np.arange(len(some.feature))[:, None]
-        for level in range(splits.depth):
-            node = _descend(codes, some, level, node)
-        yield node + (first << splits.depth)
+def find_leaves(codes: np.ndarray, splits: Splits) -> np.ndarray:
+    """The leaf of every row in every tree, shaped (trees, rows).
+
+    Testing all nodes on all rows and combining the outcomes from the bottom up takes only byte-wide vector
+    operations. For shallow trees that is several times faster than following each row's path.
+    """
+    leaves = np.zeros((len(splits.feature), codes.shape[1]), np.min_scalar_type(2**splits.depth))
+    step = max(1, WORKING_SET // codes.shape[1])
+    for first in range(0, len(leaves) if splits.depth else 0, step):
+        feature, cut = splits.at(slice(first, first + step))
+        goes_right = (codes[feature] > cut[:, :, None]).view(np.uint8)
+        below = goes_right[:, level_nodes(splits.depth - 1)].astype(leaves.dtype)
+        for height in range(1, splits.depth):
+            left, right = below[:, 0::2], below[:, 1::2] + 2**height
+            below = left + goes_right[:, level_nodes(splits.depth - 1 - height)] * (right - left)
+        leaves[first : first + step] = below[:, 0]
+    return leaves
 
 
 def boost(
@@ -91,36 +99,34 @@ def boost(
     `columns` lists the features open to each tree. `splits`, shaped (trees, models, nodes), is followed
     above `first_level` and filled in from there on. Returns the new splits' gains and the leaf values.
     """
-    owner = np.repeat(np.arange(len(lineup)), [len(residual) for residual in residuals])
-    codes, residual = np.concatenate(codes, axis=1), np.concatenate(residuals)
+    owner = np.repeat(np.arange(len(lineup)) << first_level, [len(residual) for residual in residuals])
+    given = (splits.at(slice(None), model, slice(2**first_level - 1)) for model in range(len(lineup)))
+    reached = np.concatenate([*map(find_leaves, codes, given)], axis=1)
+    codes, residual, row = np.concatenate(codes, axis=1), np.concatenate(residuals), np.arange(len(owner))
     each = Settings(*(np.array(values)[:, None] for values in zip(*lineup)))
     bins = int(codes.max()) + 1
     gains = np.zeros(splits.feature.shape, np.float32)
     values = np.zeros((len(gains), len(lineup), 2**splits.depth))
     for tree, (allowed, value) in enumerate(zip(columns, values)):
-        candidates, node, is_open = codes[allowed], owner, np.ones((len(lineup), 1), bool)
-        for level in range(splits.depth):
+        candidates, node = codes[allowed], owner + reached[tree]
+        for level in range(first_level, splits.depth):
             feature, cut = splits.at(tree, slice(None), level_nodes(level))
-            is_open &= each.max_depth > level
-            if level >= first_level and is_open.any():
+            is_open = _has_split_parent(splits.feature[tree], level) & (each.max_depth > level)
+            if is_open.any():
                 column, best_cut, gain = _best_splits(candidates, bins, residual, node, is_open, each)
                 feature[is_open] = np.where(gain > MIN_GAIN, allowed[column], NO_FEATURE)
                 cut[is_open] = np.where(gain > MIN_GAIN, best_cut, NO_CUT)
                 gains[tree, :, level_nodes(level)][is_open] = gain
-            node = _descend(codes, splits.at(tree), level, node)
-            is_open = np.repeat(feature != NO_FEATURE, 2, axis=1)
+            observed = codes.take((feature.astype(np.intp) * len(row)).take(node) + row)
+            node = 2 * node + (observed > cut.take(node))
         sums, rows = (np.bincount(node, weights, value.size).reshape(value.shape) for weights in (residual, None))
         value[:] = leaf_values(sums, rows, each.learning_rate, each.reg_lambda, each.reg_alpha)
         residual -= value.take(node)
     return gains, values
 
 
-def _descend(codes: np.ndarray, splits: Splits, level: int, node: np.ndarray) -> np.ndarray:
-    """Move rows one level down. `node` counts through that level's nodes of all trees in `splits`."""
-    feature, cut = splits.at(..., level_nodes(level))
-    rows = codes.shape[1]
-    observed = codes.take((feature.astype(np.intp) * rows).take(node) + np.arange(rows))
-    return 2 * node + (observed > cut.take(node))
+def _has_split_parent(feature: np.ndarray, level: int) -> np.ndarray | bool:
+    return level == 0 or np.repeat(feature[:, level_nodes(level - 1)] != NO_FEATURE, 2, axis=1)
 
 
 def _best_splits(

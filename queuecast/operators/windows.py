@@ -126,7 +126,9 @@ def _combine_blocks(count: int, size: int) -> dict[str, str]:
     mean = f"({total}) / {rows}"
     high = reduce("greatest({}, {})".format, (f"block_max_{block}" for block in blocks))
     low = reduce("least({}, {})".format, (f"block_min_{block}" for block in blocks))
-    spread = " + ".join(f"block_variance_{block} + pow(block_sum_{block} / {size} - {mean}, 2)" for block in blocks)
+    spread = " + ".join(
+        f"block_variance_{block} + pow(({count} * block_sum_{block} - ({total})) / {rows}, 2)" for block in blocks
+    )
     std = f"if({high} = {low}, 0, sqrt(({spread}) * {size} / {rows - 1}))"
     guarded = (f"if(({total}) IS NULL, NULL, {formula})" for formula in (std, high, low))
     return dict(zip(STATISTICS, (mean, *guarded)))

@@ -26,7 +26,7 @@ def feed_features(
 
 
 def upload_features(
-    store: Store, data_dir: str, calls_path: str | None, reservations_path: str | None, framing: Framing
+    store: Store, data_dir: str | None, calls_path: str | None, reservations_path: str | None, framing: Framing
 ) -> DataFrame:
     """Ingest both kinds of file and store their feature table."""
     calls = ingest_uploads(store, data_dir, CALL_UPLOADS, calls_path)
@@ -48,7 +48,7 @@ def feature_table(
 
 def features_from_files(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     store_dir: str | None = None,
     *,
     calls_path: str | None = None,

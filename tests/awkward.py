@@ -96,14 +96,14 @@ def _files(layout, owners: dict) -> list[dict]:
     dirty = [
         *(f"{day_text(day(70 + index))};{number}{rest}" for index, number in enumerate(numbers)),
         *(f"{text};x{rest}" for text in BAD_DATES[1:]),
-        *("", " ", header, f"﻿{header}", "1-1-2020", f"1-1-2020;1{rest};", f"2-1-2020;1{rest}\r\r"),
+        *("", " ", header, f"\ufeff{header}", "1-1-2020", f"1-1-2020;1{rest};", f"2-1-2020;1{rest}\r\r"),
         *(f"5-1-2020;1{rest}", f"05-01-2020;2{rest}", "6-1-2020" + ";" * len(layout.fields)),
     ]
     bodies = [
-        "﻿" + "\r\n".join([header, *history]) + "\r\n",
+        "\ufeff" + "\r\n".join([header, *history]) + "\r\n",
         "\n".join([header, *reversed(history[40:]), *dirty]),
         f"{header}\r\n9-1-2020;1{rest}\r",
-        *(None, "", "﻿", "\n", header, f"{header}\r", f"﻿﻿{header}\n{history[0]}"),
+        *(None, "", "\ufeff", "\n", header, f"{header}\r", f"\ufeff\ufeff{header}\n{history[0]}"),
         *(f"\n{header}\n{history[0]}", "\n".join(history), "\n".join([header, *history]).replace(";", ",")),
     ]
     rows = [

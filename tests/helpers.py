@@ -1,9 +1,10 @@
 """Building input tables and comparing results."""
 
 import datetime
+import io
 import math
 import random
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -129,3 +130,32 @@ def stopping_at(table: str, commit: int = 1):
 
     with mock.patch.object(files, "publish_text", publish_or_stop), pytest.raises(Exception, match="on purpose"):
         yield
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def walk_trees(trees: list[list[dict]], row: dict) -> float:
+    """A stored model's prediction, found the slow and obvious way."""
+    total = 0.0
+    for nodes in trees:
+        position = 0
+        while nodes[position]["feature"] is not None:
+            position = 2 * position + (1 if row[nodes[position]["feature"]] < nodes[position]["threshold"] else 2)
+        total += nodes[position]["leaf"]
+    return total
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
