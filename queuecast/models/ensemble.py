@@ -19,6 +19,8 @@ from queuecast.models.settings import Settings
 from queuecast.models.trees import NO_FEATURE, WORKING_SET, Splits
 
 NODES = "array<struct<feature:string,threshold:double,leaf:double>>"
+# The features of this many rows stay in the processor's cache while all trees read them.
+ROWS_AT_ONCE = 1024
 
 
 class Model(NamedTuple):
@@ -88,14 +90,18 @@ class Ensemble:
 
     def predict(self, matrix: np.ndarray, first: int = 0, end: int | None = None) -> np.ndarray:
         """The sum of the trees from `first` up to `end` for each column of `matrix`."""
-        roots, rows = self.roots[first:end], matrix.shape[1]
+        parts = np.array_split(matrix, matrix.shape[1] // ROWS_AT_ONCE + 1, axis=1)
+        return np.concatenate([self._walk(part, self.roots[first:end]) for part in parts])
+
+    def _walk(self, matrix: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        rows = matrix.shape[1]
         # Splits on an unknown feature read the added row.
-        cells = np.append(matrix, np.full(rows, np.nan))
-        row, total, step = np.arange(rows), np.zeros(rows), max(1, WORKING_SET // max(rows, 1))
+        cells, offsets = np.append(matrix, np.full(rows, np.nan)), self.columns * rows
+        row, total, step = np.arange(rows), np.zeros(rows), WORKING_SET // max(rows, 1)
         for some in range(0, len(roots), step):
             node = roots[some : some + step, None]
             for _ in range(self.depth):
-                is_below = cells.take(self.columns.take(node) * rows + row) < self.thresholds.take(node)
+                is_below = cells.take(offsets.take(node) + row) < self.thresholds.take(node)
                 node = self.children.take(2 * node + is_below)
             # Adding tree by tree makes a prediction independent of the size of its batch.
             for values in self.leaves.take(node):

@@ -92,7 +92,8 @@ def fit_pooled(
     seed: int = SEED,
 ) -> Fit:
     """Fit one model to the `examples` in `period`, which have `label` and no missing feature."""
-    return fit_candidates(Shards(examples, keys, features, [period], seed), [settings], seed)[0][0]
+    with Shards(examples, keys, features, [period], seed) as shards:
+        return fit_candidates(shards, [settings], seed)[0][0]
 
 
 def fit_candidates(shards: Shards, candidates: Sequence[Settings], seed: int = SEED) -> list[list[Fit]]:

@@ -1,29 +1,31 @@
-"""Pooled training rows, dealt into random shards that every pass of a fit reads again."""
+"""Pooled training rows, dealt into random shards and binned, for every pass of a fit to read again."""
 
 from __future__ import annotations
 
-import itertools
 import math
 import operator
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.models.ensemble import feature_matrix
 from queuecast.models.trees import bin_edges, encode
 from queuecast.operators.splits import Period
-from queuecast.storage.scratch import materialize
+from queuecast.storage.scratch import temporary
 
 BINS = 64
-# Small inputs are cut into up to eight shards. Beyond that, shards fill up to about 50 MB of features.
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 2048, 131_072
+# Small inputs are cut into up to eight shards. Beyond that, shards fill up to about 40 MB of features.
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 2048, 100_000
 MAX_PARTITIONS = 100_000
+# A shard is one large cell, so the writer has to check the size of its row group from the first row on.
+LARGE_CELLS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false", "compression": "none"}
 
 
 class Block(NamedTuple):
@@ -44,27 +46,38 @@ def deal_shards(rows: DataFrame, keys: Sequence[str], count: int, seed: int) ->
     return rows.withColumn("shard", shard).repartitionById(min(count, MAX_PARTITIONS), "shard")
 
 
-class Shards:
-    """The examples of one or more training periods, stored once in the shared folder.
+def in_series_order(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """Undoes the arbitrary order in which a shuffle delivers rows."""
+    return rows.sort_by([(name, "ascending") for name in (*keys, "date")])
+
+
+class Shards(AbstractContextManager):
+    """The examples of one or more training periods, as a table in the shared folder with one row per shard.
 
     A row's shard follows from a hash of its identity. So shards are alike and evenly filled however skewed
     the series are, and a fit does not depend on the order of its input or on the size of the cluster.
-    Each period gets its own starting value and bin edges, from its own rows only.
+    Each period gets its own starting value and bin edges, from its own rows only. Binned, a feature takes
+    one byte per row. Used in a `with` block, the table is removed at its end.
     """
 
     def __init__(
         self, examples: DataFrame, keys: Sequence[str], features: Sequence[str], periods: Sequence[Period], seed: int
     ):
         self.features, self.periods = list(features), list(periods)
-        self.count = shard_count(max(period.rows for period in periods))
-        self._flags = [f"in_period_{index}" for index in range(len(periods))]
-        training = examples.where(reduce(operator.or_, (period.holds() for period in periods)))
-        dealt = deal_shards(training, keys, self.count, seed).sortWithinPartitions("shard", *keys, "date")
-        flags = [period.holds().alias(flag) for period, flag in zip(periods, self._flags)]
-        self._rows = materialize(dealt.select("shard", *flags, "label", *features), "shards")
-        means = [F.avg(F.when(F.col(flag), F.col("label"))) for flag in self._flags]
-        self.starts = list(self._rows.agg(*means).first())
-        self.edges = self._agree_on_edges()
+        sizes = [period.rows for period in periods]
+        self.count = shard_count(max(sizes))
+        flags = {f"in_period_{index}": period.holds() for index, period in enumerate(periods)}
+        training = examples.where(reduce(operator.or_, flags.values())).withColumns(flags)
+        dealt = deal_shards(training.select(*keys, "date", "label", *features, *flags), keys, self.count, seed)
+        self._cleanup = ExitStack()
+        with temporary(_gather(dealt, keys, self.features, list(flags)), "shards", LARGE_CELLS) as gathered:
+            self.starts = _mean_labels(gathered, sizes)
+            self.edges = _agree_on_edges(gathered).reshape(len(periods), len(features), BINS - 1)
+            binned = _bin(gathered, self.edges, self.starts, sizes)
+            self._table = self._cleanup.enter_context(temporary(binned, "binned-shards", LARGE_CELLS))
+
+    def __exit__(self, *_error) -> None:
+        self._cleanup.close()
 
     def map(
         self, work: Callable[[int, list[Block], list], Iterable[pa.RecordBatch]], items: list, schema: str
@@ -73,51 +86,73 @@ class Shards:
 
         With fewer shards than cores, each shard is read by several tasks that divide the items among them.
         """
-        features, flags, starts, edges = self.features, self._flags, self.starts, self.edges
-        sizes = [period.rows for period in self.periods]
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        cores = self._table.sparkSession.sparkContext.defaultParallelism
         readers = max(1, min(len(items), cores // self.count))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, rows in _whole_shards(batches):
-                blocks = [
-                    Block(encode(part[:-1], edges[period]), part[-1] - starts[period], part.shape[1] / sizes[period])
-                    for period, part in enumerate(_by_period(rows, [*features, "label"], flags))
-                ]
-                yield from work(shard, blocks, items[rows["reader"][0].as_py() :: readers])
-
-        copies = (self._rows.withColumn("reader", F.lit(reader)) for reader in range(readers))
+            for row in _rows(batches):
+                blocks = [Block(*block) for block in _unpack(row["content"])]
+                yield from work(row["shard"], blocks, items[row["reader"] :: readers])
+
+        copies = (self._table.withColumn("reader", F.lit(reader)) for reader in range(readers))
         return reduce(DataFrame.union, copies).mapInArrow(run, schema)
 
-    def _agree_on_edges(self) -> np.ndarray:
-        """Bin edges shaped (periods, features, edges): the mid-range of the shards' own quantiles."""
-        features, flags = self.features, self._flags
-        edges = np.zeros((len(flags), len(features), BINS - 1))
-
-        def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, rows in _whole_shards(batches):
-                for period, matrix in enumerate(_by_period(rows, features, flags)):
-                    if matrix.size:
-                        own = bin_edges(matrix, BINS).ravel()
-                        yield pa.record_batch({"cell": period * own.size + np.arange(own.size), "edge": own})
-
-        proposals = self._rows.mapInArrow(propose, "cell bigint, edge double")
-        agreed = proposals.groupBy("cell").agg(((F.min("edge") + F.max("edge")) / 2).alias("edge")).toArrow()
-        edges.put(agreed["cell"].to_numpy(), agreed["edge"].to_numpy())
-        return edges
-
-
-def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    """Regroup batches that are ordered by shard, holding one shard in memory at a time."""
-    pieces = (
-        (shard, batch.filter(pc.equal(batch["shard"], shard)))
-        for batch in batches
-        for shard in batch["shard"].unique().to_pylist()
+
+def _gather(dealt: DataFrame, keys: Sequence[str], features: list[str], flags: list[str]) -> DataFrame:
+    """One row per shard, with its packed rows and, per period, their label sum and their own bin edges."""
+
+    def gather(rows: pa.Table) -> pa.Table:
+        rows = in_series_order(rows, keys)
+        matrix, periods = feature_matrix(rows, [*features, "label"]), [rows[flag].to_numpy() for flag in flags]
+        edges = [bin_edges(matrix[:-1].compress(own, axis=1), BINS).ravel() if own.any() else None for own in periods]
+        summary = {"label_sums": [[matrix[-1, own].sum() for own in periods]], "edges": [edges]}
+        return pa.table({"shard": rows["shard"][:1], "content": [_pack((matrix, periods))], **summary})
+
+    schema = "shard int, content binary, label_sums array<double>, edges array<array<double>>"
+    return dealt.groupBy("shard").applyInArrow(gather, schema)
+
+
+def _mean_labels(gathered: DataFrame, sizes: list[int]) -> list[float]:
+    means = (F.sum(F.col("label_sums")[period]) / size for period, size in enumerate(sizes))
+    return list(gathered.agg(*means).first())
+
+
+def _agree_on_edges(gathered: DataFrame) -> np.ndarray:
+    """The mid-range of what the shards suggest for each edge, which unlike a mean is exact in any order."""
+    agreed = (
+        gathered.select(F.posexplode("edges").alias("period", "edges"))
+        .select("period", F.posexplode("edges").alias("position", "edge"))
+        .groupBy("period", "position")
+        .agg(((F.min("edge") + F.max("edge")) / 2).alias("edge"))
     )
-    for shard, group in itertools.groupby(pieces, key=operator.itemgetter(0)):
-        yield shard, pa.Table.from_batches(piece for _, piece in group)
+    return agreed.toArrow().sort_by([("period", "ascending"), ("position", "ascending")])["edge"].to_numpy()
+
+
+def _bin(gathered: DataFrame, edges: np.ndarray, starts: list[float], sizes: list[int]) -> DataFrame:
+    """The same shards, each holding one block per period."""
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            matrix, periods = _unpack(row["content"])
+            blocks = [
+                (encode(part[:-1], edges[period]), part[-1] - starts[period], part.shape[1] / sizes[period])
+                for period, part in enumerate(matrix.compress(own, axis=1) for own in periods)
+            ]
+            yield pa.record_batch({"shard": [row["shard"]], "content": [_pack(blocks)]})
+
+    return gathered.select("shard", "content").mapInArrow(to_blocks, "shard bigint, content binary")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _pack(arrays: Any) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "lz4") as stream:
+        stream.write(pickle.dumps(arrays))
+    return sink.getvalue().to_pybytes()
 
 
-def _by_period(rows: pa.Table, columns: Sequence[str], flags: Sequence[str]) -> Iterator[np.ndarray]:
-    matrix = feature_matrix(rows, columns)
-    return (matrix.compress(rows[flag].to_numpy(), axis=1) for flag in flags)
+def _unpack(content: bytes) -> Any:
+    return pickle.loads(pa.CompressedInputStream(pa.BufferReader(content), "lz4").read())

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.functions.dates import CALENDAR_PARTS, calendar_parts, iso_weekday, weekend_flag
-from queuecast.operators.windows import SPANS, frame_examples, last_rows, window_feature_names, with_window_features
+from queuecast.operators.windows import (
+    SPANS,
+    STATISTICS,
+    frame_examples,
+    last_rows,
+    window_feature_names,
+    with_window_features,
+)
 from queuecast.sources.feeds import CALLS, HOLIDAY_FLAGS, RESERVATIONS
 
 QUEUE = ["queue_id"]
@@ -119,15 +127,19 @@ def labelled(features: DataFrame, framing: Framing) -> DataFrame:
     return features.select("queue_id", "market_id", "date", F.col(framing.label).alias("label"), *framing.features)
 
 
-def is_complete(framing: Framing) -> Column:
-    """Whether a row has every one of the model's features.
+def is_complete(framing: Framing, features: Sequence[str] | None = None) -> Column:
+    """Whether a row has all of a model's `features`, by default those of the framing.
 
     A series' rolling statistics are all present if its longest mean is. Testing only that one lets Spark
     skip the others in jobs that don't use them.
     """
-    longest = (f"_{max(framing.spans)}_day_lag_mean", "_day_lag")
-    telling = (name for name in framing.features if "_day_lag" not in name or name.endswith(longest))
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in telling))
+    tested = list(features or framing.features)
+    for value in ("calls", "total_reservations"):
+        longest_mean = f"{value}_{max(framing.spans)}_day_lag_mean"
+        if longest_mean in tested:
+            implied = {name for name in window_feature_names(value, framing.spans) if name.endswith(STATISTICS)}
+            tested = [name for name in tested if name == longest_mean or name not in implied]
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in tested))
 
 
 def complete_examples(features: DataFrame, framing: Framing = WEEK_AHEAD) -> DataFrame:
@@ -139,19 +151,26 @@ def complete_examples(features: DataFrame, framing: Framing = WEEK_AHEAD) -> Dat
     return labelled(features, framing).drop("market_id").where(is_complete(framing) & F.col("label").isNotNull())
 
 
-def upcoming_features(calls: DataFrame, reservations: DataFrame, framing: Framing = LEAK_FREE) -> DataFrame:
-    """Unlabelled examples for the days up to the horizon after each queue's last date."""
-    if not framing.leak_free:
-        raise ValueError("days without a count can only have leak-free features")
+def upcoming_days(calls: DataFrame, framing: Framing = LEAK_FREE) -> DataFrame:
+    """The end of each call series, extended by days without a count up to the horizon.
+
+    `horizon` is 0 on reported days and counts the added ones, which keep the market of the last report.
+    """
     recent = last_rows(calls, QUEUE, framing.reach)
     days_ahead = F.sequence(F.lit(0), F.when(F.col("age") == 1, framing.horizon).otherwise(0))
     date, is_reported = F.date_add("date", "horizon"), F.col("horizon") == 0
-    extended = recent.withColumn("horizon", F.explode(days_ahead)).withColumns(
+    return recent.withColumn("horizon", F.explode(days_ahead)).withColumns(
         {
             "date": date,
             "calls": F.when(is_reported, F.col("calls")),
             "weekday": F.when(is_reported, F.col("weekday")).otherwise(iso_weekday(date)),
         }
     )
-    features = build_features(extended, reservations, framing, keep=("horizon",))
-    return features.where(~is_reported).select("queue_id", "market_id", "date", "horizon", *framing.features)
+
+
+def upcoming_features(calls: DataFrame, reservations: DataFrame, framing: Framing = LEAK_FREE) -> DataFrame:
+    """Unlabelled examples for the days up to the horizon after each queue's last date."""
+    if not framing.leak_free:
+        raise ValueError("days without a count can only have leak-free features")
+    features = build_features(upcoming_days(calls, framing), reservations, framing, keep=("horizon",))
+    return features.where(F.col("horizon") > 0).select("queue_id", "market_id", "date", "horizon", *framing.features)

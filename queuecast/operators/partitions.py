@@ -26,13 +26,17 @@ def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(max(configured, TASKS_PER_CORE * spark.sparkContext.defaultParallelism), *keys)
 
 
+def lookup(aggregated: DataFrame) -> DataFrame:
+    """An aggregate, prepared for being joined on its own keys with rows among which one key may dominate.
+
+    Adaptive execution splits a hot join partition only if both sides come straight from a shuffle, and an
+    aggregate's result would otherwise be joined where it lies.
+    """
+    return aggregated.hint("rebalance")
+
+
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent steps at once, so that the jobs of one use the cores that another leaves idle."""
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)

@@ -99,7 +99,7 @@ class Period(NamedTuple):
 
 
 class Split(NamedTuple):
-    """What a model learns from, and what it is then judged on."""
+    """What a model learns from, and what it is then tested on."""
 
     train: Period
     test: Period

@@ -8,16 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.functions.dates import date_literal
-from queuecast.operators.features import (
-    LEAK_FREE,
-    QUEUE,
-    WEEK_AHEAD,
-    Framing,
-    build_features,
-    complete_examples,
-    is_complete,
-)
-from queuecast.operators.partitions import no_rows
+from queuecast.operators.features import LEAK_FREE, QUEUE, WEEK_AHEAD, Framing, complete_examples, is_complete
 from queuecast.operators.splits import (
     TRAIN_SHARE,
     Calendar,
@@ -28,7 +19,8 @@ from queuecast.operators.splits import (
     with_holdout,
 )
 from queuecast.plans.features.tables import feed_features
-from queuecast.sources.feeds import CALLS, RESERVATIONS
+from queuecast.sources.feeds import CALLS
+from queuecast.sources.literals import no_rows
 from queuecast.sources.tables import read_table
 from queuecast.storage.scratch import materialize
 from queuecast.storage.store import Store
@@ -56,7 +48,8 @@ def queue_examples(spark: SparkSession, data_dir: str, framing: Framing = WEEK_A
 def report_short_queues(store: Store, data_dir: str, examples: DataFrame, folds: Folds) -> None:
     """Report the queues of the feed that have too few training rows for the folds, or none."""
     sizes = examples.groupBy("queue_id").agg(F.max("train_rows").alias("train_rows"))
-    queues = _all_queues(store.spark, data_dir).join(sizes, QUEUE, "left").fillna(0)
+    known = read_table(store.spark, data_dir, CALLS.table).select("queue_id").distinct()
+    queues = known.join(sizes, QUEUE, "left").fillna(0)
     store.report("queues_too_short_for_folds", queues.where(~folds.fit_in(F.col("train_rows"))))
 
 
@@ -97,9 +90,8 @@ def fold_bounds(spark: SparkSession, data_dir: str, *, folds: Folds = Folds()) -
 
 def split_summary(spark: SparkSession, data_dir: str, *, folds: Folds = Folds()) -> DataFrame:
     """Show per queue how many rows survive each preparation stage, and whether it can be cross-validated."""
-    calls = CALLS.load(spark, data_dir)
     joined = (
-        build_features(calls, RESERVATIONS.load(spark, data_dir))
+        feed_features(spark, data_dir)
         .select("queue_id", F.when(is_complete(WEEK_AHEAD), F.col("date")).alias("complete_date"))
         .groupBy("queue_id")
         .agg(
@@ -108,8 +100,8 @@ def split_summary(spark: SparkSession, data_dir: str, *, folds: Folds = Folds())
             F.sort_array(F.collect_list("complete_date")).alias("complete_dates"),
         )
     )
-    days = calls.groupBy("queue_id").agg(F.count("*").alias("days"))
-    queues = _all_queues(spark, data_dir).join(days, QUEUE, "left").join(joined, QUEUE, "left").fillna(0)
+    days = CALLS.reports(spark, data_dir).groupBy("queue_id").agg(F.count_distinct("date").alias("days"))
+    queues = days.join(joined, QUEUE, "left").fillna(0)
     train_rows = F.floor(F.col("complete_rows") * TRAIN_SHARE)
     return queues.select(
         "queue_id",
@@ -156,7 +148,3 @@ def pooled_fold_bounds(spark: SparkSession, data_dir: str, *, folds: Folds = GAP
         for fold, (train, val) in splits.items()
     ]
     return queues.agg(F.array(*rows).alias("folds")).select(F.inline("folds"))
-
-
-def _all_queues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CALLS.table).select("queue_id").distinct()

@@ -19,10 +19,10 @@ def feed_features(
 
     With `queues`, a table with a `queue_id`, no features are computed for the queues that it lacks.
     """
-    reports = CALLS.reports(spark, data_dir)
+    calls = CALLS.load(spark, data_dir)
     if queues is not None:
-        reports = reports.join(queues.select("queue_id").distinct(), "queue_id", "left_semi")
-    return build_features(CALLS.series(reports), RESERVATIONS.load(spark, data_dir), framing)
+        calls = calls.join(queues.select("queue_id").distinct(), "queue_id", "left_semi")
+    return build_features(calls, RESERVATIONS.load(spark, data_dir), framing)
 
 
 def upload_features(

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.models.settings import FULL_GRID, Settings, candidate_table
+from queuecast.operators.partitions import lookup
 from queuecast.operators.ranking import ranked
+from queuecast.sources.literals import few_rows
 from queuecast.sources.tables import read_table
 from queuecast.storage.scratch import materialize
 from queuecast.storage.store import Store
@@ -67,7 +69,7 @@ def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     params = read_table(spark, data_dir, "run_params")
     settings = params.where(F.col("param_key").isin(*SETTING_KEYS) & F.col("param_value").isNotNull()).distinct()
     return (
-        trials.join(winners, "search_id")
+        trials.join(lookup(winners), "search_id")
         .join(settings, "run_id")
         .groupBy("param_key", "param_value")
         .agg(
@@ -141,7 +143,7 @@ def grid_shortlist(
         choice = min(trial for trial in losses if losses[trial] <= lowest + LOSS_TOLERANCE)
         shortlist[choice] = loss = max(losses[choice], 1.0)
     places = [(place, *entry) for place, entry in enumerate(shortlist.items(), start=1)]
-    return spark.createDataFrame(places, "place int, trial_id int, loss double")
+    return few_rows(spark, places, "place int, trial_id int, loss double")
 
 
 def _point_ratios(spark: SparkSession, data_dir: str, grid: Sequence[Settings]) -> DataFrame:

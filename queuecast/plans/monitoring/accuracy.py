@@ -10,19 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.functions.dates import SATURDAY, month_start
-from queuecast.functions.errors import absolute_error, error_metrics, mae, mse, squared_error, wape
+from queuecast.functions.dates import month_start, weekend_flag
+from queuecast.functions.errors import METRICS, absolute_error, error_metrics, mae, mse, squared_error
 from queuecast.functions.numeric import reproducible_mean
 from queuecast.operators.forecasts import FORECASTER, counted, current_forecasts, usable, with_actuals
+from queuecast.operators.partitions import lookup
 from queuecast.operators.ranking import top_rows
 from queuecast.operators.windows import by_day
-from queuecast.sources.feeds import CALLS, RESERVATIONS
+from queuecast.sources.feeds import CALLS, HOLIDAY_FLAGS, RESERVATIONS
 from queuecast.sources.tables import read_table
 from queuecast.storage.scratch import materialize
 from queuecast.storage.store import Store
 
 # A day with several flags gets the type of the first.
-HOLIDAY_PRECEDENCE = ("special_day", "christmas_break", "summer_break")
+DAY_TYPES = ("special_day", "christmas_break", "summer_break", "weekend")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An error quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 2000
@@ -48,17 +49,26 @@ def market_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def errors_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each model's errors down by holiday period, weekend and workday."""
-    flags = RESERVATIONS.load(spark, data_dir).select(*RESERVATIONS.key, *HOLIDAY_PRECEDENCE)
-    day_type = F.coalesce(
-        *(F.when(F.col(flag) == 1, flag) for flag in HOLIDAY_PRECEDENCE),
-        F.when(F.col("weekday") >= SATURDAY, "weekend").otherwise("workday"),
+    """Break each model's errors down by holiday period, weekend and workday.
+
+    Errors are averaged per market and day before the holidays are looked up, so large markets don't skew the join.
+    """
+    market_days = (
+        _pairs(spark, data_dir)
+        .groupBy(*RESERVATIONS.key, "model_name", weekend_flag(F.col("weekday")).alias("weekend"))
+        .agg(F.count("*").alias("n"), *error_metrics(actual="calls"), F.sum(F.abs("calls")).alias("volume"))
     )
+    flags = RESERVATIONS.load(spark, data_dir).select(*RESERVATIONS.key, *HOLIDAY_FLAGS)
+    day_type = F.coalesce(*(F.when(F.col(flag) == 1, flag) for flag in DAY_TYPES), F.lit("workday"))
+    totals = {metric: F.sum(F.col(metric) * F.col("n")) for metric in METRICS}
     return (
-        _pairs(spark, data_dir)
-        .join(flags, RESERVATIONS.key, "left")
+        market_days.join(flags, RESERVATIONS.key, "left")
         .groupBy("model_name", day_type.alias("day_type"))
-        .agg(F.count("*").alias("n"), *error_metrics(actual="calls"), wape("prediction", "calls").alias("wape"))
+        .agg(
+            F.sum("n").alias("n"),
+            *((total / F.sum("n")).alias(metric) for metric, total in totals.items()),
+            F.try_divide(totals["mae"], F.sum("volume")).alias("wape"),
+        )
     )
 
 
@@ -143,7 +153,7 @@ def prediction_intervals(spark: SparkSession, data_dir: str, *, coverage_percent
         .agg(F.count("*").alias("n"), F.try_element_at(errors, rank).alias("half_width"))
     )
     last_days = counted(calls).groupBy("queue_id").agg(F.max("date").alias("last_day"))
-    pending = usable(forecasts).join(last_days, "queue_id").where(F.col("date") > F.col("last_day"))
+    pending = usable(forecasts).join(lookup(last_days), "queue_id").where(F.col("date") > F.col("last_day"))
     return pending.join(widths, FORECASTER, "left").select(
         *FORECASTER,
         F.col("date").alias("target_date"),

@@ -78,7 +78,7 @@ def lag_correlations(spark: SparkSession, data_dir: str, *, max_lag: int = 21) -
     Lags are calendar days. Each day travels with its recent past as one array, and the pairs are only
     unfolded inside the task that aggregates their queue, so they are never shuffled.
     """
-    calls = CALLS.load(spark, data_dir).select(*CALLS.key, "market_id", "calls")
+    calls = materialize(CALLS.load(spark, data_dir).select(*CALLS.key, "market_id", "calls"), "calls")
     days_with_calls = calls.select(*RESERVATIONS.key).dropna().distinct()
     market_pasts = (
         RESERVATIONS.load(spark, data_dir)

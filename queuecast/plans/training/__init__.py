@@ -1 +1 @@
-"""Tuning, training and judging boosted-tree models."""
+"""Tuning, training and testing boosted-tree models."""

@@ -19,7 +19,7 @@ from queuecast.models.ensemble import Ensemble, Model, feature_matrix
 from queuecast.models.pooled import fit_pooled
 from queuecast.models.scoring import predict
 from queuecast.models.settings import SEED, Settings
-from queuecast.models.shards import deal_shards, shard_count
+from queuecast.models.shards import deal_shards, in_series_order, shard_count
 from queuecast.operators.features import (
     CALENDAR_FEATURES,
     LEAK_FREE,
@@ -28,10 +28,11 @@ from queuecast.operators.features import (
     build_features,
     complete_examples,
 )
-from queuecast.operators.partitions import concurrently, no_rows
+from queuecast.operators.partitions import concurrently
 from queuecast.operators.splits import Calendar, Period, Split
 from queuecast.plans.features.splits import feed_examples
 from queuecast.sources.feeds import CALLS, RESERVATIONS
+from queuecast.sources.literals import no_rows
 from queuecast.storage.scratch import materialize
 
 FEATURES = LEAK_FREE.features
@@ -136,7 +137,7 @@ def _shuffled_losses(examples: DataFrame, period: Period, model: Model, seed: in
     """
 
     def shuffle_each(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("queue_id", "ascending"), ("date", "ascending")])
+        rows = in_series_order(rows, QUEUE)
         ensemble, matrix = Ensemble(model.trees, model.features), feature_matrix(rows, model.features)
         label, random = rows["label"].to_numpy(), np.random.default_rng([seed, rows["shard"][0].as_py()])
         loss, growth = np.sum((ensemble.predict(matrix) - label) ** 2), []

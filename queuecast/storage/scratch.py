@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from queuecast.storage import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,11 +33,23 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once and return them as a Parquet table, cut off from their lineage."""
+    """Compute `rows` once and return them as a Parquet table, cut off from their lineage.
+
+    The files stay, because the result that a job returns may still read them.
+    """
+    return _write_and_read(rows, fresh_folder(rows.sparkSession, purpose), {})
+
+
+@contextmanager
+def temporary(rows: DataFrame, purpose: str, write_options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block. The folder made for it is removed afterwards."""
     spark = rows.sparkSession
-    folder = fresh_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    own_folder = fresh_folder(spark, purpose)
+    try:
+        yield _write_and_read(rows, own_folder, write_options or {})
+    finally:
+        system, location = files.locate(spark, own_folder)
+        system.delete(location, True)
 
 
 @contextmanager
@@ -46,3 +60,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, folder: str, write_options: Mapping[str, str]) -> DataFrame:
+    rows.write.options(**write_options).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -103,7 +103,7 @@ class Table:
         """
         self._store_differences(rows, lambda stored: stored if within is None else stored.where(within), "left")
 
-    def rewrite(self, rows: DataFrame, part: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, rows: DataFrame, part: Callable[[DataFrame], DataFrame] = lambda stored: stored) -> None:
         """Make the stored rows that `part` selects equal to `rows`, writing only inserts, changes and deletes."""
         self._store_differences(rows, part, "full")
 

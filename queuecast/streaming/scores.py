@@ -62,15 +62,9 @@ def stream_best_trial(
         with cached(updated_runs.withColumn("val_avg_mse", fold_average("mse"))) as scores:
             # The state advances only if the whole micro-batch is computed, which a join may find needless.
             scores.count()
-            rescored = scores.join(runs, "run_id").select("search_id", *TRIAL_ORDER)
-            trials.merge(rescored)
-            searches = rescored.select("search_id").distinct()
-            contenders = trials.read().join(searches, "search_id", "left_semi").where(F.col("val_avg_mse").isNotNull())
-            leaders = top_rows(contenders, ["search_id"], TRIAL_ORDER, places)
-            board.rewrite(
-                leaders.select("search_id", "place", "run_id", "val_avg_mse"),
-                lambda stored: stored.join(searches, "search_id", "left_semi"),
-            )
+            trials.merge(scores.join(runs, "run_id").select("search_id", *TRIAL_ORDER))
+        leaders = top_rows(trials.read().where(F.col("val_avg_mse").isNotNull()), ["search_id"], TRIAL_ORDER, places)
+        board.rewrite(leaders.select("search_id", "place", "run_id", "val_avg_mse"))
 
     job.run(metric_columns(job.source("run_metrics"), fold_keys("mse")), apply)
     return board.read()

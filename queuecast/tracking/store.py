@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from queuecast.models.ensemble import NODES
-from queuecast.operators.partitions import concurrently, no_rows
+from queuecast.operators.partitions import concurrently
+from queuecast.sources.literals import no_rows
 from queuecast.storage.store import Store
 from queuecast.storage.table import Table
 

@@ -11,7 +11,8 @@ from queuecast.models.settings import FULL_GRID, log_key
 from queuecast.sources.uploads import CALL_UPLOADS, RESERVATION_UPLOADS
 from tests.helpers import call_report, day, day_text, morning_after, reservation_report, seasonal
 
-SEASONAL, CONSTANT, PERIODIC, THIRTEEN_DAYS, FOURTEEN_DAYS, UNDATED, ONE_EXAMPLE, HUGE, ANCIENT, SILENT = range(901, 911)
+SEASONAL, CONSTANT, PERIODIC, THIRTEEN_DAYS, FOURTEEN_DAYS = range(901, 906)
+UNDATED, ONE_EXAMPLE, HUGE, ANCIENT, SILENT = range(906, 911)
 MARKET, OTHER_MARKET, MARKET_WITHOUT_RESERVATIONS, MARKET_WITHOUT_QUEUES = range(901, 905)
 BAD_DATES = [
     *(None, "", "n/a", "31-2-2021", "29-2-2100", "0-1-2020", "1-13-2020", "1-1-0000", "1-1-20", "001-1-2020"),
@@ -143,10 +144,11 @@ def _run_history() -> dict[str, list[dict]]:
     runs, params, metrics = [], {}, []
     # The clocks of the tests' time zone go forward within the hour after this.
     start = datetime.datetime(2020, 9, 27, 2, 59)
+    end = start + datetime.timedelta(hours=3, microseconds=123_456)
 
     def run(run_id, search, mse, point=0, minute=0, **overrides):
         experiment = {901: "/a b/c=1", 902: "/A b/c=1", 903: "/需要予測/%2F", 904: ""}.get(search, "007")
-        timing = {"started_at": start + datetime.timedelta(minutes=minute), "ended_at": start + datetime.timedelta(0.1234567)}
+        timing = {"started_at": start + datetime.timedelta(minutes=minute), "ended_at": end}
         owner = {"search_id": search, "experiment": experiment, "queue_id": SEASONAL}
         runs.append({"run_id": run_id, "run_name": None, "status": "FINISHED"} | owner | timing | overrides)
         params.update({(run_id, log_key(name)): str(value) for name, value in FULL_GRID[point]._asdict().items()})
@@ -186,7 +188,11 @@ def _run_history() -> dict[str, list[dict]]:
     del params[9019, "lambda"]
     runs[-1]["run_id"] = 9020
     param_rows = [{"run_id": run_id, "param_key": key, "param_value": value} for (run_id, key), value in params.items()]
-    return {"search_runs": runs, "run_params": param_rows + param_rows[::3], "run_metrics": metrics[::-1] + metrics[::4]}
+    return {
+        "search_runs": runs,
+        "run_params": param_rows + param_rows[::3],
+        "run_metrics": metrics[::-1] + metrics[::4],
+    }
 
 
 def _model_trees() -> list[dict]:

@@ -12,7 +12,8 @@ def test_help_describes_every_job(capsys):
 
 
 def test_options_become_typed_arguments():
-    options = build_parser().parse_args(["per_queue_search", "--data-dir", "in", "--leak-free", "--folds", '{"size": 9}'])
+    arguments = ["per_queue_search", "--data-dir", "in", "--leak-free", "--folds", '{"size": 9}']
+    options = build_parser().parse_args(arguments)
     assert (options.data_dir, options.leak_free, options.folds.size, len(options.grid)) == ("in", True, 9, 3)
 
 

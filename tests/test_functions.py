@@ -35,7 +35,8 @@ def test_weekend_starts_on_saturday_and_a_missing_weekday_is_none(spark):
 
 def test_error_measures_by_hand(spark):
     rows = spark.createDataFrame(zip([100, 200, 400, 50], [110, 180, 400, 60]), "label bigint, prediction bigint")
-    assert tuple(rows.agg(*error_metrics(), wape("prediction", "label")).first()) == pytest.approx((10, 150, 0.1, 40 / 750))
+    errors = rows.agg(*error_metrics(), wape("prediction", "label")).first()
+    assert tuple(errors) == pytest.approx((10, 150, 0.1, 40 / 750))
 
 
 def test_missing_a_zero_is_huge_but_finite(spark):
@@ -44,8 +45,8 @@ def test_missing_a_zero_is_huge_but_finite(spark):
 
 
 def test_correlation_is_null_for_constants_and_single_rows(spark):
-    pairs = [("constant", 0.1, 1.0), ("constant", 0.1, 2.0), ("falling", 1.0, 4.0), ("falling", 2.0, 0.0), ("one", 1.0, 1.0)]
-    groups = spark.createDataFrame(pairs, "name string, x double, y double").groupBy("name")
+    pairs = [("constant", 0.1, 1.0), ("constant", 0.1, 2.0), ("falling", 1.0, 4.0), ("falling", 2.0, 0.0)]
+    groups = spark.createDataFrame([*pairs, ("one", 1.0, 1.0)], "name string, x double, y double").groupBy("name")
     result = groups.agg(correlation(F.col("x"), F.col("y")).alias("r")).orderBy("name")
     assert values(result, "r") == [None, -1.0, None]
 

@@ -77,9 +77,10 @@ def fit(examples, split):
 
 def test_grid_varies_its_last_axis_fastest(spark):
     assert len(set(FULL_GRID)) == 216
-    assert FULL_GRID[:2] + FULL_GRID[-1:] == ((3, 0.01, 100, 0.3, 75, 75), (3, 0.01, 100, 0.3, 75, 100), (5, 0.05, 300, 0.7, 100, 100))
+    assert FULL_GRID[:2] == ((3, 0.01, 100, 0.3, 75, 75), (3, 0.01, 100, 0.3, 75, 100))
+    assert FULL_GRID[-1] == (5, 0.05, 300, 0.7, 100, 100)
     logged = candidate_table(spark, FULL_GRID).where("trial_id = 1").first()["settings"]
-    assert (logged["max_depth"], logged["learning_rate"], logged["lambda"], logged["alpha"]) == ("3", "0.01", "75", "100")
+    assert [logged[key] for key in ("max_depth", "learning_rate", "lambda", "alpha")] == ["3", "0.01", "75", "100"]
 
 
 def test_leaf_value_by_hand():
@@ -112,8 +113,8 @@ def test_per_series_models_equal_greedy_boosting(spark, trees_per_task):
 
 def test_cross_validation_equals_a_separate_fit_per_candidate_and_fold(spark):
     table, folds = make_examples(series=1, days=240), Folds(count=2, size=30, gap=3)
-    changes = {"max_depth": 1, "learning_rate": 0.1, "n_estimators": 5, "colsample_bytree": 0.4, "reg_lambda": 50, "reg_alpha": 500}
-    candidates = [SMALL, *(SMALL._replace(**{name: value}) for name, value in changes.items())]
+    other = Settings(max_depth=1, learning_rate=0.1, n_estimators=5, colsample_bytree=0.4, reg_lambda=50, reg_alpha=500)
+    candidates = [SMALL, *(SMALL._replace(**{name: value}) for name, value in other._asdict().items())]
     result = cross_validate_each(spark.createDataFrame(table), KEYS, FEATURES, candidates, folds).toPandas()
 
     for fold, start in ((1, 180), (2, 210)):
@@ -161,7 +162,8 @@ def test_a_candidate_fits_the_same_in_company_and_over_many_passes(examples, spl
     monkeypatch.setattr(pooled, "LEAVES_PER_PASS", 80)
     monkeypatch.setattr(pooled, "FAN_IN", 2)
     grid = [SMALL._replace(max_depth=4), SMALL._replace(n_estimators=14), SMALL, SMALL._replace(reg_lambda=5000)]
-    (fits,) = fit_candidates(shards.Shards(examples, KEYS, FEATURES, [split.train], SEED), grid)
+    with shards.Shards(examples, KEYS, FEATURES, [split.train], SEED) as dealt:
+        (fits,) = fit_candidates(dealt, grid)
     np.testing.assert_allclose(fits[2].values, fit.values, atol=1e-9)
     assert np.abs(fits[3].values[0]).max() < np.abs(fits[2].values[0]).max()
 

@@ -45,11 +45,11 @@ def test_window_features_match_a_plain_loop(spark, spans, shift):
     }
     rows = [(key, day(2 * index), x) for key, xs in amounts.items() for index, x in enumerate(xs)]
     draw.shuffle(rows)
-    result = with_window_features(spark.createDataFrame(rows, "key int, date date, x double"), ["key"], "x", spans, shift)
+    table = spark.createDataFrame(rows, "key int, date date, x double")
 
-    for row in result.collect():
-        past = [None if x is None or math.isnan(x) else x for x in amounts[row.key]][(row.date - day(0)).days // 2 :: -1]
-        past += [None] * 30
+    for row in with_window_features(table, ["key"], "x", spans, shift).collect():
+        newest_first = amounts[row.key][(row.date - day(0)).days // 2 :: -1]
+        past = [None if x is None or math.isnan(x) else x for x in newest_first] + [None] * 30
         expected = []
         for span in spans:
             frame = past[shift : shift + span]
@@ -110,7 +110,9 @@ def test_impossible_framings_are_refused(fields):
         Framing(**fields)
 
 
-@pytest.mark.parametrize(("rows", "share", "gap", "train"), [(769, 0.8, 0, 615), (90, 0.7, 0, 62), (1, 0.8, 0, 0), (50, 0.8, 6, 34)])
+@pytest.mark.parametrize(
+    ("rows", "share", "gap", "train"), [(769, 0.8, 0, 615), (90, 0.7, 0, 62), (1, 0.8, 0, 0), (50, 0.8, 6, 34)]
+)
 def test_holdout_size(spark, rows, share, gap, train):
     assert with_holdout(series(spark, range(rows)), [], share, gap).where(in_split("train")).count() == train
 

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from queuecast.jobs import JOBS
+from queuecast.operators.partitions import lookup
 from queuecast.plans.features.splits import queue_examples
 from tests.helpers import physical_plan, session_settings
 
@@ -53,3 +55,22 @@ def test_reports_are_reduced_before_their_first_shuffle_and_unused_columns_are_n
 @pytest.mark.parametrize("name", ["worst_misses", "future_features"])
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", physical_plan(JOBS[name](spark, sample_dir)))
+
+
+def test_a_large_market_is_spread_over_its_dates(spark, sample_dir):
+    plan = physical_plan(queue_examples(spark, sample_dir))
+    call_shuffles = re.findall(r"Exchange\nInput .*queue_id.*\nArguments: hashpartitioning\((.*), \d+\)", plan)
+    assert [re.sub(r"#\w+", "", keys) for keys in call_shuffles] == ["queue_id, date", "market_id, date", "queue_id"]
+
+
+def test_a_hot_key_is_split_when_it_is_looked_up(spark):
+    rows = spark.range(30_000, numPartitions=6).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 500)"))
+    tiny_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, tiny_partitions):
+        joined = rows.join(lookup(rows.groupBy("key").count()), "key")
+        assert len(joined.collect()) == 30_000
+    assert "skew=true" in physical_plan(joined)

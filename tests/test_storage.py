@@ -4,9 +4,10 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from queuecast.storage import files
 from queuecast.storage import table as table_module
 from queuecast.storage.revision import absorb, revise
-from queuecast.storage.scratch import shared_folder
+from queuecast.storage.scratch import shared_folder, temporary
 from queuecast.storage.table import Table
 from tests.helpers import stopping_at, values
 
@@ -92,3 +93,11 @@ def test_a_cluster_has_to_name_its_shared_folder():
     cluster.conf = {}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_temporary_table_is_gone_after_its_block_even_on_failure(spark, rows):
+    with pytest.raises(ZeroDivisionError), temporary(rows((1, 1)), "test") as stored:
+        (path,) = stored.inputFiles()
+        assert files.exists(spark, path)
+        raise ZeroDivisionError
+    assert not files.exists(spark, path)

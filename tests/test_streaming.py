@@ -101,14 +101,15 @@ def test_touched_weeks_cover_whole_weeks_and_no_others(spark):
 def test_model_is_swapped_only_after_its_error_grows(spark, tmp_path, store_dir):
     """Calls triple from day 127 on. The deliveries end on days 119, 126, 133 and 140."""
     for numbers in (range(120), range(120, 127), range(127, 134), range(134, 141)):
+        level = 3 if numbers.start >= 127 else 1
         calls = [
-            call_report(10 * number + queue, queue, day(number), seasonal(day(number), size * (3 if number > 126 else 1)))
+            call_report(10 * number + queue, queue, day(number), seasonal(day(number), size * level))
             for number in numbers
             for queue, size in enumerate(range(100, 900, 100))
         ]
-        ahead = [reservation_report(number, 1, day(number)) for number in range(numbers.start, numbers.stop + 7)]
+        reservations = [reservation_report(number, 1, day(number)) for number in numbers]
         deliver(tmp_path, "call_days", arrow_table("call_days", calls))
-        deliver(tmp_path, "reservation_days", arrow_table("reservation_days", ahead))
+        deliver(tmp_path, "reservation_days", arrow_table("reservation_days", reservations))
     options = {
         "settings": Settings(max_depth=2, learning_rate=0.3, n_estimators=30),
         "policy": RefreshPolicy(days=7, tolerance=1.5),

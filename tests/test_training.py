@@ -1,4 +1,4 @@
-"""The training jobs, judged by held-out accuracy, by their logs and by round trips of their models."""
+"""The training jobs, checked by held-out accuracy, by their logs and by round trips of their models."""
 
 from unittest import mock
 
@@ -86,9 +86,9 @@ def test_experiment_resumes_and_logs_what_it_returns(spark, sample_dir, store_di
     last_fold = train[train["date"].isin(sorted(set(train["date"]))[-100:])]
     reported = scores.set_index(["trial_id", "fold"]).loc[2, 4]
     assert (reported["train_rows"], reported["val_rows"]) == (len(train) - len(last_fold), len(last_fold))
-    for run_name, judged, error in (("trial_2", last_fold, reported["mse"]), ("best_model", test, test_mse)):
+    for run_name, scored, error in (("trial_2", last_fold, reported["mse"]), ("best_model", test, test_mse)):
         trees = log.load_model(runs[run_name]).trees.to_pylist()
-        assert mse(judged, [walk_trees(trees, row) for row in judged.to_dict("records")]) == pytest.approx(error)
+        assert mse(scored, [walk_trees(trees, row) for row in scored.to_dict("records")]) == pytest.approx(error)
 
 
 def test_a_search_without_a_finite_score_is_an_error(spark, sample_dir):
