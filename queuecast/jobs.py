@@ -18,6 +18,7 @@ TOPICS = {
         feeds.reservations_load,
         feeds.feed_validation,
         feeds.series_gaps,
+        feeds.suspect_counts,
         uploads.calls_csv_ingest,
         uploads.reservations_csv_ingest,
         uploads.csv_quarantine,
@@ -86,8 +87,10 @@ TOPICS = {
         accuracy.champion_model,
         accuracy.worst_misses,
         accuracy.prediction_intervals,
+        accuracy.interval_coverage,
         accuracy.error_quantiles,
         saved_models.batch_predict,
+        saved_models.predict_with_run,
         saved_models.staged_model_errors,
         saved_models.model_feature_usage,
     ],

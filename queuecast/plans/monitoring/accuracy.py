@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuecast.functions.dates import month_start, weekend_flag
@@ -145,13 +145,7 @@ def prediction_intervals(spark: SparkSession, data_dir: str, *, coverage_percent
     there are enough of them to reach the coverage.
     """
     calls, forecasts = CALLS.load(spark, data_dir), _forecasts(spark, data_dir)
-    errors = F.sort_array(F.collect_list(absolute_error("prediction", "calls")))
-    rank = F.ceil((F.count("*") + 1) * coverage_percent / 100).cast("int")
-    widths = (
-        with_actuals(forecasts, calls)
-        .groupBy(*FORECASTER)
-        .agg(F.count("*").alias("n"), F.try_element_at(errors, rank).alias("half_width"))
-    )
+    widths = _half_widths(with_actuals(forecasts, calls), coverage_percent)
     last_days = counted(calls).groupBy("queue_id").agg(F.max("date").alias("last_day"))
     pending = usable(forecasts).join(lookup(last_days), "queue_id").where(F.col("date") > F.col("last_day"))
     return pending.join(widths, FORECASTER, "left").select(
@@ -165,6 +159,27 @@ def prediction_intervals(spark: SparkSession, data_dir: str, *, coverage_percent
     )
 
 
+def interval_coverage(spark: SparkSession, data_dir: str, *, coverage_percent: int = 90, days: int = 28) -> DataFrame:
+    """Check per model how often prediction intervals really hold the calls that came.
+
+    Each queue's last `days` are checked against the interval that the model's errors before them give.
+    """
+    age = F.datediff(F.max("date").over(Window.partitionBy(*FORECASTER)), "date")
+    pairs = _pairs(spark, data_dir).withColumn("is_checked", age < days)
+    widths = _half_widths(pairs.where(~F.col("is_checked")), coverage_percent).drop("n").dropna()
+    covered = F.count_if(absolute_error("prediction", "calls") <= F.col("half_width"))
+    return (
+        pairs.where("is_checked")
+        .join(widths, FORECASTER)
+        .groupBy("model_name")
+        .agg(
+            F.count("*").alias("n"),
+            (covered / F.count("*")).alias("coverage"),
+            F.avg("half_width").alias("mean_half_width"),
+        )
+    )
+
+
 def error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of the absolute errors per model and month, from mergeable sketches."""
     quantiles = F.percentile_approx(absolute_error("prediction", "calls"), list(QUANTILES.values()), QUANTILE_ACCURACY)
@@ -175,6 +190,13 @@ def error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _half_widths(pairs: DataFrame, coverage_percent: int) -> DataFrame:
+    """Per queue and model, its `n` errors and the one among them that a new error stays within that often."""
+    errors = F.sort_array(F.collect_list(absolute_error("prediction", "calls")))
+    rank = F.ceil((F.count("*") + 1) * coverage_percent / 100).cast("int")
+    return pairs.groupBy(*FORECASTER).agg(F.count("*").alias("n"), F.try_element_at(errors, rank).alias("half_width"))
+
+
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_forecasts(read_table(spark, data_dir, "issued_forecasts"))
 

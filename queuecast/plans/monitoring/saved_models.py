@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.errors import METRICS, error_metrics
 from queuecast.functions.numeric import count_true
-from queuecast.models.scoring import predict_by_series
-from queuecast.operators.features import QUEUE, WEEK_AHEAD, complete_examples, labelled
+from queuecast.models.scoring import predict, predict_by_series
+from queuecast.operators.features import QUEUE, WEEK_AHEAD, complete_examples, is_complete, labelled
 from queuecast.operators.splits import in_split, with_holdout
 from queuecast.plans.features.tables import feed_features
 from queuecast.sources.tables import read_table
 from queuecast.storage.store import Store
+from queuecast.tracking.experiment import Experiment
 
 
 def batch_predict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -27,6 +28,20 @@ def batch_predict(spark: SparkSession, data_dir: str, store_dir: str | None = No
     )
 
 
+def predict_with_run(spark: SparkSession, data_dir: str, store_dir: str, *, experiment: str, run_id: str) -> DataFrame:
+    """Score the feeds with the model that a run of this library saved, on features framed as in its training.
+
+    A model of one queue scores that queue, and a pooled one all. Days that lack a feature are left out.
+    """
+    log = Experiment(Store(spark, store_dir), experiment)
+    model, framing = log.load_model(run_id), log.load_framing(run_id)
+    rows = labelled(feed_features(spark, data_dir, framing), framing).where(is_complete(framing, model.features))
+    queue_id = log.read("runs").where(F.col("run_id") == run_id).first()["queue_id"]
+    if queue_id is not None:
+        rows = rows.where(F.col("queue_id") == queue_id)
+    return predict(rows, model, ["queue_id", "date", "label"])
+
+
 def staged_model_errors(spark: SparkSession, data_dir: str, *, stages: Sequence[int] = (100, 200, 300)) -> DataFrame:
     """Score every saved model on its queue's holdout after each stage of trees, to see how many are worth keeping.
 

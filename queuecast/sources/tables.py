@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from queuecast.storage import files
+
 SCHEMAS = {
     "call_days": (
         "record_id bigint, queue_id bigint, market_id bigint, date_text string, calls bigint, weekday int, "
@@ -62,6 +64,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow the same location as a stream, oldest files first."""
+    if not files.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     # A file stream takes a folder or a pattern. As a pattern, the path can also be a single file.
     pattern = table_path(data_dir, "{" + name + "}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

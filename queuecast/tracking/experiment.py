@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
 import hashlib
 from collections.abc import Mapping
@@ -9,11 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.models.ensemble import Model
 from queuecast.models.settings import Settings, candidate_table
+from queuecast.operators.features import WEEK_AHEAD, Framing
 from queuecast.operators.tuning import AVERAGES, TEST_METRICS
 from queuecast.storage.scratch import materialize
 from queuecast.storage.store import Store
@@ -48,11 +50,16 @@ class ModelRows(NamedTuple):
 
 
 class Experiment:
-    """The runs that a store holds under one name."""
+    """The runs that a store holds under one name.
 
-    def __init__(self, store: Store, name: str):
+    The `framing` of the examples is saved with every model, since leak-free and unshifted features have the
+    same names and a model is only right on the kind it was trained on.
+    """
+
+    def __init__(self, store: Store, name: str, framing: Framing = WEEK_AHEAD):
         self.store = store
         self.name = name
+        self.framing = framing
         self._runs = RunStore(store)
         self._started_at = _now()
 
@@ -71,7 +78,9 @@ class Experiment:
         }
         if models:
             owners = new.select("run_id", *models.key)
-            logged.update(models=models.cards.join(owners, models.key), trees=models.trees.join(owners, models.key))
+            window, offset, leak_free, spans = dataclasses.astuple(self.framing)
+            cards = models.cards.withColumn("framing", F.struct(*map(F.lit, (window, offset, leak_free, list(spans)))))
+            logged.update(models=cards.join(owners, models.key), trees=models.trees.join(owners, models.key))
         runs = new.withColumns({"status": F.lit(FINISHED), "started_at": self._started_at, "ended_at": _now()})
         self._runs.write(runs, self.name, **logged)
 
@@ -97,13 +106,16 @@ class Experiment:
 
     def load_model(self, run_id: str) -> Model:
         """The model saved under a run. Its size is set by its settings, so it is read into memory."""
-        card = self.read("models").where(F.col("run_id") == run_id).first()
-        if card is None:
-            raise KeyError(f"run {run_id!r} of experiment {self.name!r} has no model")
+        card = self._card(run_id)
         trees = self.read("trees").where(F.col("run_id") == run_id).toArrow().sort_by("tree_no")
         settings = Settings(*(card[name] for name in Settings._fields))
         return Model(card["features"], settings, card["seed"], trees["nodes"].combine_chunks())
 
+    def load_framing(self, run_id: str) -> Framing:
+        """How the examples were framed that a run's model was trained on."""
+        window, offset, leak_free, spans = self._card(run_id)["framing"]
+        return Framing(window, offset, leak_free, tuple(spans))
+
     def winners(self) -> DataFrame:
         """The `best_model` runs, one per finished search."""
         return self.read("runs").where(F.col("run_name") == BEST_MODEL)
@@ -119,6 +131,12 @@ class Experiment:
             .select("search_id", "trial_id", *AVERAGES, *TEST_METRICS)
         )
 
+    def _card(self, run_id: str) -> Row:
+        card = self.read("models").where(F.col("run_id") == run_id).first()
+        if card is None:
+            raise KeyError(f"run {run_id!r} of experiment {self.name!r} has no model")
+        return card
+
 
 def _now() -> Column:
     """The current time in UTC."""

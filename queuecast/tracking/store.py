@@ -27,7 +27,8 @@ TABLES = {
     "models": (
         [],
         "features array<string>, seed bigint, max_depth int, learning_rate double, n_estimators int, "
-        "colsample_bytree double, reg_lambda double, reg_alpha double",
+        "colsample_bytree double, reg_lambda double, reg_alpha double, "
+        "framing struct<window:int,offset:int,leak_free:boolean,spans:array<int>>",
     ),
     "trees": (["tree_no"], f"tree_no int, nodes {NODES}"),
 }

@@ -91,6 +91,11 @@ def test_corrections_take_rows_back(spark, tmp_path, store_dir):
     assert results() == ([(2, 11)], [])
 
 
+def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="call_days"):
+        JOBS["stream_covariate_join"](spark, str(tmp_path))
+
+
 def test_touched_weeks_cover_whole_weeks_and_no_others(spark):
     calendar = spark.createDataFrame([(day(number),) for number in range(-10, 60)], "date date")
     batch = spark.createDataFrame([(day(0),), (day(6),), (day(40),), (None,)], "date date")

@@ -8,6 +8,7 @@ import pytest
 
 from queuecast.models.settings import Settings, expand_grid
 from queuecast.operators.features import LEAK_FREE, WEEK_AHEAD
+from queuecast.plans.monitoring.saved_models import predict_with_run
 from queuecast.plans.training import per_queue, pooled, search, studies
 from queuecast.storage.store import Store
 from queuecast.tracking.experiment import Experiment
@@ -138,6 +139,9 @@ def test_refits_use_each_winner_and_report_the_searches_they_skip(spark, awkward
         assert error < mse(test, train["label"].mean())
         assert logged(log, "metrics", runs[search_id])["test_mse"] == pytest.approx(error)
     assert log.load_model(runs[901]).settings == (3, 0.01, 100, 0.3, 75, 100)
+    rescored = predict_with_run(spark, awkward_dir, store_dir, experiment=log.name, run_id=runs[901]).toPandas()
+    assert set(rescored["queue_id"]) == {901}
+    assert set(result.merge(rescored)["search_id"]) == {901, 905}
 
 
 def test_a_reloaded_model_predicts_the_same(spark, sample_dir, examples):
@@ -172,7 +176,8 @@ def test_listed_leaves_are_those_of_the_saved_model(spark, sample_dir, examples,
 def test_walk_forward_folds_beat_their_training_mean(spark, sample_dir, leak_free, store_dir):
     result = pooled.walk_forward_backtest(spark, sample_dir, store_dir, settings=QUICK).toPandas()
     log = Experiment(Store(spark, store_dir), "walk_forward")
-    params, metrics = (logged(log, table, log.read("runs").first()["run_id"]) for table in ("params", "metrics"))
+    run_id = log.read("runs").first()["run_id"]
+    params, metrics = logged(log, "params", run_id), logged(log, "metrics", run_id)
     for at in by_definition("pooled_fold_bounds", sample_dir).to_pandas().itertuples():
         own, train = result[result["fold"] == at.fold], leak_free[leak_free["date"] <= at.train_end_date]
         val = leak_free[leak_free["date"].between(at.val_start_date, at.val_end_date)]
@@ -182,6 +187,11 @@ def test_walk_forward_folds_beat_their_training_mean(spark, sample_dir, leak_fre
         assert metrics[f"val_mse_fold_{at.fold}"] == pytest.approx(mse(own, own["prediction"]))
         assert params[f"fold_{at.fold}_train_end"] == str(at.train_end)
 
+    rescored = predict_with_run(spark, sample_dir, store_dir, experiment=log.name, run_id=run_id)
+    scorable = "SELECT queue_id, date, label FROM defined WHERE COLUMNS(* EXCLUDE (label)) IS NOT NULL"
+    assert_same_rows(rescored.drop("prediction"), by_definition("leak_free_features", sample_dir, scorable))
+    assert labels(result.merge(rescored.toPandas())) == labels(result[result["fold"] == 4])
+
 
 def test_next_week_is_forecast_or_reported_for_every_queue(spark, awkward_dir, store_dir):
     result, store = pooled.next_week_forecast(spark, awkward_dir, store_dir, settings=QUICK), Store(spark, store_dir)
