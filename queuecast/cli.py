@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import json
 import logging
@@ -74,5 +75,15 @@ def _option(parameter: inspect.Parameter) -> dict:
         value = json.loads(text)
         return STRUCTURED_OPTIONS[parameter.name](value) if parameter.name in STRUCTURED_OPTIONS else value
 
-    shown = f"{len(default)} points" if parameter.name == "grid" else default
-    return {"default": default, "type": json_value, "help": None if default is None else f"default: {shown}"}
+    return {"default": default, "type": json_value, "help": _json_help(parameter.name, default)}
+
+
+def _json_help(name: str, default: object) -> str:
+    if name == "grid":
+        axes = {setting: sorted(set(values)) for setting, values in zip(Settings._fields, zip(*default))}
+        return f"default: {json.dumps(axes)}"
+    if name == "folds" and default is None:
+        return f"such as {json.dumps(dataclasses.asdict(Folds()))}; by default with a gap if leak-free"
+    if dataclasses.is_dataclass(default):
+        return f"default: {json.dumps(dataclasses.asdict(default))}"
+    return f"default: {json.dumps(default._asdict() if isinstance(default, Settings) else default)}"

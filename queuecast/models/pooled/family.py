@@ -1,0 +1,41 @@
+"""Models that are trained as one, because the smaller ones are parts of the largest."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from queuecast.models.settings import Settings
+from queuecast.models.trees import Splits
+
+
+@dataclass
+class Family:
+    """The fits on one period that differ only in depth and number of trees.
+
+    They share their splits: a smaller model is the top levels of the first trees. `settings` are the largest
+    model's. `residual_sums` and `values` are shaped (depths, trees, leaves) and, like `rows`, are kept per
+    leaf of the deepest trees. They grow as trees are solved.
+    """
+
+    number: int
+    period: int
+    settings: Settings
+    depths: list[int]
+
+    def __post_init__(self):
+        trees, leaves = self.settings.n_estimators, 2**self.settings.max_depth
+        self.splits = Splits.none(trees, depth=self.settings.max_depth)
+        self.rows = np.zeros((0, leaves), np.int64)
+        self.residual_sums = self.values = np.zeros((len(self.depths), 0, leaves))
+
+
+def family_trait(settings: Settings) -> tuple[float, ...]:
+    """Candidates with the same trait cost little more to fit than the largest of them alone."""
+    return settings.learning_rate, settings.colsample_bytree, settings.reg_lambda, settings.reg_alpha
+
+
+def merge_leaves(totals: np.ndarray, depth: int) -> np.ndarray:
+    """Totals per leaf of deep trees, added up to the leaves of the same trees cut off at `depth`."""
+    return totals.reshape(*totals.shape[:-1], 2**depth, -1).sum(axis=-1)

@@ -1,0 +1,135 @@
+"""Exact leaf values for many successive trees from one pass over the rows.
+
+A leaf's value depends on the residuals that all earlier trees leave in it. Under squared loss, an earlier
+leaf lowers their sum by its value times the number of rows that the two leaves share. So the shards count
+those overlaps, Spark adds the counts up, and the values then follow tree by tree without the rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from queuecast.models.pooled.family import Family, merge_leaves
+from queuecast.models.pooled.packing import pack, unpack
+from queuecast.models.pooled.shards import Block, Shards
+from queuecast.models.settings import Settings
+from queuecast.models.trees import Splits, find_leaves, leaf_values
+
+# The overlap table of a pass has half the square of this many cells.
+LEAVES_PER_PASS = 1600
+# The most overlap tables that one task adds up.
+FAN_IN = 128
+# Overlaps are counted for this many rows at a time, so that their leaf numbers stay in the processor's cache.
+ROWS_AT_ONCE = 5000
+PACKED = "family bigint, part bigint, arrays binary"
+
+
+class Totals(NamedTuple):
+    """Per leaf of the trees being solved: its rows, and for each depth their residuals after the solved trees.
+
+    `overlaps` has one block per tree, which counts the rows by their leaf in each earlier tree and in this one.
+    """
+
+    rows: np.ndarray
+    residual_sums: np.ndarray
+    overlaps: np.ndarray
+
+
+def solve_leaves(shards: Shards, families: list[Family]) -> None:
+    """Fill in the rows, residual sums and values of all leaves, once the splits are decided."""
+    step = max(1, LEAVES_PER_PASS >> max(family.settings.max_depth for family in families))
+    for first in range(0, max(family.settings.n_estimators for family in families), step):
+        pending = [family for family in families if family.settings.n_estimators > first]
+        for number, (rows, residual_sums, values) in _solve_up_to(shards, pending, first + step).items():
+            family = families[number]
+            family.rows = np.concatenate([family.rows, rows])
+            family.residual_sums = np.concatenate([family.residual_sums, residual_sums], axis=1)
+            family.values = np.concatenate([family.values, values], axis=1)
+
+
+def _solve_up_to(shards: Shards, families: list[Family], end: int) -> dict[int, list[np.ndarray]]:
+    """One pass, for the trees before `end` that have no values yet."""
+    plans = {family.number: (family.settings, family.depths) for family in families}
+
+    def measure(shard: int, blocks: list[Block], assigned: list[tuple]) -> Iterator[pa.RecordBatch]:
+        for number, period, splits, values in assigned:
+            if blocks[period].share:
+                yield _row(number, shard, _sparse(_measure_block(blocks[period], splits, values)))
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _row(key[0].as_py(), key[1].as_py(), _sparse(_add_up(batches)))
+
+    def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _row(key[0].as_py(), 0, _boost_leaves(*plans[key[0].as_py()], _add_up(batches)))
+
+    work = [(family.number, family.period, family.splits.at(slice(end)), family.values) for family in families]
+    totals, parts = shards.map(measure, work, PACKED), shards.count
+    while parts > FAN_IN:
+        parts = math.ceil(parts / FAN_IN)
+        totals = totals.withColumn("part", F.col("part") % parts).groupBy("family", "part").applyInArrow(add, PACKED)
+    solved = totals.groupBy("family").applyInArrow(solve, PACKED)
+    return {row["family"]: unpack(row["arrays"]) for row in solved.collect()}
+
+
+def _measure_block(block: Block, splits: Splits, values: np.ndarray) -> Totals:
+    solved, width = values.shape[1:]
+    leaves = find_leaves(block.codes, splits)
+    residuals = np.tile(block.residual, (len(values), 1))
+    for tree in range(solved):
+        residuals -= values[:, tree].take(leaves[tree], axis=1)
+    return Totals(
+        np.array([np.bincount(leaf, minlength=width) for leaf in leaves[solved:]]),
+        np.array([[np.bincount(leaf, residual, width) for leaf in leaves[solved:]] for residual in residuals]),
+        _count_overlaps(leaves[solved:], width),
+    )
+
+
+def _count_overlaps(leaves: np.ndarray, width: int) -> np.ndarray:
+    trees, rows = leaves.shape
+    blocks = [np.zeros(tree * width**2, np.min_scalar_type(rows)) for tree in range(trees)]
+    for some in np.array_split(leaves.astype(np.intp), math.ceil(rows / ROWS_AT_ONCE), axis=1):
+        earlier = (some + np.arange(trees)[:, None] * width) * width
+        for tree, block in enumerate(blocks):
+            block += np.bincount((earlier[:tree] + some[tree]).ravel(), minlength=block.size).astype(block.dtype)
+    return np.concatenate(blocks)
+
+
+def _boost_leaves(settings: Settings, depths: list[int], totals: Totals) -> list[np.ndarray]:
+    """From the totals over all rows, each leaf's rows, residual sum when its tree is added, and value."""
+    rows, sums, overlaps = totals
+    width, values = rows.shape[1], np.zeros(sums.shape)
+    for tree, block in enumerate(np.split(overlaps, np.arange(len(rows) - 1).cumsum() * width**2)):
+        shared_rows = block.reshape(tree * width, width)
+        for depth, total, value in zip(depths, sums, values):
+            total[tree] -= value[:tree].ravel() @ shared_rows
+            merged = merge_leaves(total[tree], depth), merge_leaves(rows[tree], depth)
+            step = leaf_values(*merged, settings.learning_rate, settings.reg_lambda, settings.reg_alpha)
+            value[tree] = np.repeat(step, width >> depth)
+    return [rows, sums, values]
+
+
+def _row(family: int, part: int, arrays: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"family": [family], "part": [part], "arrays": [pack(arrays)]})
+
+
+def _sparse(totals: Totals) -> list[np.ndarray]:
+    """Totals without their empty overlap cells, which are most of them."""
+    cells = np.flatnonzero(totals.overlaps > 0).astype(np.uint32)
+    return [totals.rows, totals.residual_sums, np.array(totals.overlaps.shape), cells, totals.overlaps[cells]]
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Totals:
+    """The sum of packed, sparse totals."""
+    rows, sums, overlaps = 0, 0, None
+    for cell in (cell for batch in batches for cell in batch["arrays"].to_pylist()):
+        more_rows, more_sums, shape, cells, counts = unpack(cell)
+        rows, sums = rows + more_rows, sums + more_sums
+        overlaps = np.zeros(shape) if overlaps is None else overlaps
+        np.add.at(overlaps, cells, counts.astype(np.float64))
+    return Totals(rows, sums, overlaps)

@@ -1,0 +1,26 @@
+"""NumPy arrays as one binary cell, which Spark moves without converting every element."""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+
+
+def pack(arrays: Iterable[np.ndarray]) -> bytes:
+    plain, sink = io.BytesIO(), pa.BufferOutputStream()
+    for array in arrays:
+        np.save(plain, array, allow_pickle=False)
+    with pa.CompressedOutputStream(sink, "lz4") as compressed:
+        compressed.write(plain.getbuffer())
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(cell: bytes) -> list[np.ndarray]:
+    content = pa.CompressedInputStream(pa.BufferReader(cell), "lz4").read()
+    plain, arrays = io.BytesIO(content), []
+    while plain.tell() < len(content):
+        arrays.append(np.load(plain))
+    return arrays

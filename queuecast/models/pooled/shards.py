@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 import operator
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack
 from functools import reduce
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.models.ensemble import feature_matrix
+from queuecast.models.pooled.packing import pack, unpack
 from queuecast.models.trees import bin_edges, encode
 from queuecast.operators.splits import Period
 from queuecast.storage.scratch import temporary
@@ -73,7 +73,7 @@ class Shards(AbstractContextManager):
         with temporary(_gather(dealt, keys, self.features, list(flags)), "shards", LARGE_CELLS) as gathered:
             self.starts = _mean_labels(gathered, sizes)
             self.edges = _agree_on_edges(gathered).reshape(len(periods), len(features), BINS - 1)
-            binned = _bin(gathered, self.edges, self.starts, sizes)
+            binned = _bin(gathered, self.edges, self.starts)
             self._table = self._cleanup.enter_context(temporary(binned, "binned-shards", LARGE_CELLS))
 
     def __exit__(self, *_error) -> None:
@@ -88,10 +88,13 @@ class Shards(AbstractContextManager):
         """
         cores = self._table.sparkSession.sparkContext.defaultParallelism
         readers = max(1, min(len(items), cores // self.count))
+        sizes = [period.rows for period in self.periods]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in _rows(batches):
-                blocks = [Block(*block) for block in _unpack(row["content"])]
+                arrays = unpack(row["content"])
+                parts = zip(arrays[0::2], arrays[1::2], sizes)
+                blocks = [Block(codes, residual, len(residual) / size) for codes, residual, size in parts]
                 yield from work(row["shard"], blocks, items[row["reader"] :: readers])
 
         copies = (self._table.withColumn("reader", F.lit(reader)) for reader in range(readers))
@@ -106,7 +109,7 @@ def _gather(dealt: DataFrame, keys: Sequence[str], features: list[str], flags: l
         matrix, periods = feature_matrix(rows, [*features, "label"]), [rows[flag].to_numpy() for flag in flags]
         edges = [bin_edges(matrix[:-1].compress(own, axis=1), BINS).ravel() if own.any() else None for own in periods]
         summary = {"label_sums": [[matrix[-1, own].sum() for own in periods]], "edges": [edges]}
-        return pa.table({"shard": rows["shard"][:1], "content": [_pack((matrix, periods))], **summary})
+        return pa.table({"shard": rows["shard"][:1], "content": [pack([matrix, *periods])], **summary})
 
     schema = "shard int, content binary, label_sums array<double>, edges array<array<double>>"
     return dealt.groupBy("shard").applyInArrow(gather, schema)
@@ -128,31 +131,19 @@ def _agree_on_edges(gathered: DataFrame) -> np.ndarray:
     return agreed.toArrow().sort_by([("period", "ascending"), ("position", "ascending")])["edge"].to_numpy()
 
 
-def _bin(gathered: DataFrame, edges: np.ndarray, starts: list[float], sizes: list[int]) -> DataFrame:
-    """The same shards, each holding one block per period."""
+def _bin(gathered: DataFrame, edges: np.ndarray, starts: list[float]) -> DataFrame:
+    """The same shards, each holding the codes and starting residuals of every period in turn."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            matrix, periods = _unpack(row["content"])
-            blocks = [
-                (encode(part[:-1], edges[period]), part[-1] - starts[period], part.shape[1] / sizes[period])
-                for period, part in enumerate(matrix.compress(own, axis=1) for own in periods)
-            ]
-            yield pa.record_batch({"shard": [row["shard"]], "content": [_pack(blocks)]})
+            (matrix, *periods), arrays = unpack(row["content"]), []
+            for own, own_edges, start in zip(periods, edges, starts):
+                part = matrix.compress(own, axis=1)
+                arrays += [encode(part[:-1], own_edges), part[-1] - start]
+            yield pa.record_batch({"shard": [row["shard"]], "content": [pack(arrays)]})
 
     return gathered.select("shard", "content").mapInArrow(to_blocks, "shard bigint, content binary")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
-
-
-def _pack(arrays: Any) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.CompressedOutputStream(sink, "lz4") as stream:
-        stream.write(pickle.dumps(arrays))
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(content: bytes) -> Any:
-    return pickle.loads(pa.CompressedInputStream(pa.BufferReader(content), "lz4").read())

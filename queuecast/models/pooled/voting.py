@@ -1,0 +1,88 @@
+"""Choosing splits by vote.
+
+Every shard boosts through the trees as far as they are decided, tries its own best split at each open node
+and nominates it. Spark counts the nominations, so only those are shuffled and no histograms, much as in
+Meng et al., "A Communication-Efficient Parallel Algorithm for Decision Tree" (NIPS 2016).
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from queuecast.models.pooled.family import Family
+from queuecast.models.pooled.shards import Block, Shards
+from queuecast.models.trees import MIN_GAIN, WORKING_SET, Splits, boost, level_nodes, sample_columns
+
+# With a small learning rate, successive trees face nearly the same residuals. Shards then take turns: each
+# nominates for every n-th tree and takes steps n times as long, up to this learning rate.
+TURN_RATE = 0.2
+
+
+def elect_splits(shards: Shards, families: list[Family], level: int, seed: int) -> None:
+    """Decide one level of every tree: the most nominated split wins, then the one that gained most."""
+    voters = shards.count
+
+    def nominate(shard: int, blocks: list[Block], assigned: list[Family]) -> Iterator[pa.RecordBatch]:
+        for group in _side_by_side(assigned, blocks):
+            yield _nominations(group, [blocks[family.period] for family in group], level, shard, voters, seed)
+
+    growing = [family for family in families if family.settings.max_depth > level]
+    elected = (
+        shards.map(nominate, growing, "family bigint, node bigint, feature smallint, cut smallint, gain float")
+        .groupBy("family", "node", "feature", "cut")
+        .agg(F.count("*").alias("votes"), F.max("gain").alias("gain"))
+        .groupBy("family", "node")
+        .agg(F.max(F.struct("votes", "gain", "feature", "cut")).alias("winner"))
+        .select("family", "node", "winner.feature", "winner.cut")
+    )
+    for number, won in elected.toArrow().to_pandas().groupby("family"):
+        families[number].splits.feature.put(won["node"], won["feature"])
+        families[number].splits.cut.put(won["node"], won["cut"])
+
+
+def _side_by_side(families: list[Family], blocks: list[Block]) -> Iterator[list[Family]]:
+    """Groups of families that can be boosted in one go and together fit the working set."""
+    alike = defaultdict(list)
+    for family in families:
+        if blocks[family.period].share:
+            alike[family.settings._replace(reg_lambda=0, reg_alpha=0)].append(family)
+    size = max(1, WORKING_SET // max(len(block.residual) for block in blocks))
+    for group in alike.values():
+        yield from (group[first : first + size] for first in range(0, len(group), size))
+
+
+def _nominations(
+    group: list[Family], blocks: list[Block], level: int, shard: int, voters: int, seed: int
+) -> pa.RecordBatch:
+    """One shard's best split, at `level`, for every open node of the trees whose turn it has."""
+    shared = group[0].settings
+    turns = max(1, min(voters, int(TURN_RATE / shared.learning_rate)))
+    turn = slice(shard % turns, None, turns)
+    decided = [family.splits.at(turn, slice(level_nodes(level).stop)) for family in group]
+    splits = Splits(*(np.stack(arrays, axis=1) for arrays in zip(*decided)))
+    # The penalties are meant for all rows, so a shard applies its share of them.
+    lineup = [
+        family.settings._replace(
+            learning_rate=1 - (1 - shared.learning_rate) ** turns,
+            reg_lambda=family.settings.reg_lambda * block.share,
+            reg_alpha=family.settings.reg_alpha * block.share,
+        )
+        for family, block in zip(group, blocks)
+    ]
+    codes, residuals, _ = zip(*blocks)
+    gains, _ = boost(codes, residuals, lineup, splits, sample_columns(len(codes[0]), shared, seed)[turn], level)
+    found = tree, member, node = np.nonzero(gains > MIN_GAIN)
+    return pa.record_batch(
+        {
+            "family": np.array([family.number for family in group])[member],
+            "node": np.ravel_multi_index((turn.start + tree * turns, node), group[0].splits.feature.shape),
+            "feature": splits.feature[found],
+            "cut": splits.cut[found].astype(np.int16),
+            "gain": gains[found],
+        }
+    )

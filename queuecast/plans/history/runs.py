@@ -15,7 +15,7 @@ from queuecast.storage.store import Store
 from queuecast.tracking.experiment import Experiment
 from queuecast.tracking.history import SETTING_KEYS, compare_runs, fold_keys, is_finished_trial, trial_averages
 from queuecast.tracking.records import fold_bound_key
-from queuecast.tracking.store import RUN_KEY, RunStore
+from queuecast.tracking.store import RUN_KEY, TABLES, RunStore
 
 ROW_POSITION = r"\A[0-9]{1,9}\z"
 
@@ -29,7 +29,8 @@ def run_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) ->
     logged = {"params": _distinct_params(spark, data_dir), "metrics": _latest_metrics(spark, data_dir)}
     owners = runs.select(*RUN_KEY)
     for name, rows in logged.items():
-        store.save(f"quarantine/run_{name}", rows.join(owners, "run_id", "left_anti"))
+        quarantine = store.table(f"quarantine/run_{name}", ["run_id", *TABLES[name].key])
+        quarantine.upsert(rows.join(owners, "run_id", "left_anti"))
     run_store = RunStore(store)
     run_store.write(
         runs.withColumn("trial_id", F.lit(None)), **{name: rows.join(owners, "run_id") for name, rows in logged.items()}
@@ -66,10 +67,10 @@ def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_runs(spark: SparkSession, store_dir: str, *, experiment: str, folds: Folds = Folds()) -> DataFrame:
-    """Show the runs of one experiment in a store side by side, as `run_comparison` does for a tracker's export."""
+    """Show the runs of one experiment in a store side by side: each search's refit, then its trials from the best."""
     log = Experiment(Store(spark, store_dir), experiment)
     params = log.read("params").withColumn("param_key", F.regexp_replace("param_key", "^best_", ""))
-    return compare_runs(log.read("runs"), params, log.read("metrics"), folds)
+    return compare_runs(log.read("runs"), params, log.read("metrics"), folds).orderBy("search_id", "place")
 
 
 def run_log_audit(spark: SparkSession, data_dir: str, *, folds: Folds = Folds()) -> DataFrame:

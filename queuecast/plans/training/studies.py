@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.errors import error_metrics
 from queuecast.models.ensemble import Ensemble, Model, feature_matrix
-from queuecast.models.pooled import fit_pooled
+from queuecast.models.pooled.fitting import fit_pooled
+from queuecast.models.pooled.shards import deal_shards, in_series_order, shard_count
 from queuecast.models.scoring import predict
 from queuecast.models.settings import SEED, Settings
-from queuecast.models.shards import deal_shards, in_series_order, shard_count
 from queuecast.operators.features import (
     CALENDAR_FEATURES,
     LEAK_FREE,

@@ -55,20 +55,20 @@ class Table:
     def exists(self) -> bool:
         return bool(self.commits())
 
-    def commits(self, as_of: int | None = None) -> list[Commit]:
+    def commits(self) -> list[Commit]:
         """The commits that make up the table, from its latest snapshot on."""
         names = [name for name in files.list_names(self.spark, self.path) if name.startswith(f"{COMMIT}=")]
         live = []
         for commit in map(Commit.parse, reversed(names)):
-            if (as_of is None or commit.number <= as_of) and files.exists(self.spark, self._marker(commit)):
+            if files.exists(self.spark, self._marker(commit)):
                 live.append(commit)
                 if commit.kind == SNAPSHOT:
                     break
         return live[::-1]
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows now, or as they were after commit number `as_of`. Later writes don't affect the result."""
-        commits = self.commits(as_of)
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes don't affect the result."""
+        commits = self.commits()
         if not commits:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         described = json.loads(files.read_text(self.spark, self._marker(commits[-1])))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,26 +12,34 @@ from pyspark.sql.types import StructType
 from queuecast.models.ensemble import NODES
 from queuecast.operators.partitions import concurrently
 from queuecast.sources.literals import no_rows
+from queuecast.storage.revision import absorb
 from queuecast.storage.store import Store
 from queuecast.storage.table import Table
 
+
+class Shape(NamedTuple):
+    """What completes a table's key, and its columns, after the experiment and the run."""
+
+    key: list[str]
+    columns: str
+
+
 RUN_KEY = ["experiment", "run_id"]
-# Per table: what completes its key, and its columns after the experiment and run.
 TABLES = {
-    "runs": (
+    "runs": Shape(
         [],
         "search_id string, queue_id bigint, trial_id int, run_name string, status string, "
         "started_at timestamp_ntz, ended_at timestamp_ntz",
     ),
-    "params": (["param_key"], "param_key string, param_value string"),
-    "metrics": (["metric_key"], "metric_key string, metric_value double, record_id bigint"),
-    "models": (
+    "params": Shape(["param_key"], "param_key string, param_value string"),
+    "metrics": Shape(["metric_key"], "metric_key string, metric_value double, record_id bigint"),
+    "models": Shape(
         [],
         "features array<string>, seed bigint, max_depth int, learning_rate double, n_estimators int, "
         "colsample_bytree double, reg_lambda double, reg_alpha double, "
         "framing struct<window:int,offset:int,leak_free:boolean,spans:array<int>>",
     ),
-    "trees": (["tree_no"], f"tree_no int, nodes {NODES}"),
+    "trees": Shape(["tree_no"], f"tree_no int, nodes {NODES}"),
 }
 # Experiment names can be any text, so folders are named after a hash of them.
 BUCKET, BUCKETS = "experiment_bucket", 64
@@ -40,7 +49,8 @@ class RunStore:
     """Runs of any number of experiments. Reading one experiment skips the files of most others.
 
     A run's own row is written last and everything else is read through it, so a run appears whole or not
-    at all. Writing compares with what is stored, so a retry stores nothing twice.
+    at all. Writing compares with what is stored, so a retry stores nothing twice and an older metric
+    never replaces a newer one.
     """
 
     def __init__(self, store: Store):
@@ -66,14 +76,18 @@ class RunStore:
         if experiment is not None:
             rows = rows.withColumn("experiment", F.lit(experiment))
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(_schema(name))]
-        self._table(name).upsert(rows.select(*columns, _bucket(F.col("experiment")).alias(BUCKET)), _only(experiment))
+        rows = rows.select(*columns, _bucket(F.col("experiment")).alias(BUCKET))
+        if "record_id" in rows.columns:
+            absorb(self._table(name), rows, _only(experiment))
+        else:
+            self._table(name).upsert(rows, _only(experiment))
 
     def _table(self, name: str) -> Table:
-        return self.store.table(f"tracking/{name}", [BUCKET, *RUN_KEY, *TABLES[name][0]], [BUCKET])
+        return self.store.table(f"tracking/{name}", [BUCKET, *RUN_KEY, *TABLES[name].key], [BUCKET])
 
 
 def _schema(name: str) -> str:
-    return f"experiment string, run_id string, {TABLES[name][1]}"
+    return f"experiment string, run_id string, {TABLES[name].columns}"
 
 
 def _bucket(experiment: Column) -> Column:

@@ -58,11 +58,14 @@ def test_a_stopped_merge_shows_nothing_and_a_repeated_one_changes_nothing(spark,
     assert_same_rows(stored(), by_definition("calls_upsert", sample_dir, series))
 
 
-def test_files_on_disk_get_their_owners_from_folders_and_the_latest_wins(spark, tmp_path):
-    write_file(tmp_path / "market_id=3" / "queue_id=7" / "b.csv", EXPORT)
-    write_file(tmp_path / "market_id=3" / "queue_id=7" / "a.csv", "date;calls;weekday\n1-1-2020;11;3", 1_700_000_000)
-    stored = calls_csv_ingest(spark, calls_path=str(tmp_path)).orderBy("date").drop("file_id")
-    assert values(stored) == [(7, day(0), 3, 11, 3), (7, day(1), 3, None, 4)]
+def test_files_on_disk_get_their_owners_from_folders_and_the_latest_wins(spark, tmp_path, store_dir):
+    folder = tmp_path / "calls" / "market_id=3" / "queue_id=7"
+    write_file(folder / "b.csv", EXPORT)
+    write_file(folder / "a.csv", "date;calls;weekday\n1-1-2020;11;3", 1_700_000_000)
+    stored = calls_csv_ingest(spark, store_dir=store_dir, calls_path=str(tmp_path / "calls"))
+    assert sorted(values(stored.drop("file_id"))) == [(7, day(0), 3, 11, 3), (7, day(1), 3, None, 4)]
+    origins = stored.join(Store(spark, store_dir).read("file_paths"), "file_id").orderBy("date")
+    assert [os.path.basename(path) for path in values(origins, "file_path")] == ["a.csv", "b.csv"]
 
 
 def test_strict_scan_reads_a_clean_export(spark, tmp_path):

@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from queuecast.models import pooled, shards
 from queuecast.models.mllib import gbt_pipeline
 from queuecast.models.per_series import cross_validate_each, fit_each
-from queuecast.models.pooled import fit_candidates, fit_pooled
+from queuecast.models.pooled import shards
+from queuecast.models.pooled.fitting import fit_candidates, fit_pooled
 from queuecast.models.scoring import predict, predict_by_series, predict_each
 from queuecast.models.settings import FULL_GRID, SEED, Settings, candidate_table
 from queuecast.models.trees import leaf_values, sample_columns
@@ -99,7 +99,7 @@ def test_mllib_refuses_penalties_it_cannot_apply():
         gbt_pipeline(FEATURES, SMALL)
 
 
-@pytest.mark.parametrize("trees_per_task", [4096, 5])
+@pytest.mark.parametrize("trees_per_task", [4096, 5, 1])
 def test_per_series_models_equal_greedy_boosting(spark, trees_per_task):
     table = pd.concat([make_examples(series=2, days=150), make_examples(series=1, days=1).assign(series=2)])
     rows = spark.createDataFrame(table.sample(frac=1, random_state=1))
@@ -159,8 +159,8 @@ def test_pooled_model_ignores_row_order_and_later_rows(examples, split, fit):
 
 
 def test_a_candidate_fits_the_same_in_company_and_over_many_passes(examples, split, fit, monkeypatch):
-    monkeypatch.setattr(pooled, "LEAVES_PER_PASS", 80)
-    monkeypatch.setattr(pooled, "FAN_IN", 2)
+    monkeypatch.setattr("queuecast.models.pooled.leaves.LEAVES_PER_PASS", 80)
+    monkeypatch.setattr("queuecast.models.pooled.leaves.FAN_IN", 2)
     grid = [SMALL._replace(max_depth=4), SMALL._replace(n_estimators=14), SMALL, SMALL._replace(reg_lambda=5000)]
     with shards.Shards(examples, KEYS, FEATURES, [split.train], SEED) as dealt:
         (fits,) = fit_candidates(dealt, grid)

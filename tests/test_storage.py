@@ -22,8 +22,8 @@ def rows(spark):
     return lambda *pairs: spark.createDataFrame(pairs, "key int, record_id int").coalesce(1)
 
 
-def contents(table: Table, **options) -> list[tuple]:
-    return sorted(values(table.read(**options)))
+def contents(table: Table) -> list[tuple]:
+    return sorted(values(table.read()))
 
 
 def test_a_table_that_was_never_written_says_so(table):
@@ -34,11 +34,12 @@ def test_a_table_that_was_never_written_says_so(table):
 
 def test_upsert_overwrites_by_key_and_a_repeat_adds_no_commit(table, rows):
     table.upsert(rows((1, 1), (2, 2)))
+    before = table.read()
     for _ in range(2):
         table.upsert(rows((2, None), (3, 3)))
     assert contents(table) == [(1, 1), (2, None), (3, 3)]
     assert len(table.commits()) == 2
-    assert contents(table, as_of=1) == [(1, 1), (2, 2)]
+    assert sorted(values(before)) == [(1, 1), (2, 2)]
 
 
 def test_rewrite_deletes_only_within_its_part(table, rows):

@@ -7,7 +7,7 @@ from queuecast.plans.history.searches import best_trial, search_resume
 from queuecast.storage.store import Store
 from queuecast.tracking.experiment import Experiment
 from queuecast.tracking.store import RunStore
-from tests.helpers import assert_same_rows, by_definition, physical_plan, stopping_at, values
+from tests.helpers import assert_same_rows, by_definition, physical_plan, stopping_at, values, write_tables
 
 
 def test_runs_appear_whole_and_once_after_a_stop(spark, awkward_dir, store_dir):
@@ -49,3 +49,12 @@ def test_history_jobs_store_what_is_left_to_do(spark, awkward_dir, store_dir):
 def test_loading_an_unknown_model_fails_clearly(spark, store_dir):
     with pytest.raises(KeyError, match="has no model"):
         Experiment(Store(spark, store_dir), "empty").load_model("nothing")
+
+
+def test_a_later_import_updates_runs_but_brings_no_older_metric_back(spark, tmp_path, store_dir):
+    for status, record_id in (("RUNNING", 2), ("FINISHED", 1)):
+        run = {"run_id": 1, "search_id": 1, "experiment": "a", "status": status}
+        metric = {"record_id": record_id, "run_id": 1, "metric_key": "loss", "metric_value": record_id / 10}
+        export = write_tables(tmp_path / status, {"search_runs": [run], "run_metrics": [metric]})
+        assert values(run_log(spark, export, store_dir), "status") == [status]
+    assert values(RunStore(Store(spark, store_dir)).read("metrics"), "metric_value") == [0.2]
