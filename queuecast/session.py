@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a small cached micro-batch shrink to few partitions, and so be written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column makes wide feature plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

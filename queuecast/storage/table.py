@@ -127,6 +127,9 @@ class Table:
     def _commit(self, rows: DataFrame, kind: str, label: str = "") -> None:
         earlier = self.commits()
         commit = Commit(earlier[-1].number + 1 if earlier else 1, kind, label, uuid.uuid4().hex[:12])
+        if "date" in self.key:
+            # In date order, the files' statistics let a reader of recent days skip the older ones.
+            rows = rows.sortWithinPartitions("date", *self.key)
         rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
         schema = StructType([field for field in rows.schema if field.name != DELETED])
         if kind != MERGE or not self._scan([commit], schema).isEmpty():

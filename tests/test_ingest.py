@@ -94,6 +94,12 @@ def test_refresh_survives_a_stop_and_writes_only_what_changed(spark, awkward_dir
     assert dict(values(live.progress.read()))["calls"] == last_arrival
 
 
+@pytest.mark.parametrize("cutoff", ["2019-01-10", "2021-06-15 12:00"])
+def test_refresh_ends_with_the_same_table_whatever_the_cutoff(spark, sample_dir, cutoff):
+    refreshed = feature_table_refresh(spark, sample_dir, first_load_until=cutoff)
+    assert_same_rows(refreshed.drop("is_new"), by_definition("feature_table", sample_dir))
+
+
 def test_split_jobs_report_sizes_and_short_queues(spark, awkward_dir, store_dir):
     train_test_table(spark, awkward_dir, store_dir)
     expanding_folds(spark, awkward_dir, store_dir)

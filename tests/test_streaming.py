@@ -1,6 +1,7 @@
 """Streams end with the batch result, however their input is cut and wherever they are stopped."""
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,7 @@ from tests.helpers import (
     by_definition,
     call_report,
     day,
+    physical_plan,
     reservation_report,
     seasonal,
     stopping_at,
@@ -96,11 +98,15 @@ def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
         JOBS["stream_covariate_join"](spark, str(tmp_path))
 
 
-def test_touched_weeks_cover_whole_weeks_and_no_others(spark):
-    calendar = spark.createDataFrame([(day(number),) for number in range(-10, 60)], "date date")
+def test_touched_weeks_select_whole_weeks_in_every_scan_of_a_stored_table(spark, store_dir):
+    calendar = Store(spark, store_dir).table("calendar", ["date"])
+    for numbers in (range(-10, 30), range(20, 60)):
+        calendar.merge(spark.createDataFrame([(day(number),) for number in numbers], "date date"))
     batch = spark.createDataFrame([(day(0),), (day(6),), (day(40),), (None,)], "date date")
-    touched = calendar.where(TouchedWeeks(batch).hold()).orderBy("date")
+    touched = calendar.read().where(TouchedWeeks(batch).hold()).orderBy("date")
     assert values(touched, "date") == [day(number) for number in (*range(-2, 12), *range(40, 47))]
+    pushed = re.findall("PushedFilters: (.*)", physical_plan(touched))
+    assert len(pushed) >= 3 and all("GreaterThanOrEqual(date,2019-12-30)" in filters for filters in pushed)
 
 
 def test_model_is_swapped_only_after_its_error_grows(spark, tmp_path, store_dir):
