@@ -1,4 +1,5 @@
 import datetime
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,19 @@ def test_dates_parse_with_or_without_padding(spark):
     assert values(parsed, "day") == [*days.values(), *[None] * len(BAD_DATES)]
 
 
+def test_every_day_and_month_number_parses_as_in_the_gregorian_calendar(spark):
+    def real_day(year, month, day):
+        try:
+            return datetime.date(year, month, day)
+        except ValueError:
+            return None
+
+    numbers = itertools.product((0, 1, 1500, 1582, 1900, 2000, 2011, 2024, 9999), range(14), range(33))
+    expected = {f"{d:0{pad}}-{m:0{pad}}-{y:04}": real_day(y, m, d) for y, m, d in numbers for pad in (1, 2)}
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert dict(values(texts.withColumn("day", parse_day(F.col("text"))))) == expected
+
+
 def test_iso_week_is_paired_with_the_calendar_year(spark):
     days = spark.createDataFrame([(datetime.date(2016, 1, 1),), (datetime.date(2014, 12, 29),)], "date date")
     parts = days.withColumns({**calendar_parts("date"), "monday": week_start("date")})
