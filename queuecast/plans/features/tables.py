@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from queuecast.operators.features import WEEK_AHEAD, Framing, build_features, labelled, upcoming_features
-from queuecast.plans.ingest.feeds import load_with_quarantine
+from queuecast.plans.ingest.feeds import save_with_quarantines
 from queuecast.plans.ingest.uploads import ingest_uploads
 from queuecast.sources.feeds import CALLS, RESERVATIONS
 from queuecast.sources.uploads import CALL_UPLOADS, RESERVATION_UPLOADS
@@ -41,9 +41,8 @@ def feature_table(
 
     Its rolling statistics include the day to be predicted. Use `leak_free_features` to measure real accuracy.
     """
-    store = Store(spark, store_dir)
-    calls, reservations = (load_with_quarantine(store, data_dir, feed) for feed in (CALLS, RESERVATIONS))
-    return store.save("features", build_features(calls, reservations, Framing(window, offset)))
+    features = feed_features(spark, data_dir, Framing(window, offset))
+    return save_with_quarantines(Store(spark, store_dir), "features", features, data_dir, CALLS, RESERVATIONS)
 
 
 def features_from_files(

@@ -23,7 +23,7 @@ from queuecast.storage import files
 SNAPSHOT, APPEND, MERGE = "snapshot", "append", "merge"
 COMMIT, DELETED = "commit", "row_deleted"
 MARKER = "_schema.json"
-# Readers resolve all merges since the last snapshot, so that many commits are folded into a new one.
+# Readers open all commits since the last snapshot, so this many are folded into a new one.
 COMPACT_AFTER = 200
 
 
@@ -135,7 +135,7 @@ class Table:
         if kind != MERGE or not self._scan([commit], schema).isEmpty():
             description = json.dumps({"schema": schema.jsonValue(), "key": self.key})
             files.publish_text(self.spark, self._marker(commit), description)
-        if kind == MERGE and len(earlier) >= COMPACT_AFTER:
+        if kind != SNAPSHOT and len(earlier) >= COMPACT_AFTER:
             self.compact()
 
     def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:

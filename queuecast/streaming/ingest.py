@@ -18,19 +18,22 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Parse call files as they arrive and append their good lines to a table, each file exactly once.
 
-    The stream's state is one key per file. Rejected files and lines are appended to a quarantine.
+    Rejected files and lines are appended to a quarantine. A file's id is recorded last, once both are stored.
     """
     job = StreamJob(spark, data_dir, store_dir, "csv_ingest", pace)
-    table, quarantine = job.store.table("call_lines"), job.store.table("quarantine")
-
-    def apply(files: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(files, CALL_UPLOADS)) as lines:
+    table, quarantine, loaded = (job.store.table(name) for name in ("call_lines", "quarantine", "loaded_files"))
+
+    def apply(batch_id: int, batch: DataFrame) -> None:
+        files = batch.dropDuplicates(["file_id"])
+        if loaded.exists():
+            files = files.join(loaded.read(), "file_id", "left_anti")
+        with cached(files):
+            lines = parse_lines(files, CALL_UPLOADS)
             table.append(good_lines(lines), batch_id)
             quarantine.append(rejected_lines(lines, CALL_UPLOADS), batch_id)
-            # A repeated micro-batch appends nothing, but has to be computed for its files to enter the state.
-            lines.count()
+            loaded.append(files.select("file_id"), batch_id)
 
-    job.run(job.source(CALL_UPLOADS.table).dropDuplicates(["file_id"]), apply)
+    job.follow([CALL_UPLOADS.table], apply)
     return table.read()
 
 
@@ -61,20 +64,27 @@ def stream_arrival_monitor(
 ) -> DataFrame:
     """Watch the call feed day by day for volume, late reports and invalid dates.
 
-    A record counts once however late it comes again, so the stream's state holds every record id.
+    A record counts once however late it comes again. Its copies carry the same arrival time, so only the
+    stored records of the same weeks have to be searched for it.
     """
     job = StreamJob(spark, data_dir, store_dir, "arrival_monitor", pace)
-    table = job.store.table("arrivals", ["received_date"])
-    arrivals = (
-        with_date(job.source(CALLS.table).dropDuplicates(["record_id"]))
-        .groupBy(F.col("received_at").cast("date").alias("received_date"))
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.col("date").isNull()).alias("bad_dates"),
-            F.count_if(F.col("calls").isNull()).alias("null_counts"),
-            F.count_if(delay_days() >= LATE_FROM_DAYS).alias("late"),
-            F.max(delay_days()).alias("max_delay_days"),
+    table, history = job.store.table("arrivals", ["received_date"]), job.store.table("records", ["date", "record_id"])
+
+    def apply(_batch_id: int, batch: DataFrame) -> None:
+        received = F.col("received_at").cast("date").alias("date")
+        weeks = TouchedWeeks(batch.select(received))
+        records = with_date(batch).select(
+            received, "record_id", delay_days().alias("delay"), F.col("calls").isNull().alias("lacks_count")
         )
-    )
-    job.run(arrivals, lambda updated_days, _batch_id: table.merge(updated_days))
+        with revise(history, records.distinct(), weeks.hold()) as known:
+            arrivals = known.result.groupBy(F.col("date").alias("received_date")).agg(
+                F.count("*").alias("records"),
+                F.count_if(F.col("delay").isNull()).alias("bad_dates"),
+                F.count_if("lacks_count").alias("null_counts"),
+                F.count_if(F.col("delay") >= LATE_FROM_DAYS).alias("late"),
+                F.max("delay").alias("max_delay_days"),
+            )
+            table.upsert(arrivals, weeks.hold("received_date"))
+
+    job.follow([CALLS.table], apply)
     return table.read()

@@ -30,9 +30,9 @@ from tests.helpers import (
 
 # Each stream with the table that it writes last, so that a stop there leaves a micro-batch half applied.
 LAST_WRITES = {
-    "stream_csv_ingest": "quarantine",
+    "stream_csv_ingest": "loaded_files",
     "stream_calls_upsert": "reports",
-    "stream_arrival_monitor": "arrivals",
+    "stream_arrival_monitor": "records",
     "stream_weekly_totals": "calls",
     "stream_window_features": "features",
     "stream_covariate_join": "calls",
