@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.dates import date_literal
 from queuecast.operators.windows import by_row, position
+from queuecast.sources.literals import few_rows
 
 TRAIN_SHARE = 0.8
 
@@ -124,6 +125,11 @@ class Calendar:
     def train_length(self, share: float = TRAIN_SHARE) -> int:
         return math.floor(len(self.dates) * share)
 
+    def with_positions(self, examples: DataFrame) -> DataFrame:
+        """Add `date_pos`, the date's place from 0. The broadcast has a row per date: under 4 million in all years."""
+        positions = few_rows(examples.sparkSession, list(enumerate(self.dates)), "date_pos bigint, date date")
+        return examples.join(F.broadcast(positions), "date")
+
     def period(self, start: int, end: int) -> Period:
         return Period(self.dates[start], self.dates[end], sum(self.rows[start : end + 1]))
 
@@ -150,16 +156,3 @@ class Calendar:
             fold: Split(self.period(at.train_start, at.train_end), self.period(at.val_start, at.val_end))
             for fold, at in bounds.items()
         }
-
-
-def with_date_position(examples: DataFrame) -> DataFrame:
-    """Add `date_pos`, the date's place from 0 among all distinct dates, and their number, `dates`.
-
-    Only the distinct dates pass through one task and are broadcast: at most 3.7 million, since years
-    have four digits.
-    """
-    order = Window.orderBy("date")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    dates = examples.select("date").distinct()
-    calendar = dates.withColumns({"date_pos": position([]), "dates": F.count("*").over(everything)})
-    return examples.join(F.broadcast(calendar), "date")

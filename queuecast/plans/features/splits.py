@@ -9,15 +9,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.dates import date_literal
 from queuecast.operators.features import LEAK_FREE, QUEUE, WEEK_AHEAD, Framing, complete_examples, is_complete
-from queuecast.operators.splits import (
-    TRAIN_SHARE,
-    Calendar,
-    Folds,
-    in_split,
-    with_date_position,
-    with_folds,
-    with_holdout,
-)
+from queuecast.operators.splits import TRAIN_SHARE, Calendar, Folds, in_split, with_folds, with_holdout
 from queuecast.plans.features.tables import feed_features
 from queuecast.sources.feeds import CALLS
 from queuecast.sources.literals import no_rows
@@ -120,8 +112,9 @@ def split_summary(spark: SparkSession, data_dir: str, *, folds: Folds = Folds())
 def pooled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all queues at one shared date, so that a pooled model never trains on another queue's future."""
     examples = materialize(feed_examples(spark, data_dir).select(*CALLS.key, "label"), "labels")
-    split = F.when(F.col("date_pos") < F.floor(F.col("dates") * TRAIN_SHARE), "train").otherwise("test")
-    return with_date_position(examples).select(*CALLS.key, "date_pos", split.alias("split"), "label")
+    calendar = Calendar.of(examples)
+    split = F.when(F.col("date_pos") < calendar.train_length(), "train").otherwise("test")
+    return calendar.with_positions(examples).select(*CALLS.key, "date_pos", split.alias("split"), "label")
 
 
 def pooled_fold_bounds(spark: SparkSession, data_dir: str, *, folds: Folds = GAPPED_FOLDS) -> DataFrame:

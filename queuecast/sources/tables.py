@@ -33,6 +33,9 @@ SCHEMAS = {
         "tree_id bigint, run_id bigint, tree_no int, nodes array<struct<feature:string,threshold:double,leaf:double>>"
     ),
 }
+# Writers differ in the width they give whole numbers and in whether they mark timestamps as zoned.
+INTEGERS = {"tinyint", "smallint", "int", "bigint"}
+ACCEPTED_TYPES = {"int": INTEGERS, "bigint": INTEGERS, "timestamp_ntz": {"timestamp_ntz", "timestamp"}}
 
 
 class SchemaError(ValueError):
@@ -40,21 +43,21 @@ class SchemaError(ValueError):
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def check_schema(rows: DataFrame, name: str) -> DataFrame:
-    """The declared columns of table `name`, in their declared order. Extra columns are ignored."""
-    declared = StructType.fromDDL(SCHEMAS[name])
+    """The declared columns of table `name`, in their declared order and types. Extra columns are ignored."""
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
     found = dict(rows.dtypes)
     problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-        for field in declared
-        if found.get(field.name) != field.dataType.simpleString()
+        f"{column} should be {kind} but is {found.get(column, 'missing')}"
+        for column, kind in declared.items()
+        if found.get(column) not in ACCEPTED_TYPES.get(kind, {kind})
     ]
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return rows.select(*declared.names)
+    return rows.selectExpr(*(f"CAST({column} AS {kind})" for column, kind in declared.items()))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/") if folder else fresh_folder(spark, "store")
+        self.folder = str(folder).rstrip("/") if folder else fresh_folder(spark, "store")
 
     def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", key, partition_by)

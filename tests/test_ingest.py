@@ -30,6 +30,12 @@ def test_schema_check_names_every_problem(spark, sample_dir):
         check_schema(wrong, "call_days")
 
 
+def test_schema_check_converts_other_integer_widths(spark, sample_dir):
+    reports = read_table(spark, sample_dir, "call_days")
+    resized = reports.withColumns({"calls": F.col("calls").cast("int"), "weekday": F.col("weekday").cast("bigint")})
+    assert check_schema(resized, "call_days").dtypes == reports.dtypes
+
+
 def test_load_quarantines_undated_reports_and_can_be_rerun(spark, awkward_dir, store_dir):
     assert_same_rows(calls_load(spark, awkward_dir, store_dir), calls_load(spark, awkward_dir, store_dir))
     undated = "SELECT DISTINCT * EXCLUDE (date) FROM defined WHERE date IS NULL"

@@ -2,6 +2,8 @@
 
 import os
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -46,13 +48,14 @@ QUARANTINED = {
 
 
 def deliver(inbox: Path, name: str, table) -> None:
-    """Add a file to a table's folder, clearly later than the ones before it."""
+    """Add a file to a table's folder in one step, clearly later than the ones before it."""
     folder = inbox / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"delivery-{number}.parquet"
-    pq.write_table(table, path)
-    os.utime(path, (path.stat().st_mtime + number,) * 2)
+    draft = folder / "_draft"
+    pq.write_table(table, draft)
+    os.utime(draft, (draft.stat().st_mtime + number,) * 2)
+    draft.rename(folder / f"delivery-{number}.parquet")
 
 
 def deliver_random_third(data_dir: str, inbox: Path, third: int) -> None:
@@ -93,6 +96,22 @@ def test_corrections_take_rows_back(spark, tmp_path, store_dir):
     assert results() == ([(2, 11)], [])
 
 
+def test_with_an_interval_the_stream_keeps_taking_in_files_until_it_is_stopped(spark, tmp_path, store_dir):
+    deliver(tmp_path, "call_days", arrow_table("call_days", [call_report(1, 1, day(0), 10)]))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_window_features"], spark, tmp_path, store_dir, pace=Pace(interval="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path, "call_days", arrow_table("call_days", [call_report(2, 1, day(1), 11)]))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(job.result(), "date", "calls") == [(day(1), 11)]
+
+
 def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="call_days"):
         JOBS["stream_covariate_join"](spark, str(tmp_path))

@@ -112,10 +112,14 @@ def test_per_queue_search_beats_the_mean_and_skips_finished_queues(spark, sample
             assert tuple(result.loc[queue, ["train_rows", "test_rows"]]) == (len(train), len(test))
             assert result.loc[queue, "test_mse"] < mse(test, train["label"].mean())
 
-    with mock.patch.object(per_queue, "cross_validate_each", wraps=per_queue.cross_validate_each) as validating:
+    with (
+        mock.patch.object(per_queue, "cross_validate_each", wraps=per_queue.cross_validate_each) as validating,
+        mock.patch.object(per_queue, "WAVE_TRIALS_PER_CORE", 5 / spark.sparkContext.defaultParallelism),
+    ):
         grown = per_queue.per_queue_search(spark, awkward_dir, store_dir).toPandas().set_index("queue_id")
     pd.testing.assert_frame_equal(grown.loc[result.index], result)
-    assert set(values(validating.call_args.args[0].select("queue_id").distinct(), "queue_id")) == {901, 902, 903}
+    first, second = (values(wave.args[0].select("queue_id").distinct()) for wave in validating.call_args_list)
+    assert sorted(first + second) == [(901,), (902,), (903,)]
     assert tuple(grown.loc[902, ["max_depth", "test_mse"]]) == (3, 0)
     log = Experiment(Store(spark, store_dir), "per_queue_search")
     assert (log.read("runs").count(), log.read("trees").count()) == (4 * len(grown), 101 * len(grown))
