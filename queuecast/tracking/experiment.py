@@ -17,7 +17,7 @@ from queuecast.models.ensemble import Model
 from queuecast.models.settings import Settings, candidate_table
 from queuecast.operators.features import WEEK_AHEAD, Framing
 from queuecast.operators.tuning import AVERAGES, TEST_METRICS
-from queuecast.storage.scratch import materialize
+from queuecast.storage.scratch import temporary
 from queuecast.storage.store import Store
 from queuecast.tracking.history import metric_columns
 from queuecast.tracking.records import BEST_MODEL, FINISHED, as_map, trial_run_id
@@ -69,20 +69,8 @@ class Experiment:
 
     def log(self, records: DataFrame, models: ModelRows | None = None) -> None:
         """Store finished runs and their models. Runs that are already stored stay as they are."""
-        new = materialize(records.join(self.read("runs"), "run_id", "left_anti"), "runs")
-        logged = {
-            "params": new.select("run_id", F.explode("params").alias("param_key", "param_value")),
-            "metrics": new.select(
-                "run_id", F.explode("metrics").alias("metric_key", "metric_value"), F.lit(0).alias("record_id")
-            ),
-        }
-        if models:
-            owners = new.select("run_id", *models.key)
-            window, offset, leak_free, spans = dataclasses.astuple(self.framing)
-            cards = models.cards.withColumn("framing", F.struct(*map(F.lit, (window, offset, leak_free, list(spans)))))
-            logged.update(models=cards.join(owners, models.key), trees=models.trees.join(owners, models.key))
-        runs = new.withColumns({"status": F.lit(FINISHED), "started_at": self._started_at, "ended_at": _now()})
-        self._runs.write(runs, self.name, **logged)
+        with temporary(records.join(self.read("runs"), "run_id", "left_anti"), "runs") as new:
+            self._store(new, models)
 
     def save_model(self, model: Model, **metrics: float) -> str:
         """Log a model that no search chose as a run of its own, and return the run's id.
@@ -131,6 +119,21 @@ class Experiment:
             .select("search_id", "trial_id", *AVERAGES, *TEST_METRICS)
         )
 
+    def _store(self, new: DataFrame, models: ModelRows | None) -> None:
+        logged = {
+            "params": new.select("run_id", F.explode("params").alias("param_key", "param_value")),
+            "metrics": new.select(
+                "run_id", F.explode("metrics").alias("metric_key", "metric_value"), F.lit(0).alias("record_id")
+            ),
+        }
+        if models:
+            owners = new.select("run_id", *models.key)
+            window, offset, leak_free, spans = dataclasses.astuple(self.framing)
+            cards = models.cards.withColumn("framing", F.struct(*map(F.lit, (window, offset, leak_free, list(spans)))))
+            logged.update(models=cards.join(owners, models.key), trees=models.trees.join(owners, models.key))
+        runs = new.withColumns({"status": F.lit(FINISHED), "started_at": self._started_at, "ended_at": _now()})
+        self._runs.write(runs, self.name, **logged)
+
     def _card(self, run_id: str) -> Row:
         card = self.read("models").where(F.col("run_id") == run_id).first()
         if card is None:
