@@ -54,3 +54,16 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple
 
     for value, group in groupby(parts(), itemgetter(0)):
         yield value, map(itemgetter(1), group)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, sorted by an integer column, in batches that split no group. The caller bounds the groups."""
+    unfinished = []
+    for batch in filter(len, batches):
+        last_group = int(run_bounds(batch[key].to_numpy())[-2])
+        if last_group:
+            yield pa.concat_batches([*unfinished, batch[:last_group]])
+            unfinished = []
+        unfinished.append(batch[last_group:])
+    if unfinished:
+        yield pa.concat_batches(unfinished)
