@@ -1,34 +1,106 @@
-"""Each operator applied, with production settings, to its whole table in a data folder."""
+"""Each operator applied, with production settings, to its whole table in a data folder, as a flat report."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuecast.llm.chat import expand_prefix_targets, parse_turns, trainable_text
 from queuecast.llm.decontamination.leaks import find_leaks
+from queuecast.llm.extraction.style_tree import extract_main_text
 from queuecast.llm.language.identification import identify_languages, train_language_model
+from queuecast.llm.mixing import measure_documents, plan_mix, report_mix
 from queuecast.llm.near_duplicates.grouping import group_near_duplicates
+from queuecast.llm.neighbours.search import build_index, search_index
+from queuecast.llm.personal_data.examples import starter_examples
+from queuecast.llm.personal_data.patterns import PATTERN_KINDS
+from queuecast.llm.personal_data.tagging import find_personal_data, train_tagger
+from queuecast.llm.repeats.removal import remove_repeats
 from queuecast.llm.tables import read_corpus_table
 
+# Repeated over the sources in code-point order.
+SOURCE_WEIGHTS = (5, 2, 1)
 
-def is_held_out() -> Column:
-    """True for the fifth of the documents that no model learns from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that the patterns found."""
+
+    def listing(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), train_tagger(starter_examples(spark)))
+    matched = F.filter("spans", lambda span: span.by_pattern)
+    digest = F.sha2(listing(matched), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERN_KINDS), digest, listing(F.col("spans")).alias("spans"))
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted language of every document, by a model that has not seen those marked `held_out`."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    identified = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
-    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hex, and the smallest id in its group of near duplicates."""
     groups = group_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
-    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def chat_example_digests(turns: DataFrame) -> DataFrame:
+    """Expand conversations into examples, and read back from those each one's turns and trainable text."""
+    examples = expand_prefix_targets(turns, keep_unanswered=True)
+    read_back = examples.groupBy("conv_id").agg(
+        parse_turns(F.max_by("text", "n_turns")).alias("turns"),
+        F.sort_array(F.collect_list(F.struct("n_turns", trainable_text().alias("text")))).alias("targets"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    trained = F.array_join("targets.text", "")
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with its place and similarity."""
     return find_leaks(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, by a model that has not seen the fifth marked `held_out`."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix takes, beside its source's size and target."""
+    measured = measure_documents(read_corpus_table(spark, data_dir, "documents"))
+    return report_mix(measured, plan_mix(measured, SOURCE_WEIGHTS))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without any occurrence of a 200-byte string that occurs twice."""
+    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"), keep_first=False)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
