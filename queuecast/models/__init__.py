@@ -1,8 +1 @@
 """Boosted regression trees with squared loss: one model per series, or one pooled over all of them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The functions that run inside tasks travel with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules["queuecast"])
