@@ -66,13 +66,16 @@ def write_archives(archives: DataFrame, folder: str) -> None:
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """All files under each replica's folder: `replica`, `archive` (the path within the folder) and `content`."""
+    """All files under each replica's folder: `replica`, `archive` and `content`.
+
+    An archive is named by its path within the folder, or as it was when `write_archives` wrote it.
+    """
 
     def read(replica: str, folder: str) -> DataFrame:
         system, location = files.locate(spark, folder)
         prefix = system.makeQualified(location).toString().rstrip("/") + "/"
         found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        archive = F.substr("path", F.lit(len(prefix) + 1))
+        archive = F.regexp_replace(F.substr("path", F.lit(len(prefix) + 1)), "^archive=([^/]*)/part-[^/]*$", "$1")
         return found.select(F.lit(replica).alias("replica"), archive.alias("archive"), "content")
 
     return reduce(DataFrame.union, (read(*pair) for pair in folders.items()))

@@ -46,6 +46,8 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 DIGITS = re.compile(r"[0-9]+")
 
+# A branch with this share of its text in links is a menu.
+MENU_SHARE = 0.7
 # How firmly markup calls a branch furniture. A wrapper of the whole page may bear a mere suspicion.
 UNMARKED, SUSPECTED, CERTAIN = range(3)
 
@@ -63,7 +65,7 @@ class Branch:
     opens_article: bool = False
     children: dict[str, int] = field(default_factory=dict)
     characters: int = 0
-    linked_characters: int = 0
+    link_characters: int = 0
 
 
 class Page(NamedTuple):
@@ -73,10 +75,10 @@ class Page(NamedTuple):
     blocks: list[tuple[Branch, str]]
 
     def article_by_markup(self) -> set[Branch]:
-        """The branches with text that this page's own markup does not rule out."""
-        unmarked = [branch for branch in self.branches if branch.characters and branch.mark == UNMARKED]
-        prose = [each for each in unmarked if each.opens_article or each.linked_characters < 0.7 * each.characters]
-        return set([each for each in prose if each.in_article] or [each for each in prose if each.in_main] or prose)
+        """The branches that this page's own markup does not rule out."""
+        whole = [branch for branch in self.branches if branch.mark == UNMARKED]
+        declared = [each for each in whole if each.in_article] or [each for each in whole if each.in_main] or whole
+        return {each for each in declared if each.opens_article or each.link_characters < MENU_SHARE * each.characters}
 
 
 class Element(NamedTuple):
@@ -106,6 +108,8 @@ class _Builder:
     def __init__(self) -> None:
         root = Branch(0, "body", None)
         self.page = Page([root], [])
+        # Stands for furniture within a line, whose text is skipped without ending the block around it.
+        self.hidden = Branch(0, "", None, CERTAIN)
         self.stack: list[tuple[str, Branch]] = [("", root)]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
@@ -113,12 +117,14 @@ class _Builder:
         self.has_article = False
 
     def add_text(self, text: str) -> None:
+        if self.stack[-1][1] is self.hidden:
+            return
         self.pieces.append(unescape(text))
         if self.in_link:
-            self.stack[-1][1].linked_characters += len(self.pieces[-1].strip())
+            self.stack[-1][1].link_characters += len(self.pieces[-1].strip())
 
     def end_block(self) -> None:
-        if self.pieces:
+        if self.pieces and self.stack[-1][1] is not self.hidden:
             text, branch = " ".join("".join(self.pieces).lstrip("\ufeff").split()), self.stack[-1][1]
             self.pieces.clear()
             if text:
@@ -154,10 +160,10 @@ class _Builder:
             return
         branch = self.stack[-1][1]
         is_layout = tag in DIVISIONS or tag in GROUPS and not branch.in_article
-        if element.mark or is_layout or element.is_named and tag in BLOCKS:
+        if branch is self.hidden or tag not in BLOCKS:
+            branch = self.hidden
+        elif element.mark or is_layout or element.is_named:
             branch = self._add_branch(branch, tag, element)
-        if tag not in BLOCKS and element.mark:
-            self.end_block()
         self.stack.append((tag, branch))
         self.open_tags[tag] += 1
 
@@ -176,10 +182,10 @@ class _Builder:
         return self.page.branches[-1]
 
     def _pop(self) -> str:
-        tag, branch = self.stack[-1]
-        if tag in BLOCKS or branch is not self.stack[-2][1]:
+        tag = self.stack[-1][0]
+        if tag in BLOCKS:
             self.end_block()
-        self.in_link &= tag not in BLOCKS
+            self.in_link = False
         self.stack.pop()
         self.open_tags[tag] -= 1
         return tag

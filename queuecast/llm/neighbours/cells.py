@@ -47,14 +47,14 @@ class Codebooks(NamedTuple):
                 heapq.heappush(frontier, (row_costs[row + 1] + column_costs[0], row + 1, 0))
 
     def share_for_recall(self, sample: np.ndarray, count: int, recall: float) -> float:
-        """The share of the sample that a traversal passes before it has `recall` of the `count` true neighbours."""
+        """The share of the sample to pass before reaching the cells of `recall` of the `count` true neighbours."""
         rows, columns = np.divmod(self.assign(sample), len(self.second))
         shares, norms = [], np.square(sample).sum(axis=1)
         for query in sample[:CALIBRATION_QUERIES]:
             first, second = (half[0] for half in self._distances(query[None]))
             costs = first[rows] + second[columns]
             nearest = np.argsort(norms - 2 * (sample @ query))[1 : count + 1]
-            shares += list((costs <= costs[nearest, None]).mean(axis=1))
+            shares += list((costs < costs[nearest, None]).mean(axis=1))
         return float(np.quantile(shares, recall, method="higher")) if shares else 1.0
 
     def _distances(self, vectors: np.ndarray) -> Iterator[np.ndarray]:

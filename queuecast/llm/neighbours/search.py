@@ -84,7 +84,7 @@ def search_index(index: MultiIndex | None, queries: DataFrame, count: int = 10)
         return no_rows(spark, NEIGHBOURS)
     entries, dimensions, codebooks, cell_sizes, share = index
     rows = int(cell_sizes.sum())
-    wanted = max(count + 1, math.ceil(share * rows))
+    wanted = math.ceil(share * rows) + count + 1
     evenly = rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
     shard_rows = max(ROWS_PER_CELL, min(evenly, MAX_SHARD_VALUES // dimensions))
     first_shards, ways = (cell_sizes.cumsum() - cell_sizes) // shard_rows, -(-cell_sizes // shard_rows)

@@ -74,9 +74,9 @@ def _first_and_copies(copies: Column) -> tuple[Column, Column]:
 
 
 def _with_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
-    """Each text with the list of its `ranges`. Both uses read the same shuffle of the texts."""
+    """Each text with the set of its `ranges`. Both uses read the same shuffle of the texts."""
     details = F.struct(*(name for name in ranges.columns if name not in texts.columns))
-    listed = ranges.groupBy("doc_id", "variant").agg(F.collect_list(details)).toDF("id", "hashed", "ranges")
+    listed = ranges.groupBy("doc_id", "variant").agg(F.collect_set(details)).toDF("id", "hashed", "ranges")
     return texts.join(listed, F.expr("doc_id <=> id AND variant = hashed"), how).drop("id", "hashed")
 
 
