@@ -6,17 +6,20 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-MOMENTUM, SMOOTHING = 0.9, 0.99
-
 
 def descend(
-    weights: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float
+    weights: Sequence[np.ndarray],
+    gradients: Callable[[], Sequence[np.ndarray]],
+    steps: int,
+    rate: float,
+    momentum: float = 0.9,
+    smoothing: float = 0.99,
 ) -> None:
     """Update `weights` in place by Adam (Kingma and Ba, 2015), at a rate that falls evenly to zero."""
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in weights]
     for step in range(1, steps + 1):
-        length = rate * (1 - (step - 1) / steps) * (1 - SMOOTHING**step) ** 0.5 / (1 - MOMENTUM**step)
+        length = rate * (1 - (step - 1) / steps) * (1 - smoothing**step) ** 0.5 / (1 - momentum**step)
         for part, gradient, (mean, square) in zip(weights, gradients(), moments):
-            mean += (1 - MOMENTUM) * (gradient - mean)
-            square += (1 - SMOOTHING) * (gradient**2 - square)
+            mean += (1 - momentum) * (gradient - mean)
+            square += (1 - smoothing) * (gradient**2 - square)
             part -= length * mean / (np.sqrt(square) + 1e-8)

@@ -67,7 +67,7 @@ LOOK_ALIKES = [
 ]
 
 
-def starter_examples(spark: SparkSession, rows: int = 1500, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, rows: int = 2500, seed: int = 0) -> DataFrame:
     """Lines of `text` with the `spans` of personal data in them. Add real rows of the same form to do better."""
     random = Random(seed)
     return few_rows(spark, [_line(random) for _ in range(rows)], LABELLED)

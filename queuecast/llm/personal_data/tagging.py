@@ -90,7 +90,8 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5000, steps: int = 60, pen
         return by_feature + penalty * emissions, expected - observed + penalty * transitions
 
     if len(labels) > 1:
-        descend([emissions, transitions], gradients, steps, rate=0.4)
+        # Every step sees all rows, so there is little noise to average out.
+        descend([emissions, transitions], gradients, steps, rate=0.4, momentum=0.6, smoothing=0.8)
     return Tagger(labels, features, emissions.astype(np.float32), transitions.astype(np.float32))
 
 
