@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from queuecast.plans.baselines import lag_blends, profiles
 from queuecast.plans.features import frames, refresh, series, splits, tables
-from queuecast.plans.history import runs, searches
+from queuecast.plans.history import expiry, runs, searches
 from queuecast.plans.ingest import feeds, uploads
 from queuecast.plans.monitoring import accuracy, saved_models
 from queuecast.plans.profiling import coverage, features
-from queuecast.plans.training import per_queue, pooled, search, studies
+from queuecast.plans.training import families, finished, per_queue, pooled, search, studies
 from queuecast.streaming import ingest, scores, serving
 from queuecast.streaming import series as live_series
 
@@ -67,6 +67,8 @@ TOPICS = {
     "Training": [
         search.forecast_experiment,
         search.grid_search_cv,
+        finished.experiment_runs,
+        finished.predict_with_run,
         per_queue.per_queue_search,
         per_queue.refit_holdout,
         pooled.gbt_fit_and_reload,
@@ -74,6 +76,9 @@ TOPICS = {
         pooled.regularized_boosting,
         pooled.walk_forward_backtest,
         pooled.next_week_forecast,
+        pooled.train_from_exports,
+        families.per_queue_forecast,
+        families.model_family_comparison,
         studies.leakage_comparison,
         studies.covariate_ablation,
         studies.permutation_importance,
@@ -90,7 +95,8 @@ TOPICS = {
         accuracy.interval_coverage,
         accuracy.error_quantiles,
         saved_models.batch_predict,
-        saved_models.predict_with_run,
+        saved_models.forecast_explanations,
+        saved_models.score_feeds,
         saved_models.staged_model_errors,
         saved_models.model_feature_usage,
     ],
@@ -98,7 +104,8 @@ TOPICS = {
         runs.run_log,
         runs.cv_average,
         runs.run_comparison,
-        runs.experiment_runs,
+        runs.stored_runs,
+        expiry.run_expiry,
         runs.run_log_audit,
         searches.best_trial,
         searches.search_progress,

@@ -8,7 +8,8 @@ the mean label. A tree is a list of nodes: the root is at position 0, and the ch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -83,6 +84,7 @@ class Ensemble:
         # Leaves lead back to themselves, and one extra leaf at the end stands in for every missing node.
         self.children = np.append(np.where(is_split[:, None], children, index[:, None]), [missing, missing])
         self.columns = np.append(columns.to_numpy().astype(np.intp), 0)
+        self.names = pa.concat_arrays([names, pa.nulls(1, names.type)])
         self.thresholds = np.append(thresholds.to_numpy(zero_copy_only=False), 0)
         self.leaves = np.append(np.where(np.isfinite(leaves) & ~is_split, leaves, 0), 0)
         self.roots = np.where(sizes > 0, starts, missing)
@@ -93,17 +95,22 @@ class Ensemble:
         parts = np.array_split(matrix, matrix.shape[1] // ROWS_AT_ONCE + 1, axis=1)
         return np.concatenate([self._walk(part, self.roots[first:end]) for part in parts])
 
-    def _walk(self, matrix: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    def steps(self, matrix: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
+        """Without end, each row's node in each of the trees after one more step, shaped (trees, rows)."""
         rows = matrix.shape[1]
         # Splits on an unknown feature read the added row.
-        cells, offsets = np.append(matrix, np.full(rows, np.nan)), self.columns * rows
-        row, total, step = np.arange(rows), np.zeros(rows), WORKING_SET // max(rows, 1)
+        cells, row = np.append(matrix, np.full(rows, np.nan)), np.arange(rows)
+        node = np.broadcast_to(roots[:, None], (len(roots), rows))
+        while True:
+            yield node
+            is_below = cells.take(self.columns.take(node) * rows + row) < self.thresholds.take(node)
+            node = self.children.take(2 * node + is_below)
+
+    def _walk(self, matrix: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        total, step = np.zeros(matrix.shape[1]), WORKING_SET // max(matrix.shape[1], 1)
         for some in range(0, len(roots), step):
-            node = roots[some : some + step, None]
-            for _ in range(self.depth):
-                is_below = cells.take(offsets.take(node) + row) < self.thresholds.take(node)
-                node = self.children.take(2 * node + is_below)
+            ends = next(islice(self.steps(matrix, roots[some : some + step]), self.depth, None))
             # Adding tree by tree makes a prediction independent of the size of its batch.
-            for values in self.leaves.take(node):
+            for values in self.leaves.take(ends):
                 total += values
         return total

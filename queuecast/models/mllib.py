@@ -1,23 +1,46 @@
-"""MLlib's own gradient-boosted trees, for when a model has to be a standard Spark ML pipeline."""
+"""MLlib's gradient-boosted trees, which fit every pooled model that needs no leaf penalty."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
 
 from queuecast.models.settings import SEED, Settings
+from queuecast.operators.splits import Period
 
 BINS = 256
+# A fit is hundreds of short jobs, which tasks with fewer rows than this would only slow down.
+MIN_ROWS_PER_TASK = 25_000
 
 
-def gbt_pipeline(features: Sequence[str], settings: Settings, seed: int = SEED) -> Pipeline:
+class PipelineFit(NamedTuple):
+    """A fitted Spark ML pipeline, which any Spark application can load, and what it was fitted with."""
+
+    features: list[str]
+    settings: Settings
+    seed: int
+    pipeline: PipelineModel
+
+
+def fit_gbt(
+    examples: DataFrame, features: Sequence[str], period: Period, settings: Settings, seed: int = SEED, bins: int = BINS
+) -> PipelineFit:
+    """Fit one model to all `examples` in `period`, which have a `label` and no missing feature."""
+    rows = examples.where(period.holds()).coalesce(math.ceil(period.rows / MIN_ROWS_PER_TASK))
+    return PipelineFit(list(features), settings, seed, gbt_pipeline(features, settings, seed, bins).fit(rows))
+
+
+def gbt_pipeline(features: Sequence[str], settings: Settings, seed: int = SEED, bins: int = BINS) -> Pipeline:
     """An unfitted pipeline from the feature columns and `label` to `prediction`.
 
-    MLlib draws columns per node and does not shrink its first tree. It has no leaf penalties, so settings
-    with any are refused. It runs one Spark job for each level of each tree.
+    MLlib draws columns per node and does not shrink its first tree, so it does best with all columns. It has
+    no leaf penalties, and settings with any are refused. It runs one Spark job for each level of each tree.
     """
     settings.check()
     if settings.reg_lambda or settings.reg_alpha:
@@ -28,7 +51,7 @@ def gbt_pipeline(features: Sequence[str], settings: Settings, seed: int = SEED)
         stepSize=settings.learning_rate,
         maxIter=settings.n_estimators,
         featureSubsetStrategy=str(float(settings.colsample_bytree)),
-        maxBins=BINS,
+        maxBins=bins,
         seed=seed,
     )
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=trees.getFeaturesCol()), trees])

@@ -1,12 +1,5 @@
-"""One boosted-tree model over the rows of all series, trained in a few passes over sharded data.
+"""One boosted model for all series, with the column sampling and L1 and L2 penalties that MLlib's trees lack.
 
-Growing tree after tree, level by level, takes one Spark job per level of every tree: 1,500 jobs for 300
-trees of depth 5, each moving histograms. Here all trees of all candidates grow together instead.
-
-1. `shards` deals the rows into random shards and bins them.
-2. `voting` decides one level of every tree per pass, from the splits that the shards nominate.
-3. `leaves` computes the leaf values exactly over all rows, for a few dozen trees per pass.
-
-So the splits are close to greedy ones but not the same, and the leaves are exact. No pass keeps state on
-the executors: a lost task rereads its shard. What is collected is bounded by the number of tree nodes.
+This is plain greedy boosting on binned features. Every split and leaf comes from residual sums and row counts
+over all training rows, and the model does not depend on how those are ordered or partitioned.
 """

@@ -1,21 +1,40 @@
-"""Fitting one pooled model, or a whole grid of them on several periods at once."""
+"""Fitting many candidates on several periods at once.
+
+There are two ways to spread the work, and they give the same models. If the binned rows are few enough to
+broadcast, Spark deals out the fits. Otherwise the rows stay where they are, and each pass over them has Spark
+add up the histograms for one more level of every candidate on every period.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from queuecast.models.ensemble import Model, stored_trees
-from queuecast.models.pooled.family import Family, family_trait, merge_leaves
-from queuecast.models.pooled.leaves import solve_leaves
-from queuecast.models.pooled.shards import Shards
-from queuecast.models.pooled.voting import elect_splits
+from queuecast.models.pooled.binning import binned_rows, period_edges
+from queuecast.models.pooled.growth import Block, Booster, Request
+from queuecast.models.scoring import row_lists
 from queuecast.models.settings import SEED, Settings
+from queuecast.models.trees import Splits
 from queuecast.operators.splits import Period
+from queuecast.storage.scratch import cached, temporary
+
+BINS = 64
+# At a byte per feature, about 60 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+# A pass applies the trees grown since the residuals were last stored, which is done after this many passes.
+PASSES_PER_TABLE = 40
+MIN_ROWS_PER_TASK = 10_000
+HISTOGRAM_KEY = ["period", "candidate", "node", "feature", "bin"]
 
 
 class Fit(NamedTuple):
@@ -27,52 +46,189 @@ class Fit(NamedTuple):
     values: np.ndarray
 
 
-def fit_pooled(
+class TrainingSet:
+    """Examples that have a `label` and no missing feature, binned separately for each of some periods."""
+
+    def __init__(self, examples: DataFrame, features: Sequence[str], periods: Sequence[Period], bins: int = BINS):
+        self.features, self.bins, self.size = list(features), bins, sum(period.rows for period in periods)
+        self.edges = period_edges(examples, features, periods, bins)
+        self.rows = binned_rows(examples, features, periods, self.edges)
+        summaries = examples.agg(*(_summarize(F.when(period.holds(), F.col("label"))) for period in periods)).first()
+        self.starts, self.quanta = [], []
+        for (total, low, high), period in zip(summaries, periods):
+            self.starts.append(min(max(float(total / period.rows), low), high))
+            # Sums of residuals of up to eight times the labels' range then fit the 53 bits of a double.
+            self.quanta.append(2.0 ** (math.frexp((high - low) * period.rows)[1] - 50))
+
+
+class Progress(NamedTuple):
+    """What a task must know of one model: its trees since the stored residuals, the unfinished one last."""
+
+    trees: Splits
+    values: np.ndarray
+    request: Request
+
+
+def fit_candidates(
+    training: TrainingSet,
+    candidates: Sequence[Settings],
+    seed: int = SEED,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> list[list[Fit]]:
+    """Fit every candidate on every period. The result is indexed by period, then candidate.
+
+    Candidates that differ only in their number of trees are the first trees of one model.
+    """
+    longest: dict[Settings, Settings] = {}
+    for candidate in sorted(candidates):
+        candidate.check()
+        longest[any_length(candidate)] = candidate
+    boosters = [
+        [Booster(settings, len(training.features), seed, quantum) for settings in longest.values()]
+        for quantum in training.quanta
+    ]
+    (_deal_out_fits if training.size <= max_broadcast_rows else _grow_by_passes)(training, boosters)
+
+    def extract(period: int, settings: Settings) -> Fit:
+        booster, trees = boosters[period][list(longest).index(any_length(settings))], slice(settings.n_estimators)
+        (sums, rows), values = booster.totals[:, trees], booster.values(trees)
+        start, edges, features = training.starts[period], training.edges[period], training.features
+        model = Model(features, settings, seed, stored_trees(start, booster.splits.at(trees), values, edges, features))
+        return Fit(model, rows.astype(np.int64), sums, values)
+
+    return [[extract(period, candidate) for candidate in candidates] for period in range(len(boosters))]
+
+
+def fit_penalised(
     examples: DataFrame,
-    keys: Sequence[str],
     features: Sequence[str],
     period: Period,
-    settings: Settings = Settings(),
+    settings: Settings,
     seed: int = SEED,
+    bins: int = BINS,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> Fit:
-    """Fit one model to the `examples` in `period`, which have `label` and no missing feature."""
-    with Shards(examples, keys, features, [period], seed) as shards:
-        return fit_candidates(shards, [settings], seed)[0][0]
+    """Fit one model to the examples in `period`."""
+    return fit_candidates(TrainingSet(examples, features, [period], bins), [settings], seed, max_broadcast_rows)[0][0]
 
 
-def fit_candidates(shards: Shards, candidates: Sequence[Settings], seed: int = SEED) -> list[list[Fit]]:
-    """Fit every candidate on every period of `shards`. The result is indexed by period, then candidate.
+def any_length(settings: Settings) -> Settings:
+    """What candidates have in common that are fitted as one."""
+    return settings._replace(n_estimators=0)
 
-    A fit is the same whichever other candidates accompany it.
-    """
-    relatives = defaultdict(list)
-    for candidate in candidates:
-        candidate.check()
-        relatives[family_trait(candidate)].append(candidate)
-    families = {}
-    for period in range(len(shards.periods)):
-        for trait, members in relatives.items():
-            largest, depths = Settings(*map(max, zip(*members))), sorted({member.max_depth for member in members})
-            families[period, trait] = Family(len(families), period, largest, depths)
-
-    for level in range(max(candidate.max_depth for candidate in candidates)):
-        elect_splits(shards, list(families.values()), level, seed)
-    solve_leaves(shards, list(families.values()))
-    return [
-        [_extract(shards, families[period, family_trait(candidate)], candidate, seed) for candidate in candidates]
-        for period in range(len(shards.periods))
-    ]
+
+def _summarize(label: Column) -> Column:
+    """The labels' sum, as a decimal so that their order plays no part, and their extremes."""
+    return F.struct(F.sum(label.cast("decimal(38, 9)")), F.min(label).cast("double"), F.max(label).cast("double"))
+
+
+def _deal_out_fits(training: TrainingSet, boosters: list[list[Booster]]) -> None:
+    spark, starts, count = training.rows.sparkSession, training.starts, len(boosters[0])
+    rows = training.rows.toArrow()
+    # Neighbouring days fall into the same bins, and adding to one bin twice in a row stalls the processor.
+    mixed = rows.take(np.random.default_rng(0).permutation(len(rows)))
+    blocks = [(block, own["label"].to_numpy()) for _, block, own in _blocks(mixed, training.features, training.bins)]
+    shared = spark.sparkContext.broadcast(blocks)
+    arguments = [booster.arguments for own in boosters for booster in own]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            booster, (block, label) = Booster(*arguments[number]), shared.value[number // count]
+            block.grow(booster, label - starts[number // count])
+            parts = [*(part.astype(np.int16) for part in booster.splits), booster.totals]
+            yield pa.record_batch([[number], *([part.ravel()] for part in parts)], ["id", "feature", "cut", "totals"])
+
+    # The longest periods and deepest trees come last, so they are started first.
+    numbers = spark.range(len(arguments) - 1, -1, -1, len(arguments))
+    grown = numbers.mapInArrow(fit, "id long, feature array<short>, cut array<short>, totals array<double>").toArrow()
+    shared.destroy()
+    for number, *parts in zip(*grown.columns):
+        booster = boosters[number.as_py() // count][number.as_py() % count]
+        for target, part in zip((*booster.splits, booster.totals), parts):
+            target[:] = part.values.to_numpy().reshape(target.shape)
+
+
+def _grow_by_passes(training: TrainingSet, boosters: list[list[Booster]]) -> None:
+    residual = F.col("label") - F.get(F.lit(training.starts), F.col("period").cast("int"))
+    rows = training.rows.withColumn("residuals", F.array_repeat(residual, len(boosters[0]))).drop("label")
+    growing = {(period, number): each for period, own in enumerate(boosters) for number, each in enumerate(own)}
+    layout, tasks = (training.features, training.bins), math.ceil(training.size / MIN_ROWS_PER_TASK)
+
+    def progress(applied: dict[tuple[int, int], int]) -> dict[tuple[int, int], Progress]:
+        return {
+            fit: Progress(
+                booster.splits.at(slice(applied[fit], booster.tree + 1)),
+                booster.values(slice(applied[fit], booster.tree)),
+                booster.request(),
+            )
+            for fit, booster in growing.items()
+        }
+
+    with ExitStack() as current:
+        while growing:
+            with current.pop_all():
+                stored = current.enter_context(temporary(rows, "residuals"))
+            stored = current.enter_context(cached(stored.coalesce(tasks)))
+            applied = {fit: booster.tree for fit, booster in growing.items()}
+            for _ in range(PASSES_PER_TABLE):
+                if growing:
+                    _advance(growing, _summed_histograms(stored, layout, progress(applied)), training.bins)
+                    growing = {fit: booster for fit, booster in growing.items() if not booster.is_done}
+            rows = stored.mapInArrow(partial(_update_residuals, *layout, progress(applied)), stored.schema)
+
+
+def _summed_histograms(rows: DataFrame, layout: tuple, progress: dict[tuple[int, int], Progress]) -> pa.Table:
+    schema = ", ".join([*(f"{name} int" for name in HISTOGRAM_KEY), "residual double", "rows double"])
+    partial_sums = rows.mapInArrow(partial(_task_histograms, *layout, progress), schema)
+    return partial_sums.groupBy(*HISTOGRAM_KEY).sum("residual", "rows").toArrow()
+
+
+def _advance(growing: dict[tuple[int, int], Booster], sums: pa.Table, bins: int) -> None:
+    for fit, own in sums.to_pandas().groupby(HISTOGRAM_KEY[:2]):
+        request, (node, feature, bin_no) = growing[fit].request(), own[HISTOGRAM_KEY[2:]].to_numpy().T
+        histograms = np.zeros((2, len(request.wanted), len(request.columns), bins))
+        histograms[:, node, feature, bin_no] = own.drop(columns=HISTOGRAM_KEY).to_numpy().T
+        growing[fit].advance(histograms)
+
+
+def _task_histograms(
+    features: list[str], bins: int, progress: dict[tuple[int, int], Progress], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for period, block, rows in (part for batch in batches for part in _blocks(batch, features, bins)):
+        for candidate, residual in enumerate(_residuals(period, block, rows, progress)):
+            if (period, candidate) in progress:
+                trees, _, request = progress[period, candidate]
+                histograms = block.histograms(request, residual, block.descend(trees.at(-1), range(request.level)))
+                totals[period, candidate] = totals.get((period, candidate), 0) + histograms
+    for fit, (sums, counts) in totals.items():
+        keys = [np.asarray(key, np.int32) for key in np.broadcast_arrays(*fit, *counts.nonzero())]
+        yield pa.record_batch([*keys, sums[counts > 0], counts[counts > 0]], [*HISTOGRAM_KEY, "residual", "rows"])
+
+
+def _update_residuals(
+    features: list[str], bins: int, progress: dict[tuple[int, int], Progress], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for period, block, rows in (part for batch in batches for part in _blocks(batch, features, bins)):
+        updated = row_lists(_residuals(period, block, rows, progress).T)
+        yield rows.drop_columns("residuals").append_column("residuals", updated)
+
+
+def _residuals(
+    period: int, block: Block, rows: pa.RecordBatch, progress: dict[tuple[int, int], Progress]
+) -> np.ndarray:
+    """The residuals after all finished trees, shaped (candidates, rows)."""
+    residuals = rows["residuals"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
+    for candidate, residual in enumerate(residuals):
+        if (period, candidate) in progress:
+            trees, values, _ = progress[period, candidate]
+            for number, leaves in enumerate(values):
+                residual -= leaves.take(block.descend(trees.at(number), range(trees.depth)))
+    return residuals
 
 
-def _extract(shards: Shards, family: Family, settings: Settings, seed: int) -> Fit:
-    depth, trees = settings.max_depth, slice(settings.n_estimators)
-    variant = family.depths.index(depth)
-    splits = family.splits.at(trees, slice(2**depth - 1))
-    values = family.values[variant, trees, :: 2 ** (family.settings.max_depth - depth)]
-    stored = stored_trees(shards.starts[family.period], splits, values, shards.edges[family.period], shards.features)
-    return Fit(
-        Model(shards.features, settings, seed, stored),
-        merge_leaves(family.rows[trees], depth),
-        merge_leaves(family.residual_sums[variant, trees], depth),
-        values,
-    )
+def _blocks(rows: pa.RecordBatch | pa.Table, features: list[str], bins: int) -> Iterator[tuple]:
+    """Each period among `rows`, in order, with the block of its bins and its rows."""
+    for period in np.unique(rows["period"]).tolist():
+        own = rows.filter(pc.equal(rows["period"], period))
+        yield period, Block(np.array([own[name].to_numpy() for name in features], np.uint8), bins), own

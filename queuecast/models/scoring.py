@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.models.ensemble import Ensemble, Model, feature_matrix
+from queuecast.models.mllib import PipelineFit
 from queuecast.operators.partitions import spread_groups
+from queuecast.sources.tables import SchemaError
+from queuecast.storage.scratch import materialize
 
 TREES_PER_TASK = 4096
 
@@ -39,8 +42,14 @@ def predict_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[str])
     return rows.select(*dict.fromkeys([*keep, *features])).mapInArrow(score, schema)
 
 
-def predict(rows: DataFrame, model: Model, keep: Sequence[str], output: str = "prediction") -> DataFrame:
-    """The `keep` columns of `rows` and the model's prediction."""
+def predict(rows: DataFrame, model: Model | PipelineFit, keep: Sequence[str], output: str = "prediction") -> DataFrame:
+    """The `keep` columns of `rows` and the model's prediction. Its features are found by name."""
+    missing = [name for name in model.features if name not in rows.columns]
+    if missing:
+        raise SchemaError(f"the input lacks features of the model: {', '.join(missing)}")
+    if isinstance(model, PipelineFit):
+        scored = model.pipeline.transform(rows.select(F.struct(*keep).alias("kept"), *model.features))
+        return scored.select("kept.*", F.col("prediction").alias(output))
     return predict_each(rows, [model], keep).select(*keep, F.col("predictions")[0].alias(output))
 
 
@@ -56,12 +65,33 @@ def predict_by_series(
 
     `trees` has the `series` columns, the `model` columns that tell a series' models apart, a `tree_id` that
     differs within a model, and `nodes`. The result has a `label` and a `prediction` per model and date.
+    """
+
+    def score(days: pa.Table, nodes: pa.ListArray) -> pa.Table:
+        sums = Ensemble(nodes, features).predict(feature_matrix(days, features))
+        return days.select(["date", "label"]).append_column("prediction", pa.array(sums))
+
+    days, schema = rows.select(*series, "date", "label", *features), rows.select("date", "label").schema.toDDL()
+    partial_sums = apply_trees(days, trees, series, model, score, f"{schema}, prediction double", trees_per_task)
+    return partial_sums.groupBy(*series, *model, "date", "label").agg(F.sum("prediction").alias("prediction"))
+
+
+def apply_trees(
+    rows: DataFrame,
+    trees: DataFrame,
+    series: Sequence[str],
+    model: Sequence[str],
+    evaluate: Callable[[pa.Table, pa.ListArray], pa.Table],
+    schema: str,
+    trees_per_task: int = TREES_PER_TASK,
+) -> DataFrame:
+    """The results of `evaluate(days, nodes)` for each series' rows and each portion of a model's trees.
 
     A series' rows are bounded by the calendar but its trees are not. So they are dealt into as many buckets
-    as it takes to keep tasks small, the rows are copied to each bucket, and partial sums are added up.
+    as it takes to keep tasks small, and the rows are copied to each bucket. The caller adds up the portions.
     """
     owner, unit = [*series, *model], [*series, "bucket"]
-    sizes = trees.groupBy(*owner).agg(F.count("*").alias("trees"))
+    sizes = materialize(trees.groupBy(*owner).agg(F.count("*").alias("trees")), "model-sizes")
     buckets = sizes.groupBy(*series).agg(F.ceil(F.sum("trees") / trees_per_task).alias("buckets"))
     part = F.pmod(F.xxhash64("tree_id"), F.ceil(F.col("trees") / trees_per_task))
     dealt = (
@@ -70,25 +100,22 @@ def predict_by_series(
         .select(*unit, *model, "tree_id", "nodes")
     )
     copied = (
-        rows.select(*series, "date", "label", *features)
-        .join(buckets, list(series))
+        rows.join(buckets, list(series))
         .repartition(*series, "date")
         .withColumn("bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("buckets") - 1)))
     )
 
-    def score(days: pa.Table, forest: pa.Table) -> pa.Table:
-        forest = forest.sort_by([(name, "ascending") for name in (*model, "tree_id")])
+    def evaluate_each(days: pa.Table, forest: pa.Table) -> pa.Table:
+        forest, results = forest.sort_by([(name, "ascending") for name in (*model, "tree_id")]), []
         starts = np.flatnonzero(~forest.select(owner).to_pandas().duplicated())
-        ensemble, matrix = Ensemble(forest["nodes"].combine_chunks(), features), feature_matrix(days, features)
-        sums = [ensemble.predict(matrix, first, end) for first, end in zip(starts, [*starts[1:], None])]
-        owners = forest.select(owner).take(np.repeat(starts, len(days)))
-        days = days.select(["date", "label"]).take(np.tile(np.arange(len(days)), len(starts)))
-        return pa.table([*owners.columns, *days.columns, np.ravel(sums)], [*owner, "date", "label", "prediction"])
+        for first, end in zip(starts, [*starts[1:], len(forest)]):
+            result = evaluate(days, forest["nodes"][first:end].combine_chunks())
+            owners = forest.select(owner).take(np.full(len(result), first))
+            results.append(pa.table([*owners.columns, *result.columns], [*owner, *result.column_names]))
+        return pa.concat_tables(results or [pa.table({})])
 
-    schema = f"{trees.select(*owner).schema.toDDL()}, {rows.select('date', 'label').schema.toDDL()}, prediction double"
     sides = [spread_groups(side.toDF(*side.columns), unit).groupBy(*unit) for side in (copied, dealt)]
-    partial_sums = sides[0].cogroup(sides[1]).applyInArrow(score, schema)
-    return partial_sums.groupBy(*owner, "date", "label").agg(F.sum("prediction").alias("prediction"))
+    return sides[0].cogroup(sides[1]).applyInArrow(evaluate_each, f"{trees.select(*owner).schema.toDDL()}, {schema}")
 
 
 def row_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -20,8 +20,8 @@ class Settings(NamedTuple):
     max_depth: int = 5
     learning_rate: float = 0.05
     n_estimators: int = 100
-    colsample_bytree: float = 0.5
-    reg_lambda: float = 1
+    colsample_bytree: float = 1.0
+    reg_lambda: float = 0
     reg_alpha: float = 0
 
     def check(self) -> None:

@@ -45,9 +45,15 @@ def level_nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
 
+def edge_levels(bins: int) -> np.ndarray:
+    """The quantiles at which bins meet, closer together in the tails, where the largest series lie."""
+    if not 2 <= bins <= NO_CUT + 1:
+        raise ValueError(f"need 2 to {NO_CUT + 1} bins, got {bins}")
+    return np.sin(np.arange(1, bins) / bins * np.pi / 2) ** 2
+
+
 def bin_edges(matrix: np.ndarray, bins: int) -> np.ndarray:
-    """Quantiles of each feature, closer together in the tails, where the largest series lie."""
-    return np.quantile(matrix, np.sin(np.arange(1, bins) / bins * np.pi / 2) ** 2, axis=1).T
+    return np.quantile(matrix, edge_levels(bins), axis=1).T
 
 
 def encode(matrix: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -92,37 +98,32 @@ def boost(
     lineup: Sequence[Settings],
     splits: Splits,
     columns: Sequence[np.ndarray],
-    first_level: int = 0,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Boost several models side by side, each on its own codes and starting residuals.
+) -> np.ndarray:
+    """Boost several small models side by side, each on its own codes and starting residuals.
 
-    `columns` lists the features open to each tree. `splits`, shaped (trees, models, nodes), is followed
-    above `first_level` and filled in from there on. Returns the new splits' gains and the leaf values.
+    `columns` lists the features open to each tree. `splits`, shaped (trees, models, nodes), is filled in, and
+    the leaf values are returned.
     """
-    owner = np.repeat(np.arange(len(lineup)) << first_level, [len(residual) for residual in residuals])
-    given = (splits.at(slice(None), model, slice(2**first_level - 1)) for model in range(len(lineup)))
-    reached = np.concatenate([*map(find_leaves, codes, given)], axis=1)
+    owner = np.repeat(np.arange(len(lineup)), [len(residual) for residual in residuals])
     codes, residual, row = np.concatenate(codes, axis=1), np.concatenate(residuals), np.arange(len(owner))
     each = Settings(*(np.array(values)[:, None] for values in zip(*lineup)))
     bins = int(codes.max()) + 1
-    gains = np.zeros(splits.feature.shape, np.float32)
-    values = np.zeros((len(gains), len(lineup), 2**splits.depth))
+    values = np.zeros((len(splits.feature), len(lineup), 2**splits.depth))
     for tree, (allowed, value) in enumerate(zip(columns, values)):
-        candidates, node = codes[allowed], owner + reached[tree]
-        for level in range(first_level, splits.depth):
+        candidates, node = codes[allowed], owner
+        for level in range(splits.depth):
             feature, cut = splits.at(tree, slice(None), level_nodes(level))
             is_open = _has_split_parent(splits.feature[tree], level) & (each.max_depth > level)
             if is_open.any():
                 column, best_cut, gain = _best_splits(candidates, bins, residual, node, is_open, each)
                 feature[is_open] = np.where(gain > MIN_GAIN, allowed[column], NO_FEATURE)
                 cut[is_open] = np.where(gain > MIN_GAIN, best_cut, NO_CUT)
-                gains[tree, :, level_nodes(level)][is_open] = gain
             observed = codes.take((feature.astype(np.intp) * len(row)).take(node) + row)
             node = 2 * node + (observed > cut.take(node))
         sums, rows = (np.bincount(node, weights, value.size).reshape(value.shape) for weights in (residual, None))
         value[:] = leaf_values(sums, rows, each.learning_rate, each.reg_lambda, each.reg_alpha)
         residual -= value.take(node)
-    return gains, values
+    return values
 
 
 def _has_split_parent(feature: np.ndarray, level: int) -> np.ndarray | bool:

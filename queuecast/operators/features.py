@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from queuecast.sources.feeds import CALLS, HOLIDAY_FLAGS, RESERVATIONS
 
 QUEUE = ["queue_id"]
 MARKET = ["market_id"]
+RESERVED_NAMES = ("queue_id", "market_id", "date", "calls", "label", "features", "prediction", "period", "fold")
 
 
 @dataclass(frozen=True)
@@ -29,19 +31,29 @@ class Framing:
 
     It has `window` history values, and `offset` rows lie between the last of them and the label. By
     default the rolling statistics end on the label's own row, so they contain the value to predict.
-    With `leak_free` they end where the history does, as they must for a real forecast.
+    With `leak_free` they end where the history does, as they must for a real forecast. `covariates` names
+    further columns of the reservations, which become features as they are.
     """
 
     window: int = 7
     offset: int = 6
     leak_free: bool = False
     spans: tuple[int, ...] = SPANS
+    covariates: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.window < 1 or self.offset < 0 or min(self.spans) < 2:
             raise ValueError(f"need window >= 1, offset >= 0 and spans >= 2, got {self}")
         if self.leak_free and min(self.spans) < self.horizon:
             raise ValueError(f"a lag of {min(self.spans)} rows is not known {self.horizon} rows ahead")
+        names = [name.lower() for name in (*self.columns, *RESERVED_NAMES)]
+        for name in self.covariates:
+            if not re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII) or names.count(name.lower()) > 1:
+                raise ValueError(f"a covariate needs a plain name that no other column has, got {name!r}")
+
+    def without_covariates(self) -> Framing:
+        """The framing as far as the feeds can supply it."""
+        return replace(self, covariates=())
 
     @property
     def horizon(self) -> int:
@@ -81,6 +93,7 @@ class Framing:
             *RESERVATIONS.values,
             *window_feature_names("total_reservations", self.spans),
             "is_weekend",
+            *self.covariates,
         ]
 
     @property
@@ -96,7 +109,7 @@ CALENDAR_FEATURES = ["weekday", *CALENDAR_PARTS, "is_weekend", *HOLIDAY_FLAGS]
 
 def reservation_features(reservations: DataFrame, framing: Framing = WEEK_AHEAD) -> DataFrame:
     """Each market's days with lags and rolling statistics of their reservation totals."""
-    days = reservations.select(*RESERVATIONS.key, *RESERVATIONS.values)
+    days = reservations.select(*RESERVATIONS.key, *RESERVATIONS.values, *framing.covariates)
     return with_window_features(days, MARKET, "total_reservations", framing.spans, framing.shift)
 
 
@@ -139,7 +152,7 @@ def is_complete(framing: Framing, features: Sequence[str] | None = None) -> Colu
         if longest_mean in tested:
             implied = {name for name in window_feature_names(value, framing.spans) if name.endswith(STATISTICS)}
             tested = [name for name in tested if name == longest_mean or name not in implied]
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in tested))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in tested))
 
 
 def complete_examples(features: DataFrame, framing: Framing = WEEK_AHEAD) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Ranks and running minimums within groups of any size."""
+"""Ranks, running minimums and permutations within groups of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.storage.scratch import materialize
+from queuecast.storage.scratch import materialize, temporary
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -29,10 +30,40 @@ def ranked(
     ordered blocks, so that a large group spans many. Each block is ranked by itself and then corrected
     with a one-row summary of every block before it. Keys must not be null.
     """
-    running_min = running_min or {}
-    # Range bounds are drawn at random, so the blocks are stored: both uses below must see the same ones.
-    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()), "blocks")
+    return _rank_blocks(materialize(_blocks(rows, keys, order), "blocks"), keys, order, running_min or {})
 
+
+@contextmanager
+def permuted_among(rows: DataFrame, identity: Sequence[str], column: str, seed: int) -> Iterator[DataFrame]:
+    """For the length of a block, `rows` with `permuted`: the values of `column` dealt out anew among all of them.
+
+    The rows are put in two seeded orders, and each takes the value of the row at its place in the other one.
+    """
+
+    def by_lot(stored: DataFrame, draw: int) -> DataFrame:
+        lots = stored.withColumns({"group": F.lit(0), "lot": F.xxhash64(*identity, F.lit(seed), F.lit(draw))})
+        return _blocks(lots, ["group"], order)
+
+    order = ["lot", *identity]
+    with (
+        temporary(rows, "unpermuted") as stored,
+        temporary(by_lot(stored, 0), "blocks") as first,
+        temporary(by_lot(stored.select(*identity, column), 1), "blocks") as second,
+    ):
+        takers, givers = (_rank_blocks(blocks, ["group"], order, {}) for blocks in (first, second))
+        dealt = takers.join(givers.select("place", F.col(column).alias("permuted")), "place")
+        with temporary(dealt.select(*rows.columns, "permuted"), "permuted") as result:
+            yield result
+
+
+def _blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Range bounds are drawn at random, so the blocks must be stored before they are ranked."""
+    return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+
+
+def _rank_blocks(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], running_min: Mapping[str, Column]
+) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     summaries = blocks.groupBy(*keys, "block").agg(
         F.count("*").alias("rows"), *(F.min(value).alias(name) for name, value in running_min.items())

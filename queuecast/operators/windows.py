@@ -108,11 +108,6 @@ def last_rows(series: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return series.withColumn("age", age).where(F.col("age") <= count)
 
 
-def with_look_back(recent: DataFrame, older: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The `recent` rows and the latest `count` of each series' `older` ones: all that their windows can reach."""
-    return recent.unionByName(last_rows(older, keys, count).drop("age"))
-
-
 def _summarize_block(value: Column, order: WindowSpec, size: int) -> dict[str, Column]:
     """Sum, variance and extremes of the `size` rows up to the current one. The sum is null unless all are present."""
     frame = order.rowsBetween(1 - size, 0)

@@ -51,7 +51,7 @@ def train_test_table(
     """Store each queue's complete examples, the earliest 80% as its training set and the rest as its test set."""
     framing, store = Framing(window, offset), Store(spark, store_dir)
     examples = queue_examples(spark, data_dir, framing).select(*CALLS.key, "pos", "split", "label", *framing.features)
-    stored = store.save("examples", examples, partition_by=["split"])
+    stored = store.save("examples", examples, partition_by="split")
     shape = stored.where(in_split("train")).agg(
         F.count("*").alias("train_rows"), F.lit(len(framing.features)).alias("n_features")
     )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuecast.operators.features import WEEK_AHEAD, Framing, build_features, labelled, upcoming_features
 from queuecast.plans.ingest.feeds import save_with_quarantines
 from queuecast.plans.ingest.uploads import ingest_uploads
-from queuecast.sources.feeds import CALLS, RESERVATIONS
-from queuecast.sources.uploads import CALL_UPLOADS, RESERVATION_UPLOADS
+from queuecast.sources.feeds import CALLS, RESERVATIONS, Feed
+from queuecast.sources.uploads import CALL_UPLOADS, RESERVATION_UPLOADS, scan_csv
 from queuecast.storage.store import Store
 
 
@@ -25,13 +28,38 @@ def feed_features(
     return build_features(calls, RESERVATIONS.load(spark, data_dir), framing)
 
 
-def upload_features(
-    store: Store, data_dir: str | None, calls_path: str | None, reservations_path: str | None, framing: Framing
-) -> DataFrame:
-    """Ingest both kinds of file and store their feature table."""
-    calls = ingest_uploads(store, data_dir, CALL_UPLOADS, calls_path)
-    reservations = ingest_uploads(store, data_dir, RESERVATION_UPLOADS, reservations_path)
-    return store.save("uploaded_features", build_features(calls, reservations, framing))
+def file_features(
+    store: Store,
+    data_dir: str | None,
+    calls_path: str | None,
+    reservations_path: str | None,
+    framing: Framing,
+    exports: bool = False,
+) -> tuple[DataFrame, Framing]:
+    """Store the feature table of uploads, which are ingested first, or of `exports`. Also returns its framing."""
+    if exports:
+        features, framing = export_features(store.spark, calls_path, reservations_path, framing)
+    else:
+        calls = ingest_uploads(store, data_dir, CALL_UPLOADS, calls_path)
+        reservations = ingest_uploads(store, data_dir, RESERVATION_UPLOADS, reservations_path)
+        features = build_features(calls, reservations, framing)
+    return store.save("uploaded_features", features), framing
+
+
+def export_features(
+    spark: SparkSession, calls_path: str | None, reservations_path: str | None, framing: Framing
+) -> tuple[DataFrame, Framing]:
+    """The feature table of two exports as a lazy plan, and `framing` with the added reservation columns.
+
+    Rows without a series or date are left out. Of several for one series and day, the greatest counts.
+    """
+    if not (calls_path and reservations_path):
+        raise ValueError("give the paths of both exports")
+    calls = _one_per_day(scan_csv(spark, calls_path, CALL_UPLOADS), CALLS)
+    reservations = _one_per_day(scan_csv(spark, reservations_path, RESERVATION_UPLOADS, True), RESERVATIONS)
+    added = [name for name in reservations.columns if name not in (*RESERVATIONS.key, *RESERVATIONS.values)]
+    framing = dataclasses.replace(framing, covariates=tuple(added))
+    return build_features(calls, reservations, framing), framing
 
 
 def feature_table(
@@ -52,16 +80,18 @@ def features_from_files(
     *,
     calls_path: str | None = None,
     reservations_path: str | None = None,
+    exports: bool = False,
     window: int = 7,
     offset: int = 6,
     leak_free: bool = False,
 ) -> DataFrame:
     """Store the feature table built from semicolon-separated call and reservation files.
 
-    The files are the uploads in `data_dir`, or the CSV files or folders at the two paths.
+    The files are the uploads in `data_dir`, or the CSV files or folders at the two paths. With `exports`, those
+    are large clean files of many series, and every added reservation column becomes a feature.
     """
     framing = Framing(window, offset, leak_free)
-    return upload_features(Store(spark, store_dir), data_dir, calls_path, reservations_path, framing)
+    return file_features(Store(spark, store_dir), data_dir, calls_path, reservations_path, framing, exports)[0]
 
 
 def leak_free_features(
@@ -77,3 +107,8 @@ def future_features(spark: SparkSession, data_dir: str, *, window: int = 7, offs
     """Build the unlabelled, leak-free feature rows for the days after each queue's last report."""
     framing = Framing(window, offset, leak_free=True)
     return upcoming_features(CALLS.load(spark, data_dir), RESERVATIONS.load(spark, data_dir), framing)
+
+
+def _one_per_day(rows: DataFrame, feed: Feed) -> DataFrame:
+    values = F.struct(*(F.col(f"`{name}`") for name in rows.columns if name not in feed.key))
+    return rows.dropna(subset=feed.key).groupBy(*feed.key).agg(F.max(values).alias("day")).select(*feed.key, "day.*")

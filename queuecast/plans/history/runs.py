@@ -25,34 +25,34 @@ def run_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) ->
 
     Values logged under unknown runs go to the quarantine. Storing the same runs again changes nothing.
     """
-    store, runs = Store(spark, store_dir), read_table(spark, data_dir, "search_runs")
-    logged = {"params": _distinct_params(spark, data_dir), "metrics": _latest_metrics(spark, data_dir)}
+    run_store = import_runs(Store(spark, store_dir), data_dir)
+    listing = tracked_runs(run_store)
+    for name in ("params", "metrics"):
+        logged = run_store.read(name).withColumn("run_id", F.col("run_id").try_cast("bigint"))
+        counts = logged.groupBy(*RUN_KEY).agg(F.count("*").alias(f"n_{name}"))
+        listing = listing.join(counts, RUN_KEY, "left").fillna(0, [f"n_{name}"])
+    seconds = (F.col("ended_at") - F.col("started_at")).cast("decimal(24, 6)").cast("double")
+    described = ["run_id", "experiment", "search_id", "queue_id", "run_name", "status", "n_params", "n_metrics"]
+    return listing.select(*described, seconds.alias("seconds"))
+
+
+def import_runs(store: Store, data_dir: str, **also_logged: DataFrame) -> RunStore:
+    """Write the tracked runs, their parameters and metrics and any further tables to the run store."""
+    spark, run_store = store.spark, RunStore(store)
+    runs = read_table(spark, data_dir, "search_runs").withColumn("trial_id", F.lit(None))
+    logged = {"params": _distinct_params(spark, data_dir), "metrics": _latest_metrics(spark, data_dir), **also_logged}
     owners = runs.select(*RUN_KEY)
     for name, rows in logged.items():
         quarantine = store.table(f"quarantine/run_{name}", ["run_id", *TABLES[name].key])
         quarantine.upsert(rows.join(owners, "run_id", "left_anti"))
-    run_store = RunStore(store)
-    run_store.write(
-        runs.withColumn("trial_id", F.lit(None)), **{name: rows.join(owners, "run_id") for name, rows in logged.items()}
-    )
+    run_store.write(runs, **{name: rows.join(owners, "run_id") for name, rows in logged.items()})
+    return run_store
 
-    listing = run_store.read("runs")
-    for name in logged:
-        counts = run_store.read(name).groupBy(*RUN_KEY).agg(F.count("*").alias(f"n_{name}"))
-        listing = listing.join(counts, RUN_KEY, "left").fillna(0, [f"n_{name}"])
-    seconds = (F.col("ended_at") - F.col("started_at")).cast("decimal(24, 6)").cast("double")
-    # The runs that this library's own searches log to the same store have names for ids.
-    return listing.where(F.col("run_id").try_cast("bigint").isNotNull()).select(
-        F.col("run_id").try_cast("bigint"),
-        "experiment",
-        F.col("search_id").try_cast("bigint"),
-        "queue_id",
-        "run_name",
-        "status",
-        "n_params",
-        "n_metrics",
-        seconds.alias("seconds"),
-    )
+
+def tracked_runs(run_store: RunStore) -> DataFrame:
+    """The imported runs with their numeric ids. Those that this library's own searches log have names instead."""
+    numbered = {name: F.col(name).try_cast("bigint") for name in ("run_id", "search_id")}
+    return run_store.read("runs").withColumns(numbered).where(F.col("run_id").isNotNull())
 
 
 def cv_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,8 @@ def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_runs(*(read_table(spark, data_dir, name) for name in ("search_runs", "run_params", "run_metrics")))
 
 
-def experiment_runs(spark: SparkSession, store_dir: str, *, experiment: str, folds: Folds = Folds()) -> DataFrame:
-    """Show the runs of one experiment in a store side by side: each search's refit, then its trials from the best."""
+def stored_runs(spark: SparkSession, store_dir: str, *, experiment: str, folds: Folds = Folds()) -> DataFrame:
+    """Show the runs of any experiment in a store side by side: each search's refit, then its trials from the best."""
     log = Experiment(Store(spark, store_dir), experiment)
     params = log.read("params").withColumn("param_key", F.regexp_replace("param_key", "^best_", ""))
     return compare_runs(log.read("runs"), params, log.read("metrics"), folds).orderBy("search_id", "place")

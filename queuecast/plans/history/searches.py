@@ -15,7 +15,7 @@ from queuecast.operators.partitions import lookup
 from queuecast.operators.ranking import ranked
 from queuecast.sources.literals import few_rows
 from queuecast.sources.tables import read_table
-from queuecast.storage.scratch import materialize
+from queuecast.storage.scratch import materialize, temporary
 from queuecast.storage.store import Store
 from queuecast.tracking.history import (
     SETTING_KEYS,
@@ -134,14 +134,14 @@ def grid_shortlist(
     A list's `loss` is how many times worse than a search's best its own best point does, averaged over the
     searches. Points are added greedily. Each step is one aggregate that returns a number per grid point.
     """
-    searches = materialize(_point_ratios(spark, data_dir, grid), "ratios")
-    count, loss, shortlist = searches.count(), WORST_RATIO, {}
-    while count and len(shortlist) < min(length, len(grid)):
-        gains = _shortlist_gains(searches, list(shortlist))
-        losses = {trial: loss - gains.get(trial, 0) / count for trial in range(len(grid)) if trial not in shortlist}
-        lowest = min(losses.values())
-        choice = min(trial for trial in losses if losses[trial] <= lowest + LOSS_TOLERANCE)
-        shortlist[choice] = loss = max(losses[choice], 1.0)
+    with temporary(_point_ratios(spark, data_dir, grid), "ratios") as searches:
+        count, loss, shortlist = searches.count(), WORST_RATIO, {}
+        while count and len(shortlist) < min(length, len(grid)):
+            gains = _shortlist_gains(searches, list(shortlist))
+            losses = {trial: loss - gains.get(trial, 0) / count for trial in range(len(grid)) if trial not in shortlist}
+            lowest = min(losses.values())
+            choice = min(trial for trial in losses if losses[trial] <= lowest + LOSS_TOLERANCE)
+            shortlist[choice] = loss = max(losses[choice], 1.0)
     places = [(place, *entry) for place, entry in enumerate(shortlist.items(), start=1)]
     return few_rows(spark, places, "place int, trial_id int, loss double")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.errors import METRICS, error_metrics
 from queuecast.functions.numeric import count_true
+from queuecast.models.explaining import explain_by_series
 from queuecast.models.scoring import predict, predict_by_series
 from queuecast.operators.features import QUEUE, WEEK_AHEAD, complete_examples, is_complete, labelled
 from queuecast.operators.splits import in_split, with_holdout
@@ -28,15 +29,28 @@ def batch_predict(spark: SparkSession, data_dir: str, store_dir: str | None = No
     )
 
 
-def predict_with_run(spark: SparkSession, data_dir: str, store_dir: str, *, experiment: str, run_id: str) -> DataFrame:
-    """Score the feeds with the model that a run of this library saved, on features framed as in its training.
+def forecast_explanations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Split every saved model's holdout forecasts into a base value and what each feature adds or takes away.
+
+    The base value is the model's mean prediction on its queue's training rows. The result is stored.
+    """
+    trees = _saved_trees(spark, data_dir)
+    examples = with_holdout(complete_examples(feed_features(spark, data_dir, queues=trees)), QUEUE)
+    explained = explain_by_series(examples, trees, QUEUE, ["run_id"], WEEK_AHEAD.features)
+    columns = ["run_id", "date", "feature", "queue_id", "contribution", "base_value", "prediction"]
+    return Store(spark, store_dir).save("explanations", explained.select(*columns))
+
+
+def score_feeds(spark: SparkSession, data_dir: str, store_dir: str, *, experiment: str, run_id: str) -> DataFrame:
+    """Score the feeds with the model that any run of this library saved, on features framed as in its training.
 
     A model of one queue scores that queue, and a pooled one all. Days that lack a feature are left out.
     """
     log = Experiment(Store(spark, store_dir), experiment)
-    model, framing = log.load_model(run_id), log.load_framing(run_id)
-    rows = labelled(feed_features(spark, data_dir, framing), framing).where(is_complete(framing, model.features))
-    queue_id = log.read("runs").where(F.col("run_id") == run_id).first()["queue_id"]
+    model, framing = log.load_model(run_id), log.load_framing(run_id).without_covariates()
+    rows = labelled(feed_features(spark, data_dir, framing), framing)
+    rows = rows.where(is_complete(framing, [name for name in model.features if name in framing.features]))
+    queue_id = log.run(run_id)["queue_id"]
     if queue_id is not None:
         rows = rows.where(F.col("queue_id") == queue_id)
     return predict(rows, model, ["queue_id", "date", "label"])

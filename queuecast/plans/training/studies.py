@@ -9,31 +9,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.functions.errors import error_metrics
-from queuecast.models.ensemble import Ensemble, Model, feature_matrix
-from queuecast.models.pooled.fitting import fit_pooled
-from queuecast.models.pooled.shards import deal_shards, in_series_order, shard_count
+from queuecast.functions.errors import error_metrics, squared_error
+from queuecast.models.mllib import PipelineFit, fit_gbt
 from queuecast.models.scoring import predict
 from queuecast.models.settings import SEED, Settings
-from queuecast.operators.features import (
-    CALENDAR_FEATURES,
-    LEAK_FREE,
-    QUEUE,
-    WEEK_AHEAD,
-    build_features,
-    complete_examples,
-)
+from queuecast.operators.features import CALENDAR_FEATURES, LEAK_FREE, WEEK_AHEAD, build_features, complete_examples
 from queuecast.operators.partitions import concurrently
-from queuecast.operators.splits import Calendar, Period, Split
+from queuecast.operators.ranking import permuted_among
+from queuecast.operators.splits import Calendar, Split
 from queuecast.plans.features.splits import feed_examples
 from queuecast.sources.feeds import CALLS, RESERVATIONS
-from queuecast.sources.literals import no_rows
-from queuecast.storage.scratch import materialize
+from queuecast.sources.literals import few_rows, no_rows
+from queuecast.storage.scratch import materialize, temporary
 
 FEATURES = LEAK_FREE.features
 CALL_FEATURES = [name for name in FEATURES if name.startswith("calls_")]
@@ -59,45 +49,38 @@ def leakage_comparison(
         )
         for name, framing in framings.items()
     )
-    both = materialize(unshifted.join(leak_free, CALLS.key), "examples")
-    variants = {name: (both.select(*CALLS.key, f"{name}.*"), FEATURES) for name in framings}
-    return _compare(spark, variants, _holdout(both), settings, seed).drop("n_features")
+    with temporary(unshifted.join(leak_free, CALLS.key), "examples") as both:
+        variants = {name: (both.select(*CALLS.key, f"{name}.*"), FEATURES) for name in framings}
+        return _compare(spark, variants, _holdout(both), settings, seed).drop("n_features")
 
 
 def covariate_ablation(
     spark: SparkSession, data_dir: str, *, settings: Settings = Settings(), seed: int = SEED
 ) -> DataFrame:
     """Measure what calendar and reservation data add to a forecast made from call history alone."""
-    examples = materialize(feed_examples(spark, data_dir, LEAK_FREE), "examples")
-    variants = {name: (examples, features) for name, features in FEATURE_SETS.items()}
-    return _compare(spark, variants, _holdout(examples), settings, seed).withColumnRenamed("variant", "feature_set")
+    with temporary(feed_examples(spark, data_dir, LEAK_FREE), "examples") as examples:
+        variants = {name: (examples, features) for name, features in FEATURE_SETS.items()}
+        return _compare(spark, variants, _holdout(examples), settings, seed).withColumnRenamed("variant", "feature_set")
 
 
 def permutation_importance(
     spark: SparkSession, data_dir: str, *, settings: Settings = Settings(), seed: int = SEED
 ) -> DataFrame:
     """Rank the leak-free features by how much a pooled model's holdout error grows when each is shuffled."""
-    examples = materialize(feed_examples(spark, data_dir, LEAK_FREE), "examples")
-    split = _holdout(examples)
-    if not split:
-        return no_rows(spark, IMPORTANCE_COLUMNS)
-    model = fit_pooled(examples, QUEUE, FEATURES, split.train, settings, seed).model
-
-    rows, loss = split.test.rows, F.sum("loss")
-    entries = [
-        F.struct((-(loss + F.sum(F.col("growth")[index])) / rows).alias("negated_mse"), F.lit(name).alias("feature"))
-        for index, name in enumerate(FEATURES)
-    ]
-    totals = _shuffled_losses(examples, split.test, model, seed).agg(
-        (loss / rows).alias("base_mse"), F.sort_array(F.array(*entries)).alias("ranking")
-    )
-    return totals.select("base_mse", F.posexplode("ranking").alias("position", "entry")).select(
-        "entry.feature",
-        F.lit(rows).cast("bigint").alias("test_rows"),
-        "base_mse",
-        (-F.col("entry.negated_mse")).alias("permuted_mse"),
-        (F.col("position") + 1).alias("place"),
-    )
+    with temporary(feed_examples(spark, data_dir, LEAK_FREE), "examples") as examples:
+        split = _holdout(examples)
+        if not split:
+            return no_rows(spark, IMPORTANCE_COLUMNS)
+        model = fit_gbt(examples, FEATURES, split.train, settings, seed)
+        tested = predict(examples.where(split.test.holds()), model, [*CALLS.key, "label", *FEATURES])
+        values = F.array(*(F.col(name).cast("double") for name in FEATURES)).alias("values")
+        losses = tested.select(*CALLS.key, "label", squared_error("prediction", "label").alias("loss"), values)
+        with permuted_among(losses, CALLS.key, "values", seed) as permuted:
+            base, growths = permuted.agg(F.avg("loss")).first()[0], _loss_growths(permuted, model).collect()
+
+    ranking = sorted((-(base + growth), FEATURES[index]) for index, growth in growths)
+    places = [(name, split.test.rows, base, -negated, place) for place, (negated, name) in enumerate(ranking, start=1)]
+    return few_rows(spark, places, IMPORTANCE_COLUMNS)
 
 
 def _holdout(examples: DataFrame) -> Split | None:
@@ -116,7 +99,7 @@ def _compare(
         return no_rows(spark, VARIANT_COLUMNS)
 
     def assess(name: str, examples: DataFrame, features: Sequence[str]) -> DataFrame:
-        model = fit_pooled(examples, QUEUE, features, split.train, settings, seed).model
+        model = fit_gbt(examples, features, split.train, settings, seed)
         return predict(examples.where(split.test.holds()), model, ["label"]).agg(
             F.lit(name).alias("variant"),
             F.lit(len(features)).alias("n_features"),
@@ -126,27 +109,15 @@ def _compare(
         )
 
     steps = [partial(assess, name, *variant) for name, variant in variants.items()]
-    return reduce(DataFrame.union, concurrently(spark, steps))
-
+    return materialize(reduce(DataFrame.union, concurrently(spark, steps)), "variants")
 
-def _shuffled_losses(examples: DataFrame, period: Period, model: Model, seed: int) -> DataFrame:
-    """Per shard of the period's rows, the model's squared `loss` and its `growth` when each feature is shuffled.
 
-    Shards are random, so shuffling within them can give any row the value of any other, and one exchange of
-    rows serves all features.
-    """
-
-    def shuffle_each(rows: pa.Table) -> pa.Table:
-        rows = in_series_order(rows, QUEUE)
-        ensemble, matrix = Ensemble(model.trees, model.features), feature_matrix(rows, model.features)
-        label, random = rows["label"].to_numpy(), np.random.default_rng([seed, rows["shard"][0].as_py()])
-        loss, growth = np.sum((ensemble.predict(matrix) - label) ** 2), []
-        for values in matrix:
-            original = values.copy()
-            random.shuffle(values)
-            growth.append(np.sum((ensemble.predict(matrix) - label) ** 2) - loss)
-            values[:] = original
-        return pa.table({"loss": [loss], "growth": [growth]})
-
-    shards = deal_shards(examples.where(period.holds()), QUEUE, shard_count(period.rows), seed)
-    return shards.groupBy("shard").applyInArrow(shuffle_each, "loss double, growth array<double>")
+def _loss_growths(rows: DataFrame, model: PipelineFit) -> DataFrame:
+    """Per feature `index`, by how much the mean `loss` grows if only that one is taken from `permuted`."""
+    varied = rows.select("*", F.posexplode("permuted").alias("index", "foreign"))
+    features = {
+        name: F.when(F.col("index") == index, F.col("foreign")).otherwise(F.col("values")[index])
+        for index, name in enumerate(FEATURES)
+    }
+    scored = predict(varied.withColumns(features), model, ["index", "label", "loss"])
+    return scored.groupBy("index").agg(F.avg(squared_error("prediction", "label") - F.col("loss")))

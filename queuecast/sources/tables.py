@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from queuecast.sources.literals import no_rows
 from queuecast.storage import files
 
 SCHEMAS = {
@@ -36,6 +37,8 @@ SCHEMAS = {
 # Writers differ in the width they give whole numbers and in whether they mark timestamps as zoned.
 INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 ACCEPTED_TYPES = {"int": INTEGERS, "bigint": INTEGERS, "timestamp_ntz": {"timestamp_ntz", "timestamp"}}
+# What tells a file from an earlier one of the same name.
+FILE_VERSION = ["path", "length", "modified"]
 
 
 class SchemaError(ValueError):
@@ -65,6 +68,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return check_schema(spark.read.parquet(table_path(data_dir, name)), name)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The `path`, `length` and time `modified` of each file at the same location, without reading any."""
+    listing = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    return listing.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+
+def read_table_files(data_dir: str, name: str, listing: DataFrame) -> DataFrame:
+    """Read only the listed files of a table. Their paths are collected, as they are for planning any scan."""
+    spark, paths = listing.sparkSession, [path for (path,) in listing.select("path").collect()]
+    if not paths:
+        return no_rows(spark, SCHEMAS[name])
+    system, location = files.locate(spark, table_path(data_dir, name))
+    options = {"basePath": table_path(data_dir, name)} if system.getFileStatus(location).isDirectory() else {}
+    return check_schema(spark.read.options(**options).parquet(*paths), name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow the same location as a stream, oldest files first."""
     if not files.exists(spark, table_path(data_dir, name)):

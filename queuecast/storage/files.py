@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,16 +30,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file so that readers see all of it or none of it."""
+    """Create a small file so that readers see all of it or none of it. It must not exist yet."""
     system, location = locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not publish {path}")
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"another writer has published {path}")
+
+
+def remove_own(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run created under a name of its own making."""
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
 
 
 def locate(spark: SparkSession, path: str):

@@ -6,11 +6,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.storage.scratch import cached
-from queuecast.storage.table import Table
+from queuecast.storage.table import Scope, Table
 
 
 class Revision(NamedTuple):
@@ -23,13 +23,13 @@ class Revision(NamedTuple):
 
 @contextmanager
 def revise(
-    table: Table, records: DataFrame, within: Column | None = None, version: str = "record_id"
+    table: Table, records: DataFrame, within: Scope | None = None, version: str = "record_id"
 ) -> Iterator[Revision]:
     """Show what `records`, at most one per key, would change, and store that when the block ends.
 
     Tables derived from this one are updated inside the block. If the job stops there, the records still
-    count as new next time, so no derived table misses them. `within` is a condition on the key that all
-    records meet; the result is limited to it.
+    count as new next time, so no derived table misses them. `within` is a scope that holds all
+    records; the result is limited to it.
     """
     stored = _stored(table, records, within)
     with cached(_newer(records, stored, table.key, version)) as changes:
@@ -38,14 +38,13 @@ def revise(
         table.merge(changes)
 
 
-def absorb(table: Table, records: DataFrame, within: Column | None = None, version: str = "record_id") -> None:
+def absorb(table: Table, records: DataFrame, within: Scope | None = None, version: str = "record_id") -> None:
     """Store the records that beat what is stored, where no derived table has to be updated first."""
     table.merge(_newer(records, _stored(table, records, within), table.key, version))
 
 
-def _stored(table: Table, records: DataFrame, within: Column | None) -> DataFrame:
-    stored = table.read() if table.exists() else records.limit(0)
-    return stored if within is None else stored.where(within)
+def _stored(table: Table, records: DataFrame, within: Scope | None) -> DataFrame:
+    return table.read(within) if table.exists() else records.limit(0)
 
 
 def _newer(records: DataFrame, stored: DataFrame, key: list[str], version: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,19 +37,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The files stay, because the result that a job returns may still read them.
     """
-    return _write_and_read(rows, fresh_folder(rows.sparkSession, purpose), {})
+    return _write_and_read(rows, fresh_folder(rows.sparkSession, purpose), ())
 
 
 @contextmanager
-def temporary(rows: DataFrame, purpose: str, write_options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
+def temporary(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `materialize`, for the length of a block. The folder made for it is removed afterwards."""
     spark = rows.sparkSession
     own_folder = fresh_folder(spark, purpose)
     try:
-        yield _write_and_read(rows, own_folder, write_options or {})
+        yield _write_and_read(rows, own_folder, partition_by)
     finally:
-        system, location = files.locate(spark, own_folder)
-        system.delete(location, True)
+        files.remove_own(spark, own_folder)
 
 
 @contextmanager
@@ -62,6 +61,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _write_and_read(rows: DataFrame, folder: str, write_options: Mapping[str, str]) -> DataFrame:
-    rows.write.options(**write_options).parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

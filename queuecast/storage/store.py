@@ -19,14 +19,20 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else fresh_folder(spark, "store")
+        self._tables: dict[str, Table] = {}
+        self._written: set[str] = set()
 
-    def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", key, partition_by)
+    def table(
+        self, name: str, key: Sequence[str] = (), partition_by: str | None = None, by_month: str | None = None
+    ) -> Table:
+        table = Table(self.spark, f"{self.folder}/{name}", key, partition_by, by_month, self._written)
+        self._tables[name] = table
+        return table
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the table `name` and return what was stored."""
         table = self.table(name, partition_by=partition_by)
         table.replace(rows)
@@ -38,3 +44,7 @@ class Store:
         count = self.save(f"reports/{name}", findings).count()
         if count:
             log.warning("%s: %d, listed in %s/reports/%s", name.replace("_", " "), count, self.folder, name)
+
+    def expire(self) -> list[str]:
+        """Apply `Table.expire` to every table that this run has used."""
+        return [folder for table in self._tables.values() for folder in table.expire()]

@@ -1,15 +1,17 @@
 """Keyed Parquet tables whose updates are all-or-nothing and safe to repeat.
 
-Every write goes to a new numbered folder, a commit, which counts once its marker file exists. A job
-that stops half-way therefore leaves the old table, and no stored file is ever changed or removed.
-A table expects one writer at a time.
+Every write goes to a new numbered folder, a commit. It counts once a manifest with its number exists, which
+lists the commits that make up each partition. A job that stops half-way therefore leaves the old table, and
+the second of two concurrent writers fails. Reads and compactions touch only the partitions they concern.
 """
 
 from __future__ import annotations
 
+import datetime
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,133 +19,228 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from queuecast.operators.versions import newest
+from queuecast.sources.literals import no_rows
 from queuecast.storage import files
 
-# A snapshot holds the whole table, an append only new keys, and a merge changed or deleted keys.
+# A snapshot holds whole partitions, an append only new keys, and a merge changed or deleted keys.
 SNAPSHOT, APPEND, MERGE = "snapshot", "append", "merge"
-COMMIT, DELETED = "commit", "row_deleted"
-MARKER = "_schema.json"
-# Readers open all commits since the last snapshot, so this many are folded into a new one.
-COMPACT_AFTER = 200
+COMMIT, DELETED, MONTH = "commit", "row_deleted", "partition_month"
+# Readers open all commits of a partition, so beyond this many they are folded into one.
+COMPACT_AFTER = 32
 
 
 class Commit(NamedTuple):
     number: int
     kind: str
-    label: str
     attempt: str
 
     @classmethod
     def parse(cls, folder_name: str) -> Commit:
-        number, kind, label, attempt = folder_name.removeprefix(f"{COMMIT}=").split("-")
-        return cls(int(number), kind, label, attempt)
+        number, kind, attempt = folder_name.removeprefix(f"{COMMIT}=").split("-")
+        return cls(int(number), kind, attempt)
 
     @property
     def folder_name(self) -> str:
-        return f"{COMMIT}={self.number:010d}-{self.kind}-{self.label}-{self.attempt}"
+        return f"{COMMIT}={self.number:010d}-{self.kind}-{self.attempt}"
 
 
-class Table:
-    """A folder of commits, read as one table with one row per `key`. Key columns are never null."""
+class Manifest(NamedTuple):
+    """One version of a table. `parts` maps each partition's folder name, empty if there is none, to its commits."""
+
+    number: int = 0
+    schema: dict | None = None
+    key: Sequence[str] = ()
+    batch_id: int | None = None
+    parts: Mapping[str, list[Commit]] = {}
+
+    @property
+    def file_name(self) -> str:
+        return f"{COMMIT}={self.number:010d}.json"
+
+
+class Scope(NamedTuple):
+    """Some rows of a table: those that meet `condition`, which implies one of the date ranges `stretches`."""
+
+    condition: Column
+    stretches: Sequence[tuple[datetime.date, datetime.date]] = ((datetime.date.min, datetime.date.max),)
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self.partition_by = list(partition_by)
+    def reaches(self, partition: str) -> bool:
+        if not partition.startswith(f"{MONTH}="):
+            return True
+        month = divmod(int(partition.removeprefix(f"{MONTH}=")), 100)
+        return any((first.year, first.month) <= month <= (last.year, last.month) for first, last in self.stretches)
+
+
+class Table:
+    """A folder of commits, read as one table with one row per `key`. Key columns are never null.
+
+    It can be partitioned by a column, or `by_month` of a date column. In a keyed table, that is part of the key.
+    `written` collects the commit folders that this run makes, which are the only ones it may remove.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: str | None = None,
+        by_month: str | None = None,
+        written: set[str] | None = None,
+    ):
+        self.spark, self.path, self.key = spark, path, list(key)
+        self.partition_by, self.by_month = MONTH if by_month else partition_by, by_month
+        self.written = set() if written is None else written
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return self._manifest().number > 0
 
     def commits(self) -> list[Commit]:
-        """The commits that make up the table, from its latest snapshot on."""
-        names = [name for name in files.list_names(self.spark, self.path) if name.startswith(f"{COMMIT}=")]
-        live = []
-        for commit in map(Commit.parse, reversed(names)):
-            if files.exists(self.spark, self._marker(commit)):
-                live.append(commit)
-                if commit.kind == SNAPSHOT:
-                    break
-        return live[::-1]
-
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't affect the result."""
-        commits = self.commits()
-        if not commits:
+        """The commits that make up the table."""
+        return sorted({commit for commits in self._manifest().parts.values() for commit in commits})
+
+    def read(self, within: Scope | None = None) -> DataFrame:
+        """The rows as they are now, all or those in a scope. Later writes don't affect the result."""
+        manifest = self._manifest()
+        if not manifest.number:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        described = json.loads(files.read_text(self.spark, self._marker(commits[-1])))
-        schema, key = StructType.fromJson(described["schema"]), described["key"]
-        first_merge = next((i for i, commit in enumerate(commits) if commit.kind == MERGE), len(commits))
-        rows = self._scan(commits[:first_merge], schema)
-        if commits[first_merge:]:
-            values = [name for name in schema.names if name not in key]
-            changes = self._scan(commits[first_merge:], schema)
-            current = newest(changes, key, [*values, DELETED], COMMIT).where(~F.col(DELETED).eqNullSafe(True))
-            rows = rows.join(changes, key, "left_anti").unionByName(current)
-        return rows.select(*schema.names)
+        if within is None:
+            return self._resolve(manifest, manifest.parts)
+        reached = {name: commits for name, commits in manifest.parts.items() if within.reaches(name)}
+        return self._resolve(manifest, reached).where(within.condition)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, SNAPSHOT)
+        self._commit(self._manifest()._replace(parts={}), rows, SNAPSHOT)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows with new keys. Repeating the latest `batch_id`, as a resumed stream does, adds nothing."""
-        commits = self.commits()
-        if not commits or commits[-1].label != str(batch_id):
-            self._commit(rows, APPEND, str(batch_id))
+        manifest = self._manifest()
+        if manifest.batch_id != batch_id:
+            self._commit(manifest._replace(batch_id=batch_id), rows, APPEND)
 
     def merge(self, rows: DataFrame) -> None:
         """Insert or overwrite `rows` by key without reading what is stored."""
-        self._commit(rows, MERGE if self.exists() else SNAPSHOT)
-
-    def upsert(self, rows: DataFrame, within: Column | None = None) -> None:
-        """Store those of `rows` that are new or differ from the stored ones.
-
-        `within` is a condition on the key that all of `rows` meet. It spares reading the rest of the table.
+        manifest = self._manifest()
+        self._commit(manifest, rows, MERGE if manifest.number else SNAPSHOT)
+
+    def upsert(self, rows: DataFrame, within: Scope | None = None) -> None:
+        """Store those of `rows` that are new or differ. A scope that holds them all spares reading the rest."""
+        self._store_differences(rows, lambda stored: stored, within, "left")
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        part: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+        within: Scope | None = None,
+    ) -> None:
+        """Make the stored rows that `part` selects from the scope equal to `rows`, writing only the differences."""
+        self._store_differences(rows, part, within, "full")
+
+    def delete(self, doomed: DataFrame) -> None:
+        """Remove the stored rows that equal a row of `doomed` in all of its columns."""
+        if self.exists():
+            self.merge(self.read().join(doomed, doomed.columns, "left_semi").withColumn(DELETED, F.lit(True)))
+
+    def compact(self, max_commits: int = 1) -> None:
+        """Fold the commits of each partition that has more. Rows that were only ever appended are folded once."""
+        manifest, folded = self._manifest(), {}
+        for name, commits in manifest.parts.items():
+            has_merges = any(commit.kind == MERGE for commit in commits)
+            loose = [commit for commit in commits if has_merges or commit.kind == APPEND]
+            if len(loose) > max_commits:
+                folded[name] = loose
+        if folded:
+            rest = {name: [each for each in manifest.parts[name] if each not in loose] for name, loose in folded.items()}
+            self._commit(manifest._replace(parts={**manifest.parts, **rest}), self._resolve(manifest, folded), SNAPSHOT)
+
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return those of other runs for the owner to remove.
+
+        Rows that were read before the last compaction or replacement can no longer be computed afterwards.
         """
-        self._store_differences(rows, lambda stored: stored if within is None else stored.where(within), "left")
-
-    def rewrite(self, rows: DataFrame, part: Callable[[DataFrame], DataFrame] = lambda stored: stored) -> None:
-        """Make the stored rows that `part` selects equal to `rows`, writing only inserts, changes and deletes."""
-        self._store_differences(rows, part, "full")
-
-    def compact(self) -> None:
-        """Fold all commits into one snapshot. The earlier folders can then be expired."""
-        self._commit(self.read(), SNAPSHOT, self.commits()[-1].label)
+        manifest, left = self._manifest(), []
+        live = {(commit, name) for name, commits in manifest.parts.items() for commit in commits}
+        names = files.list_names(self.spark, self.path)
+        for commit in (Commit.parse(name) for name in names if name.startswith(f"{COMMIT}=") and "." not in name):
+            if commit.number > manifest.number:
+                continue
+            is_used = any(commit == used for used, _ in live)
+            dead = [name for name in self._partitions(commit) if (commit, name) not in live] if is_used else [""]
+            for folder in (self._folder(commit, name) for name in dead):
+                if self._folder(commit) in self.written:
+                    files.remove_own(self.spark, folder)
+                else:
+                    left.append(folder)
+        return left
+
+    def _manifest(self) -> Manifest:
+        names = [name for name in files.list_names(self.spark, self.path) if name.endswith(".json")]
+        if not names:
+            return Manifest()
+        stored = Manifest(**json.loads(files.read_text(self.spark, f"{self.path}/{names[-1]}")))
+        return stored._replace(parts={name: [Commit(*each) for each in own] for name, own in stored.parts.items()})
+
+    def _resolve(self, manifest: Manifest, parts: Mapping[str, list[Commit]]) -> DataFrame:
+        schema, key, settled, changed = StructType.fromJson(manifest.schema), list(manifest.key), [], []
+        for name, (first, *later) in parts.items():
+            appended = list(takewhile(lambda commit: commit.kind != MERGE, later))
+            settled += [self._folder(commit, name) for commit in (first, *appended)]
+            changed += [self._folder(commit, name) for commit in later[len(appended) :]]
+        rows = self._scan(settled, schema)
+        if changed:
+            changes, values = self._scan(changed, schema), [name for name in schema.names if name not in key]
+            current = newest(changes, key, [*values, DELETED], COMMIT).where(~F.col(DELETED).eqNullSafe(True))
+            rows = rows.join(changes, key, "left_anti").unionByName(current)
+        return rows.select(*schema.names)
 
-    def _store_differences(self, rows: DataFrame, part: Callable[[DataFrame], DataFrame], how: str) -> None:
+    def _store_differences(
+        self, rows: DataFrame, part: Callable[[DataFrame], DataFrame], within: Scope | None, how: str
+    ) -> None:
         if not self.exists():
             self.replace(rows)
             return
         values = F.struct(*(name for name in rows.columns if name not in self.key))
         changes = (
             rows.select(*self.key, values.alias("new"))
-            .join(part(self.read()).select(*self.key, values.alias("old")), self.key, how)
+            .join(part(self.read(within)).select(*self.key, values.alias("old")), self.key, how)
             .where(~F.col("new").eqNullSafe(F.col("old")))
             .select(*self.key, "new.*", F.col("new").isNull().alias(DELETED))
         )
-        self._commit(changes.select(*rows.columns, DELETED), MERGE)
-
-    def _commit(self, rows: DataFrame, kind: str, label: str = "") -> None:
-        earlier = self.commits()
-        commit = Commit(earlier[-1].number + 1 if earlier else 1, kind, label, uuid.uuid4().hex[:12])
+        self.merge(changes.select(*rows.columns, DELETED))
+
+    def _commit(self, base: Manifest, rows: DataFrame, kind: str) -> None:
+        commit = Commit(base.number + 1, kind, uuid.uuid4().hex[:12])
+        schema = StructType.fromJson(base.schema) if kind == MERGE else rows.schema
+        self._write(rows, self._folder(commit))
+        touched = self._partitions(commit) if self.partition_by else [""]
+        if kind == MERGE and (not touched or touched == [""] and self._scan([self._folder(commit)], schema).isEmpty()):
+            files.remove_own(self.spark, self._folder(commit))
+            return
+        parts = {**base.parts, **{name: [*base.parts.get(name, []), commit] for name in touched}}
+        parts = {name: commits for name, commits in parts.items() if commits}
+        manifest = Manifest(commit.number, schema.jsonValue(), self.key, base.batch_id, parts)
+        files.publish_text(self.spark, f"{self.path}/{manifest.file_name}", json.dumps(manifest._asdict()))
+        if kind != SNAPSHOT and any(len(parts[name]) > COMPACT_AFTER for name in touched):
+            self.compact(COMPACT_AFTER)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        partitioning = [self.partition_by] if self.partition_by else []
+        if self.by_month:
+            rows = rows.withColumn(MONTH, 100 * F.year(self.by_month) + F.month(self.by_month)).hint("rebalance", MONTH)
         if "date" in self.key:
             # In date order, the files' statistics let a reader of recent days skip the older ones.
-            rows = rows.sortWithinPartitions("date", *self.key)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
-        schema = StructType([field for field in rows.schema if field.name != DELETED])
-        if kind != MERGE or not self._scan([commit], schema).isEmpty():
-            description = json.dumps({"schema": schema.jsonValue(), "key": self.key})
-            files.publish_text(self.spark, self._marker(commit), description)
-        if kind != SNAPSHOT and len(earlier) >= COMPACT_AFTER:
-            self.compact()
-
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        stored = StructType(list(schema)).add(DELETED, "boolean").add(COMMIT, "string")
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*map(self._folder, commits))
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.folder_name}"
-
-    def _marker(self, commit: Commit) -> str:
-        return f"{self._folder(commit)}/{MARKER}"
+            rows = rows.sortWithinPartitions(*partitioning, "date", *self.key)
+        self.written.add(folder)
+        rows.write.partitionBy(*partitioning).parquet(folder)
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        stored = StructType(list(schema)).add(DELETED, "boolean").add(COMMIT, "string").toNullable()
+        if not folders:
+            return no_rows(self.spark, stored.toDDL())
+        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders).drop(MONTH)
+
+    def _partitions(self, commit: Commit) -> list[str]:
+        return [name for name in files.list_names(self.spark, self._folder(commit)) if "=" in name]
+
+    def _folder(self, commit: Commit, partition: str = "") -> str:
+        return f"{self.path}/{commit.folder_name}/{partition}".rstrip("/")

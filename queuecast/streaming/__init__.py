@@ -1,7 +1,7 @@
 """Streaming jobs that keep stored tables current as files arrive.
 
 Reports can be late by any amount and still have to count, so no job uses a watermark. Where the history
-needed to apply a report would be as large as the feed, it stays in stored tables, of which a micro-batch
-reads only the weeks it touches. Every micro-batch can be repeated without effect, so a job that is started
-again with the same store neither loses nor doubles a record.
+needed to apply a report would be as large as the feed, it stays in tables partitioned by month, of which a
+micro-batch reads only the weeks it touches. Every micro-batch can be repeated without effect, so a job that is
+started again with the same store neither loses nor doubles a record.
 """

@@ -10,7 +10,8 @@ from queuecast.sources.feeds import CALLS, LATE_FROM_DAYS, delay_days, undated,
 from queuecast.sources.uploads import CALL_UPLOADS, good_lines, parse_lines, rejected_lines
 from queuecast.storage.revision import revise
 from queuecast.storage.scratch import cached
-from queuecast.streaming.runner import Pace, StreamJob, TouchedWeeks
+from queuecast.storage.weeks import TouchedWeeks
+from queuecast.streaming.runner import Pace, StreamJob
 
 
 def stream_csv_ingest(
@@ -27,8 +28,7 @@ def stream_csv_ingest(
         files = batch.dropDuplicates(["file_id"])
         if loaded.exists():
             files = files.join(loaded.read(), "file_id", "left_anti")
-        with cached(files):
-            lines = parse_lines(files, CALL_UPLOADS)
+        with cached(files), cached(parse_lines(files, CALL_UPLOADS)) as lines:
             table.append(good_lines(lines), batch_id)
             quarantine.append(rejected_lines(lines, CALL_UPLOADS), batch_id)
             loaded.append(files.select("file_id"), batch_id)
@@ -45,13 +45,14 @@ def stream_calls_upsert(
     Every distinct report is kept as well, which tells a repeat from a correction and gives `versions`.
     """
     job = StreamJob(spark, data_dir, store_dir, "calls_upsert", pace)
-    series, history = job.store.table("calls", CALLS.key), job.store.table("reports", [*CALLS.key, "record_id"])
+    series = job.store.table("calls", CALLS.key, by_month="date")
+    history = job.store.table("reports", [*CALLS.key, "record_id"], by_month="date")
 
     def apply(_batch_id: int, batch: DataFrame) -> None:
         with cached(with_date(batch)) as reports:
             job.store.table("quarantine", ["record_id"]).merge(undated(reports))
             records = reports.where(F.col("date").isNotNull()).select(*CALLS.key, *CALLS.values, "record_id").distinct()
-            with revise(history, records, TouchedWeeks(reports).hold()) as known:
+            with revise(history, records, TouchedWeeks(reports).scope()) as known:
                 versions = known.result.join(known.changes, CALLS.key, "left_semi").groupBy(*CALLS.key)
                 series.merge(versions.agg(*newest_values(CALLS.values), F.count("*").alias("versions")))
 
@@ -68,7 +69,8 @@ def stream_arrival_monitor(
     stored records of the same weeks have to be searched for it.
     """
     job = StreamJob(spark, data_dir, store_dir, "arrival_monitor", pace)
-    table, history = job.store.table("arrivals", ["received_date"]), job.store.table("records", ["date", "record_id"])
+    table = job.store.table("arrivals", ["received_date"])
+    history = job.store.table("records", ["date", "record_id"], by_month="date")
 
     def apply(_batch_id: int, batch: DataFrame) -> None:
         received = F.col("received_at").cast("date").alias("date")
@@ -76,7 +78,7 @@ def stream_arrival_monitor(
         records = with_date(batch).select(
             received, "record_id", delay_days().alias("delay"), F.col("calls").isNull().alias("lacks_count")
         )
-        with revise(history, records.distinct(), weeks.hold()) as known:
+        with revise(history, records.distinct(), weeks.scope()) as known:
             arrivals = known.result.groupBy(F.col("date").alias("received_date")).agg(
                 F.count("*").alias("records"),
                 F.count_if(F.col("delay").isNull()).alias("bad_dates"),
@@ -84,7 +86,7 @@ def stream_arrival_monitor(
                 F.count_if(F.col("delay") >= LATE_FROM_DAYS).alias("late"),
                 F.max("delay").alias("max_delay_days"),
             )
-            table.upsert(arrivals, weeks.hold("received_date"))
+            table.upsert(arrivals, weeks.scope("received_date"))
 
     job.follow([CALLS.table], apply)
     return table.read()

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import datetime
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.functions.dates import date_literal, week_start
 from queuecast.sources.tables import stream_table
 from queuecast.storage.scratch import cached
 from queuecast.storage.store import Store
@@ -19,17 +16,19 @@ from queuecast.storage.store import Store
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 # Keeps state off the heap, because it grows with the history.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# A micro-batch that touches more separate stretches of weeks than this reads all from its first to its last.
-MAX_STRETCHES = 32
-WEEK = datetime.timedelta(weeks=1)
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: until it has caught up, or for good with one micro-batch every `interval`."""
+    """How a stream runs: until it has caught up, or for good with one micro-batch every `interval`.
+
+    With `expire`, the table versions that the stream wrote and has compacted away are removed after each
+    micro-batch. A reader that is still at work on one of them then fails.
+    """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    expire: bool = False
 
 
 class StreamJob:
@@ -55,8 +54,14 @@ class StreamJob:
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Pass each micro-batch of new or updated rows to `apply`, from where the checkpoint left off."""
+
+        def apply_and_expire(batch: DataFrame, batch_id: int) -> None:
+            apply(batch, batch_id)
+            if self.pace.expire:
+                self.store.expire()
+
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_expire).trigger(**trigger)
         chosen = self.spark.conf.get(STATE_STORE_SETTING, None)
         self.spark.conf.set(STATE_STORE_SETTING, chosen or ROCKSDB)
         try:
@@ -68,25 +73,3 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-class TouchedWeeks:
-    """The weeks that the dates of a micro-batch fall in, as a filter that reaches the Parquet scan."""
-
-    def __init__(self, *batches: DataFrame):
-        dates = reduce(DataFrame.union, (rows.select("date") for rows in batches)).dropna()
-        self.stretches = []
-        for (monday,) in sorted(dates.select(week_start("date")).distinct().collect()):
-            if self.stretches and monday - self.stretches[-1][1] == WEEK:
-                self.stretches[-1][1] = monday
-            else:
-                self.stretches.append([monday, monday])
-        if len(self.stretches) > MAX_STRETCHES:
-            self.stretches = [[self.stretches[0][0], self.stretches[-1][1]]]
-
-    def hold(self, date: str = "date") -> Column:
-        conditions = (
-            F.col(date).between(date_literal(first), F.date_add(date_literal(last), 6))
-            for first, last in self.stretches
-        )
-        return reduce(operator.or_, conditions, F.lit(False))

@@ -13,7 +13,9 @@ from queuecast.sources.feeds import CALLS, with_date
 from queuecast.sources.tables import read_table
 from queuecast.storage.revision import revise
 from queuecast.storage.scratch import cached
-from queuecast.streaming.runner import Pace, StreamJob, TouchedWeeks
+from queuecast.storage.table import Scope
+from queuecast.storage.weeks import TouchedWeeks
+from queuecast.streaming.runner import Pace, StreamJob
 from queuecast.tracking.history import TRIAL_ORDER, fold_average, fold_keys, is_finished_trial, metric_columns
 
 
@@ -27,20 +29,22 @@ def stream_forecast_errors(
     """
     job = StreamJob(spark, data_dir, store_dir, "forecast_errors", pace)
     scores = job.store.table("scores", ["model_name", "week_start"])
+    stored_forecasts = job.store.table("forecasts", FORECAST_KEY, by_month="date")
+    stored_calls = job.store.table("calls", CALLS.key, by_month="date")
 
     def apply(_batch_id: int, forecast_batch: DataFrame, call_batch: DataFrame) -> None:
         with cached(current_forecasts(forecast_batch)) as issued, cached(CALLS.series(with_date(call_batch))) as days:
             weeks = TouchedWeeks(issued, days)
             with (
-                revise(job.store.table("forecasts", FORECAST_KEY), issued, weeks.hold()) as forecasts,
-                revise(job.store.table("calls", CALLS.key), days, weeks.hold()) as calls,
+                revise(stored_forecasts, issued, weeks.scope()) as forecasts,
+                revise(stored_calls, days, weeks.scope()) as calls,
             ):
                 fresh = (
                     with_actuals(forecasts.result, calls.result)
                     .groupBy("model_name", week_start("date").alias("week_start"))
                     .agg(F.count("*").alias("n"), *error_metrics(actual="calls"))
                 )
-                scores.rewrite(fresh, lambda stored: stored.where(weeks.hold("week_start")))
+                scores.rewrite(fresh, within=weeks.scope("week_start"))
 
     job.follow(["issued_forecasts", CALLS.table], apply)
     return scores.read()
@@ -52,7 +56,8 @@ def stream_best_trial(
     """Keep a live leaderboard of trials for every search while fold metrics are being logged.
 
     The stream's state is the four newest fold errors of each run. All trials' scores are stored, since a
-    corrected metric can unseat a leader in favour of one that was not on the board.
+    corrected metric can unseat a leader in favour of one that was not on the board. A micro-batch ranks only
+    the searches that it has news of.
     """
     job = StreamJob(spark, data_dir, store_dir, "best_trial", pace)
     trials, board = job.store.table("trials", ["search_id", "run_id"]), job.store.table("board", ["search_id", "place"])
@@ -62,9 +67,20 @@ def stream_best_trial(
         with cached(updated_runs.withColumn("val_avg_mse", fold_average("mse"))) as scores:
             # The state advances only if the whole micro-batch is computed, which a join may find needless.
             scores.count()
-            trials.merge(scores.join(runs, "run_id").select("search_id", *TRIAL_ORDER))
-        leaders = top_rows(trials.read().where(F.col("val_avg_mse").isNotNull()), ["search_id"], TRIAL_ORDER, places)
-        board.rewrite(leaders.select("search_id", "place", "run_id", "val_avg_mse"))
+            updated = scores.join(runs, "run_id").select("search_id", *TRIAL_ORDER)
+            trials.merge(updated)
+            with cached(updated.select("search_id").distinct()) as searches:
+                rank(searches)
+
+    def rank(searches: DataFrame) -> None:
+        def concerned(rows: DataFrame) -> DataFrame:
+            return rows.join(searches, "search_id", "left_semi")
+
+        # Searches in progress have recent ids, so their range lets the scans skip the files of older ones.
+        within = Scope(F.col("search_id").between(*searches.agg(F.min("search_id"), F.max("search_id")).first()))
+        scored = concerned(trials.read(within)).where(F.col("val_avg_mse").isNotNull())
+        leaders = top_rows(scored, ["search_id"], TRIAL_ORDER, places)
+        board.rewrite(leaders.select("search_id", "place", "run_id", "val_avg_mse"), concerned, within)
 
     job.run(metric_columns(job.source("run_metrics"), fold_keys("mse")), apply)
     return board.read()

@@ -12,7 +12,8 @@ from queuecast.operators.windows import SPANS, last_rows, window_feature_names,
 from queuecast.sources.feeds import CALLS, RESERVATIONS, with_date
 from queuecast.storage.revision import revise
 from queuecast.storage.scratch import cached
-from queuecast.streaming.runner import Pace, StreamJob, TouchedWeeks
+from queuecast.storage.weeks import TouchedWeeks
+from queuecast.streaming.runner import Pace, StreamJob
 
 MARKET_WEEK = ["market_id", "week_start"]
 
@@ -25,12 +26,12 @@ def stream_weekly_totals(
     A correction can move a day to another market, so the week it leaves is summed again too.
     """
     job = StreamJob(spark, data_dir, store_dir, "weekly_totals", pace)
-    series, totals = job.store.table("calls", CALLS.key), job.store.table("totals", MARKET_WEEK)
+    series, totals = job.store.table("calls", CALLS.key, by_month="date"), job.store.table("totals", MARKET_WEEK)
 
     def apply(_batch_id: int, batch: DataFrame) -> None:
         with cached(CALLS.series(with_date(batch))) as days:
             weeks, week = TouchedWeeks(days), week_start("date").alias("week_start")
-            with revise(series, days, weeks.hold()) as calls:
+            with revise(series, days, weeks.scope()) as calls:
                 stale = calls.changes.unionByName(calls.displaced).select("market_id", week).distinct()
                 fresh = (
                     calls.result.select("market_id", week, "queue_id", "calls")
@@ -43,9 +44,7 @@ def stream_weekly_totals(
                     )
                     .join(stale, MARKET_WEEK, "left_semi")
                 )
-                totals.rewrite(
-                    fresh, lambda stored: stored.where(weeks.hold("week_start")).join(stale, MARKET_WEEK, "left_semi")
-                )
+                totals.rewrite(fresh, lambda stored: stored.join(stale, MARKET_WEEK, "semi"), weeks.scope("week_start"))
 
     job.follow([CALLS.table], apply)
     return totals.read()
@@ -87,24 +86,26 @@ def stream_covariate_join(
     Spark's own stream join cannot take a row back. Here a correction on either side updates or removes it.
     """
     job = StreamJob(spark, data_dir, store_dir, "covariate_join", pace)
-    joined = job.store.table("joined", CALLS.key)
+    joined, stored_calls = (job.store.table(name, CALLS.key, by_month="date") for name in ("joined", "calls"))
+    stored_reservations = job.store.table("reservations", RESERVATIONS.key, by_month="date")
 
     def apply(_batch_id: int, call_batch: DataFrame, reservation_batch: DataFrame) -> None:
         with (
             cached(CALLS.series(with_date(call_batch))) as call_days,
             cached(RESERVATIONS.series(with_date(reservation_batch))) as reservation_days,
         ):
-            in_weeks = TouchedWeeks(call_days, reservation_days).hold()
+            in_weeks = TouchedWeeks(call_days, reservation_days).scope()
             with (
-                revise(job.store.table("calls", CALLS.key), call_days, in_weeks) as calls,
-                revise(job.store.table("reservations", RESERVATIONS.key), reservation_days, in_weeks) as reservations,
+                revise(stored_calls, call_days, in_weeks) as calls,
+                revise(stored_reservations, reservation_days, in_weeks) as reservations,
             ):
                 rebooked = calls.result.join(reservations.changes, RESERVATIONS.key, "left_semi")
                 stale = calls.changes.unionByName(rebooked).distinct()
                 fresh = stale.join(reservations.result, RESERVATIONS.key)
                 joined.rewrite(
                     fresh.select(*CALLS.key, "market_id", "calls", *RESERVATIONS.values),
-                    lambda stored: stored.where(in_weeks).join(stale, CALLS.key, "left_semi"),
+                    lambda stored: stored.join(stale, CALLS.key, "left_semi"),
+                    in_weeks,
                 )
 
     job.follow([CALLS.table, RESERVATIONS.table], apply)

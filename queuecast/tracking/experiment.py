@@ -5,15 +5,18 @@ from __future__ import annotations
 import dataclasses
 import datetime
 import hashlib
+import uuid
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from queuecast.models.ensemble import Model
+from queuecast.models.mllib import PipelineFit
 from queuecast.models.settings import Settings, candidate_table
 from queuecast.operators.features import WEEK_AHEAD, Framing
 from queuecast.operators.tuning import AVERAGES, TEST_METRICS
@@ -27,26 +30,13 @@ from queuecast.tracking.store import RunStore
 class ModelRows(NamedTuple):
     """Models as tables: `cards` with their features, seed and settings, and their `trees`.
 
-    Both are matched to the records of their runs on the columns `key`.
+    Both are matched to the records of their runs on the columns `key`. Pipelines have a `model_path` in their
+    cards and no trees.
     """
 
     key: list[str]
     cards: DataFrame
-    trees: DataFrame
-
-    @classmethod
-    def by_trial(cls, spark: SparkSession, models: Mapping[int, Model]) -> ModelRows:
-        cards = [
-            {"trial_id": trial, "features": model.features, "seed": model.seed, **model.settings._asdict()}
-            for trial, model in models.items()
-        ]
-        sizes = [len(model.trees) for model in models.values()]
-        trees = {
-            "trial_id": np.repeat(list(models), sizes),
-            "tree_no": np.concatenate([np.arange(size) for size in sizes]),
-            "nodes": pa.concat_arrays([model.trees for model in models.values()]),
-        }
-        return cls(["trial_id"], *map(spark.createDataFrame, (pa.Table.from_pylist(cards), pa.table(trees))))
+    trees: DataFrame | None
 
 
 class Experiment:
@@ -72,14 +62,30 @@ class Experiment:
         with temporary(records.join(self.read("runs"), "run_id", "left_anti"), "runs") as new:
             self._store(new, models)
 
-    def save_model(self, model: Model, **metrics: float) -> str:
+    def model_rows(self, models: Mapping[int, Model | PipelineFit]) -> ModelRows:
+        """Models by `trial_id`, ready to be logged. Pipelines are saved now, each to a new folder of the store."""
+        spark, cards, trees = self.store.spark, [], []
+        for trial, model in models.items():
+            cards.append({"trial_id": trial, "features": model.features, "seed": model.seed, **model.settings._asdict()})
+            if isinstance(model, PipelineFit):
+                cards[-1]["model_path"] = f"{self.store.folder}/tracking/pipelines/{uuid.uuid4().hex}"
+                model.pipeline.save(cards[-1]["model_path"])
+            else:
+                numbers = dict.fromkeys(["tree_id", "tree_no"], np.arange(len(model.trees)))
+                trees.append(pa.table({"trial_id": np.full(len(model.trees), trial), **numbers, "nodes": model.trees}))
+        tree_rows = spark.createDataFrame(pa.concat_tables(trees).combine_chunks()) if trees else None
+        return ModelRows(["trial_id"], spark.createDataFrame(pa.Table.from_pylist(cards)), tree_rows)
+
+    def save_model(self, model: Model | PipelineFit, **metrics: float) -> str:
         """Log a model that no search chose as a run of its own, and return the run's id.
 
-        The id follows from the model's contents, so saving it again adds nothing.
+        The id follows from the model's contents and metrics, so saving the same again adds nothing.
         """
         spark = self.store.spark
-        contents = repr((model.features, model.settings, model.seed, model.trees.to_pylist()))
+        contents = repr((model.features, model.settings, model.seed, _describe_trees(model), metrics))
         run_id = f"model-{hashlib.sha256(contents.encode()).hexdigest()[:16]}"
+        if not self.read("runs").where(F.col("run_id") == run_id).isEmpty():
+            return run_id
         record = candidate_table(spark, [model.settings]).select(
             F.lit(run_id).alias("search_id"),
             F.lit(None).cast("bigint").alias("queue_id"),
@@ -89,20 +95,33 @@ class Experiment:
             F.col("settings").alias("params"),
             as_map({name: F.lit(value) for name, value in metrics.items()}, "double").alias("metrics"),
         )
-        self.log(record, ModelRows.by_trial(spark, {0: model}))
+        self.log(record, self.model_rows({0: model}))
         return run_id
 
-    def load_model(self, run_id: str) -> Model:
+    def load_model(self, run_id: str) -> Model | PipelineFit:
         """The model saved under a run. Its size is set by its settings, so it is read into memory."""
         card = self._card(run_id)
+        described = card["features"], Settings(*(card[name] for name in Settings._fields)), card["seed"]
+        if card["is_pipeline"]:
+            return PipelineFit(*described, PipelineModel.load(card["model_path"]))
         trees = self.read("trees").where(F.col("run_id") == run_id).toArrow().sort_by("tree_no")
-        settings = Settings(*(card[name] for name in Settings._fields))
-        return Model(card["features"], settings, card["seed"], trees["nodes"].combine_chunks())
+        return Model(*described, trees["nodes"].combine_chunks())
 
     def load_framing(self, run_id: str) -> Framing:
         """How the examples were framed that a run's model was trained on."""
-        window, offset, leak_free, spans = self._card(run_id)["framing"]
-        return Framing(window, offset, leak_free, tuple(spans))
+        window, offset, leak_free, spans, covariates = self._card(run_id)["framing"]
+        return Framing(window, offset, leak_free, tuple(spans), tuple(covariates))
+
+    def saved_models(self) -> DataFrame:
+        """The rows of `models` that are a pipeline or have their trees in the store."""
+        with_trees = self.read("trees").select("run_id", F.lit(True).alias("has_trees")).distinct()
+        return self.read("models").join(with_trees, "run_id", "left").where("is_pipeline OR has_trees")
+
+    def run(self, run_id: str) -> Row:
+        run = self.read("runs").where(F.col("run_id") == run_id).first()
+        if run is None:
+            raise KeyError(f"experiment {self.name!r} has no run {run_id!r}")
+        return run
 
     def winners(self) -> DataFrame:
         """The `best_model` runs, one per finished search."""
@@ -113,7 +132,7 @@ class Experiment:
         metrics = self.read("metrics")
         return (
             self.winners()
-            .join(metric_columns(metrics, TEST_METRICS), "run_id")
+            .join(metric_columns(metrics, TEST_METRICS), "run_id", "left")
             .withColumn("run_id", trial_run_id())
             .join(metric_columns(metrics, AVERAGES), "run_id")
             .select("search_id", "trial_id", *AVERAGES, *TEST_METRICS)
@@ -128,12 +147,20 @@ class Experiment:
         }
         if models:
             owners = new.select("run_id", *models.key)
-            window, offset, leak_free, spans = dataclasses.astuple(self.framing)
-            cards = models.cards.withColumn("framing", F.struct(*map(F.lit, (window, offset, leak_free, list(spans)))))
-            logged.update(models=cards.join(owners, models.key), trees=models.trees.join(owners, models.key))
+            logged["models"] = self._completed(models.cards.join(owners, models.key))
+            if models.trees is not None:
+                logged["trees"] = models.trees.join(owners, models.key)
         runs = new.withColumns({"status": F.lit(FINISHED), "started_at": self._started_at, "ended_at": _now()})
         self._runs.write(runs, self.name, **logged)
 
+    def _completed(self, cards: DataFrame) -> DataFrame:
+        """Cards with their framing and location. Trees lie in one table, where their run's id selects them."""
+        parts = (list(part) if isinstance(part, tuple) else part for part in dataclasses.astuple(self.framing))
+        is_pipeline = "model_path" in cards.columns
+        path = F.col("model_path") if is_pipeline else F.concat(F.lit(f"{self.store.folder}/tracking/trees#"), "run_id")
+        described = {"framing": F.struct(*map(F.lit, parts)), "is_pipeline": F.lit(is_pipeline), "model_path": path}
+        return cards.withColumns(described)
+
     def _card(self, run_id: str) -> Row:
         card = self.read("models").where(F.col("run_id") == run_id).first()
         if card is None:
@@ -141,6 +168,13 @@ class Experiment:
         return card
 
 
+def _describe_trees(model: Model | PipelineFit) -> object:
+    if isinstance(model, PipelineFit):
+        # The first line holds a random id.
+        return model.pipeline.stages[-1].toDebugString.partition("\n")[2]
+    return model.trees.to_pylist()
+
+
 def _now() -> Column:
     """The current time in UTC."""
     return F.lit(datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

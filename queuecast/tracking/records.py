@@ -80,7 +80,7 @@ def trial_records(scores: DataFrame, candidates: DataFrame, folds: Folds) -> Dat
 
 
 def holdout_records(scores: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The `best_model` record of each search, from its winning `trial_id` and that refit's `test_*` errors."""
+    """The `best_model` record of each search, from its winning `trial_id` and any `test_*` errors of its refit."""
     return scores.join(candidates, "trial_id").select(
         "search_id",
         "queue_id",
@@ -88,7 +88,7 @@ def holdout_records(scores: DataFrame, candidates: DataFrame) -> DataFrame:
         F.concat_ws("/", "search_id", F.lit(BEST_MODEL)).alias("run_id"),
         F.lit(BEST_MODEL).alias("run_name"),
         F.transform_keys("settings", lambda key, _: F.concat(F.lit("best_"), key)).alias("params"),
-        _metrics(TEST_METRICS).alias("metrics"),
+        F.map_filter(_metrics(TEST_METRICS), lambda _, value: value.isNotNull()).alias("metrics"),
     )
 
 

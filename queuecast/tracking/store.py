@@ -14,7 +14,7 @@ from queuecast.operators.partitions import concurrently
 from queuecast.sources.literals import no_rows
 from queuecast.storage.revision import absorb
 from queuecast.storage.store import Store
-from queuecast.storage.table import Table
+from queuecast.storage.table import Scope, Table
 
 
 class Shape(NamedTuple):
@@ -37,9 +37,10 @@ TABLES = {
         [],
         "features array<string>, seed bigint, max_depth int, learning_rate double, n_estimators int, "
         "colsample_bytree double, reg_lambda double, reg_alpha double, "
-        "framing struct<window:int,offset:int,leak_free:boolean,spans:array<int>>",
+        "framing struct<window:int,offset:int,leak_free:boolean,spans:array<int>,covariates:array<string>>, "
+        "is_pipeline boolean, model_path string",
     ),
-    "trees": Shape(["tree_no"], f"tree_no int, nodes {NODES}"),
+    "trees": Shape(["tree_id"], f"tree_id bigint, tree_no int, nodes {NODES}"),
 }
 # Experiment names can be any text, so folders are named after a hash of them.
 BUCKET, BUCKETS = "experiment_bucket", 64
@@ -55,11 +56,12 @@ class RunStore:
 
     def __init__(self, store: Store):
         self.store = store
+        self._deleted = store.table("tracking/deleted_runs", RUN_KEY)
 
     def write(self, runs: DataFrame, experiment: str | None = None, **logged: DataFrame) -> None:
         """Store `runs` and their `params`, `metrics`, `models` and `trees`, as far as given.
 
-        The rows belong to `experiment` if it is given, and otherwise name their own.
+        The rows belong to `experiment` if it is given, and otherwise name their own. Deleted runs stay deleted.
         """
         concurrently(self.store.spark, [partial(self._upsert, name, rows, experiment) for name, rows in logged.items()])
         self._upsert("runs", runs, experiment)
@@ -72,15 +74,32 @@ class RunStore:
         rows = table.read().where(_only(experiment)).drop(BUCKET)
         return rows if name == "runs" else rows.join(self.read("runs", experiment), RUN_KEY, "left_semi")
 
+    def delete(self, runs: DataFrame) -> None:
+        """Delete the runs with the given `experiment` and `run_id`, and all they logged, and compact the tables.
+
+        The decision is recorded first and the runs vanish next, so whatever a stop leaves of them is invisible
+        and goes with the next deletion.
+        """
+
+        def purge(name: str) -> None:
+            self._table(name).delete(self._deleted.read())
+            self._table(name).compact()
+
+        self._deleted.merge(runs.select(*RUN_KEY))
+        purge("runs")
+        concurrently(self.store.spark, [partial(purge, name) for name in TABLES if name != "runs"])
+
     def _upsert(self, name: str, rows: DataFrame, experiment: str | None) -> None:
         if experiment is not None:
             rows = rows.withColumn("experiment", F.lit(experiment))
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(_schema(name))]
         rows = rows.select(*columns, _bucket(F.col("experiment")).alias(BUCKET))
+        if self._deleted.exists():
+            rows = rows.join(self._deleted.read(), RUN_KEY, "left_anti")
         if "record_id" in rows.columns:
-            absorb(self._table(name), rows, _only(experiment))
+            absorb(self._table(name), rows, Scope(_only(experiment)))
         else:
-            self._table(name).upsert(rows, _only(experiment))
+            self._table(name).upsert(rows, Scope(_only(experiment)))
 
     def _table(self, name: str) -> Table:
         return self.store.table(f"tracking/{name}", [BUCKET, *RUN_KEY, *TABLES[name].key], [BUCKET])

@@ -1,19 +1,36 @@
 """What the loading jobs store besides their result, and how they read real files."""
 
+import datetime
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from queuecast.operators.features import build_features
+from queuecast.plans.features import refresh
 from queuecast.plans.features.refresh import LiveFeatures, feature_table_refresh
 from queuecast.plans.features.splits import expanding_folds, train_test_table
+from queuecast.plans.features.tables import feed_features
 from queuecast.plans.ingest.feeds import calls_load
 from queuecast.plans.ingest.uploads import calls_csv_ingest, calls_upsert
 from queuecast.sources.tables import SchemaError, check_schema, read_table
 from queuecast.sources.uploads import CALL_UPLOADS, scan_csv
 from queuecast.storage.store import Store
-from tests.helpers import assert_same_rows, by_definition, day, stopping_at, values
-
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    by_definition,
+    call_report,
+    day,
+    reservation_report,
+    seasonal,
+    stopping_at,
+    values,
+    write_tables,
+)
+
+FAR_FUTURE = datetime.datetime(2999, 1, 1)
 EXPORT = "\ufeffdate;calls;weekday\r\n1-1-2020;10;3\r\n02-01-2020;;4\r\n"
 
 
@@ -80,12 +97,53 @@ def test_strict_scan_reads_a_clean_export(spark, tmp_path):
 
 
 # The broken exports are made up for the test.
-@pytest.mark.parametrize("text", [EXPORT + "31-2-2020;1;1", EXPORT + "3-1-2020;x;1", EXPORT.replace("calls", "count")])
+@pytest.mark.parametrize("text", [EXPORT + "31-2-2020;1;1", EXPORT + "3-1-2020;x;1"])
 def test_strict_scan_fails_on_a_broken_export(spark, tmp_path, text):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         scan_csv(spark, write_file(tmp_path / "calls.csv", text), CALL_UPLOADS).collect()
 
 
+def test_strict_scan_names_a_missing_column(spark, tmp_path):
+    with pytest.raises(SchemaError, match="lacks the columns calls"):
+        scan_csv(spark, write_file(tmp_path / "calls.csv", EXPORT.replace("calls", "count")), CALL_UPLOADS)
+
+
+def test_later_merges_take_in_the_feed_and_earlier_recounts_still_win(spark, tmp_path, store_dir):
+    recount = {"file_id": 1, "queue_id": 1, "market_id": 1, "body": "date;calls;weekday\n1-1-2020;15;3"}
+    reports = [call_report(1, 1, day(0), 10), call_report(2, 1, day(1), 20, received_at=FAR_FUTURE)]
+    calls_upsert(spark, write_tables(tmp_path / "first", {"call_days": reports, "call_files": [recount]}), store_dir)
+    reports += [call_report(3, 1, day(0), 11), call_report(4, 1, day(1), 21), call_report(5, 2, day(0), 30)]
+    merged = calls_upsert(spark, write_tables(tmp_path / "second", {"call_days": reports}), store_dir)
+    assert sorted(values(merged, "queue_id", "date", "calls")) == [(1, day(0), 15), (1, day(1), 21), (2, day(0), 30)]
+
+
+def test_refresh_takes_in_new_files_whatever_their_arrival_times(spark, tmp_path, store_dir, monkeypatch):
+    def add_file(table: str, name: str, rows: list[dict]) -> None:
+        (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), tmp_path / f"{table}.parquet" / name)
+
+    def series(queue: int, market: int, days: int) -> list[dict]:
+        return [call_report(1000 * queue + n, queue, day(n), seasonal(day(n), 100), market) for n in range(days)]
+
+    def build(calls, *arguments):
+        windowed.update(values(calls.groupBy("queue_id").count()))
+        return build_features(calls, *arguments)
+
+    markets = [reservation_report(1000 * market + n, market, day(n)) for market in (1, 2) for n in range(100)]
+    add_file("reservation_days", "first", markets)
+    from_the_future = call_report(9000, 1, day(5), 1, received_at=FAR_FUTURE)
+    add_file("call_days", "first", [*series(1, 1, 100), *series(2, 1, 100), *series(3, 2, 100), from_the_future])
+    feature_table_refresh(spark, str(tmp_path), store_dir)
+
+    windowed = {}
+    monkeypatch.setattr(refresh, "build_features", build)
+    add_file("call_days", "second", [call_report(9001, 1, day(50), 7), *series(4, 1, 30)])
+    add_file("reservation_days", "second", [reservation_report(9002, 2, day(90), total_reservations=1)])
+    refreshed = feature_table_refresh(spark, str(tmp_path), store_dir)
+    assert_same_rows(refreshed.drop("is_new"), feed_features(spark, str(tmp_path)))
+    assert windowed == {1: 21 + 1 + 21, 3: 21 + 10, 4: 30}
+
+
 def test_refresh_survives_a_stop_and_writes_only_what_changed(spark, awkward_dir, store_dir):
     with stopping_at("live_features/calls", commit=2):
         feature_table_refresh(spark, awkward_dir, store_dir)
@@ -96,8 +154,7 @@ def test_refresh_survives_a_stop_and_writes_only_what_changed(spark, awkward_dir
     live = LiveFeatures(Store(spark, store_dir))
     _, increment = live.table.commits()
     assert spark.read.parquet(f"{live.table.path}/{increment.folder_name}").count() < expected.num_rows / 10
-    last_arrival = read_table(spark, awkward_dir, "call_days").agg(F.max("received_at")).first()[0]
-    assert dict(values(live.progress.read()))["calls"] == last_arrival
+    assert live.progress.read().count() == 2 and live.unapplied_files(awkward_dir).count() == 0
 
 
 @pytest.mark.parametrize("cutoff", ["2019-01-10", "2021-06-15 12:00"])

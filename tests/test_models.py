@@ -2,21 +2,27 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from queuecast.models.ensemble import NODES
+from queuecast.models.explaining import explain_by_series
 from queuecast.models.mllib import gbt_pipeline
 from queuecast.models.per_series import cross_validate_each, fit_each
-from queuecast.models.pooled import shards
-from queuecast.models.pooled.fitting import fit_candidates, fit_pooled
+from queuecast.models.pooled import fitting
+from queuecast.models.pooled.fitting import TrainingSet, fit_candidates, fit_penalised
 from queuecast.models.scoring import predict, predict_by_series, predict_each
 from queuecast.models.settings import FULL_GRID, SEED, Settings, candidate_table
-from queuecast.models.trees import leaf_values, sample_columns
+from queuecast.models.trees import edge_levels, encode, leaf_values, sample_columns
+from queuecast.operators.features import WEEK_AHEAD
 from queuecast.operators.splits import Calendar, Folds
-from tests.helpers import day, walk_trees
+from queuecast.sources.tables import SchemaError
+from tests.helpers import by_definition, day, session_settings, values, walk_trees
 
 KEYS, FEATURES = ["series"], ["size", "weekday", "flag", "noise", "constant"]
 SMALL = Settings(max_depth=3, learning_rate=0.3, n_estimators=12, colsample_bytree=0.8, reg_lambda=5, reg_alpha=20)
+WIDE = [Settings(3, 0.3, 3, 0.5, 75, 100), Settings(2, 0.5, 2, 0.3, 100, 75)]
 
 
 def make_examples(series: int, days: int) -> pd.DataFrame:
@@ -29,7 +35,7 @@ def make_examples(series: int, days: int) -> pd.DataFrame:
     return table.assign(label=signal + random.normal(0, 20, rows))
 
 
-def greedy_boosting(train: pd.DataFrame, test: pd.DataFrame, settings: Settings) -> np.ndarray:
+def greedy_boosting(train: pd.DataFrame, test: pd.DataFrame, settings: Settings, features=FEATURES) -> np.ndarray:
     """Textbook boosting that tries every value of every drawn feature at every node."""
 
     def shrunk(residuals):
@@ -48,9 +54,9 @@ def greedy_boosting(train: pd.DataFrame, test: pd.DataFrame, settings: Settings)
         return sum(grow(node & side, depth - 1, columns, residual) for side in (left, ~left))
 
     both = pd.concat([train, test])
-    x, label, is_train = both[FEATURES].to_numpy(), both["label"].to_numpy(), np.arange(len(both)) < len(train)
+    x, label, is_train = both[features].to_numpy(), both["label"].to_numpy(), np.arange(len(both)) < len(train)
     prediction = np.full(len(both), train["label"].mean())
-    for columns in sample_columns(len(FEATURES), settings, SEED):
+    for columns in sample_columns(len(features), settings, SEED):
         prediction += grow(np.ones(len(both), bool), settings.max_depth, columns, label - prediction)
     return prediction[~is_train]
 
@@ -72,7 +78,7 @@ def split(examples):
 
 @pytest.fixture(scope="module")
 def fit(examples, split):
-    return fit_pooled(examples, KEYS, FEATURES, split.train, SMALL)
+    return fit_penalised(examples, FEATURES, split.train, SMALL)
 
 
 def test_grid_varies_its_last_axis_fastest(spark):
@@ -141,30 +147,64 @@ def test_pooled_leaves_are_exact_over_all_rows(panel, split, fit):
         residual = residual - value[reached].to_numpy()
 
 
-def test_pooled_model_is_about_as_accurate_as_greedy_boosting(panel, examples, split):
+def test_pooled_model_equals_greedy_boosting(panel, examples, split):
     settings = SMALL._replace(learning_rate=0.05, n_estimators=150)
-    model = fit_pooled(examples, KEYS, FEATURES, split.train, settings).model
-    scored = predict(examples.where(split.test.holds()), model, ["label"]).toPandas()
+    model = fit_penalised(examples, FEATURES, split.train, settings).model
+    scored = predict(examples.where(split.test.holds()), model, ["series", "date"]).orderBy("series", "date")
 
     train, test = panel[panel["date"] <= split.train.last], panel[panel["date"] >= split.test.first]
-    greedy_mse = np.mean((greedy_boosting(train, test, settings) - test["label"]) ** 2)
-    assert np.mean((scored["prediction"] - scored["label"]) ** 2) < 1.1 * greedy_mse
+    np.testing.assert_allclose(values(scored, "prediction"), greedy_boosting(train, test, settings))
+
+
+@pytest.fixture(scope="module")
+def wide_panel(sample_dir) -> pd.DataFrame:
+    return by_definition("train_test_table", sample_dir).to_pandas()
+
+
+@pytest.fixture(scope="module")
+def wide_training(spark, wide_panel):
+    """Gives the sample's examples, in any number of partitions, as a training set of the first and last folds."""
+    rows = spark.createDataFrame(pa.Table.from_pandas(wide_panel)).cache()
+    folds = Calendar.of(rows).folds(Folds())
+    periods = [folds[1].train, folds[4].train]
+    return periods, lambda partitions: TrainingSet(rows.repartition(partitions), WEEK_AHEAD.features, periods)
+
+
+def test_fits_on_all_47_features_equal_greedy_boosting_on_the_same_bins(wide_panel, wide_training):
+    periods, training, features = wide_training[0], wide_training[1](3), WEEK_AHEAD.features
+    for period, edges, fits in zip(periods, training.edges, fit_candidates(training, WIDE)):
+        train = wide_panel[wide_panel["date"] <= period.last]
+        binned = train.assign(**dict(zip(features, encode(train[features].to_numpy(float).T, edges))))
+        shares = np.bincount(binned["calls_21_day_lag_std"]).cumsum()[:-1] / len(train)
+        assert np.abs(shares[:, None] - edge_levels(64)).min(axis=0).max() < 0.01
+        for settings, fit in zip(WIDE, fits):
+            trees = fit.model.trees.to_pylist()
+            predictions = [walk_trees(trees, row) for row in train.to_dict("records")]
+            np.testing.assert_allclose(predictions, greedy_boosting(binned, binned, settings, features))
+
+
+@pytest.mark.parametrize("partitions", [2, 8, 41])
+def test_passes_over_any_partitioning_give_the_very_same_models(spark, wide_training, partitions, monkeypatch):
+    monkeypatch.setattr(fitting, "MIN_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(fitting, "PASSES_PER_TABLE", 5)
+    _, training = wide_training
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        by_passes = fit_candidates(training(partitions), WIDE, max_broadcast_rows=0)
+    for fits, broadcast_fits in zip(by_passes, fit_candidates(training(1), WIDE)):
+        assert [fit.model for fit in fits] == [fit.model for fit in broadcast_fits]
 
 
 def test_pooled_model_ignores_row_order_and_later_rows(examples, split, fit):
     later = split.test.holds()
     altered = examples.withColumns({name: F.when(later, 99).otherwise(F.col(name)) for name in ("label", "size")})
-    refit = fit_pooled(altered.repartition(3).sortWithinPartitions("noise"), KEYS, FEATURES, split.train, SMALL)
+    refit = fit_penalised(altered.repartition(3).sortWithinPartitions("noise"), FEATURES, split.train, SMALL)
     assert refit.model.trees.equals(fit.model.trees)
 
 
-def test_a_candidate_fits_the_same_in_company_and_over_many_passes(examples, split, fit, monkeypatch):
-    monkeypatch.setattr("queuecast.models.pooled.leaves.LEAVES_PER_PASS", 80)
-    monkeypatch.setattr("queuecast.models.pooled.leaves.FAN_IN", 2)
+def test_a_candidate_fits_the_same_in_company(examples, split, fit):
     grid = [SMALL._replace(max_depth=4), SMALL._replace(n_estimators=14), SMALL, SMALL._replace(reg_lambda=5000)]
-    with shards.Shards(examples, KEYS, FEATURES, [split.train], SEED) as dealt:
-        (fits,) = fit_candidates(dealt, grid)
-    np.testing.assert_allclose(fits[2].values, fit.values, atol=1e-9)
+    (fits,) = fit_candidates(TrainingSet(examples, FEATURES, [split.train]), grid)
+    assert fits[2].model == fit.model
     assert np.abs(fits[3].values[0]).max() < np.abs(fits[2].values[0]).max()
 
     models = [each.model for each in fits]
@@ -172,17 +212,39 @@ def test_a_candidate_fits_the_same_in_company_and_over_many_passes(examples, spl
         assert row["predictions"] == pytest.approx([walk_trees(model.trees.to_pylist(), row) for model in models])
 
 
-def test_many_shards_can_share_a_task(examples, split, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 500)
-    apart = fit_pooled(examples, KEYS, FEATURES, split.train, SMALL)
-    monkeypatch.setattr(shards, "MAX_PARTITIONS", 3)
-    together = fit_pooled(examples, KEYS, FEATURES, split.train, SMALL)
-    assert (together.rows.sum(axis=1) == split.train.rows).all()
-    np.testing.assert_allclose(together.values, apart.values, atol=1e-9)
+def test_input_that_lacks_a_feature_is_refused(examples, fit):
+    with pytest.raises(SchemaError, match="flag"):
+        predict(examples.drop("flag"), fit.model, ["label"])
+
+
+@pytest.mark.parametrize("trees_per_task", [4096, 1])
+def test_explanations_by_hand(spark, trees_per_task):
+    """The training rows end at 10, 10 and 40 in the first tree, and none passes its split on `other`."""
+    days = [("train", 0, 0), ("train", 0, 0), ("train", 0, 1), ("test", 0, 1), ("test", 1, 0)]
+    rows = [(1, day(number), *row) for number, row in enumerate(days)] + [(2, day(0), "test", 0, 0)]
+    splits = [{"feature": name, "threshold": 0.5} for name in ("x", "y", "other")]
+    model = [[*splits, *({"leaf": leaf} for leaf in (10.0, 40.0, 7.0))], [{"leaf": 100.0}], None]
+    explained = explain_by_series(
+        spark.createDataFrame(rows, "series int, date date, split string, x int, y int"),
+        spark.createDataFrame(
+            [(series, 1, *tree) for series in (1, 2, 3) for tree in enumerate(model)],
+            f"series int, model int, tree_id int, nodes {NODES}",
+        ),
+        KEYS,
+        ["model"],
+        ["x", "y"],
+        trees_per_task,
+    )
+    assert sorted(values(explained, "date", "feature", "contribution", "base_value", "prediction")) == [
+        (day(3), "x", 0, 120, 140),
+        (day(3), "y", 20, 120, 140),
+        (day(4), "other", -20, 120, 100),
+        (day(4), "x", 0, 120, 100),
+    ]
 
 
 def test_one_row_gives_a_constant_model(spark):
     row = spark.createDataFrame(make_examples(series=1, days=1))
-    model = fit_pooled(row, KEYS, FEATURES, Calendar.of(row).whole(), SMALL._replace(reg_lambda=0, reg_alpha=0)).model
+    model = fit_penalised(row, FEATURES, Calendar.of(row).whole(), SMALL._replace(reg_lambda=0, reg_alpha=0)).model
     scored = predict(row, model, ["label"]).first()
     assert scored["prediction"] == scored["label"]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuecast.operators.features import LEAK_FREE, WEEK_AHEAD, Framing, build_features, complete_examples
-from queuecast.operators.ranking import ranked
+from queuecast.operators.ranking import permuted_among, ranked
 from queuecast.operators.splits import Calendar, Folds, in_split, with_folds, with_holdout
 from queuecast.operators.tuning import best_trials
 from queuecast.operators.windows import days_earlier, frame_examples, window_feature_names, with_window_features
@@ -146,3 +146,16 @@ def test_ranks_and_running_minimums_carry_across_the_blocks_of_a_hot_group(spark
         expected.append((len(seen[key]), min(seen[key])))
     assert values(result.orderBy("step"), "place", "lowest") == expected
     assert len(result.inputFiles()) > 4
+
+
+def test_a_permutation_keeps_all_values_and_moves_them_across_partitions(spark):
+    def permuted(partitions: int) -> list[tuple]:
+        rows = spark.range(1000, numPartitions=partitions).withColumn("home", F.expr("id DIV 250"))
+        with permuted_among(rows, ["id"], "home", seed=1) as result:
+            return values(result.orderBy("id"), "home", "permuted")
+
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        moves = permuted(4)
+    assert moves == permuted(1)
+    assert sorted(taken for _, taken in moves) == [home for home, _ in moves]
+    assert all(40 < moves.count((home, taken)) < 90 for home in range(4) for taken in range(4))

@@ -9,7 +9,8 @@ from queuecast.storage import table as table_module
 from queuecast.storage.revision import absorb, revise
 from queuecast.storage.scratch import shared_folder, temporary
 from queuecast.storage.table import Table
-from tests.helpers import stopping_at, values
+from queuecast.storage.weeks import TouchedWeeks
+from tests.helpers import day, stopping_at, values
 
 
 @pytest.fixture
@@ -78,6 +79,45 @@ def test_many_merges_are_folded_into_a_snapshot_and_no_file_is_removed(table, ro
     assert first_files < set(Path(table.path).rglob("*"))
 
 
+def test_a_busy_month_is_read_and_compacted_without_the_others(spark, store_dir, monkeypatch):
+    def days(value: int, *numbers: int):
+        return spark.createDataFrame([(day(number), value) for number in numbers], "date date, value int")
+
+    monkeypatch.setattr(table_module, "COMPACT_AFTER", 2)
+    table = Table(spark, store_dir, ["date"], by_month="date")
+    table.replace(days(0, 10, 45, 75))
+    others = {path for path in table.read().inputFiles() if "=202002" not in path}
+    scope = TouchedWeeks(days(0, 45)).scope()
+    for value in (1, 2):
+        table.upsert(days(value, 45), scope)
+    (compacted,) = table.read(scope).inputFiles()
+    assert set(table.read().inputFiles()) == {*others, compacted} and len(others) == 2
+
+    assert len(Table(spark, store_dir).expire()) == 3
+    assert len(list(Path(store_dir).rglob("*.parquet"))) == 6
+    assert table.expire() == []
+    assert len(list(Path(store_dir).rglob("*.parquet"))) == 3
+    assert contents(table) == [(day(10), 0), (day(45), 2), (day(75), 0)]
+
+
+def test_appended_rows_are_rewritten_once_at_most(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AFTER", 1)
+    for batch_id in range(4):
+        table.append(rows((batch_id, 0)), batch_id)
+    assert [(commit.number, commit.kind) for commit in table.commits()] == [(3, "snapshot"), (6, "snapshot")]
+    assert contents(table) == [(key, 0) for key in range(4)]
+
+
+def test_the_slower_of_two_writers_fails(spark, table, rows):
+    def write_after_a_rival(*arguments):
+        Table(spark, table.path, table.key).merge(rows((1, 1)))
+        Table._write(table, *arguments)
+
+    with mock.patch.object(table, "_write", write_after_a_rival), pytest.raises(FileExistsError):
+        table.merge(rows((2, 2)))
+    assert contents(table) == [(1, 1)]
+
+
 def test_only_greater_versions_replace_stored_rows(table, rows):
     absorb(table, rows((1, 5), (2, 5)))
     with revise(table, rows((1, 4), (2, 6), (3, 1))) as revision:

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from queuecast.jobs import JOBS
 from queuecast.models.settings import Settings
+from queuecast.operators.ranking import top_rows
 from queuecast.sources.tables import SCHEMAS
 from queuecast.storage.store import Store
-from queuecast.streaming.runner import Pace, TouchedWeeks
+from queuecast.storage.weeks import TouchedWeeks
+from queuecast.streaming import scores
+from queuecast.streaming.runner import Pace
 from queuecast.streaming.serving import RefreshPolicy, stream_model_refresh
 from tests.helpers import (
     arrow_table,
@@ -96,6 +99,39 @@ def test_corrections_take_rows_back(spark, tmp_path, store_dir):
     assert results() == ([(2, 11)], [])
 
 
+def test_a_one_day_batch_opens_no_file_of_another_month(spark, tmp_path, store_dir):
+    reports = [call_report(number, 1, day(number), 10) for number in (10, 45, 75)]
+    deliver(tmp_path, "call_days", arrow_table("call_days", reports))
+    JOBS["stream_weekly_totals"](spark, str(tmp_path), store_dir)
+    others = list(Path(store_dir).rglob("partition_month=20200[13]/*.parquet"))
+    for file in others:
+        file.write_text("deliberately corrupted, so that opening it fails")
+
+    deliver(tmp_path, "call_days", arrow_table("call_days", [call_report(100, 2, day(45), 5)]))
+    totals = JOBS["stream_weekly_totals"](spark, str(tmp_path), store_dir, pace=Pace(expire=True))
+    assert len(others) == 2 and values(totals.orderBy("week_start"), "calls") == [10, 15, 10]
+
+
+def test_a_new_metric_ranks_only_its_own_search(spark, tmp_path, store_dir, monkeypatch):
+    def log(record_id: int, run_id: int, mse: float) -> list[dict]:
+        metric = {"record_id": record_id, "run_id": run_id, "metric_value": mse}
+        return [metric | {"metric_key": f"val_mse_fold_{fold}"} for fold in range(1, 5)]
+
+    def rank(trials, *arguments):
+        ranked.append(sorted(values(trials, "run_id")))
+        return top_rows(trials, *arguments)
+
+    ranked, run_ids = [], [10, 11, 20, 21, 30]
+    monkeypatch.setattr(scores, "top_rows", rank)
+    runs = [{"run_id": run_id, "search_id": run_id // 10, "status": "FINISHED"} for run_id in run_ids]
+    deliver(tmp_path, "search_runs", arrow_table("search_runs", runs))
+    for batch in ([(1, run_id, run_id) for run_id in run_ids], [(2, 10, 99.0), (2, 30, 1.0)], [(3, 77, 0.0)]):
+        deliver(tmp_path, "run_metrics", arrow_table("run_metrics", [row for each in batch for row in log(*each)]))
+    board = scores.stream_best_trial(spark, str(tmp_path), store_dir, places=1, pace=Pace(files_per_batch=1))
+    assert ranked == [run_ids, [10, 11, 30], []]
+    assert sorted(values(board, "run_id", "val_avg_mse")) == [(11, 11.0), (20, 20.0), (30, 1.0)]
+
+
 def test_with_an_interval_the_stream_keeps_taking_in_files_until_it_is_stopped(spark, tmp_path, store_dir):
     deliver(tmp_path, "call_days", arrow_table("call_days", [call_report(1, 1, day(0), 10)]))
     with ThreadPoolExecutor(1) as pool:
@@ -154,3 +190,11 @@ def test_model_is_swapped_only_after_its_error_grows(spark, tmp_path, store_dir)
     assert second.replaced_wape > 1.5 * first.expected_wape
     spans = forecasts.groupBy("model_version").agg(F.min("date"), F.max("date"), F.count("*")).orderBy("model_version")
     assert values(spans) == [(1, day(120), day(133), 8 * 14), (2, day(134), day(147), 8 * 14)]
+
+    # A late queue whose days lie before its market's latest ones is forecast, and nobody else again.
+    late_queue = [call_report(10_000 + number, 99, day(number), 100) for number in range(40)]
+    deliver(tmp_path, "call_days", arrow_table("call_days", late_queue))
+    stream_model_refresh(spark, str(tmp_path), store_dir, **options | {"policy": RefreshPolicy(tolerance=100)})
+    table = Store(spark, store_dir).table("streams/model_refresh/forecasts")
+    written = spark.read.parquet(f"{table.path}/{table.commits()[-1].folder_name}")
+    assert sorted(values(written, "queue_id", "date")) == [(99, day(number)) for number in range(40, 47)]

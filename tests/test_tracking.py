@@ -1,8 +1,12 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from queuecast.plans.baselines.lag_blends import EXPERIMENT, baseline_experiment
-from queuecast.plans.history.runs import experiment_runs, run_log
+from queuecast.plans.history.expiry import run_expiry
+from queuecast.plans.history.runs import run_log, stored_runs
 from queuecast.plans.history.searches import best_trial, search_resume
 from queuecast.storage.store import Store
 from queuecast.tracking.experiment import Experiment
@@ -35,7 +39,7 @@ def test_a_repeated_experiment_logs_nothing_twice_and_its_runs_can_be_compared(s
     counts = [store.read(f"tracking/{name}").count() / len(winners) for name in ("runs", "params", "metrics")]
     assert counts == [7, 110, 93]
     assert store.read("baseline_predictions").count() == winners["test_rows"].sum()
-    leaders = experiment_runs(spark, store_dir, experiment=EXPERIMENT).where("place = 1")
+    leaders = stored_runs(spark, store_dir, experiment=EXPERIMENT).where("place = 1")
     assert sorted(values(leaders, "val_avg_mse")) == pytest.approx(sorted(winners["val_avg_mse"]))
 
 
@@ -58,3 +62,24 @@ def test_a_later_import_updates_runs_but_brings_no_older_metric_back(spark, tmp_
         export = write_tables(tmp_path / status, {"search_runs": [run], "run_metrics": [metric]})
         assert values(run_log(spark, export, store_dir), "status") == [status]
     assert values(RunStore(Store(spark, store_dir)).read("metrics"), "metric_value") == [0.2]
+
+
+def test_expiry_frees_the_space_of_deleted_rows_and_a_repeat_deletes_nothing(spark, awkward_dir, store_dir):
+    first = run_expiry(spark, awkward_dir, store_dir).toPandas().set_index("search_id").sort_index()
+    for name in ("runs", "params", "metrics", "trees"):
+        on_disk = sum(pq.read_metadata(file).num_rows for file in Path(store_dir, "tracking", name).rglob("*.parquet"))
+        assert on_disk == first[f"{name}_kept"].sum() and first[f"{name}_deleted"].sum() > 0
+
+    second = run_expiry(spark, awkward_dir, store_dir).toPandas().set_index("search_id").sort_index()
+    assert second.equals(first.assign(**dict.fromkeys(first.filter(like="_deleted"), 0)))
+
+
+def test_a_stopped_deletion_leaves_no_run_half_visible(spark, store_dir):
+    run_store = RunStore(Store(spark, store_dir))
+    runs = spark.range(2).selectExpr("'a' AS experiment", "string(id) AS run_id", "'k' AS param_key", "'v' AS param_value")
+    run_store.write(run_store.read("runs").unionByName(runs, allowMissingColumns=True), params=runs)
+    with stopping_at("tracking/params"):
+        run_store.delete(runs.where("run_id = '0'"))
+    assert values(run_store.read("runs"), "run_id") == values(run_store.read("params"), "run_id") == ["1"]
+    run_store.delete(runs.limit(0))
+    assert values(run_store.store.read("tracking/params"), "run_id") == ["1"]

@@ -1,15 +1,22 @@
 """The training jobs, checked by held-out accuracy, by their logs and by round trips of their models."""
 
+import os
+import re
 from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
-from queuecast.models.settings import Settings, expand_grid
+from queuecast.models.per_series import cross_validate_each
+from queuecast.models.settings import FULL_GRID, Settings, expand_grid
 from queuecast.operators.features import LEAK_FREE, WEEK_AHEAD
-from queuecast.plans.monitoring.saved_models import predict_with_run
-from queuecast.plans.training import per_queue, pooled, search, studies
+from queuecast.operators.splits import Folds
+from queuecast.plans.monitoring.saved_models import score_feeds
+from queuecast.plans.training import families, finished, per_queue, pooled, search, studies
+from queuecast.sources.tables import SchemaError
+from queuecast.storage import scratch
 from queuecast.storage.store import Store
 from queuecast.tracking.experiment import Experiment
 from tests.helpers import (
@@ -17,6 +24,8 @@ from tests.helpers import (
     by_definition,
     call_report,
     day,
+    day_text,
+    physical_plan,
     reservation_report,
     seasonal,
     stopping_at,
@@ -26,6 +35,7 @@ from tests.helpers import (
 )
 
 QUICK = Settings(max_depth=3, learning_rate=0.2, n_estimators=25)
+FEW_TREES = QUICK._replace(n_estimators=5)
 SMALL_GRID = expand_grid(max_depth=(1, 2), learning_rate=(0.05, 0.3), n_estimators=(5, 15), reg_lambda=(75,))
 
 
@@ -61,12 +71,12 @@ def leak_free(sample_dir) -> pd.DataFrame:
 def test_experiment_resumes_and_logs_what_it_returns(spark, sample_dir, store_dir, monkeypatch):
     fitting = mock.Mock(wraps=search.fit_candidates)
     monkeypatch.setattr(search, "fit_candidates", fitting)
-    monkeypatch.setattr(search, "WAVE_SIZE", 1)
+    monkeypatch.setattr(search, "MODELS_PER_WAVE", 2)
     with stopping_at("tracking/runs", commit=2):
         search.forecast_experiment(spark, sample_dir, store_dir, grid=SMALL_GRID)
     forecasts = search.forecast_experiment(spark, sample_dir, store_dir, grid=SMALL_GRID).toPandas()
     scores = search.grid_search_cv(spark, sample_dir, store_dir, grid=SMALL_GRID).toPandas()
-    assert [call.args[1][0].learning_rate for call in fitting.call_args_list] == [0.05, 0.3, 0.3]
+    assert [call.args[1][0].max_depth for call in fitting.call_args_list] == [1, 2, 2]
 
     rows = by_definition("features_from_files", sample_dir).to_pandas().dropna()
     train, test = split_by_date(rows.rename(columns={"calls_day_14": "label"}))
@@ -92,6 +102,28 @@ def test_experiment_resumes_and_logs_what_it_returns(spark, sample_dir, store_di
         assert mse(scored, [walk_trees(trees, row) for row in scored.to_dict("records")]) == pytest.approx(error)
 
 
+def test_the_full_grid_gives_one_winner_whose_runs_and_model_can_be_read_back(spark, sample_dir, examples, store_dir):
+    runs = finished.experiment_runs(spark, sample_dir, store_dir).toPandas().set_index("run_name")
+    with mock.patch.object(search, "TrainingSet", side_effect=AssertionError("nothing should be fitted again")):
+        scores = search.grid_search_cv(spark, sample_dir, store_dir).toPandas()
+        scored = finished.predict_with_run(spark, sample_dir, store_dir).toPandas()
+
+    averages, best = scores.groupby("trial_id")["mse"].mean(), runs.loc["best_model"]
+    assert len(scores) == 864 and scores["is_best"].sum() == 4 and (scores["mae"] ** 2 <= scores["mse"]).all()
+    assert set(scores[scores["is_best"]]["trial_id"]) == {averages.idxmin()} == {best["best_trial_id"]}
+    trials = runs.loc[[f"trial_{trial}" for trial in range(216)]]
+    assert list(trials[list(Settings._fields)].itertuples(index=False)) == list(FULL_GRID)
+    np.testing.assert_allclose(trials["val_avg_mse"], averages)
+    assert list(trials["place"]) == list(averages.rank(method="first"))
+    assert set(trials["fold_4_val_end"] - trials["fold_1_val_start"]) == {399}
+    assert runs["model_path"].nunique() == 217 and trials["test_mse"].isna().all() and best[:12].isna().all()
+
+    holdout, feed = (scored[scored["source"] == source] for source in ("holdout", "feed"))
+    assert set(zip(scored["trial_id"], scored["test_mse"])) == {(best["best_trial_id"], best["test_mse"])}
+    assert mse(holdout, holdout["prediction"]) == pytest.approx(best["test_mse"])
+    assert labels(feed) == labels(examples)
+
+
 def test_a_search_without_a_finite_score_is_an_error(spark, sample_dir):
     diverging = [Settings(max_depth=1, learning_rate=1e200, n_estimators=1)]
     with pytest.raises(search.NoFiniteScore):
@@ -112,13 +144,20 @@ def test_per_queue_search_beats_the_mean_and_skips_finished_queues(spark, sample
             assert tuple(result.loc[queue, ["train_rows", "test_rows"]]) == (len(train), len(test))
             assert result.loc[queue, "test_mse"] < mse(test, train["label"].mean())
 
+    waves = []
+
+    def validate(training, *arguments):
+        assert re.search(r"PartitionFilters: .*wave#\w+ = .*split#\w+ = train", physical_plan(training))
+        waves.append(values(training.select("queue_id").distinct()))
+        return cross_validate_each(training, *arguments)
+
     with (
-        mock.patch.object(per_queue, "cross_validate_each", wraps=per_queue.cross_validate_each) as validating,
+        mock.patch.object(per_queue, "cross_validate_each", validate),
         mock.patch.object(per_queue, "WAVE_TRIALS_PER_CORE", 5 / spark.sparkContext.defaultParallelism),
     ):
         grown = per_queue.per_queue_search(spark, awkward_dir, store_dir).toPandas().set_index("queue_id")
     pd.testing.assert_frame_equal(grown.loc[result.index], result)
-    first, second = (values(wave.args[0].select("queue_id").distinct()) for wave in validating.call_args_list)
+    first, second = waves
     assert sorted(first + second) == [(901,), (902,), (903,)]
     assert tuple(grown.loc[902, ["max_depth", "test_mse"]]) == (3, 0)
     log = Experiment(Store(spark, store_dir), "per_queue_search")
@@ -143,7 +182,7 @@ def test_refits_use_each_winner_and_report_the_searches_they_skip(spark, awkward
         assert error < mse(test, train["label"].mean())
         assert logged(log, "metrics", runs[search_id])["test_mse"] == pytest.approx(error)
     assert log.load_model(runs[901]).settings == (3, 0.01, 100, 0.3, 75, 100)
-    rescored = predict_with_run(spark, awkward_dir, store_dir, experiment=log.name, run_id=runs[901]).toPandas()
+    rescored = score_feeds(spark, awkward_dir, store_dir, experiment=log.name, run_id=runs[901]).toPandas()
     assert set(rescored["queue_id"]) == {901}
     assert set(result.merge(rescored)["search_id"]) == {901, 905}
 
@@ -155,15 +194,90 @@ def test_a_reloaded_model_predicts_the_same(spark, sample_dir, examples):
     assert mse(result, result["prediction"]) < mse(test, train["label"].mean()) / 10
 
 
-def test_the_mllib_pipeline_scores_the_same_holdout(spark, sample_dir, examples):
-    settings = QUICK._replace(n_estimators=5, reg_lambda=0)
-    result, (train, test) = pooled.gbt_fit(spark, sample_dir, settings=settings).toPandas(), split_by_date(examples)
+def test_a_fit_is_logged_with_a_plain_pipeline_and_leaves_no_scratch_table(spark, sample_dir, examples, store_dir):
+    train, test = split_by_date(examples)
+    with mock.patch.object(scratch, "shared_folder", return_value=f"{store_dir}-shared"):
+        result = pooled.gbt_fit(spark, sample_dir, store_dir, settings=FEW_TREES).toPandas()
+    assert os.listdir(f"{store_dir}-shared/queuecast") == []
     assert labels(result) == labels(test)
     assert mse(result, result["prediction"]) < mse(test, train["label"].mean()) / 4
 
+    log = Experiment(Store(spark, store_dir), "pooled_model")
+    (card,) = log.read("models").collect()
+    assert logged(log, "params", card["run_id"])["n_estimators"] == "5"
+    assert logged(log, "metrics", card["run_id"])["test_mse"] == pytest.approx(mse(result, result["prediction"]))
+    assert PipelineModel.load(card["model_path"]).stages[0].getInputCols() == WEEK_AHEAD.features
+
+
+def test_exports_of_many_queues_train_with_their_added_column(spark, tmp_path, empty_dir, store_dir):
+    """Calls follow a made-up discount, which only the added column tells."""
+    discounts = np.random.default_rng(5).integers(10, size=140).tolist()
+    calls = ["calls;queue_id;weekday;remark;date;market_id"] + [
+        f"{100 * discount + queue};{queue};{day(number).isoweekday()};fine;{day_text(day(number))};7"
+        for number, discount in enumerate(discounts)
+        for queue in (1, 2, 3, 3)
+    ]
+    header = "discount;special_day;christmas_break;summer_break;total_reservations;reservations_2months_advance"
+    reservations = [f"{header};date;market_id"] + [
+        f"{discount / 10};0;0;0;5;5;{day_text(day(number))};7" for number, discount in enumerate(discounts)
+    ]
+    paths = {"calls_path": str(tmp_path / "calls.csv"), "reservations_path": str(tmp_path / "reservations.csv")}
+    for path, lines in zip(paths.values(), (calls, reservations)):
+        with open(path, "w", encoding="utf-8-sig") as export:
+            export.write("\r\n".join(lines))
+
+    settings = FEW_TREES._replace(colsample_bytree=1.0, learning_rate=0.5)
+    trained = pooled.train_from_exports(spark, **paths, store_dir=store_dir, settings=settings).toPandas()
+    options = {"exports": True, "grid": [settings], "folds": Folds(count=1, size=10)}
+    tuned = search.forecast_experiment(spark, store_dir=store_dir, **paths, **options).toPandas()
+    assert list(trained.columns) == ["queue_id", "date", "discount", "label", "n_features", "prediction"]
+    for name, result in (("exports", trained), (search.EXPERIMENT, tuned)):
+        assert len(result) == 3 * 24 and mse(result, result["prediction"]) < result["label"].var() / 20
+        models = Experiment(Store(spark, store_dir), name).read("models")
+        assert models.first()["features"] == [*WEEK_AHEAD.features, "discount"]
+    with pytest.raises(SchemaError, match="discount"):
+        finished.predict_with_run(spark, empty_dir, store_dir)
+
+
+def test_long_queues_get_their_own_forecasts_and_short_ones_the_pooled(spark, awkward_dir, store_dir):
+    result = families.per_queue_forecast(spark, awkward_dir, store_dir, settings=FEW_TREES)
+    complete = "SELECT queue_id, date, horizon FROM defined WHERE COLUMNS(*) IS NOT NULL"
+    assert_same_rows(result.select(result.columns[:3]), by_definition("future_features", awkward_dir, complete))
+
+    store, sizes = Store(spark, store_dir), by_definition("leak_free_features", awkward_dir).to_pandas().dropna()
+    stored = store.read("queue_forecasts").toPandas()
+    assert list(stored["train_rows"]) == list(stored["queue_id"].map(sizes["queue_id"].value_counts()).fillna(0))
+    is_own = stored["train_rows"] > 406
+    assert list(stored["family"]) == list(np.where(is_own, "per_queue", "pooled")) and 0 < is_own.mean() < 1
+    assert list(stored["max_depth"].notna()) == list(stored["run_id"].str.endswith("best_model")) == list(is_own)
+    assert set(stored["run_id"]) <= set(values(Experiment(store, "per_queue_forecast").saved_models(), "run_id"))
+    assert (stored["prediction"] / stored["recent_mean"])[is_own].between(0.5, 2).mean() >= 0.7
+
+
+def test_families_are_compared_on_the_same_days_and_the_simplest_wins_a_tie(spark, awkward_dir, store_dir):
+    compared = families.model_family_comparison(spark, awkward_dir, store_dir, settings=FEW_TREES)
+    result, store = compared.toPandas().set_index("queue_id"), Store(spark, store_dir)
+    train, test = split_by_date(by_definition("leak_free_features", awkward_dir).to_pandas().dropna(), gap=6)
+    assert dict(result["test_rows"]) == dict(test["queue_id"].value_counts())
+    assert list(result["per_queue_mse"].notna()) == list(result["train_rows"] > 406)
+
+    for (queue, family), rows in store.read("family_predictions").toPandas().groupby(["queue_id", "family"]):
+        assert labels(rows) == labels(test[test["queue_id"] == queue])
+        assert result.loc[queue, f"{family}_mse"] == pytest.approx(mse(rows, rows["prediction"]))
+    for queue, rows in train[train["queue_id"].isin(result.index)].groupby("queue_id"):
+        lags = [(rows[f"calls_{lag}_day_lag"], weight) for lag in (7, 14, 21) for weight in (0.5, 1)]
+        errors = [mse(rows, weight * lagged + (1 - weight) * rows["calls_day_1"]) for lagged, weight in lags]
+        assert result.loc[queue, "blend_trial_id"] == np.argmin(errors)
+    errors = result[["lag_blend_mse", "pooled_mse", "per_queue_mse"]]
+    assert list(result["best_family"] + "_mse") == list(errors.idxmin(axis=1))
+    assert tuple(result.loc[902, ["per_queue_mse", "best_family"]]) == (0, "lag_blend")
+    runs = Experiment(store, "model_families").read("runs")
+    assert runs.where(runs["run_name"].isin(*families.FAMILIES)).count() == errors.count().sum()
+
 
 def test_listed_leaves_are_those_of_the_saved_model(spark, sample_dir, examples, store_dir):
-    leaves, (train, _) = pooled.regularized_boosting(spark, sample_dir, store_dir).toPandas(), split_by_date(examples)
+    train, _ = split_by_date(examples)
+    leaves = pooled.regularized_boosting(spark, sample_dir, store_dir, max_broadcast_rows=len(train)).toPandas()
     trees, total = leaves.groupby("tree_no"), leaves["residual_sum"]
     assert list(trees["n"].sum()) == [len(train)] * 100
     assert leaves["n"].min() >= 1 and (trees["leaf_no"].max() + 1 == trees.size()).all()
@@ -191,7 +305,7 @@ def test_walk_forward_folds_beat_their_training_mean(spark, sample_dir, leak_fre
         assert metrics[f"val_mse_fold_{at.fold}"] == pytest.approx(mse(own, own["prediction"]))
         assert params[f"fold_{at.fold}_train_end"] == str(at.train_end)
 
-    rescored = predict_with_run(spark, sample_dir, store_dir, experiment=log.name, run_id=run_id)
+    rescored = score_feeds(spark, sample_dir, store_dir, experiment=log.name, run_id=run_id)
     scorable = "SELECT queue_id, date, label FROM defined WHERE COLUMNS(* EXCLUDE (label)) IS NOT NULL"
     assert_same_rows(rescored.drop("prediction"), by_definition("leak_free_features", sample_dir, scorable))
     assert labels(result.merge(rescored.toPandas())) == labels(result[result["fold"] == 4])
