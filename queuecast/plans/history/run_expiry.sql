@@ -4,9 +4,11 @@ WITH ages AS (
 ), latest_refits AS (
     SELECT run_id FROM search_runs WHERE run_name = 'best_model' AND status = 'FINISHED'
     QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY started_at DESC, run_id DESC) = 1
+), keepers AS (
+    SELECT run_id FROM best_trial UNION SELECT run_id FROM latest_refits
 ), fates AS (
     SELECT search_id, is_old,
-           (NOT is_old OR run_id IN (SELECT run_id FROM best_trial UNION SELECT run_id FROM latest_refits))::INT AS kept,
+           (NOT is_old OR run_id IN (SELECT run_id FROM keepers))::INT AS kept,
            n_params, n_metrics, (SELECT count(*) FROM model_trees t WHERE t.run_id = r.run_id) AS n_trees
     FROM run_log r JOIN ages USING (search_id)
 )

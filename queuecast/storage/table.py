@@ -144,14 +144,14 @@ class Table:
     def compact(self, max_commits: int = 1) -> None:
         """Fold the commits of each partition that has more. Rows that were only ever appended are folded once."""
         manifest, folded = self._manifest(), {}
+        rest = dict(manifest.parts)
         for name, commits in manifest.parts.items():
             has_merges = any(commit.kind == MERGE for commit in commits)
             loose = [commit for commit in commits if has_merges or commit.kind == APPEND]
             if len(loose) > max_commits:
-                folded[name] = loose
+                folded[name], rest[name] = loose, [commit for commit in commits if commit not in loose]
         if folded:
-            rest = {name: [each for each in manifest.parts[name] if each not in loose] for name, loose in folded.items()}
-            self._commit(manifest._replace(parts={**manifest.parts, **rest}), self._resolve(manifest, folded), SNAPSHOT)
+            self._commit(manifest._replace(parts=rest), self._resolve(manifest, folded), SNAPSHOT)
 
     def expire(self) -> list[str]:
         """Remove the superseded folders that this run wrote, and return those of other runs for the owner to remove.

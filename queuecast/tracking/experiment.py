@@ -66,7 +66,7 @@ class Experiment:
         """Models by `trial_id`, ready to be logged. Pipelines are saved now, each to a new folder of the store."""
         spark, cards, trees = self.store.spark, [], []
         for trial, model in models.items():
-            cards.append({"trial_id": trial, "features": model.features, "seed": model.seed, **model.settings._asdict()})
+            cards.append(dict(model.settings._asdict(), trial_id=trial, features=model.features, seed=model.seed))
             if isinstance(model, PipelineFit):
                 cards[-1]["model_path"] = f"{self.store.folder}/tracking/pipelines/{uuid.uuid4().hex}"
                 model.pipeline.save(cards[-1]["model_path"])

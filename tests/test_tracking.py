@@ -76,7 +76,8 @@ def test_expiry_frees_the_space_of_deleted_rows_and_a_repeat_deletes_nothing(spa
 
 def test_a_stopped_deletion_leaves_no_run_half_visible(spark, store_dir):
     run_store = RunStore(Store(spark, store_dir))
-    runs = spark.range(2).selectExpr("'a' AS experiment", "string(id) AS run_id", "'k' AS param_key", "'v' AS param_value")
+    columns = ["experiment", "run_id", "param_key", "param_value"]
+    runs = spark.createDataFrame([("a", run_id, "key", "value") for run_id in "01"], columns)
     run_store.write(run_store.read("runs").unionByName(runs, allowMissingColumns=True), params=runs)
     with stopping_at("tracking/params"):
         run_store.delete(runs.where("run_id = '0'"))
