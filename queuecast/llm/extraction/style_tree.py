@@ -9,7 +9,6 @@ the unimportant nodes of all hosts are too many to broadcast.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -136,7 +135,7 @@ def _merge(observed: DataFrame) -> DataFrame:
 
 
 def _rate_tree(tree: pa.Table, threshold: float) -> pa.Table:
-    """Carry importance up the tree, weighted by text, and the verdicts on whole branches back down."""
+    """Carry importance up the tree, weighted by text, and the ratings of whole branches back down."""
     children: dict[int | None, list[dict]] = {}
     for node in tree.sort_by("node").to_pylist():
         children.setdefault(node["parent"], []).append(node)

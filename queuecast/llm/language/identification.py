@@ -69,7 +69,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     already have these two names are replaced. A text that is null or has no letter gets `und` and 0, as does
     any text if the model knows no language. Ties go to the language that sorts first.
     """
-    verdict = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    outcome = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if model.languages:
 
         @F.arrow_udf("lang string, score double")
@@ -79,8 +79,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return pa.StructArray.from_arrays([languages, pooled.max(axis=1).clip(0, 1)], ["lang", "score"])
 
         # Marked this way, the network runs once even if a filter on its result follows.
-        verdict = F.when(has_letter(), likeliest.asNondeterministic()("text")).otherwise(verdict)
-    judged = docs.withColumn("lang_pred", verdict)
+        outcome = F.when(has_letter(), likeliest.asNondeterministic()("text")).otherwise(outcome)
+    judged = docs.withColumn("lang_pred", outcome)
     return judged.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
 
 
