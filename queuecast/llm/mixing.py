@@ -1,7 +1,7 @@
 """Mixing sources to target weights, into shards that each look like a random draw from the whole mix.
 
 A hash permutes each source's documents into blocks of about equal size. The source's quota is the exact number
-of blocks, over as many epochs as it takes, that reach its target; the last one is trimmed to fit. A binary tree
+of blocks, over as many epochs as it takes, that reach its target; the last are trimmed to fit. A binary tree
 over the shards splits the quotas with one multivariate hypergeometric draw per node, which hands every shard a
 disjoint range of each source's permuted blocks. Texts are then shuffled once, straight to their shards.
 """
@@ -27,6 +27,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_SOURCES = 100_000
 # Blocks grow with the corpus beyond this many, which bounds every per-source window over them.
 MAX_BLOCKS = 1 << 22
+BLOCKS_PER_SHARD = 64
 SOURCES = "source string, source_no long, source_size long, target double, blocks long"
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -76,13 +77,14 @@ def plan_mix(
     sources = few_rows(spark, described, SOURCES)
 
     members = _with_block(measured.where("size > 0"), sources, seed)
-    with temporary(_quota_blocks(members, seed), "quota-blocks") as slots:
+    with (
+        temporary(_permuted_blocks(members, seed), "permuted-blocks") as permuted,
+        temporary(_trim_to_targets(members, permuted), "quota-blocks") as slots,
+    ):
         counts = dict(slots.groupBy("source_no").count().collect())
         quotas = np.array([counts.get(number, 0) for number in range(len(sizes))], np.int64)
-        shards = shards or max(1, math.ceil(quotas.sum() / 64))
-        draws = slots.join(_deal_slots(spark, quotas, shards, seed), ["source_no", "slot"]).join(
-            _trim_last_blocks(members, slots), ["source_no", "slot"], "left"
-        )
+        shards = shards or max(1, math.ceil(quotas.sum() / BLOCKS_PER_SHARD))
+        draws = slots.join(_deal_slots(spark, quotas, shards, seed), ["source_no", "slot"])
         listed = F.collect_list(F.struct("epoch", "shard", "only")).alias("draws")
         blocks = materialize(draws.groupBy("source_no", "block").agg(listed), "mix-plan")
     values = blocks.select(F.inline("draws")).agg(F.sum(4 + F.coalesce(F.array_size("only"), F.lit(0)))).first()[0]
@@ -164,15 +166,41 @@ def _with_draws(rows: DataFrame, plan: MixPlan, has_words: Column) -> DataFrame:
     return planned.withColumn("draws", F.coalesce(F.when(has_words, F.filter("draws", applies)), F.array()))
 
 
-def _quota_blocks(members: DataFrame, seed: int) -> DataFrame:
-    """The blocks of each source's quota, permuted anew in each epoch: their `slot` and the words still `wanted`."""
+def _permuted_blocks(members: DataFrame, seed: int) -> DataFrame:
+    """Each source's blocks by `place`, permuted anew in each epoch, as far as its target needs them.
+
+    The block that would overshoot it has the `gap` that is still to fill. So do enough spare blocks after it
+    to fill that gap alone, in case a huge document makes the first one useless.
+    """
     blocks = members.groupBy("source_no", "source_size", "target", "block").agg(F.sum("size").alias("words"))
     last_epoch = F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1
     repeated = blocks.where("target > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-    permuted = Window.partitionBy("source_no").orderBy("epoch", F.xxhash64("block", "epoch", F.lit(seed)), "block")
-    wanted = F.col("target") - (F.sum("words").over(permuted) - F.col("words"))
-    slots = repeated.withColumns({"slot": F.row_number().over(permuted).cast("long") - 1, "wanted": wanted})
-    return slots.where("wanted > 0").select("source_no", "slot", "epoch", "block", "words", "wanted")
+    order = Window.partitionBy("source_no").orderBy("epoch", F.xxhash64("block", "epoch", F.lit(seed)), "block")
+    wanted = F.col("target") - (F.sum("words").over(order) - F.col("words"))
+    overshooting = F.when((F.col("wanted") > 0) & (F.col("wanted") < F.col("words")), F.struct("wanted", "words"))
+    return (
+        repeated.withColumns({"place": F.row_number().over(order), "wanted": wanted})
+        .withColumn("last", F.max(overshooting).over(order))
+        .where(F.col("wanted") + F.coalesce("last.words", F.lit(0)) > 0)
+        .select("source_no", "place", "epoch", "block", F.col("last.wanted").alias("gap"))
+    )
+
+
+def _trim_to_targets(members: DataFrame, permuted: DataFrame) -> DataFrame:
+    """The blocks of each source's quota by `slot`. Those that fill the gap give `only` some keys."""
+
+    def choose(documents: pa.Table) -> pa.Table:
+        documents = documents.sort_by([("place", "ascending"), ("key", "ascending")])
+        chosen = documents.filter(_closest_subset(documents["size"].to_numpy(), documents["gap"][0].as_py()))
+        return chosen.select(["source_no", "place", "key"])
+
+    closing = permuted.where(F.col("gap").isNotNull())
+    offered = members.join(broadcast_if_small(closing, len(closing.columns) * closing.count()), ["source_no", "block"])
+    together = offered.groupBy("source_no", "place", "gap", "key").agg(F.sum("size").alias("size"))
+    chosen = together.groupBy("source_no").applyInArrow(choose, "source_no long, place int, key long")
+    trimmed = chosen.groupBy("source_no", "place").agg(F.collect_list("key").alias("only"))
+    quota = permuted.join(trimmed, ["source_no", "place"], "left").where("gap IS NULL OR only IS NOT NULL")
+    return quota.withColumn("slot", F.row_number().over(Window.partitionBy("source_no").orderBy("place")) - 1)
 
 
 def _deal_slots(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
@@ -185,21 +213,6 @@ def _deal_slots(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int)
     return spark.range(shards).mapInArrow(descend, "source_no long, slot long, shard long")
 
 
-def _trim_last_blocks(members: DataFrame, slots: DataFrame) -> DataFrame:
-    """The keys of the `only` documents to take from each block that would overshoot its source's target."""
-
-    def choose(block: pa.Table) -> pa.Table:
-        block = block.sort_by("key")
-        chosen = block["key"].to_numpy()[_closest_subset(block["size"].to_numpy(), block["wanted"][0].as_py())]
-        only = pa.array([chosen], pa.list_(pa.int64()))
-        return block.select(["source_no", "slot"]).slice(0, 1).append_column("only", only)
-
-    # There is at most one such block for each source.
-    partial = members.join(F.broadcast(slots.where("wanted < words")), ["source_no", "block"])
-    together = partial.groupBy("source_no", "slot", "wanted", "key").agg(F.sum("size").alias("size"))
-    return together.groupBy("source_no").applyInArrow(choose, "source_no long, slot long, only array<long>")
-
-
 def _closest_subset(sizes: np.ndarray, wanted: float) -> np.ndarray:
     """Take whatever still fits, in the given order; largest first only if that misses `wanted` by over 1%."""
 
