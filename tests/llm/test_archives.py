@@ -51,7 +51,7 @@ def test_the_audit_locates_each_kind_of_damage(spark):
         "lost": [RECORDS[0], RECORDS[0]],
         None: [None, b"", None],
     }
-    rows = [(replica, name, content) for name, contents in versions.items() for replica, content in zip("abc", contents)]
+    rows = [(replica, name, content) for name, copies in versions.items() for replica, content in zip("abc", copies)]
     archives = table(spark, [*rows, rows[0], (None, "intact", b"other")], ARCHIVES, "offset digest position")
     trees = build_merkle_trees(archives, range_bytes=1024, fan_out=4)
     assert len(trees.levels) == 4

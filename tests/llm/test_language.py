@@ -66,7 +66,8 @@ def test_whole_texts_are_judged_and_odd_rows_are_defined(spark, model):
 
 
 def test_the_filter_drops_undecided_texts_with_one_pass_of_the_network(spark, model):
-    rows = [(1, speak("up", 30)), (2, speak("down", 30)), (3, " ".join(speak(lang, 30) for lang in LANGUAGES)), (4, "!")]
+    mixed = " ".join(speak(lang, 30) for lang in LANGUAGES)
+    rows = [(1, speak("up", 30)), (2, speak("down", 30)), (3, mixed), (4, "!")]
     kept = keep_identified(table(spark, rows), model)
     assert sorted(values(kept, "doc_id")) == [1, 2]
     assert physical_plan(keep_identified(table(spark, rows), model)).count(") ArrowEvalPython") == 1

@@ -46,7 +46,7 @@ def tagger(spark):
 
 
 def test_fast_patterns_equal_the_plain_ones():
-    parts = ["a", "é", "@", "@b.c", ".", "-", "_", "+", " ", "(", "1", "0256", "1.2.", "4111 1111 1111 1111", "+4930123"]
+    parts = [*"aé@.-_+ (1", "@b.c", "0256", "1.2.", "4111 1111 1111 1111", "+4930123"]
     random, kinds = Random(0), set()
     for _ in range(20_000):
         text = "".join(random.choices(parts, k=12))

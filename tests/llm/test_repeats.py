@@ -28,7 +28,8 @@ def plain_removal(rows: list[tuple], length: int, keep_first: bool) -> list[tupl
     results = []
     for (doc_id, _), content, mask in zip(rows, contents, removed):
         spans = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).tolist()
-        results.append((doc_id, len(content), list(map(tuple, spans)), np.frombuffer(content, np.uint8)[~mask].tobytes()))
+        kept = np.frombuffer(content, np.uint8)[~mask].tobytes()
+        results.append((doc_id, len(content), list(map(tuple, spans)), kept))
     return results
 
 
