@@ -48,7 +48,7 @@ def find_leaks(
     items = materialize(listed.withColumn("wording", F.xxhash64("words")).distinct(), "benchmark-items")
     wordings = items.select("wording", "words").distinct()
 
-    candidates = _candidates(_as_words(docs, "doc_id"), wordings, radius, max_index_rows)
+    candidates = materialize(_candidates(_as_words(docs, "doc_id"), wordings, radius, max_index_rows), "candidates")
     passages = candidates.withColumn("held", _shingles(F.col("passage"), shingle_words))
     weights = materialize(_weighted_shingles(wordings, shingle_words), "benchmark-shingles")
     shared = F.filter("weighted", lambda each: F.array_contains("held", each["shingle"]))

@@ -13,13 +13,14 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Windows have 3, 7, 11, ... words: odd, so that no vote is tied.
-SIZE_STEP, MIN_WINDOW, MAX_WINDOW = 4, 3, 63
+# The sizes that item lengths are rounded down to: 3, 7, 11 and so on. They are odd, so that no vote is tied.
+MIN_WINDOW, SIZE_STEP = 3, 4
+WINDOW_SIZES = range(MIN_WINDOW, 64, SIZE_STEP)
 
 
 def window_size(room: Column) -> Column:
     """The largest window that fits into `room` words."""
-    return F.least(room - F.pmod(room - MIN_WINDOW, F.lit(SIZE_STEP)), F.lit(MAX_WINDOW))
+    return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= room))
 
 
 def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
@@ -30,15 +31,23 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) ->
 
     planes, finished = [], []
     for size in range(MIN_WINDOW, sizes[-1] + 1, SIZE_STEP):
-        carried = [*kept, *finished]
-        hashes = [f"xxhash64(get(words, start + {offset}))" for offset in range(max(size - SIZE_STEP, 0), size)]
-        counts = _add(planes, hashes, size.bit_length())
-        planes = [f"plane_{size}_{bit}" for bit in range(len(counts))]
-        computed = [f"{count} AS {plane}" for count, plane in zip(counts, planes)]
+        offsets = range(max(size - SIZE_STEP, 0), size)
+        hashes = [F.expr(f"xxhash64(get(words, start + {offset}))") for offset in offsets]
+        # Naming the first sum and its carries keeps the expressions of the higher planes small.
+        lowest = {f"sum_{size}_{index}": bits for index, bits in enumerate(_add([*planes[:1], *hashes]))}
+        rows = rows.withColumns(lowest)
+        first, *carries = map(F.col, lowest)
+        counts = [first]
+        for bit in range(1, size.bit_length()):
+            count, *carries = _add([*planes[bit : bit + 1], *carries])
+            counts.append(count)
+
+        named = {f"plane_{size}_{bit}": count for bit, count in enumerate(counts)}
+        planes = list(map(F.col, named))
         if size in sizes:
-            finished.append(f"fingerprint_{size}")
-            computed.append(f"{_at_least(counts, size // 2 + 1)} AS {finished[-1]}")
-        rows = rows.selectExpr(*carried, *computed)
+            named[f"fingerprint_{size}"] = _at_least(counts, size // 2 + 1)
+        rows = rows.select(*kept, *finished, *(bits.alias(name) for name, bits in named.items()))
+        finished += [f"fingerprint_{size}"] if size in sizes else []
 
     windows = rows.select(*kept, F.posexplode(F.array(*finished)).alias("rung", "fingerprint"))
     sized = windows.select(*kept, F.lit(sizes)[F.col("rung")].alias("size"), "fingerprint")
@@ -60,23 +69,20 @@ def block_keys(radius: int, with_neighbours: bool = False) -> Column:
     return F.array(*map(F.expr, keys))
 
 
-def _add(planes: Sequence[str], words: Sequence[str], width: int) -> list[str]:
-    """The `width` planes of the counts after adding `words`, by carry-save adders."""
-    sums, addends = [], list(words)
-    for bit in range(width):
-        addends, carries = [*planes[bit : bit + 1], *addends], []
-        while len(addends) > 1:
-            a, b, c = [*addends, "0L"][:3]
-            addends = [f"({a} ^ {b} ^ {c})", *addends[3:]]
-            carries.append(f"(({a} & {b}) | (({a} ^ {b}) & {c}))")
-        sums.append(addends[0])
-        addends = carries
-    return sums
+def _add(addends: Sequence[Column]) -> list[Column]:
+    """Add longs bit by bit with carry-save adders: the sum, followed by the carries into the next plane."""
+    total, carries = addends[0], []
+    for index in range(1, len(addends), 2):
+        first, second = [*addends[index : index + 2], F.lit(0)][:2]
+        either = first.bitwiseXOR(second)
+        carries.append(first.bitwiseAND(second).bitwiseOR(either.bitwiseAND(total)))
+        total = either.bitwiseXOR(total)
+    return [total, *carries]
 
 
-def _at_least(planes: Sequence[str], threshold: int) -> str:
+def _at_least(planes: Sequence[Column], threshold: int) -> Column:
     """The bits whose count reaches `threshold`."""
-    reached = "-1L"
+    reached = F.lit(-1)
     for bit, plane in enumerate(planes):
-        reached = f"({plane} {'&' if threshold >> bit & 1 else '|'} {reached})"
+        reached = plane.bitwiseAND(reached) if threshold >> bit & 1 else plane.bitwiseOR(reached)
     return reached
