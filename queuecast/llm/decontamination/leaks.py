@@ -32,11 +32,12 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each `doc_id` and `item_id` found in it: `similarity`, `distance`, `word_start`, `word_end`.
 
-    Words are runs of letters and digits, in any case. A passage is a candidate if one of its windows lies
-    within `radius` bits of the item's, and `distance` is the least such number. Its `similarity` is the weight
-    of the item's distinct shingles that it holds over the weight of all of them. A shingle weighs one over the
-    number of different items that have it, so that shared instructions count for little. Of several passages
-    the most similar is reported, then the first; positions count words from 0, the end exclusive.
+    Words are runs of letters and digits in any case, compared by their 64-bit hashes. A passage is a candidate
+    if one of its windows lies within `radius` bits of the item's, and `distance` is the least such number. Its
+    `similarity` is the weight of the item's distinct shingles that it holds over the weight of all of them. A
+    shingle weighs one over the number of different items that have it, so that shared instructions count for
+    little. Of several passages the most similar is reported, then the first. Positions count words from 0,
+    the end exclusive.
 
     Null texts, rows without an id and items shorter than a shingle match nothing. Repeated rows are reported
     once and other columns are ignored. The index is broadcast in parts of about `max_index_rows` at most,
@@ -49,8 +50,9 @@ def find_leaks(
     wordings = items.select("wording", "words").distinct()
 
     candidates = materialize(_candidates(_as_words(docs, "doc_id"), wordings, radius, max_index_rows), "candidates")
-    passages = candidates.withColumn("held", _shingles(F.col("passage"), shingle_words))
     weights = materialize(_weighted_shingles(wordings, shingle_words), "benchmark-shingles")
+    held = F.array_intersect("weighted.shingle", _shingles(F.col("passage"), shingle_words))
+    compared = candidates.join(weights, "wording").withColumn("held", held)
     shared = F.filter("weighted", lambda each: F.array_contains("held", each["shingle"]))
     finding = F.struct(
         (_weight(shared) / _weight(F.col("weighted"))).alias("similarity"),
@@ -59,7 +61,7 @@ def find_leaks(
         "word_start",
         (F.col("word_start") + F.size("passage")).alias("word_end"),
     )
-    best = lookup(passages).join(weights, "wording").groupBy("doc_id", "wording").agg(F.max(finding).alias("best"))
+    best = compared.groupBy("doc_id", "wording").agg(F.max(finding).alias("best"))
     verified = best.where(F.col("best.similarity") >= min_similarity).join(items.drop("words"), "wording")
     return verified.select("doc_id", "item_id", "best.*").drop("earliness")
 
@@ -72,7 +74,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 def _as_words(rows: DataFrame, id_column: str) -> DataFrame:
     # Upper case, unlike lower case, also unites "ß" with "SS".
     words = F.regexp_extract_all(F.upper(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
-    return rows.where(F.col(id_column).isNotNull()).select(id_column, words.alias("words"))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return rows.where(F.col(id_column).isNotNull()).select(id_column, hashes.alias("words"))
 
 
 def _candidates(texts: DataFrame, wordings: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
@@ -105,7 +108,9 @@ def _candidates(texts: DataFrame, wordings: DataFrame, radius: int, max_index_ro
         for number in range(parts)
     )
     hits = reduce(DataFrame.union, found)
-    return hits.groupBy("doc_id", "wording", "word_start", "passage").agg(F.min("bits").alias("distance"))
+    # A text that repeats itself has the same candidate over and over.
+    first = F.min("word_start").alias("word_start")
+    return hits.groupBy("doc_id", "wording", "passage").agg(first, F.min("bits").alias("distance"))
 
 
 def _weighted_shingles(wordings: DataFrame, shingle_words: int) -> DataFrame:
@@ -117,7 +122,7 @@ def _weighted_shingles(wordings: DataFrame, shingle_words: int) -> DataFrame:
 
 def _shingles(words: Column, width: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " ")))
+    return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width))))
 
 
 def _weight(weighted: Column) -> Column:

@@ -24,7 +24,7 @@ def window_size(room: Column) -> Column:
 
 
 def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
-    """Each row, which holds its `words`, once per window: with `start` (from 0), `size` and `fingerprint`."""
+    """Each row, whose `words` are hashes, once per window: with `start` (from 0), `size` and `fingerprint`."""
     kept, sizes = [*texts.columns, "start"], sorted(sizes)
     last_start = F.greatest(F.size("words") - sizes[0], F.lit(0))
     rows = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
@@ -32,7 +32,7 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) ->
     planes, finished = [], []
     for size in range(MIN_WINDOW, sizes[-1] + 1, SIZE_STEP):
         offsets = range(max(size - SIZE_STEP, 0), size)
-        hashes = [F.expr(f"xxhash64(get(words, start + {offset}))") for offset in offsets]
+        hashes = [F.expr(f"coalesce(get(words, start + {offset}), 0L)") for offset in offsets]
         # Naming the first sum and its carries keeps the expressions of the higher planes small.
         lowest = {f"sum_{size}_{index}": bits for index, bits in enumerate(_add([*planes[:1], *hashes]))}
         rows = rows.withColumns(lowest)
