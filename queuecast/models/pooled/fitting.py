@@ -123,18 +123,19 @@ def _summarize(label: Column) -> Column:
 
 
 def _deal_out_fits(training: TrainingSet, boosters: list[list[Booster]]) -> None:
-    spark, starts, count = training.rows.sparkSession, training.starts, len(boosters[0])
+    spark, starts, bins, count = training.rows.sparkSession, training.starts, training.bins, len(boosters[0])
     rows = training.rows.toArrow()
     # Neighbouring days fall into the same bins, and adding to one bin twice in a row stalls the processor.
     mixed = rows.take(np.random.default_rng(0).permutation(len(rows)))
-    blocks = [(block, own["label"].to_numpy()) for _, block, own in _blocks(mixed, training.features, training.bins)]
+    # Plain arrays, since unlike a task's code, a broadcast cannot carry this package's classes along.
+    blocks = [(block.codes, own["label"].to_numpy()) for _, block, own in _blocks(mixed, training.features, bins)]
     shared = spark.sparkContext.broadcast(blocks)
     arguments = [booster.arguments for own in boosters for booster in own]
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            booster, (block, label) = Booster(*arguments[number]), shared.value[number // count]
-            block.grow(booster, label - starts[number // count])
+            booster, (codes, label) = Booster(*arguments[number]), shared.value[number // count]
+            Block(codes, bins).grow(booster, label - starts[number // count])
             parts = [*(part.astype(np.int16) for part in booster.splits), booster.totals]
             yield pa.record_batch([[number], *([part.ravel()] for part in parts)], ["id", "feature", "cut", "totals"])
 
