@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from queuecast.llm.decontamination.windows import MIN_WINDOW, block_keys, window_fingerprints, window_size
 from queuecast.llm.shards import without_documents
 from queuecast.operators.partitions import lookup
-from queuecast.storage.scratch import materialize
+from queuecast.storage.scratch import materialize, temporary
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 MAX_STRIDE = 4
@@ -40,8 +40,8 @@ def find_leaks(
     the end exclusive.
 
     Null texts, rows without an id and items shorter than a shingle match nothing. Repeated rows are reported
-    once and other columns are ignored. The index is broadcast in parts of about `max_index_rows` at most,
-    each of which takes one pass over the documents. No text is shuffled but the candidates.
+    once and other columns are ignored. The index is broadcast in parts of about `max_index_rows` at most, one
+    after the other, and each takes one pass over the documents. No text is shuffled but the candidates.
     """
     if shingle_words < MIN_WINDOW:
         raise ValueError(f"shingles need at least {MIN_WINDOW} words")
@@ -49,7 +49,7 @@ def find_leaks(
     items = materialize(listed.withColumn("wording", F.xxhash64("words")).distinct(), "benchmark-items")
     wordings = items.select("wording", "words").distinct()
 
-    candidates = materialize(_candidates(_as_words(docs, "doc_id"), wordings, radius, max_index_rows), "candidates")
+    candidates = _candidates(_as_words(docs, "doc_id"), wordings, radius, max_index_rows)
     weights = materialize(_weighted_shingles(wordings, shingle_words), "benchmark-shingles")
     held = F.array_intersect("weighted.shingle", _shingles(F.col("passage"), shingle_words))
     compared = candidates.join(weights, "wording").withColumn("held", held)
@@ -93,24 +93,27 @@ def _candidates(texts: DataFrame, wordings: DataFrame, radius: int, max_index_ro
         F.col("fingerprint").alias("item_fingerprint"),
         F.explode(block_keys(radius, with_neighbours=True)).alias("key"),
     )
-    index = materialize(entries, "benchmark-index")
-    parts = max(1, -(-index.count() // max_index_rows))
-    part = F.pmod(F.xxhash64("wording", "item_start"), F.lit(parts))
-
     probes = window_fingerprints(texts, sizes, stride).withColumn("key", F.explode(block_keys(radius)))
+    with temporary(entries, "benchmark-index") as index:
+        parts = max(1, -(-index.count() // max_index_rows))
+        part = F.pmod(F.xxhash64("wording", "item_start"), F.lit(parts))
+        # Each pass is stored before the next is planned. A single plan would hold all broadcasts at once.
+        found = [materialize(_look_up(probes, index.where(part == number), radius), "hits") for number in range(parts)]
+    return found[0] if parts == 1 else _distinct_passages(reduce(DataFrame.union, found))
+
+
+def _look_up(probes: DataFrame, index_part: DataFrame, radius: int) -> DataFrame:
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     word_start = F.greatest(F.col("start") - F.col("item_start"), F.lit(0))
     passage = F.slice("words", word_start + 1, F.col("item_words"))
-    found = (
-        probes.join(F.broadcast(index.where(part == number)), "key")
-        .where(distance <= radius)
-        .select("doc_id", "wording", word_start.alias("word_start"), passage.alias("passage"), distance.alias("bits"))
-        for number in range(parts)
-    )
-    hits = reduce(DataFrame.union, found)
-    # A text that repeats itself has the same candidate over and over.
-    first = F.min("word_start").alias("word_start")
-    return hits.groupBy("doc_id", "wording", "passage").agg(first, F.min("bits").alias("distance"))
+    hits = probes.join(F.broadcast(index_part), "key").where(distance <= radius)
+    return _distinct_passages(hits.withColumns({"word_start": word_start, "passage": passage, "distance": distance}))
+
+
+def _distinct_passages(hits: DataFrame) -> DataFrame:
+    """A text that repeats itself has the same candidate over and over. Its first place stands for all."""
+    least = (F.min(name).alias(name) for name in ("word_start", "distance"))
+    return hits.groupBy("doc_id", "wording", "passage").agg(*least)
 
 
 def _weighted_shingles(wordings: DataFrame, shingle_words: int) -> DataFrame:

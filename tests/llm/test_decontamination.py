@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from queuecast.llm.decontamination.leaks import drop_contaminated, find_leaks
 from queuecast.llm.decontamination.windows import WINDOW_SIZES, block_keys, window_fingerprints
+from queuecast.storage.scratch import materialize
 from tests.helpers import physical_plan, values
 from tests.llm.corpus import prose, table
 
@@ -71,6 +72,31 @@ def test_shared_instructions_weigh_little_and_a_large_index_is_searched_in_parts
     assert sorted(values(kept, "doc_id", "words")) == [(1, "extra"), (3, "extra")]
 
 
+def test_edited_copies_match_brute_force_with_one_part_of_the_index_at_a_time(spark, monkeypatch):
+    def shingles(words: list[str]) -> set[tuple[str, ...]]:
+        return set(zip(*(words[shift:] for shift in range(5))))
+
+    items, docs, expected = {number: prose(f"item {number}", 36).split() for number in range(90)}, [], {}
+    for number, words in items.items():
+        place = number % len(words)
+        edited = [*words[:place], *["changed"][: number % 3], *words[place + 1 :]]
+        docs.append((number, " ".join([prose(number, 3 + number % 5), *edited, prose("tail", 6)])))
+        expected[number, number] = len(shingles(words) & shingles(edited)) / len(shingles(words))
+
+    broadcasts = []
+
+    def store(rows, purpose):
+        broadcasts.append(rows._jdf.queryExecution().analyzed().toString().count("strategy=broadcast"))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("queuecast.llm.decontamination.leaks.materialize", store)
+    benchmark = table(spark, [(number, " ".join(words)) for number, words in items.items()], ITEMS)
+    leaks = values(find_leaks(table(spark, docs), benchmark, max_index_rows=20_000), "doc_id", "item_id", "similarity")
+    assert 0.95 * len(expected) <= len(leaks) <= len(expected)
+    assert all(similarity == expected[doc_id, item_id] for doc_id, item_id, similarity in leaks)
+    assert max(broadcasts) == 1 < sum(broadcasts)
+
+
 def test_empty_tables_give_no_leaks(spark):
     rows = [(1, prose(1, 6))]
     assert find_leaks(table(spark, rows), table(spark, [], ITEMS)).collect() == []
