@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from queuecast.models.ensemble import Model, stored_trees
 from queuecast.models.pooled.binning import binned_rows, period_edges
-from queuecast.models.pooled.growth import Block, Booster, Request
+from queuecast.models.pooled.growth import Block, Booster, Request, TreeRows
 from queuecast.models.scoring import row_lists
 from queuecast.models.settings import SEED, Settings
 from queuecast.models.trees import Splits
@@ -200,7 +200,8 @@ def _task_histograms(
         for candidate, residual in enumerate(_residuals(period, block, rows, progress)):
             if (period, candidate) in progress:
                 trees, _, request = progress[period, candidate]
-                histograms = block.histograms(request, residual, block.descend(trees.at(-1), range(request.level)))
+                node = block.descend(trees.at(-1), range(request.level))
+                histograms = TreeRows(block, request, residual).histograms(request, node)
                 totals[period, candidate] = totals.get((period, candidate), 0) + histograms
     for fit, (sums, counts) in totals.items():
         keys = [np.asarray(key, np.int32) for key in np.broadcast_arrays(*fit, *counts.nonzero())]

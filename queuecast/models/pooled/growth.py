@@ -13,8 +13,6 @@ import numpy as np
 from queuecast.models.settings import Settings
 from queuecast.models.trees import MIN_GAIN, NO_FEATURE, Splits, leaf_values, level_nodes, sample_columns
 
-CELLS_AT_ONCE = 1 << 16
-
 
 class Request(NamedTuple):
     """The histograms that a model needs next: of the `wanted` nodes on a `level`, for the features `columns`.
@@ -91,7 +89,13 @@ class Block:
 
     def __init__(self, codes: np.ndarray, bins: int):
         self.codes, self.bins = codes, bins
-        self.root_counts = np.array([np.bincount(feature, minlength=bins) for feature in codes])
+        self.counted: dict[int, np.ndarray] = {}
+
+    def bin_counts(self, column: int) -> np.ndarray:
+        """The rows in each bin of a feature, which are the same at the root of every tree."""
+        if column not in self.counted:
+            self.counted[column] = np.bincount(self.codes[column], minlength=self.bins)
+        return self.counted[column]
 
     def descend(self, tree: Splits, levels: range, node: np.ndarray | None = None) -> np.ndarray:
         """Each row's node below `levels` of one tree, going on from `node` or else from the root."""
@@ -104,35 +108,54 @@ class Block:
             node = node + node + goes_right
         return node
 
-    def histograms(self, request: Request, residual: np.ndarray, node: np.ndarray) -> np.ndarray:
-        level, wanted, columns, quantum = request
-        if not level:
-            weights = np.rint(residual / quantum) * quantum
-            sums = [np.bincount(self.codes[column], weights, self.bins) for column in columns]
-            return np.array([[sums], [self.root_counts[columns]]])
-
-        members = [np.flatnonzero(node == number) for number in wanted.tolist()]
-        rows, width = np.concatenate(members), len(wanted) * self.bins
-        slots = np.arange(0, width, self.bins).repeat([len(own) for own in members])
-        step = min(len(columns), CELLS_AT_ONCE // (len(rows) + 1) + 1)
-        slots = (slots + width * np.arange(step)[:, None]).ravel()
-        weights = np.tile(np.rint(residual[rows] / quantum) * quantum, step)
-        totals = np.empty((2, len(columns) * width))
-        for first in range(0, len(columns), step):
-            codes = self.codes[columns[first : first + step]].take(rows, axis=1)
-            cells, own = slots[: codes.size] + codes.ravel(), totals[:, first * width : (first + step) * width]
-            own[0] = np.bincount(cells, weights[: codes.size], own.shape[1])
-            own[1] = np.bincount(cells, None, own.shape[1])
-        return totals.reshape(2, len(columns), len(wanted), self.bins).swapaxes(1, 2)
-
     def grow(self, booster: Booster, residual: np.ndarray) -> None:
         """Finish a model whose training rows are all in this block."""
         depth = booster.settings.max_depth
         for number in range(booster.settings.n_estimators):
-            tree = booster.splits.at(number)
+            tree, rows = booster.splits.at(number), TreeRows(self, booster.request(), residual)
             node = self.descend(tree, range(0))
             for level in range(depth):
                 if booster.tree == number:
-                    booster.advance(self.histograms(booster.request(), residual, node))
+                    booster.advance(rows.histograms(booster.request(), node))
                 node = self.descend(tree, range(level, level + 1), node)
             residual = residual - booster.values(number).take(node)
+
+
+class TreeRows:
+    """A block as one tree sees it: the features open to that tree, and the residuals in whole quanta.
+
+    A large node is counted two features at a time, in a joint histogram whose margins are those of each.
+    """
+
+    def __init__(self, block: Block, request: Request, residual: np.ndarray):
+        self.block, self.bins, self.codes = block, block.bins, block.codes[request.columns]
+        self.weights = np.rint(residual / request.quantum) * request.quantum
+        # With an odd number of features, the middle one is in two pairs.
+        half = -(-len(self.codes) // 2)
+        self.pairs = self.codes[:half] * np.uint16(self.bins) + self.codes[-half:]
+
+    def histograms(self, request: Request, node: np.ndarray) -> np.ndarray:
+        """What `request` asks for, given each row's `node` on its level."""
+        if not request.level:
+            counts = [self.block.bin_counts(column) for column in request.columns.tolist()]
+            return np.array([self._totals(None, [self.weights]), [counts]])
+        members = (np.flatnonzero(node == number) for number in request.wanted.tolist())
+        return np.stack([self._totals(rows, [self.weights.take(rows), None]) for rows in members], axis=1, dtype=float)
+
+    def _totals(self, rows: np.ndarray | None, addends: list[np.ndarray | None]) -> np.ndarray:
+        """Each addend's sums by feature and bin over `rows`, by default all. An addend of None counts them."""
+        features, bins, is_large = len(self.codes), self.bins, len(addends[0]) >= self.bins**2
+        codes = self.pairs if is_large else self.codes
+        codes = codes if rows is None else codes.take(rows, axis=1)
+        if not is_large:
+            cells = (codes + bins * np.arange(features)[:, None]).ravel()
+            tiled = (each if each is None else np.tile(each, features) for each in addends)
+            return np.reshape([np.bincount(cells, each, features * bins) for each in tiled], (-1, features, bins))
+
+        totals = np.empty((len(addends), features, bins))
+        for first, pair in enumerate(codes):
+            cells = pair.astype(np.intp)
+            for own, addend in zip(totals, addends):
+                joint = np.bincount(cells, addend, bins**2).reshape(bins, bins)
+                own[first], own[first - len(codes)] = np.einsum("ab->a", joint), np.einsum("ab->b", joint)
+        return totals

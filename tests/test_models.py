@@ -12,6 +12,7 @@ from queuecast.models.mllib import gbt_pipeline
 from queuecast.models.per_series import cross_validate_each, fit_each
 from queuecast.models.pooled import fitting
 from queuecast.models.pooled.fitting import TrainingSet, fit_candidates, fit_penalised
+from queuecast.models.pooled.growth import Block, Request, TreeRows
 from queuecast.models.scoring import predict, predict_by_series, predict_each
 from queuecast.models.settings import FULL_GRID, SEED, Settings, candidate_table
 from queuecast.models.trees import edge_levels, encode, leaf_values, sample_columns
@@ -130,6 +131,23 @@ def test_cross_validation_equals_a_separate_fit_per_candidate_and_fold(spark):
         assert len(np.unique(forecasts, axis=0)) == len(candidates)
 
 
+@pytest.mark.parametrize("columns", [[3], [0, 4], [0, 1, 2, 4, 5]])
+@pytest.mark.parametrize("bins", [2, 16, 256])
+def test_histograms_of_large_small_and_empty_nodes_equal_plain_sums(columns, bins):
+    random = np.random.default_rng(bins)
+    node = random.permutation(np.repeat([0, 2], [70_000, 3]))
+    codes, residual = random.integers(bins, size=(6, len(node)), dtype=np.uint8), random.integers(-9, 9, len(node))
+    expected = np.zeros((2, 3, len(columns), bins))
+    for place, column in enumerate(columns):
+        np.add.at(expected[0], (node, place, codes[column]), residual)
+        np.add.at(expected[1], (node, place, codes[column]), 1)
+
+    root, below = (Request(level, np.arange(level + 1), np.array(columns), quantum=0.5) for level in (0, 2))
+    rows = TreeRows(Block(codes, bins), root, residual)
+    np.testing.assert_array_equal(rows.histograms(below, node), expected)
+    np.testing.assert_array_equal(rows.histograms(root, np.zeros_like(node)), expected.sum(axis=1, keepdims=True))
+
+
 def test_pooled_leaves_are_exact_over_all_rows(panel, split, fit):
     train = panel[panel["date"] <= split.train.last]
     rows, residual = train.to_dict("records"), (train["label"] - train["label"].mean()).to_numpy()
