@@ -28,6 +28,8 @@ ROWS_PER_CELL = 16
 # Bounds the table of cell sizes, which every task holds, at a million numbers.
 MAX_CENTROIDS = 1024
 MAX_SHARD_VALUES = 1 << 22
+# As many differences as stay in the processor's cache.
+VALUES_AT_ONCE = 1 << 15
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 DEALT = "shard long, role long, vec_id long, embedding array<double>, cells array<long>"
 
@@ -110,14 +112,14 @@ def search_index(index: MultiIndex | None, queries: DataFrame, count: int = 10)
     def rerank(_: int, residents: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         residents = residents.take(np.argsort(residents["cells"].flatten().to_numpy()))
         homes, ids = residents["cells"].flatten().to_numpy(), residents["vec_id"].to_numpy()
-        vectors = _matrix(residents, dimensions)
+        vectors, repeats = _matrix(residents, dimensions), len(ids) - len(np.unique(ids))
         for batch in visitors:
             found = []
             for query_id, query, cells in zip(batch["vec_id"].to_numpy(), _matrix(batch, dimensions), batch["cells"]):
                 firsts, ends = (homes.searchsorted(cells.values.to_numpy(), side) for side in ("left", "right"))
                 members = expand_ranges(firsts, ends - firsts)
                 members = members[ids[members] != query_id]
-                found.append(_closest(query_id, ids[members], np.linalg.norm(vectors[members] - query, axis=1), count))
+                found.append(_closest(query_id, ids[members], _distances(vectors, members, query), count, repeats))
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
     placed = entries.withColumn("salt", F.xxhash64("vec_id")).mapInArrow(place, DEALT)
@@ -160,7 +162,20 @@ def _cells_to_visit(cells: Iterator[int], sizes: np.ndarray, wanted: int) -> lis
     return chosen
 
 
-def _closest(query_id: int, ids: np.ndarray, distances: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+def _distances(vectors: np.ndarray, members: np.ndarray, query: np.ndarray) -> np.ndarray:
+    squares, step = np.empty(len(members)), VALUES_AT_ONCE // len(query) + 1
+    for first in range(0, len(members), step):
+        differences = vectors.take(members[first : first + step], axis=0)
+        differences -= query
+        np.square(differences, out=differences).sum(axis=1, out=squares[first : first + step])
+    return np.sqrt(squares)
+
+
+def _closest(query_id: int, ids: np.ndarray, distances: np.ndarray, count: int, repeats: int) -> tuple[np.ndarray, ...]:
+    """The `count` nearest different ids, if at most `repeats` rows repeat an id. Only the contenders are sorted."""
+    if len(ids) > count + repeats:
+        contends = distances <= np.partition(distances, count + repeats)[count + repeats]
+        ids, distances = ids[contends], distances[contends]
     order = np.lexsort((ids, distances))
     best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
     return np.full(len(best), query_id), ids[best], distances[best]

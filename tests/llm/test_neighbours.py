@@ -7,7 +7,7 @@ import pytest
 from queuecast.llm.neighbours.cells import Codebooks
 from queuecast.llm.neighbours.search import build_index, measure_recall, search_index
 from queuecast.llm.queries import nearest_neighbours
-from tests.helpers import values
+from tests.helpers import session_settings, values
 from tests.llm.corpus import table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -53,6 +53,14 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert sorted(values(found)) == [(0, 1, 1, 0.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0)]
 
 
+def test_an_id_with_many_close_rows_does_not_crowd_out_the_others(spark):
+    crowd = [(1, [1.0, step / 100]) for step in range(1, 40)]
+    rows = table(spark, [(0, [1.0, 0.0]), *crowd, *((each, [1.0, float(each)]) for each in range(2, 30))], VECTORS)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = search_index(build_index(rows)._replace(share=1.0), rows.where("vec_id = 0"), count=3)
+    assert sorted(values(found)) == [(0, 1, 1, 0.01), (0, 2, 2, 2.0), (0, 3, 3, 3.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_other_vectors_nothing_is_found(spark, rows):
     vectors = table(spark, rows, VECTORS)
