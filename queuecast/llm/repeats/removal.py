@@ -27,17 +27,21 @@ POSITION = ["doc_id", "variant", "start"]
 RANGES = "doc_id long, variant int, start int, suffixes int"
 PIECE_BYTES = 1 << 22
 SUFFIXES_AT_ONCE = 1 << 13
+MAX_CHARACTER_BYTES = 4
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True, max_bucket: int = 2048) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 200, keep_first: bool = True, max_bucket: int = 2048, whole_characters: bool = False
+) -> DataFrame:
     """Cut out each byte that lies in a string of `length` bytes which also starts earlier in the corpus.
 
     Earlier means at a smaller `doc_id`, null first, or further forward in the same text. Without `keep_first`,
     first occurrences go as well. Texts are UTF-8 bytes; matches may overlap but never cross documents.
 
     Each row of `docs` gives one of `doc_id`, `n_bytes`, `spans` (the maximal removed runs, `start` to before
-    `end`) and `kept`, the remaining bytes, which may hold parts of characters. A null text is empty and other
-    columns are ignored. Rows that repeat both id and text are copies of which none is earlier.
+    `end`) and `kept`, the remaining bytes. These may hold parts of characters, unless `whole_characters` widens
+    the runs, so that `kept` can be cast back to a string. A null text is empty and other columns are ignored.
+    Rows that repeat both id and text are copies of which none is earlier.
 
     A bucket of over `max_bucket` fragments is dissolved into one for each distinct string, so nothing is lost.
     """
@@ -57,7 +61,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
 
     evidence = suspects.select(*cleared.columns, F.lit(1).alias("sign")).union(cleared.withColumn("sign", F.lit(-1)))
     result = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return _with_ranges(texts, evidence, "left").mapInArrow(partial(_cut_texts, length), result)
+    return _with_ranges(texts, evidence, "left").mapInArrow(partial(_cut_texts, length, whole_characters), result)
 
 
 def _suspects(texts: DataFrame, length: int, max_bucket: int) -> DataFrame:
@@ -124,7 +128,7 @@ def _clear_crowded(fragments: DataFrame, length: int, keep_first: bool) -> DataF
     return strings.where((F.col("copies") == 1) | keep_first).select("first.*", F.lit(1).alias("suffixes"))
 
 
-def _cut_texts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_texts(length: int, whole_characters: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the strings at all suspect suffixes that were not cleared."""
     for rows in (batch[piece] for batch in batches for piece in text_pieces(batch["content"], PIECE_BYTES)):
         content, lengths = flat_bytes(rows["content"])
@@ -132,10 +136,13 @@ def _cut_texts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         start, suffixes, sign = (field.to_numpy() for field in rows["ranges"].flatten().flatten())
         start = start + origins[:-1].repeat(rows["ranges"].value_lengths().fill_null(0).to_numpy())
         first, after = _covered(start, start + suffixes, sign)
+        after += length - 1
+        if whole_characters:
+            first, after = _widened(first, after, content, origins)
 
         # Each text is moved up by its number, so that runs in neighbouring texts cannot touch.
         owners = origins.searchsorted(first, "right") - 1
-        first, after = _covered(first + owners, after + owners + length - 1, np.ones_like(owners))
+        first, after = _covered(first + owners, after + owners, np.ones_like(owners))
         owners = (origins + np.arange(len(origins))).searchsorted(first, "right") - 1
         first, after = first - owners, after - owners
 
@@ -149,6 +156,15 @@ def _cut_texts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch(dict(doc_id=rows["doc_id"], n_bytes=lengths, spans=spans, kept=kept))
 
 
+def _widened(starts: np.ndarray, ends: np.ndarray, content: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same stretches, grown within their texts until they split no UTF-8 character."""
+    continues = np.append(content >> 6 == 0b10, False)
+    continues[origins] = False
+    for _ in range(MAX_CHARACTER_BYTES - 1):
+        starts, ends = starts - continues[starts], ends + continues[ends]
+    return starts, ends
+
+
 def _covered(starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal stretches over which the weights of the given ones add up to more than zero."""
     points, events = np.unique(np.append(starts, ends), return_inverse=True)

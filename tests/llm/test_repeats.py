@@ -90,5 +90,14 @@ def test_the_report_on_the_sample_equals_brute_force_and_shuffles_the_texts_once
     assert any("variant" in part and "content" in part for part in reused)
 
 
+def test_runs_can_be_widened_to_whole_characters(spark):
+    # The first characters end in the same byte, and the last ones begin with the same three.
+    shared = prose("shared", 10)
+    docs = table(spark, [(1, f"aé{shared}😀b"), (2, f"c©{shared}😁d"), (3, f"©{shared}😂"), (4, "ü"), (5, None)])
+    assert dict(values(remove_repeats(docs, 30), "doc_id", "kept"))[2] == b"c\xc2\x81d"
+    texts = remove_repeats(docs, 30, whole_characters=True).selectExpr("doc_id", "string(kept)")
+    assert dict(values(texts)) == {1: f"aé{shared}😀b", 2: "cd", 3: "", 4: "ü", 5: ""}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(table(spark, [])).collect() == []
