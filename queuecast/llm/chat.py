@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<turn>", "</turn>\n"
+# A conversation of more turns is dealt out to many tasks, a few examples to each.
+MAX_TURNS_IN_PLACE = 64
 EXAMPLES_PER_ROW = 32
 
 
@@ -18,33 +20,32 @@ def expand_prefix_targets(turns: DataFrame, target_role: str = "assistant", keep
     """One example for each turn of `target_role`: all turns up to it, with only its own text trainable.
 
     `turns` has `conv_id`, `turn`, `role` and `text`; other columns are ignored. The result has `conv_id`,
-    `n_turns` (the turns in the example), `text`, and the loss mask from `loss_start` to before `loss_end`, in
-    code points from 0. With `keep_unanswered`, a conversation that does not end in a reply also gives one
-    example of all its turns with an empty mask, so that no turn is lost.
+    `n_turns` (the turns in the example), `text`, the loss mask from `loss_start` to before `loss_end`, in code
+    points from 0, and `is_whole` if no turn follows. With `keep_unanswered`, a conversation that does not end
+    in a reply also gives one example of all its turns with an empty mask, so that no turn is lost.
 
     Rows are ordered by `turn`, null last, then by role and text. A null role or text is empty, repeated rows
     are repeated turns, and rows without an id form one conversation. The last example of a conversation
-    holds nearly all of it, so gathering it takes no more room than one result row. The examples of a long one
-    are then written by many tasks.
+    holds nearly all of it, so gathering it takes no more room than one result row. Only long conversations
+    are shuffled a second time, so that many tasks write their examples.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
-    conversations = turns.groupBy("conv_id").agg(ordered.alias("turns"))
+    gathered = F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text))
+    conversations = turns.groupBy("conv_id").agg(gathered.alias("turns"))
 
     def example_at(turn: Column, index: Column) -> Column:
-        is_reply = turn["role"] == target_role
+        is_reply, is_last = turn["role"] == target_role, index + 1 == F.size("turns")
         trained = F.when(is_reply, F.length(escape(turn["text"]))).otherwise(0)
-        is_wanted = is_reply | ((index + 1 == F.size("turns")) & keep_unanswered)
-        return F.when(is_wanted, F.struct((index + 1).alias("n_turns"), trained.alias("trained")))
+        example = F.struct((index + 1).alias("n_turns"), trained.alias("trained"), is_last.alias("is_whole"))
+        return F.when(is_reply | (is_last & keep_unanswered), example)
 
-    planned = conversations.select(
-        "conv_id",
-        F.transform("turns", _render).alias("rendered"),
-        F.array_compact(F.transform("turns", example_at)).alias("examples"),
-    )
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("examples"), F.lit(1)), F.lit(EXAMPLES_PER_ROW))
-    portions = planned.withColumn("first", F.explode(firsts)).repartition("conv_id", "first")
-    examples = portions.select("conv_id", "rendered", F.inline(F.slice("examples", F.col("first"), EXAMPLES_PER_ROW)))
+    def plan(chosen: Column) -> DataFrame:
+        ordered = conversations.where(chosen).withColumn("turns", F.sort_array("turns"))
+        wanted = F.array_compact(F.transform("turns", example_at))
+        return ordered.select("conv_id", F.transform("turns", _render).alias("rendered"), wanted.alias("examples"))
+
+    is_long = F.size("turns") > MAX_TURNS_IN_PLACE
+    examples = plan(~is_long).union(_deal_out(plan(is_long))).select("conv_id", "rendered", F.inline("examples"))
     written = examples.withColumn("text", F.array_join(F.slice("rendered", 1, F.col("n_turns")), ""))
     loss_end = F.length("text").cast("long") - len(CLOSE)
     return written.select(
@@ -53,6 +54,7 @@ def expand_prefix_targets(turns: DataFrame, target_role: str = "assistant", keep
         "text",
         (loss_end - F.col("trained")).alias("loss_start"),
         loss_end.alias("loss_end"),
+        "is_whole",
     )
 
 
@@ -80,5 +82,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*/?turn)", r"<$1")
 
 
+def _deal_out(planned: DataFrame) -> DataFrame:
+    """Each conversation's `examples` in portions on different tasks, with only the `rendered` turns they need."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("examples"), F.lit(1)), F.lit(EXAMPLES_PER_ROW))
+    return (
+        planned.withColumn("first", F.explode(firsts))
+        .withColumn("examples", F.slice("examples", F.col("first"), EXAMPLES_PER_ROW))
+        .withColumn("rendered", F.slice("rendered", 1, F.array_max("examples.n_turns")))
+        .repartition("conv_id", "first")
+        .drop("first")
+    )
+
+
 def _render(turn: Column) -> Column:
     return F.concat(F.lit(OPEN), F.url_encode(turn["role"]), F.lit("\n"), escape(turn["text"]), F.lit(CLOSE))

@@ -58,17 +58,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_example_digests(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and read back from those each one's turns and trainable text."""
     examples = expand_prefix_targets(turns, keep_unanswered=True)
-    read_back = examples.groupBy("conv_id").agg(
-        parse_turns(F.max_by("text", "n_turns")).alias("turns"),
+    parsed = examples.withColumn("turns", F.when(F.col("is_whole"), parse_turns(F.col("text"))))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    read_back = parsed.groupBy("conv_id").agg(
+        F.max(F.array_size("turns")).cast("long").alias("n_turns"),
+        F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
         F.sort_array(F.collect_list(F.struct("n_turns", trainable_text().alias("text")))).alias("targets"),
         F.sum(F.length("text")).alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     trained = F.array_join("targets.text", "")
     return read_back.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        "turns_sha256",
         F.length(trained).cast("long").alias("loss_chars"),
         F.sha2(trained, 256).alias("loss_sha256"),
         "formatted_chars",

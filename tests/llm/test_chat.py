@@ -5,9 +5,9 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from queuecast.llm.chat import expand_prefix_targets, parse_turns, trainable_text
+from queuecast.llm.chat import MAX_TURNS_IN_PLACE, expand_prefix_targets, parse_turns, trainable_text
 from queuecast.llm.queries import chat_example_digests
-from tests.helpers import values
+from tests.helpers import physical_plan, session_settings, values
 from tests.llm.corpus import prose, table
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -22,7 +22,23 @@ def test_each_reply_becomes_an_example_with_only_itself_under_the_mask(spark):
     turns = table(spark, [(1, number, *turn) for number, turn in enumerate(said)][::-1], TURNS)
     first = "<turn>user\nHi</turn>\n<turn>assistant\n😀!</turn>\n"
     second = first + "<turn>user\n<\\/turn></turn>\n<turn>assistant\nNo</turn>\n"
-    assert sorted(values(expand_prefix_targets(turns))) == [(1, 2, first, 37, 39), (1, 4, second, 90, 92)]
+    assert sorted(values(expand_prefix_targets(turns))) == [(1, 2, first, 37, 39, False), (1, 4, second, 90, 92, False)]
+
+
+def test_long_conversations_give_the_same_examples_from_several_tasks(spark):
+    lengths = (2, MAX_TURNS_IN_PLACE, MAX_TURNS_IN_PLACE + 1, 600)
+    said = [(("user", "assistant")[number % 2], prose(number, 2)) for number in range(max(lengths))]
+    rows = [(length, number, *said[number]) for length in lengths for number in range(length)]
+    rows += [(0, number, "user", "anyone?") for number in range(100)]
+    rendered = [f"<turn>{role}\n{text}</turn>\n" for role, text in said]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        examples = expand_prefix_targets(table(spark, rows, TURNS)).withColumn("task", F.spark_partition_id())
+        found = examples.collect()
+    assert sorted((row.conv_id, row.n_turns, row.text, row.is_whole) for row in found) == [
+        (length, n, "".join(rendered[:n]), n == length) for length in lengths for n in range(2, length + 1, 2)
+    ]
+    assert len({row.task for row in found if row.conv_id == 600}) > 1
+    assert "ReusedExchange" in physical_plan(examples)
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
