@@ -63,6 +63,7 @@ class Branch:
     in_article: bool = False
     in_main: bool = False
     opens_article: bool = False
+    has_title: bool = False
     children: dict[str, int] = field(default_factory=dict)
     characters: int = 0
     link_characters: int = 0
@@ -164,6 +165,7 @@ class _Builder:
             branch = self.hidden
         elif element.mark or is_layout or element.is_named:
             branch = self._add_branch(branch, tag, element)
+        branch.has_title |= tag == "h1"
         self.stack.append((tag, branch))
         self.open_tags[tag] += 1
 

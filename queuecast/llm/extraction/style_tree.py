@@ -1,9 +1,11 @@
 """Site style trees (Yi, Liu and Li, 2003): the merged layout trees of each host's pages, rated by entropy.
 
 A node whose children are arranged alike on every page has little presentation importance, and one whose text
-blocks recur from page to page little content importance. Trees are merged by counting (node, arrangement) and
-(node, block) pairs, so a host with a third of all pages is spread like any other. No HTML is shuffled unless
-the unimportant nodes of all hosts are too many to broadcast.
+blocks recur from page to page little content importance. Adverts and teasers have new text on every page, but
+fill a slot of fixed extent: the number of their blocks has far less entropy than that of the article's body.
+
+Trees are merged by counting each node's arrangements, blocks and extents, so a host with a third of all pages
+is spread like any other. No HTML is shuffled unless the unimportant nodes of all hosts are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -28,14 +30,27 @@ ATTENUATION = 0.9
 INDISPENSABLE_SHARE = 0.1
 # Inside what a page declares as its article, a node must recur on this many pages to be dropped.
 MIN_PAGES_IN_ARTICLE = 4
+# A site's body holds this share of its informative text, in extents as varied as three equally common ones.
+BODY_SHARE, MIN_BODY_ENTROPY = 0.5, 1.0
+# The body and the slots beside it are on this share of their site's pages.
+TEMPLATE_SHARE = 0.8
 
+ARRANGEMENT, BLOCK, EXTENT = range(3)
 OBSERVATION = pa.struct(
-    dict(node=pa.int64(), parent=pa.int64(), label=pa.string(), value=pa.int64(), characters=pa.int64())
+    dict(
+        kind=pa.int8(),
+        node=pa.int64(),
+        parent=pa.int64(),
+        label=pa.string(),
+        value=pa.int64(),
+        characters=pa.int64(),
+        declared=pa.bool_(),
+    )
 )
 OUTLINE = pa.struct(dict(article=pa.int64(), observations=pa.list_(OBSERVATION)))
 NODES = (
     "site string, node long, parent long, label string, pages long, "
-    "presentation double, content double, composite double, importance double"
+    "presentation double, content double, extent double, composite double, importance double"
 )
 
 
@@ -43,9 +58,12 @@ def build_style_trees(pages: DataFrame, threshold: float = 0.3, min_share: float
     """A stored table of each site's nodes, with their `presentation`, `content` and `composite` importance.
 
     `importance`, which decides on a node's own text, is its content importance, or less if a dispensable
-    branch around it rates lower. Copies of an article count as one page. Nodes on one page only, or on under
-    `min_share` of their site's, are no part of a template: they rate 1 and are not listed, which bounds each
-    site's tree. If no text of a site reaches `threshold`, its pages are near copies and all nodes rate 1.
+    branch around it rates lower. A dispensable node beside the site's body rates at most the entropy of its
+    `extent` over the body's, unless it holds a title or lies in a declared article.
+
+    Copies of an article count as one page. Nodes on one page only, or on under `min_share` of their site's,
+    are no part of a template: they rate 1 and are not listed, which bounds each site's tree. If no text of a
+    site reaches `threshold`, its pages are near copies and all nodes rate 1.
     """
 
     @F.arrow_udf(from_arrow_type(OUTLINE))
@@ -67,7 +85,7 @@ def extract_main_text(
     """Add `text`: the blocks of the whole `html` that are left after pruning, one to a line.
 
     Nodes whose importance in `trees`, by default those of these pages, is below `threshold` are pruned.
-    Entropy cannot expose furniture that changes from page to page, such as adverts and comments, nor any on a
+    Entropy cannot expose furniture that changes in both text and extent, such as comments, nor any on a
     host with one page. With `trust_markup`, branches that the page itself marks as furniture also rate zero.
 
     Null or empty HTML gives an empty text, and a page whose `url` names no host belongs to no site. Repeated
@@ -91,7 +109,7 @@ def _site() -> Column:
 
 
 def _outline(page: Page) -> tuple[int, list[tuple]]:
-    """A hash of the article, each branch's arrangement, and, without a label, each distinct block of a branch.
+    """A hash of the article, and each branch's distinct blocks, extent and arrangement.
 
     Blocks that differ only in their digits are the same. Furniture by markup counts as having no characters.
     """
@@ -101,11 +119,14 @@ def _outline(page: Page) -> tuple[int, list[tuple]]:
     for (branch, value), text in blocks.items():
         characters = len(text) * (branch in article)
         below[branch] += characters
-        observations.append((branch.key, None, None, value, characters))
+        observations.append((BLOCK, branch.key, None, None, value, characters, False))
+    for branch, extent in Counter(branch for branch, _ in page.blocks).items():
+        declared = branch.in_article or branch.in_main or branch.has_title
+        observations.append((EXTENT, branch.key, None, None, extent, 0, declared))
     for branch in reversed(page.branches):
         below[branch.parent] += below[branch]
-        arrangement = _hash(" ".join(branch.children).encode())
-        observations.append((branch.key, branch.parent and branch.parent.key, branch.label, arrangement, below[branch]))
+        parent, arrangement = branch.parent and branch.parent.key, _hash(" ".join(branch.children).encode())
+        observations.append((ARRANGEMENT, branch.key, parent, branch.label, arrangement, below[branch], False))
     return _hash("\n".join(text for branch, text in page.blocks if branch in article).encode()), observations
 
 
@@ -114,23 +135,32 @@ def _hash(content: bytes) -> int:
 
 
 def _merge(observed: DataFrame) -> DataFrame:
-    """One row per site and node, with the entropies of its arrangements and blocks to the base of its pages."""
-    counted = observed.groupBy("site", "node", "parent", "label", "value").agg(
-        F.count("*").alias("uses"), F.sum("characters").alias("characters")
+    """One row per site and node, with its entropies: of extents in nats, the others to the base of its pages."""
+
+    def of(kind: int, value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
+
+    def entropy(kind: int) -> Column:
+        total = F.sum(of(kind, uses))
+        return F.coalesce(F.ln(total) - F.sum(of(kind, uses * F.ln(uses))) / total, F.lit(0))
+
+    counted = observed.groupBy("site", "node", "kind", "parent", "label", "value").agg(
+        F.count("*").alias("uses"), F.sum("characters").alias("characters"), F.bool_or("declared").alias("declared")
     )
-    uses, is_block = F.col("uses"), F.col("label").isNull()
-    pages = F.sum(F.when(~is_block, uses))
-    sameness = F.sum(F.when(~is_block, uses * F.ln(uses))) / pages
-    recurrence = F.coalesce(F.avg(F.when(is_block, F.ln(uses))), F.lit(0))
+    uses, characters = F.col("uses"), F.col("characters")
+    pages = F.sum(of(ARRANGEMENT, uses))
+    recurrence = F.coalesce(F.avg(of(BLOCK, F.ln(uses))), F.lit(0))
     return counted.groupBy("site", "node").agg(
         F.max("parent").alias("parent"),
         F.max("label").alias("label"),
         pages.alias("pages"),
         F.count("label").alias("arrangements"),
-        (1 - F.try_divide(sameness, F.ln(pages))).alias("presentation"),
+        F.try_divide(entropy(ARRANGEMENT), F.ln(pages)).alias("presentation"),
         (1 - F.try_divide(recurrence, F.ln(pages))).alias("content"),
-        F.sum(F.when(is_block, F.col("characters")).otherwise(0)).alias("own_characters"),
-        F.sum(F.when(~is_block, F.col("characters"))).alias("characters"),
+        entropy(EXTENT).alias("extent"),
+        F.bool_or("declared").alias("declared"),
+        F.sum(of(BLOCK, characters).otherwise(0)).alias("own_characters"),
+        F.sum(of(ARRANGEMENT, characters)).alias("characters"),
     )
 
 
@@ -155,15 +185,36 @@ def _rate_tree(tree: pa.Table, threshold: float) -> pa.Table:
         node["composite"] = (1 - share) * node["presentation"] + share * inherited
         varies |= unlisted > 0 or node["own_characters"] > 0 and node["content"] >= threshold
 
-    ceilings = {None: 1.0}
+    ceilings, slots = {None: 1.0}, _rate_slots(nodes)
     for node in nodes:
         is_dispensable = node["informative"] < INDISPENSABLE_SHARE * nodes[0]["informative"]
         ceilings[node["node"]] = min(ceilings[node["parent"]], node["composite"] if is_dispensable else 1.0)
-        node["importance"] = min(node["content"], ceilings[node["node"]]) if varies else 1.0
-    described = tree.select(["site", "node", "parent", "label", "pages", "presentation", "content"]).schema
+        as_slot = slots.get(node["node"], 1.0) if is_dispensable else 1.0
+        node["importance"] = min(node["content"], ceilings[node["node"]], as_slot) if varies else 1.0
+    described = tree.select(["site", "node", "parent", "label", "pages", "presentation", "content", "extent"]).schema
     return pa.Table.from_pylist(nodes, pa.schema([*described, ("composite", "double"), ("importance", "double")]))
 
 
+def _rate_slots(nodes: list[dict]) -> dict[int, float]:
+    """How much each node beside the body varies in extent, if the site has a body. `nodes` has parents first."""
+
+    def own_text(node: dict) -> float:
+        return node["own_characters"] * node["content"]
+
+    root = nodes[0]
+    template = [node for node in nodes if node["pages"] >= TEMPLATE_SHARE * root["pages"]]
+    body = max(template, key=own_text)
+    if own_text(body) <= BODY_SHARE * root["informative"] or body["extent"] < MIN_BODY_ENTROPY:
+        return {}
+    in_body, ratings = {body["node"]}, {}
+    for node in template:
+        if node["parent"] in in_body:
+            in_body.add(node["node"])
+        elif not node["declared"]:
+            ratings[node["node"]] = node["extent"] / body["extent"]
+    return ratings
+
+
 def _main_text(trust_markup: bool, html: pa.Scalar, site_noise: pa.Scalar) -> str:
     page, noise = parse_page(html.as_py() or ""), dict(site_noise.as_py() or ())
 

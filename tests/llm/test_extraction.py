@@ -85,6 +85,24 @@ def test_a_fixed_box_inside_an_article_goes_but_recurring_paragraphs_stay(spark)
     }
 
 
+def test_unmarked_slots_with_ever_new_text_go_but_titles_and_insets_stay(spark):
+    rows, expected = [], set()
+    for n in range(8):
+        title, inset, advert, teaser = (prose(f"{part} {n}", 4) for part in ("title", "inset", "advert", "teaser"))
+        paragraphs = [prose(f"{n} {place}", 40) for place in range(2 + n % 4)]
+        body = f"<div class=c><p>{'<p>'.join(paragraphs)}<div class=d>{inset}</div></div>"
+        page = f"<div class=a>{advert}</div><div class=b><h1>{title}</h1></div>{body}<div>{teaser}</div>"
+        rows.append((n, f"//site.example/{n}", page))
+        expected.add("\n".join([title, *paragraphs, inset]))
+    assert set(values(extract_main_text(table(spark, rows, PAGES)), "text")) == expected
+
+
+def test_an_article_with_a_division_for_each_paragraph_has_no_slots(spark):
+    articles = [[prose(f"{n} {place}", 200 if place == 1 else 5) for place in range(3 + n)] for n in range(6)]
+    rows = [(n, "//site.example/", "".join(f"<div>{each}</div>" for each in texts)) for n, texts in enumerate(articles)]
+    assert set(values(extract_main_text(table(spark, rows, PAGES)), "text")) == set(map("\n".join, articles))
+
+
 def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     found = page_texts(spark, sample_dir).toPandas()
     for page in found.merge(pd.read_parquet(f"{sample_dir}/pages.parquet"), how="right").itertuples():
