@@ -2,9 +2,12 @@
 
 import html
 import re
+from collections import Counter
+from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from queuecast.llm.extraction.dom import parse_page
 from queuecast.llm.extraction.style_tree import build_style_trees, extract_main_text
@@ -28,6 +31,11 @@ def article(number: int) -> str:
     return f"{prose(f'title {number}', 4)}\n{prose(number, 60)}\nSame last words."
 
 
+def declared_article(markup: str) -> list[str]:
+    blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
+    return list(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
@@ -106,10 +114,19 @@ def test_an_article_with_a_division_for_each_paragraph_has_no_slots(spark):
 def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     found = page_texts(spark, sample_dir).toPandas()
     for page in found.merge(pd.read_parquet(f"{sample_dir}/pages.parquet"), how="right").itertuples():
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
-        assert page.text == "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+        assert page.text == "\n".join(declared_article(page.html))
         assert page.n_chars == len(page.text)
 
 
+def test_entropy_alone_cleans_most_sample_pages_and_loses_no_article_block(spark, sample_dir):
+    pages = spark.read.parquet(str(Path(sample_dir).with_name("sf0.1") / "pages.parquet"))
+    anonymous = F.regexp_replace("html", "<(/?)(nav|footer|article|div)( [^>]*)?>", "<$1div>")
+    unmarked = pages.withColumns({"original": F.col("html"), "html": F.regexp_replace(anonymous, "<a [^>]*>", "<a>")})
+    found = values(extract_main_text(unmarked, trust_markup=False), "original", "text")
+    pairs = [(declared_article(original), text.split("\n")) for original, text in found]
+    assert all(Counter(wanted) <= Counter(kept) for wanted, kept in pairs)
+    assert sum(wanted == kept for wanted, kept in pairs) > 0.75 * len(pairs)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
