@@ -1 +1 @@
-"""Finding benchmark items in documents by SimHash windows, with DataFrame functions alone."""
+"""Finding benchmark items in documents by shingles and SimHash windows, with DataFrame functions alone."""

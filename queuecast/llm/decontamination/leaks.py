@@ -1,131 +1,190 @@
 """Finding and removing documents that hold benchmark items.
 
-Documents are fingerprinted in windows of the items' own sizes, rounded down so that windows need only start
-at every fourth word: an item is indexed at each of its offsets, so any copy of it covers a window that the
-index holds exactly. Hamming blocks then give every indexed fingerprint within the radius of a window, and the
-item-sized passage around each such window is compared with the item, shingle by shingle.
+The shingle at every word of every document is looked up among the items'. An item's heaviest shingles are its
+anchors, so many that the others cannot reach the similarity asked for. Every document that has an anchor is
+compared with the item as a whole, so no copy is missed, however it was shortened, edited or interrupted.
+SimHash windows and their Hamming blocks then tell how near each copy is. They decide nothing, because a few
+edited words can take a fingerprint out of any useful radius.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.llm.decontamination.windows import MIN_WINDOW, block_keys, window_fingerprints, window_size
-from queuecast.llm.shards import without_documents
+from queuecast.llm.shards import broadcast_if_small, without_documents
 from queuecast.operators.partitions import lookup
 from queuecast.storage.scratch import materialize, temporary
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-MAX_STRIDE = 4
+# Different texts under one id are searched apart.
+TEXT = ["doc_id", "text_hash"]
+# An item's windows are at least this many words shorter than it, so that it has several.
+WINDOW_SLACK = 3
+# Sums of the same weights in another order differ by less than this share.
+ROUNDING = 1e-9
+NEVER = 2**62
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    radius: int = 9,
+    radius: int | None = 9,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
     max_index_rows: int = 2_000_000,
 ) -> DataFrame:
     """One row for each `doc_id` and `item_id` found in it: `similarity`, `distance`, `word_start`, `word_end`.
 
-    Words are runs of letters and digits in any case, compared by their 64-bit hashes. A passage is a candidate
-    if one of its windows lies within `radius` bits of the item's, and `distance` is the least such number. Its
-    `similarity` is the weight of the item's distinct shingles that it holds over the weight of all of them. A
-    shingle weighs one over the number of different items that have it, so that shared instructions count for
-    little. Of several passages the most similar is reported, then the first. Positions count words from 0,
-    the end exclusive.
+    Words are runs of letters and digits in any case, compared by their 64-bit hashes. `similarity` is the weight
+    of the item's distinct shingles that the document holds over the weight of all of them, and every pair that
+    reaches a positive `min_similarity` is reported. A shingle weighs one over the number of different items that
+    have it, so that shared instructions count for little. The passage given is the shortest with all the shingles
+    held, then the first. Positions count words from 0, the end exclusive. `distance` is the least number of bits
+    between a window around that passage and one of the item's, or null if that is over `radius`. A `radius` of
+    None leaves it unmeasured and finds the same pairs.
 
     Null texts, rows without an id and items shorter than a shingle match nothing. Repeated rows are reported
     once and other columns are ignored. The index is broadcast in parts of about `max_index_rows` at most, one
-    after the other, and each takes one pass over the documents. No text is shuffled but the candidates.
+    after the other, and each takes one pass over the documents. A last pass fetches the passages found. No text
+    is shuffled unless the findings are too many to broadcast.
     """
     if shingle_words < MIN_WINDOW:
         raise ValueError(f"shingles need at least {MIN_WINDOW} words")
-    listed = _as_words(benchmark, "item_id").where(F.size("words") >= shingle_words)
+    listed = benchmark.where(F.col("item_id").isNotNull()).select("item_id", _words())
+    listed = listed.where(F.size("words") >= shingle_words)
     items = materialize(listed.withColumn("wording", F.xxhash64("words")).distinct(), "benchmark-items")
     wordings = items.select("wording", "words").distinct()
+    shingles = materialize(_weighted_shingles(wordings, shingle_words), "benchmark-shingles")
 
-    candidates = _candidates(_as_words(docs, "doc_id"), wordings, radius, max_index_rows)
-    weights = materialize(_weighted_shingles(wordings, shingle_words), "benchmark-shingles")
-    held = F.array_intersect("weighted.shingle", _shingles(F.col("passage"), shingle_words))
-    compared = candidates.join(weights, "wording").withColumn("held", held)
-    shared = F.filter("weighted", lambda each: F.array_contains("held", each["shingle"]))
-    finding = F.struct(
-        (_weight(shared) / _weight(F.col("weighted"))).alias("similarity"),
-        (-F.col("word_start")).alias("earliness"),
-        "distance",
-        "word_start",
-        (F.col("word_start") + F.size("passage")).alias("word_end"),
-    )
-    best = compared.groupBy("doc_id", "wording").agg(F.max(finding).alias("best"))
-    verified = best.where(F.col("best.similarity") >= min_similarity).join(items.drop("words"), "wording")
-    return verified.select("doc_id", "item_id", "best.*").drop("earliness")
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    probes = _shingles(texts.select(*TEXT, _words()), shingle_words)
+    index = _shingle_index(shingles, min_similarity)
+    hits = _in_parts(index, lambda part: probes.join(part, "shingle"), max_index_rows)
+    copies = materialize(_copies(hits, shingles, shingle_words, min_similarity), "copies")
+    if radius is None:
+        measured = copies.withColumn("distance", F.lit(None).cast("int"))
+    else:
+        measured = copies.join(_distances(copies, texts, wordings, radius, max_index_rows), [*TEXT, "wording"], "left")
+
+    finding = F.struct("similarity", (-F.col("word_start")).alias("earliness"), "distance", "word_start", "word_end")
+    best = measured.groupBy("doc_id", "wording").agg(F.max(finding).alias("best"))
+    return best.join(items.drop("words"), "wording").select("doc_id", "item_id", "best.*").drop("earliness")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` with these settings finds no item."""
-    return without_documents(docs, find_leaks(docs, benchmark, **settings))
+    return without_documents(docs, find_leaks(docs, benchmark, **settings | {"radius": None}))
 
 
-def _as_words(rows: DataFrame, id_column: str) -> DataFrame:
+def _words() -> Column:
     # Upper case, unlike lower case, also unites "ß" with "SS".
     words = F.regexp_extract_all(F.upper(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return rows.where(F.col(id_column).isNotNull()).select(id_column, hashes.alias("words"))
+    return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
 
 
-def _candidates(texts: DataFrame, wordings: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
-    """Each item-sized `passage` that has a window within `radius` of the item's window at the same place."""
-    shortest = wordings.agg(F.min(F.size("words"))).first()[0] or MIN_WINDOW
-    stride = min(MAX_STRIDE, shortest - MIN_WINDOW + 1)
-    sized = wordings.withColumn("own_size", window_size(F.size("words") - stride + 1))
-    sizes = sized.agg(F.collect_set("own_size")).first()[0] or [MIN_WINDOW]
+def _shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Each row once per `shingle` of its `words`, with its `start` and without the words."""
+    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))))
+    shingle = F.xxhash64(*(F.get("words", F.col("start") + offset) for offset in range(width)))
+    return starts.where(F.col("start") + width <= F.size("words")).withColumn("shingle", shingle).drop("words")
+
+
+def _weighted_shingles(wordings: DataFrame, shingle_words: int) -> DataFrame:
+    shingles = _shingles(wordings, shingle_words).select("wording", "shingle").distinct()
+    weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    return shingles.join(lookup(weights), "shingle")
 
-    entries = window_fingerprints(sized, sizes, 1).where("size = own_size")
-    entries = entries.select(
-        "wording",
-        F.size("words").alias("item_words"),
-        F.col("start").alias("item_start"),
-        F.col("fingerprint").alias("item_fingerprint"),
-        F.explode(block_keys(radius, with_neighbours=True)).alias("key"),
-    )
-    probes = window_fingerprints(texts, sizes, stride).withColumn("key", F.explode(block_keys(radius)))
+
+def _shingle_index(shingles: DataFrame, min_similarity: float) -> DataFrame:
+    """Every `shingle`, with each `wording` that it anchors. One null stands for all others that have it."""
+    item = Window.partitionBy("wording")
+    share_up_to_here = F.sum("weight").over(item.orderBy("weight", "shingle")) / F.sum("weight").over(item)
+    anchored = F.when(share_up_to_here >= min_similarity - ROUNDING, F.col("wording"))
+    return shingles.select("shingle", anchored.alias("wording")).distinct()
+
+
+def _in_parts(entries: DataFrame, look_up: Callable[[DataFrame], DataFrame], max_index_rows: int) -> DataFrame:
+    """All that `look_up` finds in the index of `entries`, given one broadcast part of it at a time."""
     with temporary(entries, "benchmark-index") as index:
         parts = max(1, -(-index.count() // max_index_rows))
-        part = F.pmod(F.xxhash64("wording", "item_start"), F.lit(parts))
+        part = F.pmod(F.xxhash64(*index.columns), F.lit(parts))
         # Each pass is stored before the next is planned. A single plan would hold all broadcasts at once.
-        found = [materialize(_look_up(probes, index.where(part == number), radius), "hits") for number in range(parts)]
-    return found[0] if parts == 1 else _distinct_passages(reduce(DataFrame.union, found))
+        found = [materialize(look_up(F.broadcast(index.where(part == number))), "hits") for number in range(parts)]
+    return reduce(DataFrame.union, found)
 
 
-def _look_up(probes: DataFrame, index_part: DataFrame, radius: int) -> DataFrame:
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    word_start = F.greatest(F.col("start") - F.col("item_start"), F.lit(0))
-    passage = F.slice("words", word_start + 1, F.col("item_words"))
-    hits = probes.join(F.broadcast(index_part), "key").where(distance <= radius)
-    return _distinct_passages(hits.withColumns({"word_start": word_start, "passage": passage, "distance": distance}))
+def _copies(hits: DataFrame, shingles: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """Each text and `wording` whose `similarity` suffices, with `word_start` and `word_end`."""
+    weights = shingles.groupBy("wording").agg(_sorted_list("shingle", "weight").alias("weighted"))
+    weights = weights.withColumn("total", _weight(F.col("weighted")))
+    candidates = hits.where(F.col("wording").isNotNull()).select(*TEXT, "wording").distinct()
+    wanted = candidates.join(lookup(weights), "wording").select(*TEXT, "wording", "total", F.inline("weighted"))
+    places = hits.groupBy(*TEXT, "shingle").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    by_pair = wanted.join(places, [*TEXT, "shingle"]).groupBy(*TEXT, "wording", "total")
+    compared = by_pair.agg(_sorted_list("shingle", "weight", "starts").alias("held"))
+    rated = compared.withColumn("similarity", _weight(F.col("held")) / F.col("total"))
+    verified = rated.where(F.col("similarity") >= min_similarity)
+    found = verified.withColumn("cover", _shortest_cover(F.col("held.starts")))
+    start, end = F.col("cover.start"), (F.col("cover.start") + F.col("cover.reach") + shingle_words).cast("int")
+    return found.select(*TEXT, "wording", "similarity", start.alias("word_start"), end.alias("word_end"))
 
 
-def _distinct_passages(hits: DataFrame) -> DataFrame:
-    """A text that repeats itself has the same candidate over and over. Its first place stands for all."""
-    least = (F.min(name).alias(name) for name in ("word_start", "distance"))
-    return hits.groupBy("doc_id", "wording", "passage").agg(*least)
+def _shortest_cover(places: Column) -> Column:
+    """The `start` and the `reach` beyond it of the first shortest range with a number of each sorted array."""
 
+    def with_successors(own: Column) -> Column:
+        return F.transform(own, lambda start, at: F.struct(start.alias("start"), F.get(own, at + 1).alias("next")))
 
-def _weighted_shingles(wordings: DataFrame, shingle_words: int) -> DataFrame:
-    shingles = wordings.select("wording", F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle"))
-    weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    weighted = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
-    return shingles.join(lookup(weights), "shingle").groupBy("wording").agg(weighted.alias("weighted"))
+    def cover(last: Column, start: Column) -> Column:
+        return F.struct((last - start).alias("reach"), start.alias("start"))
+
+    def advance(state: Column, place: Column) -> Column:
+        # A range that starts after this place must go on to the next one of the same array.
+        last = F.greatest(state["last"], F.coalesce(place["next"], F.lit(NEVER)))
+        return F.struct(last.alias("last"), F.least(state["best"], cover(state["last"], place["start"])).alias("best"))
+
+    all_seen = F.array_max(F.transform(places, lambda own: own[0])).cast("long")
+    initial = F.struct(all_seen.alias("last"), cover(F.lit(NEVER), F.lit(0)).alias("best"))
+    return F.aggregate(F.sort_array(F.flatten(F.transform(places, with_successors))), initial, advance)["best"]
+
+
+def _distances(copies: DataFrame, texts: DataFrame, wordings: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
+    """The least `distance`, if within `radius`, of the windows that overlap each copy from those of its item."""
+    sized = wordings.withColumn("own_size", window_size(F.greatest(F.size("words") - WINDOW_SLACK, F.lit(MIN_WINDOW))))
+    sized = materialize(sized.join(copies.select("wording").distinct(), "wording"), "copied-items")
+    sizes = sized.agg(F.collect_set("own_size")).first()[0] or [MIN_WINDOW]
+
+    def keyed(rows: DataFrame, with_neighbours: bool) -> DataFrame:
+        windows = window_fingerprints(rows, sizes, 1).where("size = own_size")
+        blocks = windows.withColumn("block", F.explode(block_keys(radius, with_neighbours)))
+        return blocks.withColumn("key", F.xxhash64("wording", "block"))
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        near = pairs.where(F.col("distance") <= radius)
+        return near.groupBy(*TEXT, "wording").agg(F.min("distance").alias("distance"))
+
+    spans = copies.drop("similarity").join(sized.drop("words"), "wording")
+    first = F.greatest(F.col("word_start") - F.col("own_size") + 1, F.lit(0))
+    passage = F.slice(_words(), first + 1, F.col("word_end") + F.col("own_size") - 1 - first)
+    holding = texts.join(broadcast_if_small(spans, len(spans.columns) * copies.count()), TEXT)
+    passages = materialize(holding.select(*TEXT, "wording", "own_size", passage.alias("words")), "passages")
+    probes = keyed(passages, with_neighbours=False)
+    entries = keyed(sized, with_neighbours=True).select("key", F.col("fingerprint").alias("item_fingerprint"))
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+
+    def look_up(index_part: DataFrame) -> DataFrame:
+        return nearest(probes.join(index_part, "key").withColumn("distance", distance))
+
+    return nearest(_in_parts(entries, look_up, max_index_rows))
 
 
-def _shingles(words: Column, width: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width))))
+def _sorted_list(*fields: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*fields)))
 
 
 def _weight(weighted: Column) -> Column:

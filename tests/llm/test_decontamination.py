@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -97,6 +98,52 @@ def test_edited_copies_match_brute_force_with_one_part_of_the_index_at_a_time(sp
     assert max(broadcasts) == 1 < sum(broadcasts)
 
 
+def assert_equal_to_brute_force(spark, docs: list[list[str]], items: list[list[str]], at_least: int, **settings):
+    def shingles(words: list[str]) -> list[tuple[str, ...]]:
+        return list(zip(*(words[shift:] for shift in range(5))))
+
+    wanted, similarities, spans = [set(shingles(item)) for item in items], {}, {}
+    uses = Counter(shingle for own in wanted for shingle in own)
+    for doc_id, text in enumerate(map(shingles, docs)):
+        for item_id, own in enumerate(wanted):
+            held = own.intersection(text)
+            if (similarity := sum(1 / uses[each] for each in held) / sum(1 / uses[each] for each in own)) >= 0.8:
+                starts = [at for at, each in enumerate(text) if each in held and held <= set(text[at:])]
+                covers = [(at, max(text.index(each, at) for each in held) + 5) for at in starts]
+                similarities[doc_id, item_id] = similarity
+                spans[doc_id, item_id] = min(covers, key=lambda cover: cover[1] - cover[0])
+
+    doc_rows, item_rows = (list(enumerate(map(" ".join, texts))) for texts in (docs, items))
+    leaks = find_leaks(table(spark, doc_rows), table(spark, item_rows, ITEMS), **settings).collect()
+    found, expected = len(leaks), len(spans)
+    assert found == expected >= at_least
+    assert {leak[:2]: leak.similarity for leak in leaks} == pytest.approx(similarities)
+    assert {leak[:2]: (leak.word_start, leak.word_end) for leak in leaks} == spans
+    return leaks
+
+
+def test_no_shortened_or_reworded_copy_is_missed(spark):
+    # The items and their damaged copies are made up for the test.
+    items, docs = [prose(f"item {words}", words).split() for words in range(15, 90)], []
+    for number, words in enumerate(items):
+        lead, kept, place = prose(number, number % 7).split(), round(0.87 * len(words)), number % (len(words) - 3)
+        reworded = [*words[:place], "three", "other", "words", *words[place + 3 :]]
+        docs += [lead + words[:kept], words[-kept:] + lead, words[:kept], lead + reworded + lead]
+    assert_equal_to_brute_force(spark, docs, items, at_least=250, radius=None, max_index_rows=2000)
+
+
+def test_a_question_is_found_without_its_shared_instructions_and_beyond_the_radius(spark):
+    items = [f"{prose('instructions', 40)} {prose(number, 20)}".split() for number in range(60)]
+    leaks = assert_equal_to_brute_force(spark, [items[0], items[1][-23:], items[2][:45]], items, at_least=2)
+    assert {leak.doc_id: leak.distance for leak in leaks} == {0: 0, 1: None}
+
+
+def test_different_texts_under_one_id_do_not_add_up(spark):
+    words = prose("item", 40).split()
+    halves = table(spark, [(1, " ".join(words[:24])), (1, " ".join(words[16:]))])
+    assert find_leaks(halves, table(spark, [(1, " ".join(words))], ITEMS)).collect() == []
+
+
 def test_empty_tables_give_no_leaks(spark):
     rows = [(1, prose(1, 6))]
     assert find_leaks(table(spark, rows), table(spark, [], ITEMS)).collect() == []
