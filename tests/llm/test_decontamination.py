@@ -138,6 +138,17 @@ def test_a_question_is_found_without_its_shared_instructions_and_beyond_the_radi
     assert {leak.doc_id: leak.distance for leak in leaks} == {0: 0, 1: None}
 
 
+def test_no_copy_with_inserted_words_is_missed(spark):
+    # The items and their interrupted copies are made up for the test.
+    items, docs = [prose(f"item {words}", words).split() for words in range(25, 75)], []
+    for number, words in enumerate(items):
+        lead, place = prose(number, number % 7).split(), 1 + 7 * number % (len(words) - 1)
+        for count in (1, 2, 4, 15, 300):
+            docs.append(lead + words[:place] + prose("inserted", count).split() + words[place:] + lead)
+        docs.append(words[:8] + docs[-3] + docs[-4] + words[-8:])
+    assert_equal_to_brute_force(spark, docs, items, at_least=len(docs))
+
+
 def test_different_texts_under_one_id_do_not_add_up(spark):
     words = prose("item", 40).split()
     halves = table(spark, [(1, " ".join(words[:24])), (1, " ".join(words[16:]))])
