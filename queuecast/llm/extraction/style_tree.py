@@ -61,9 +61,10 @@ def build_style_trees(pages: DataFrame, threshold: float = 0.3, min_share: float
     branch around it rates lower. A dispensable node beside the site's body rates at most the entropy of its
     `extent` over the body's, unless it holds a title or lies in a declared article.
 
-    Copies of an article count as one page. Nodes on one page only, or on under `min_share` of their site's,
-    are no part of a template: they rate 1 and are not listed, which bounds each site's tree. If no text of a
-    site reaches `threshold`, its pages are near copies and all nodes rate 1.
+    Copies of an article count as one page. Nodes on one page only are no part of a template: they rate 1 and
+    are not listed. Those on under `min_share` of their site's pages rate their content importance and have no
+    `composite`, which bounds the tree that a task holds. If no text of a site reaches `threshold`, its pages
+    are near copies and all nodes rate 1.
     """
 
     @F.arrow_udf(from_arrow_type(OUTLINE))
@@ -73,10 +74,13 @@ def build_style_trees(pages: DataFrame, threshold: float = 0.3, min_share: float
     outlined = pages.where(_site() != "").select(_site(), outlines("html").alias("outline")).select("site", "outline.*")
     observed = outlined.dropDuplicates(["site", "article"]).select("site", F.inline("observations"))
     with temporary(_merge(observed).where("pages > 1"), "style-nodes") as nodes:
-        roots = nodes.where("parent IS NULL").select("site", F.col("pages").alias("site_pages"))
-        templates = nodes.join(roots, "site").where(F.col("pages") >= min_share * F.col("site_pages"))
-        rated = templates.groupBy("site").applyInArrow(lambda tree: _rate_tree(tree, threshold), NODES)
-        return materialize(rated, "style-trees")
+        sites = materialize(_describe_sites(nodes, threshold), "sites")
+        placed = nodes.join(broadcast_if_small(sites, 3 * sites.count()), "site")
+        is_common = F.col("pages") >= min_share * F.col("site_pages")
+        rated = placed.where(is_common).groupBy("site").applyInArrow(_rate_tree, NODES)
+        by_content = {"composite": F.lit(None), "importance": F.when(F.col("varies"), F.col("content")).otherwise(1.0)}
+        rare = placed.where(~is_common).withColumns(by_content).select(*rated.columns)
+        return materialize(rated.union(rare), "style-trees")
 
 
 def extract_main_text(
@@ -93,21 +97,52 @@ def extract_main_text(
     """
     trees = build_style_trees(pages, threshold) if trees is None else trees
     noisy = trees.where(F.col("importance") < threshold)
-    by_site = noisy.groupBy("site").agg(F.map_from_entries(F.collect_list(F.struct("node", "pages"))).alias("noise"))
-    noise = broadcast_if_small(materialize(by_site, "site-noise"), 2 * noisy.count())
+    common, rare = noisy.where("composite IS NOT NULL"), noisy.where("composite IS NULL")
 
     @F.arrow_udf("string")
     def main_texts(htmls: pa.Array, noises: pa.Array) -> pa.Array:
         return pa.array(map(partial(_main_text, trust_markup), htmls, noises), pa.string(), size=len(htmls))
 
-    packed = pages.select(_site(), F.struct("*").alias("row")).join(noise, "site", "left")
-    return packed.select(F.col("row").withField("text", main_texts("row.html", "noise")).alias("row")).select("row.*")
+    packed = pages.select(_site(), _page(), F.struct("*").alias("row"))
+    packed, noise = packed.join(_noise_by(common, ["site"], "site_noise"), "site", "left"), F.col("site_noise")
+    if not rare.isEmpty():
+        # A site has any number of rare nodes, so a page is given only those that it has itself.
+        own = _noise_by(_on_pages(rare, pages), ["site", "page"], "page_noise")
+        packed = packed.join(own, ["site", "page"], "left")
+        noise = F.coalesce(F.map_concat(noise, "page_noise"), noise, "page_noise")
+    return packed.select(F.col("row").withField("text", main_texts("row.html", noise)).alias("row")).select("row.*")
 
 
 def _site() -> Column:
     return F.regexp_extract(F.lower("url"), HOST, 1).alias("site")
 
 
+def _page() -> Column:
+    return F.xxhash64("html").alias("page")
+
+
+def _noise_by(noisy: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """For each key, a map of its nodes to their numbers of pages, ready to be joined."""
+    maps = noisy.groupBy(*keys).agg(F.map_from_entries(F.collect_set(F.struct("node", "pages"))).alias(name))
+    stored = materialize(maps, "noise")
+    return broadcast_if_small(stored, 2 * (stored.agg(F.sum(F.size(name))).first()[0] or 0))
+
+
+def _on_pages(nodes: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each of `nodes` with every `page` that has it. Only the pages of their sites are parsed."""
+
+    @F.arrow_udf("array<long>")
+    def node_keys(htmls: pa.Array) -> pa.Array:
+        keys = ([branch.key for branch in parse_page(html.as_py() or "").branches] for html in htmls)
+        return pa.array(keys, pa.list_(pa.int64()), size=len(htmls))
+
+    sites = nodes.select("site").distinct()
+    concerned = pages.select(_site(), "html").join(broadcast_if_small(sites, sites.count()), "site")
+    present = concerned.select("site", _page(), node_keys("html").alias("nodes"))
+    present = present.select("site", "page", F.explode_outer("nodes").alias("node"))
+    return present.join(broadcast_if_small(nodes.select("site", "node", "pages"), 3 * nodes.count()), ["site", "node"])
+
+
 def _outline(page: Page) -> tuple[int, list[tuple]]:
     """A hash of the article, and each branch's distinct blocks, extent and arrangement.
 
@@ -164,7 +199,18 @@ def _merge(observed: DataFrame) -> DataFrame:
     )
 
 
-def _rate_tree(tree: pa.Table, threshold: float) -> pa.Table:
+def _describe_sites(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each site's `site_pages`, and whether it `varies`: has text in nodes of one page, or that reaches `threshold`."""
+
+    def of_root(name: str) -> Column:
+        return F.max(F.when(F.col("parent").isNull(), F.col(name)))
+
+    is_informative = (F.col("own_characters") > 0) & (F.col("content") >= threshold)
+    varies = (of_root("characters") > F.sum("own_characters")) | F.bool_or(is_informative)
+    return nodes.groupBy("site").agg(of_root("pages").alias("site_pages"), varies.alias("varies"))
+
+
+def _rate_tree(tree: pa.Table) -> pa.Table:
     """Carry importance up the tree, weighted by text, and the ratings of whole branches back down."""
     children: dict[int | None, list[dict]] = {}
     for node in tree.sort_by("node").to_pylist():
@@ -173,7 +219,6 @@ def _rate_tree(tree: pa.Table, threshold: float) -> pa.Table:
     for node in nodes:
         nodes += children.setdefault(node["node"], [])
 
-    varies = False
     for node in reversed(nodes):
         below = children[node["node"]]
         unlisted = node["characters"] - node["own_characters"] - sum(child["characters"] for child in below)
@@ -183,14 +228,13 @@ def _rate_tree(tree: pa.Table, threshold: float) -> pa.Table:
         inherited = inherited / node["characters"] if node["characters"] else node["content"]
         share = ATTENUATION ** node["arrangements"]
         node["composite"] = (1 - share) * node["presentation"] + share * inherited
-        varies |= unlisted > 0 or node["own_characters"] > 0 and node["content"] >= threshold
 
     ceilings, slots = {None: 1.0}, _rate_slots(nodes)
     for node in nodes:
         is_dispensable = node["informative"] < INDISPENSABLE_SHARE * nodes[0]["informative"]
         ceilings[node["node"]] = min(ceilings[node["parent"]], node["composite"] if is_dispensable else 1.0)
         as_slot = slots.get(node["node"], 1.0) if is_dispensable else 1.0
-        node["importance"] = min(node["content"], ceilings[node["node"]], as_slot) if varies else 1.0
+        node["importance"] = min(node["content"], ceilings[node["node"]], as_slot) if node["varies"] else 1.0
     described = tree.select(["site", "node", "parent", "label", "pages", "presentation", "content", "extent"]).schema
     return pa.Table.from_pylist(nodes, pa.schema([*described, ("composite", "double"), ("importance", "double")]))
 

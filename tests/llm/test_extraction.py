@@ -111,6 +111,23 @@ def test_an_article_with_a_division_for_each_paragraph_has_no_slots(spark):
     assert set(values(extract_main_text(table(spark, rows, PAGES)), "text")) == set(map("\n".join, articles))
 
 
+def test_a_small_section_of_a_large_host_loses_its_boilerplate_and_keeps_its_articles(spark):
+    section = f"<div class=s>{prose('section', 12)}</div><div class=t>{{}}</div>"
+    layouts = [f"<div class=a>Welcome</div>{section if n < 3 else '<div class=c>{}</div>'}" for n in range(2000)]
+    rows = [(n, f"//site.example/{n}", layout.format(prose(n, 20))) for n, layout in enumerate(layouts)]
+    elsewhere = (2000, "//other.example/", section.format("alone"))
+    found = values(extract_main_text(table(spark, [*rows, rows[0], elsewhere], PAGES, "page node")), "page_id", "text")
+    expected = [*((n, prose(n, 20)) for n in (0, *range(2000))), (2000, f"{prose('section', 12)}\nalone")]
+    assert len(found) == len(expected) and not Counter(found) - Counter(expected)
+
+
+def test_a_host_of_near_copies_keeps_its_rare_nodes(spark):
+    rows = [(n, "//site.example/", f"<div class={'abc'[n % 3]}>visit {n}</div>") for n in range(6)]
+    pages = table(spark, rows, PAGES)
+    found = extract_main_text(pages, build_style_trees(pages, min_share=0.5))
+    assert set(values(found, "text")) == {f"visit {n}" for n in range(6)}
+
+
 def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     found = page_texts(spark, sample_dir).toPandas()
     for page in found.merge(pd.read_parquet(f"{sample_dir}/pages.parquet"), how="right").itertuples():
