@@ -1,10 +1,12 @@
 """Finding and removing documents that hold benchmark items.
 
-The shingle at every word of every document is looked up among the items'. An item's heaviest shingles are its
-anchors, so many that the others cannot reach the similarity asked for. Every document that has an anchor is
-compared with the item as a whole, so no copy is missed, however it was shortened, edited or interrupted.
-SimHash windows and their Hamming blocks then tell how near each copy is. They decide nothing, because a few
-edited words can take a fingerprint out of any useful radius.
+Windows of words slide over every document, and their SimHash fingerprints are looked up by Hamming blocks among
+those of the items. Every document with a window near an item's is then compared with it, shingle by shingle.
+
+A few edited words can take a long window out of any useful radius, so items are indexed in windows of two sizes:
+nearly their own, and that of a shingle. Of the short ones, only an item's anchors make a candidate. Those are its
+heaviest shingles, so many that the others cannot reach the similarity asked for. So no copy is missed, however it
+was shortened, edited or interrupted.
 """
 
 from __future__ import annotations
@@ -15,7 +17,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.llm.decontamination.windows import MIN_WINDOW, block_keys, window_fingerprints, window_size
+from queuecast.llm.decontamination.windows import (
+    MIN_WINDOW,
+    block_keys,
+    window_fingerprints,
+    window_size,
+    with_fingerprint,
+)
 from queuecast.llm.shards import broadcast_if_small, without_documents
 from queuecast.operators.partitions import lookup
 from queuecast.storage.scratch import materialize, temporary
@@ -25,6 +33,10 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 TEXT = ["doc_id", "text_hash"]
 # An item's windows are at least this many words shorter than it, so that it has several.
 WINDOW_SLACK = 3
+# So a whole copy has one of them at a multiple of this many words, wherever it starts.
+STRIDE = WINDOW_SLACK + 1
+# Fingerprints this near agree in one of two blocks. A wider radius would match short windows by chance.
+SHINGLE_RADIUS = 1
 # Sums of the same weights in another order differ by less than this share.
 ROUNDING = 1e-9
 NEVER = 2**62
@@ -45,8 +57,8 @@ def find_leaks(
     reaches a positive `min_similarity` is reported. A shingle weighs one over the number of different items that
     have it, so that shared instructions count for little. The passage given is the shortest with all the shingles
     held, then the first. Positions count words from 0, the end exclusive. `distance` is the least number of bits
-    between a window around that passage and one of the item's, or null if that is over `radius`. A `radius` of
-    None leaves it unmeasured and finds the same pairs.
+    between a window around that passage and one of the item's, or null if that is over `radius`. With a `radius`
+    of None, only the short windows are searched and `distance` is left unmeasured.
 
     Null texts, rows without an id and items shorter than a shingle match nothing. Repeated rows are reported
     once and other columns are ignored. The index is broadcast in parts of about `max_index_rows` at most, one
@@ -62,10 +74,12 @@ def find_leaks(
     shingles = materialize(_weighted_shingles(wordings, shingle_words), "benchmark-shingles")
 
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    probes = _shingles(texts.select(*TEXT, _words()), shingle_words)
-    index = _shingle_index(shingles, min_similarity)
-    hits = _in_parts(index, lambda part: probes.join(part, "shingle"), max_index_rows)
-    copies = materialize(_copies(hits, shingles, shingle_words, min_similarity), "copies")
+    words = texts.select(*TEXT, _words())
+    hits = _shingle_hits(words, wordings, _shingle_index(shingles, min_similarity), shingle_words, max_index_rows)
+    candidates = hits.where(F.col("wording").isNotNull()).select(*TEXT, "wording")
+    if radius is not None:
+        candidates = candidates.union(_item_hits(words, wordings, radius, max_index_rows))
+    copies = materialize(_copies(candidates, hits, shingles, shingle_words, min_similarity), "copies")
     if radius is None:
         measured = copies.withColumn("distance", F.lit(None).cast("int"))
     else:
@@ -78,7 +92,7 @@ def find_leaks(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` with these settings finds no item."""
-    return without_documents(docs, find_leaks(docs, benchmark, **settings | {"radius": None}))
+    return without_documents(docs, find_leaks(docs, benchmark, **settings))
 
 
 def _words() -> Column:
@@ -88,10 +102,10 @@ def _words() -> Column:
 
 
 def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Each row once per `shingle` of its `words`, with its `start` and without the words."""
+    """Each row once per `shingle` of its `words`, with its `start`."""
     starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))))
     shingle = F.xxhash64(*(F.get("words", F.col("start") + offset) for offset in range(width)))
-    return starts.where(F.col("start") + width <= F.size("words")).withColumn("shingle", shingle).drop("words")
+    return starts.where(F.col("start") + width <= F.size("words")).withColumn("shingle", shingle)
 
 
 def _weighted_shingles(wordings: DataFrame, shingle_words: int) -> DataFrame:
@@ -108,6 +122,56 @@ def _shingle_index(shingles: DataFrame, min_similarity: float) -> DataFrame:
     return shingles.select("shingle", anchored.alias("wording")).distinct()
 
 
+def _with_own_size(wordings: DataFrame) -> DataFrame:
+    return wordings.withColumn("own_size", window_size(F.greatest(F.size("words") - WINDOW_SLACK, F.lit(MIN_WINDOW))))
+
+
+def _own_sizes(sized: DataFrame) -> list[int]:
+    return sized.agg(F.collect_set("own_size")).first()[0] or [MIN_WINDOW]
+
+
+def _distance() -> Column:
+    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+
+
+def _entries(item_windows: DataFrame, radius: int, *keep: str) -> DataFrame:
+    """Each `item_fingerprint` under every `key` by which one within `radius` may come looking for it."""
+    key = F.explode(block_keys(radius, with_neighbours=radius > 1)).alias("key")
+    return item_windows.select(*keep, F.col("fingerprint").alias("item_fingerprint"), key)
+
+
+def _near(text_windows: DataFrame, entries: DataFrame, radius: int) -> DataFrame:
+    """Each window with the entries within `radius`, once for every Hamming block that they share."""
+    probes = text_windows.withColumn("key", F.explode(block_keys(radius)))
+    return probes.join(entries, "key").where(_distance() <= radius)
+
+
+def _shingle_hits(words: DataFrame, wordings: DataFrame, index: DataFrame, width: int, max_rows: int) -> DataFrame:
+    """The texts' short windows that are near an item's and prove to be its `shingle`, with any `wording` anchored."""
+    text_windows, item_windows = (with_fingerprint(_shingles(rows, width), width) for rows in (words, wordings))
+    indexed = item_windows.select("shingle", "size", "fingerprint").distinct().join(index, "shingle")
+    entries = _entries(indexed.withColumnRenamed("shingle", "item_shingle"), SHINGLE_RADIUS, "wording", "item_shingle")
+
+    def look_up(index_part: DataFrame) -> DataFrame:
+        equal = _near(text_windows, index_part, SHINGLE_RADIUS).where("shingle = item_shingle")
+        return equal.select(*TEXT, "shingle", "start", "wording").distinct()
+
+    return _in_parts(entries, look_up, max_rows)
+
+
+def _item_hits(words: DataFrame, wordings: DataFrame, radius: int, max_rows: int) -> DataFrame:
+    """Each text and `wording` that have windows of nearly the item's size within `radius` of each other."""
+    sized = _with_own_size(wordings)
+    sizes = _own_sizes(sized)
+    text_windows = window_fingerprints(words, sizes, STRIDE)
+    entries = _entries(window_fingerprints(sized, sizes, 1).where("size = own_size"), radius, "wording")
+
+    def look_up(index_part: DataFrame) -> DataFrame:
+        return _near(text_windows, index_part, radius).select(*TEXT, "wording").distinct()
+
+    return _in_parts(entries, look_up, max_rows)
+
+
 def _in_parts(entries: DataFrame, look_up: Callable[[DataFrame], DataFrame], max_index_rows: int) -> DataFrame:
     """All that `look_up` finds in the index of `entries`, given one broadcast part of it at a time."""
     with temporary(entries, "benchmark-index") as index:
@@ -118,12 +182,14 @@ def _in_parts(entries: DataFrame, look_up: Callable[[DataFrame], DataFrame], max
     return reduce(DataFrame.union, found)
 
 
-def _copies(hits: DataFrame, shingles: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
-    """Each text and `wording` whose `similarity` suffices, with `word_start` and `word_end`."""
+def _copies(
+    candidates: DataFrame, hits: DataFrame, shingles: DataFrame, shingle_words: int, min_similarity: float
+) -> DataFrame:
+    """The candidates whose `similarity` suffices, with `word_start` and `word_end`."""
     weights = shingles.groupBy("wording").agg(_sorted_list("shingle", "weight").alias("weighted"))
     weights = weights.withColumn("total", _weight(F.col("weighted")))
-    candidates = hits.where(F.col("wording").isNotNull()).select(*TEXT, "wording").distinct()
-    wanted = candidates.join(lookup(weights), "wording").select(*TEXT, "wording", "total", F.inline("weighted"))
+    sharing = candidates.join(hits, TEXT, "left_semi").distinct()
+    wanted = sharing.join(lookup(weights), "wording").select(*TEXT, "wording", "total", F.inline("weighted"))
     places = hits.groupBy(*TEXT, "shingle").agg(F.sort_array(F.collect_set("start")).alias("starts"))
     by_pair = wanted.join(places, [*TEXT, "shingle"]).groupBy(*TEXT, "wording", "total")
     compared = by_pair.agg(_sorted_list("shingle", "weight", "starts").alias("held"))
@@ -155,9 +221,8 @@ def _shortest_cover(places: Column) -> Column:
 
 def _distances(copies: DataFrame, texts: DataFrame, wordings: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
     """The least `distance`, if within `radius`, of the windows that overlap each copy from those of its item."""
-    sized = wordings.withColumn("own_size", window_size(F.greatest(F.size("words") - WINDOW_SLACK, F.lit(MIN_WINDOW))))
-    sized = materialize(sized.join(copies.select("wording").distinct(), "wording"), "copied-items")
-    sizes = sized.agg(F.collect_set("own_size")).first()[0] or [MIN_WINDOW]
+    sized = materialize(_with_own_size(wordings).join(copies.select("wording").distinct(), "wording"), "copied-items")
+    sizes = _own_sizes(sized)
 
     def keyed(rows: DataFrame, with_neighbours: bool) -> DataFrame:
         windows = window_fingerprints(rows, sizes, 1).where("size = own_size")
@@ -175,10 +240,9 @@ def _distances(copies: DataFrame, texts: DataFrame, wordings: DataFrame, radius:
     passages = materialize(holding.select(*TEXT, "wording", "own_size", passage.alias("words")), "passages")
     probes = keyed(passages, with_neighbours=False)
     entries = keyed(sized, with_neighbours=True).select("key", F.col("fingerprint").alias("item_fingerprint"))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
 
     def look_up(index_part: DataFrame) -> DataFrame:
-        return nearest(probes.join(index_part, "key").withColumn("distance", distance))
+        return nearest(probes.join(index_part, "key").withColumn("distance", _distance()))
 
     return nearest(_in_parts(entries, look_up, max_index_rows))
 

@@ -54,6 +54,19 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) ->
     return sized.where(F.col("start") + F.col("size") <= F.size("words"))
 
 
+def with_fingerprint(windows: DataFrame, size: int) -> DataFrame:
+    """Add `size` and the `fingerprint` of that many `words` from `start` on. The size may be any; ties give 0."""
+    counts, addends = [], [F.expr(f"coalesce(get(words, start + {offset}), 0L)") for offset in range(size)]
+    rows = windows
+    while addends:
+        sums = {f"sum_{len(counts)}_{index}": bits for index, bits in enumerate(_add(addends))}
+        rows = rows.withColumns(sums)
+        count, *addends = map(F.col, sums)
+        counts.append(count)
+    fingerprint = _at_least(counts, size // 2 + 1)
+    return rows.select(*windows.columns, F.lit(size).alias("size"), fingerprint.alias("fingerprint"))
+
+
 def block_keys(radius: int, with_neighbours: bool = False) -> Column:
     """An array of join keys made of a window's `size`, a block's number and the `fingerprint`'s bits in it.
 

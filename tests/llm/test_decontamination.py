@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuecast.llm.decontamination.leaks import drop_contaminated, find_leaks
-from queuecast.llm.decontamination.windows import WINDOW_SIZES, block_keys, window_fingerprints
+from queuecast.llm.decontamination.windows import WINDOW_SIZES, block_keys, window_fingerprints, with_fingerprint
 from queuecast.storage.scratch import materialize
 from tests.helpers import physical_plan, values
 from tests.llm.corpus import prose, table
@@ -159,3 +159,26 @@ def test_empty_tables_give_no_leaks(spark):
     rows = [(1, prose(1, 6))]
     assert find_leaks(table(spark, rows), table(spark, [], ITEMS)).collect() == []
     assert find_leaks(table(spark, []), table(spark, rows, ITEMS)).collect() == []
+
+
+@pytest.mark.parametrize("size", [4, 5, 13])
+def test_short_fingerprints_are_the_majority_of_each_bit(spark, size):
+    hashes = np.random.default_rng(size).integers(-(2**63), 2**63, 20)
+    windows = with_fingerprint(table(spark, [(hashes.tolist(), 2)], "words array<long>, start int"), size)
+    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+    assert values(windows, "fingerprint") == np.packbits(bits[2 : 2 + size].mean(axis=0) > 0.5).view(np.int64).tolist()
+
+
+def test_documents_are_dropped_only_if_hamming_blocks_make_them_candidates(spark, monkeypatch):
+    radii = []
+
+    def keys_that_never_meet(radius, with_neighbours=False):
+        radii.append(radius)
+        return F.array(F.lit(len(radii)))
+
+    rows = [(1, prose("item", 12))]
+    docs, benchmark = table(spark, rows), table(spark, rows, ITEMS)
+    assert values(drop_contaminated(docs, benchmark), "doc_id") == []
+    monkeypatch.setattr("queuecast.llm.decontamination.leaks.block_keys", keys_that_never_meet)
+    assert values(drop_contaminated(docs, benchmark, radius=7), "doc_id") == [1]
+    assert 7 in radii
