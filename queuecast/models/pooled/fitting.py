@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from queuecast.models.ensemble import Model, stored_trees
 from queuecast.models.pooled.binning import binned_rows, period_edges
 from queuecast.models.pooled.growth import Block, Booster, Request, TreeRows
-from queuecast.models.scoring import row_lists
 from queuecast.models.settings import SEED, Settings
 from queuecast.models.trees import Splits
 from queuecast.operators.splits import Period
@@ -34,6 +33,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 # A pass applies the trees grown since the residuals were last stored, which is done after this many passes.
 PASSES_PER_TABLE = 40
 MIN_ROWS_PER_TASK = 10_000
+# A task works on this many batches of rows at a time, which outweighs the cost of setting up their histograms.
+BATCHES_PER_BLOCK = 8
 HISTOGRAM_KEY = ["period", "candidate", "node", "feature", "bin"]
 
 
@@ -150,8 +151,8 @@ def _deal_out_fits(training: TrainingSet, boosters: list[list[Booster]]) -> None
 
 
 def _grow_by_passes(training: TrainingSet, boosters: list[list[Booster]]) -> None:
-    residual = F.col("label") - F.get(F.lit(training.starts), F.col("period").cast("int"))
-    rows = training.rows.withColumn("residuals", F.array_repeat(residual, len(boosters[0]))).drop("label")
+    schema = ", ".join(["period long", *(f"`{name}` binary" for name in [*training.features, "residuals"])])
+    rows = training.rows.mapInArrow(partial(_pack, training.features, training.starts, len(boosters[0])), schema)
     growing = {(period, number): each for period, own in enumerate(boosters) for number, each in enumerate(own)}
     layout, tasks = (training.features, training.bins), math.ceil(training.size / MIN_ROWS_PER_TASK)
 
@@ -196,7 +197,7 @@ def _task_histograms(
     features: list[str], bins: int, progress: dict[tuple[int, int], Progress], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     totals = {}
-    for period, block, rows in (part for batch in batches for part in _blocks(batch, features, bins)):
+    for period, block, rows in _unpack(batches, features, bins):
         for candidate, residual in enumerate(_residuals(period, block, rows, progress)):
             if (period, candidate) in progress:
                 trees, _, request = progress[period, candidate]
@@ -211,8 +212,9 @@ def _task_histograms(
 def _update_residuals(
     features: list[str], bins: int, progress: dict[tuple[int, int], Progress], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for period, block, rows in (part for batch in batches for part in _blocks(batch, features, bins)):
-        updated = row_lists(_residuals(period, block, rows, progress).T)
+    for period, block, rows in _unpack(batches, features, bins):
+        ends = pc.binary_length(rows[features[0]]).to_numpy().cumsum()[:-1]
+        updated = pa.array([own.tobytes() for own in np.split(_residuals(period, block, rows, progress).T, ends)])
         yield rows.drop_columns("residuals").append_column("residuals", updated)
 
 
@@ -220,7 +222,7 @@ def _residuals(
     period: int, block: Block, rows: pa.RecordBatch, progress: dict[tuple[int, int], Progress]
 ) -> np.ndarray:
     """The residuals after all finished trees, shaped (candidates, rows)."""
-    residuals = rows["residuals"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
+    residuals = _joined(rows["residuals"]).view(np.float64).reshape(block.codes.shape[1], -1).T.copy()
     for candidate, residual in enumerate(residuals):
         if (period, candidate) in progress:
             trees, values, _ = progress[period, candidate]
@@ -229,8 +231,38 @@ def _residuals(
     return residuals
 
 
-def _blocks(rows: pa.RecordBatch | pa.Table, features: list[str], bins: int) -> Iterator[tuple]:
+def _pack(
+    features: list[str], starts: list[float], candidates: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row per batch and period, with each feature's bins and the first `residuals` as bytes.
+
+    Spark hands rows to Python value by value, which for single examples costs far more than a pass itself.
+    """
+    for period, rows in (part for batch in batches for part in _by_period(batch)):
+        residuals = np.repeat(rows["label"].to_numpy() - starts[period], candidates)
+        columns = {**{name: rows[name].to_numpy().astype(np.uint8) for name in features}, "residuals": residuals}
+        yield pa.record_batch({"period": [period], **{name: [own.tobytes()] for name, own in columns.items()}})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], features: list[str], bins: int) -> Iterator[tuple]:
+    """A few packed rows of one period at a time: that period, the block of their bins, and the rows."""
+    for period, packed in (part for batch in batches for part in _by_period(batch)):
+        for first in range(0, len(packed), BATCHES_PER_BLOCK):
+            rows = packed.slice(first, BATCHES_PER_BLOCK)
+            yield period, Block(np.array([_joined(rows[name]) for name in features]), bins), rows
+
+
+def _joined(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), np.uint8)
+
+
+def _blocks(rows: pa.Table, features: list[str], bins: int) -> Iterator[tuple]:
     """Each period among `rows`, in order, with the block of its bins and its rows."""
-    for period in np.unique(rows["period"]).tolist():
-        own = rows.filter(pc.equal(rows["period"], period))
+    for period, own in _by_period(rows):
         yield period, Block(np.array([own[name].to_numpy() for name in features], np.uint8), bins), own
+
+
+def _by_period(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
+    periods = np.unique(rows["period"]).tolist()
+    for period in periods:
+        yield period, rows.filter(pc.equal(rows["period"], period)) if len(periods) > 1 else rows

@@ -212,6 +212,21 @@ def test_passes_over_any_partitioning_give_the_very_same_models(spark, wide_trai
         assert [fit.model for fit in fits] == [fit.model for fit in broadcast_fits]
 
 
+def test_a_pass_reads_the_examples_in_whole_batches(spark, examples, split, monkeypatch):
+    summed, rows_read, settings = fitting._summed_histograms, [], SMALL._replace(max_depth=2, n_estimators=2)
+
+    def count_and_sum(rows, *arguments):
+        rows_read.append(rows.count())
+        return summed(rows, *arguments)
+
+    monkeypatch.setattr(fitting, "_summed_histograms", count_and_sum)
+    monkeypatch.setattr(fitting, "PASSES_PER_TABLE", 2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        by_passes = fit_penalised(examples.coalesce(1), FEATURES, split.train, settings, max_broadcast_rows=0)
+    assert 1 < max(rows_read) < split.train.rows / 20
+    assert by_passes.model == fit_penalised(examples, FEATURES, split.train, settings).model
+
+
 def test_pooled_model_ignores_row_order_and_later_rows(examples, split, fit):
     later = split.test.holds()
     altered = examples.withColumns({name: F.when(later, 99).otherwise(F.col(name)) for name in ("label", "size")})
