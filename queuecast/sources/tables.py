@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from queuecast.operators.partitions import task_count
 from queuecast.sources.literals import no_rows
 from queuecast.storage import files
 
@@ -39,6 +40,7 @@ INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 ACCEPTED_TYPES = {"int": INTEGERS, "bigint": INTEGERS, "timestamp_ntz": {"timestamp_ntz", "timestamp"}}
 # What tells a file from an earlier one of the same name.
 FILE_VERSION = ["path", "length", "modified"]
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 class SchemaError(ValueError):
@@ -65,7 +67,7 @@ def check_schema(rows: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `{data_dir}/{name}.parquet`, a file or a folder, and check its schema."""
-    return check_schema(spark.read.parquet(table_path(data_dir, name)), name)
+    return _read_parquet(spark, name, [table_path(data_dir, name)])
 
 
 def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,7 +83,7 @@ def read_table_files(data_dir: str, name: str, listing: DataFrame) -> DataFrame:
         return no_rows(spark, SCHEMAS[name])
     system, location = files.locate(spark, table_path(data_dir, name))
     options = {"basePath": table_path(data_dir, name)} if system.getFileStatus(location).isDirectory() else {}
-    return check_schema(spark.read.options(**options).parquet(*paths), name)
+    return _read_parquet(spark, name, paths, **options)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -91,3 +93,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # A file stream takes a folder or a pattern. As a pattern, the path can also be a single file.
     pattern = table_path(data_dir, "{" + name + "}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
+def _read_parquet(spark: SparkSession, name: str, paths: list[str], **options: str) -> DataFrame:
+    """Read in splits that don't grow with the table. One of Spark's usual size holds some twenty million reports.
+
+    A scan is split by the settings of the session that opened it. So a large table is opened by a session of its
+    own and handed back through a union, which leaves the caller's settings as they are.
+    """
+    rows = check_schema(spark.read.options(**options).parquet(*paths), name)
+    splits = task_count(spark, files.input_bytes(rows))
+    if splits <= spark.sparkContext.defaultParallelism:
+        return rows
+    reader = spark.newSession()
+    inherited = reader.conf.getAll
+    for setting, value in {MIN_SPLITS_SETTING: str(splits), **spark.conf.getAll}.items():
+        if inherited.get(setting) != value:
+            reader.conf.set(setting, value)
+    return rows.limit(0).union(check_schema(reader.read.options(**options).parquet(*paths), name))
