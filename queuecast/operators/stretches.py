@@ -19,17 +19,18 @@ STRETCH_DAYS = 64
 MARKET_RUN = ["queue_id", "market_id", "stretch_start", "has_reservations"]
 
 
-def beside_markets(calls: DataFrame, reservations: DataFrame, look_back: int) -> DataFrame:
+def beside_markets(calls: DataFrame, reservations: DataFrame, look_back: int, days_back: int = 0) -> DataFrame:
     """One row per `queue_id`, `market_id` and `stretch_start` with calls, partitioned by queue.
 
-    Both inputs have one row per series and `date`. `own` holds the queue's other columns as arrays. `market`,
-    which is null without any reservations in the stretch, holds those and the `look_back` rows before them.
+    Both inputs have one row per series and `date`. `own` holds the queue's other columns as arrays. `market`
+    holds the reservations of the stretch and the `look_back` rows before it. It is null if there are none in
+    the stretch or in the `days_back` days before.
     """
     key, own = ["market_id", "date"], [name for name in calls.columns if name not in ("queue_id", "market_id")]
     days = calls.select("queue_id", "market_id", _start(F.col("date")).alias("date"), F.struct(*own).alias("day"))
     queues = spread_by_size(days, key).groupBy("queue_id", *key).agg(F.collect_list("day").alias("days"))
     queues = queues.select(*key, "queue_id", _as_arrays(own).alias("own"))
-    joined = queues.join(_market_stretches(reservations, look_back), key, "left")
+    joined = queues.join(_market_stretches(reservations, look_back, days_back), key, "left")
     return spread_by_size(joined.withColumnRenamed("date", "stretch_start"), ["queue_id"])
 
 
@@ -57,17 +58,24 @@ def place_of(date: Column, side: str) -> Column:
     return (F.array_position(F.col(side)["date"], date) - 1).cast("int")
 
 
-def _market_stretches(reservations: DataFrame, look_back: int) -> DataFrame:
+def _market_stretches(reservations: DataFrame, look_back: int, days_back: int) -> DataFrame:
     """The `market` of each stretch, whose start is its `date`. The calendar bounds the row it is cut from."""
     names = ["date", *(name for name in reservations.columns if name not in ("market_id", "date"))]
-    first = F.greatest(F.array_position("starts", F.col("date")) - look_back, F.lit(1)).cast("int")
-    last = F.size("starts") + 1 - F.array_position(F.reverse("starts"), F.col("date")).cast("int")
+    history = reservations.groupBy("market_id").agg(F.sort_array(F.collect_list(F.struct(*names))).alias("days"))
+
+    def starts_after(days: int) -> Column:
+        return F.transform("dates", lambda date: _start(F.date_add(date, days)))
+
+    def rows_before(end: Column) -> Column:
+        return F.size(F.filter("dates", lambda date: date < end))
+
+    reached = F.array_distinct(F.concat(*map(starts_after, [*range(0, days_back, STRETCH_DAYS), days_back])))
+    skipped = F.greatest(rows_before(F.col("date")) - look_back, F.lit(0))
     return (
-        reservations.groupBy("market_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*names))).alias("days"))
-        .withColumn("starts", F.transform("days.date", _start))
-        .withColumn("date", F.explode(F.array_distinct("starts")))
-        .withColumn("days", F.slice("days", first, last - first + 1))
+        history.withColumn("dates", F.col("days.date"))
+        .withColumn("date", F.explode(reached))
+        .withColumns({"skipped": skipped, "end": rows_before(F.date_add("date", STRETCH_DAYS))})
+        .withColumn("days", F.slice("days", F.col("skipped") + 1, F.col("end") - F.col("skipped")))
         .select("market_id", "date", _as_arrays(names).alias("market"))
     )
 

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuecast.functions.numeric import correlation
-from queuecast.operators.features import MARKET, QUEUE, WEEK_AHEAD
+from queuecast.operators.features import QUEUE, WEEK_AHEAD
+from queuecast.operators.partitions import spread_by_size
 from queuecast.operators.splits import Calendar, in_split
+from queuecast.operators.stretches import beside_markets, place_of
 from queuecast.operators.windows import by_day
 from queuecast.plans.features.splits import feed_examples, queue_examples
 from queuecast.sources.feeds import CALLS, RESERVATIONS
@@ -75,26 +77,20 @@ def feature_bin_edges(spark: SparkSession, data_dir: str, *, bins: int = 256) ->
 def lag_correlations(spark: SparkSession, data_dir: str, *, max_lag: int = 21) -> DataFrame:
     """Correlate each queue's calls with its own past and its market's earlier reservations, to choose lags.
 
-    Lags are calendar days. Each day travels with its recent past as one array, and the pairs are only
-    unfolded inside the task that aggregates their queue, so they are never shuffled.
+    Lags are calendar days. The pairs are only unfolded inside the task that aggregates their queue, so
+    neither they nor any day's recent past are ever shuffled.
     """
     calls = materialize(CALLS.load(spark, data_dir).select(*CALLS.key, "market_id", "calls"), "calls")
-    days_with_calls = calls.select(*RESERVATIONS.key).dropna().distinct()
-    market_pasts = (
-        RESERVATIONS.load(spark, data_dir)
-        .join(days_with_calls, RESERVATIONS.key, "full")
-        .select(*RESERVATIONS.key, _recent_past(MARKET, "total_reservations", max_lag).alias("market_past"))
-    )
-    sources = {"calls": "queue_past", "total_reservations": "market_past"}
-    measured = (
-        calls.where(F.col("calls").isNotNull())
-        .join(market_pasts, RESERVATIONS.key, "left")
-        .withColumn("queue_past", _recent_past(QUEUE, "calls", max_lag))
-        .select(*CALLS.key, "calls", F.posexplode(F.array(*sources.values())).alias("source_no", "past"))
-        .select(*CALLS.key, "calls", "source_no", F.inline("past"))
-        .groupBy("queue_id", "source_no", F.datediff("date", "earlier_date").alias("lag_days"))
+    counted = calls.where(F.col("calls").isNotNull())
+    totals = RESERVATIONS.load(spark, data_dir).select(*RESERVATIONS.key, "total_reservations")
+    sources = {"calls": _own_pairs(counted, max_lag), "total_reservations": _market_pairs(counted, totals, max_lag)}
+    by_source = (
+        pairs.groupBy("queue_id", "lag_days")
         .agg(F.count("*").alias("n"), correlation(F.col("calls"), F.col("earlier_value")).alias("correlation"))
+        .withColumn("source_no", F.lit(source_no))
+        for source_no, pairs in enumerate(sources.values())
     )
+    measured = DataFrame.union(*by_source)
     wanted = (
         calls.select("queue_id")
         .distinct()
@@ -116,6 +112,25 @@ def _with_feature_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("index", F.get(F.lit(FEATURES), "index")).withColumnRenamed("index", "feature")
 
 
+def _own_pairs(calls: DataFrame, max_lag: int) -> DataFrame:
+    """Each day's `calls` with the `earlier_value` that its queue had `lag_days` before."""
+    days = spread_by_size(calls, QUEUE).withColumn("past", _recent_past(QUEUE, "calls", max_lag))
+    return days.select(*CALLS.key, "calls", F.inline("past")).withColumn("lag_days", F.datediff("date", "earlier_date"))
+
+
+def _market_pairs(calls: DataFrame, totals: DataFrame, max_lag: int) -> DataFrame:
+    """Each day's `calls` with the `earlier_value` of reservations that its market had `lag_days` before."""
+    earlier = F.get("market.total_reservations", place_of(F.date_sub("date", "lag_days"), "market"))
+    return (
+        beside_markets(calls, totals, max_lag, days_back=max_lag)
+        .where(F.col("market").isNotNull())
+        .select("queue_id", "own", "market", F.posexplode("own.date").alias("place", "date"))
+        .withColumn("lag_days", F.explode(F.lit(list(range(1, max_lag + 1)))))
+        .select("queue_id", "lag_days", F.get("own.calls", "place").alias("calls"), earlier.alias("earlier_value"))
+        .where(F.col("earlier_value").isNotNull())
+    )
+
+
 def _recent_past(keys: list[str], value: str, days: int) -> Column:
     """The dates and values that a series has in the `days` calendar days before the current one."""
     day = F.struct(F.col("date").alias("earlier_date"), F.col(value).alias("earlier_value"))
