@@ -9,7 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.sources.tables import stream_table
+from queuecast.operators.partitions import small_tasks
+from queuecast.session import default_settings
+from queuecast.sources.tables import stream_table, table_path
+from queuecast.storage.files import stored_bytes
 from queuecast.storage.scratch import cached
 from queuecast.storage.store import Store
 
@@ -37,9 +40,12 @@ class StreamJob:
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None, name: str, pace: Pace):
         self.spark, self.data_dir, self.pace = spark, data_dir, pace
         self.store = Store(spark, f"{Store(spark, store_dir).folder}/streams/{name}")
+        self.source_bytes = 0
 
     def source(self, table: str) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, table, self.pace.files_per_batch)
+        stream = stream_table(self.spark, self.data_dir, table, self.pace.files_per_batch)
+        self.source_bytes += stored_bytes(self.spark, table_path(self.data_dir, table))
+        return stream
 
     def follow(self, tables: list[str], apply: Callable[..., None]) -> None:
         """Call `apply(batch_id, *rows)` with what has newly arrived in each of the input tables."""
@@ -53,7 +59,10 @@ class StreamJob:
         self.run(stream, split)
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Pass each micro-batch of new or updated rows to `apply`, from where the checkpoint left off."""
+        """Pass each micro-batch of new or updated rows to `apply`, from where the checkpoint left off.
+
+        A stream that catches up can get all of its sources in one micro-batch, so tasks are sized for that.
+        """
 
         def apply_and_expire(batch: DataFrame, batch_id: int) -> None:
             apply(batch, batch_id)
@@ -62,14 +71,10 @@ class StreamJob:
 
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_expire).trigger(**trigger)
-        chosen = self.spark.conf.get(STATE_STORE_SETTING, None)
-        self.spark.conf.set(STATE_STORE_SETTING, chosen or ROCKSDB)
-        try:
-            query = writer.start(checkpointLocation=f"{self.store.folder}/checkpoint")
-        finally:
-            if not chosen:
-                self.spark.conf.unset(STATE_STORE_SETTING)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with small_tasks(self.spark, self.source_bytes):
+            with default_settings(self.spark, {STATE_STORE_SETTING: ROCKSDB}):
+                query = writer.start(checkpointLocation=f"{self.store.folder}/checkpoint")
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
