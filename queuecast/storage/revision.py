@@ -14,10 +14,11 @@ from queuecast.storage.table import Scope, Table
 
 
 class Revision(NamedTuple):
-    """The records that beat what is stored, the stored rows they displace, and the resulting table."""
+    """The records that beat what is stored, the stored rows they displace and leave, and the resulting table."""
 
     changes: DataFrame
     displaced: DataFrame
+    kept: DataFrame
     result: DataFrame
 
 
@@ -33,8 +34,8 @@ def revise(
     """
     stored = _stored(table, records, within)
     with cached(_newer(records, stored, table.key, version)) as changes:
-        result = stored.join(changes, table.key, "left_anti").unionByName(changes)
-        yield Revision(changes, stored.join(changes, table.key, "left_semi"), result)
+        displaced, kept = (stored.join(changes, table.key, how) for how in ("left_semi", "left_anti"))
+        yield Revision(changes, displaced, kept, kept.unionByName(changes))
         table.merge(changes)
 
 

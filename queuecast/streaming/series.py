@@ -99,8 +99,8 @@ def stream_covariate_join(
                 revise(stored_calls, call_days, in_weeks) as calls,
                 revise(stored_reservations, reservation_days, in_weeks) as reservations,
             ):
-                rebooked = calls.result.join(reservations.changes, RESERVATIONS.key, "left_semi")
-                stale = calls.changes.unionByName(rebooked).distinct()
+                rebooked = calls.kept.join(reservations.changes, RESERVATIONS.key, "left_semi")
+                stale = calls.changes.unionByName(rebooked)
                 fresh = stale.join(reservations.result, RESERVATIONS.key)
                 joined.rewrite(
                     fresh.select(*CALLS.key, "market_id", "calls", *RESERVATIONS.values),
