@@ -88,6 +88,17 @@ def with_folds(examples: DataFrame, folds: Folds) -> DataFrame:
     )
 
 
+def on_training_dates(examples: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
+    """The rows that `Calendar.holdout` trains on, as a lazy plan.
+
+    Spark finds the dates and the rows from the same shuffle files, so wide examples need not be stored in between.
+    """
+    calendar = examples.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
+    length = F.floor(F.size("dates") * share).cast("int")
+    dates = calendar.select(F.explode(F.slice("dates", 1, length)).alias("date"))
+    return examples.join(F.broadcast(dates), "date").select(*examples.columns)
+
+
 class Period(NamedTuple):
     """Consecutive dates of a shared calendar, and how many rows fall on them."""
 

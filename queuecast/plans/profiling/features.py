@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from queuecast.functions.numeric import correlation
 from queuecast.operators.features import QUEUE, WEEK_AHEAD
 from queuecast.operators.partitions import spread_by_size
-from queuecast.operators.splits import Calendar, in_split
+from queuecast.operators.splits import in_split, on_training_dates
 from queuecast.operators.stretches import beside_markets, place_of
 from queuecast.operators.windows import by_day
 from queuecast.plans.features.splits import feed_examples, queue_examples
@@ -62,11 +62,9 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_bin_edges(spark: SparkSession, data_dir: str, *, bins: int = 256) -> DataFrame:
     """Estimate the edges of equally filled bins for each feature, over the training dates of all queues."""
-    examples = materialize(feed_examples(spark, data_dir), "examples")
-    split = Calendar.of(examples).holdout()
     levels = [edge_no / bins for edge_no in range(1, bins)]
     sketches = (
-        _by_feature(examples.where(split.train.holds() if split else F.lit(False)))
+        _by_feature(on_training_dates(feed_examples(spark, data_dir)))
         .groupBy("index")
         .agg(F.count("*").alias("n"), F.percentile_approx("value", levels, EDGE_ACCURACY).alias("edges"))
     )
