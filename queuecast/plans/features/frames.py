@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.numeric import count_true
 from queuecast.operators.features import QUEUE, Framing
+from queuecast.operators.partitions import spread_by_size
 from queuecast.operators.versions import newest_where
 from queuecast.operators.windows import by_row, days_earlier, frame_examples, history_columns, position
 from queuecast.sources.feeds import CALLS
@@ -28,7 +29,7 @@ def multi_horizon_frame(spark: SparkSession, data_dir: str, *, window: int = 7,
     target = F.struct(F.col("date").alias("target_date"), F.col("calls").alias("label"))
     targets = F.collect_list(target).over(by_row(QUEUE).rowsBetween(1, horizons))
     origins = (
-        CALLS.load(spark, data_dir)
+        spread_by_size(CALLS.load(spark, data_dir), QUEUE)
         .withColumns({**history, "targets": targets, "earlier_rows": position(QUEUE)})
         .where(F.col("earlier_rows") >= window - 1)
     )
