@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.functions.numeric import correlation
@@ -26,28 +28,40 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every feature between each queue's training and test rows.
 
     `outside_rows` counts test values beyond the training range, where trees can only repeat their last step.
+    Each queue is reduced to one row before the features are unfolded. The calendar bounds the test rows it keeps.
     """
-    queue, is_train, is_test = Window.partitionBy("queue_id"), in_split("train"), in_split("test")
-    examples = queue_examples(spark, data_dir).where(F.col("train_rows") > 0)
-    ranges = {
-        name: F.array(*(edge(F.when(is_train, F.col(feature))).over(queue).cast("double") for feature in FEATURES))
-        for name, edge in (("lows", F.min), ("highs", F.max))
-    }
-    value, low, high = F.col("value"), F.get("lows", "index"), F.get("highs", "index")
-    statistics = (
-        _by_feature(examples.withColumns(ranges), "queue_id", "split", *ranges)
-        .groupBy("queue_id", "index")
-        .agg(
-            F.count_if(is_train).alias("train_rows"),
-            F.count_if(is_test).alias("test_rows"),
-            F.avg(F.when(is_train, value)).alias("train_mean"),
-            F.min(low).alias("train_min"),
-            F.max(high).alias("train_max"),
-            F.avg(F.when(is_test, value)).alias("test_mean"),
-            F.count_if(~value.between(low - RANGE_TOLERANCE, high + RANGE_TOLERANCE)).alias("outside_rows"),
-        )
+    values, is_train = [F.col(feature).cast("double") for feature in FEATURES], F.col("is_train")
+
+    def per_feature(statistic: Callable[[Column], Column], counts: Column) -> Column:
+        return F.array(*(statistic(F.when(counts, value)) for value in values))
+
+    examples = queue_examples(spark, data_dir).where(F.col("train_rows") > 0).withColumn("is_train", in_split("train"))
+    queues = examples.groupBy("queue_id").agg(
+        F.count_if(is_train).alias("train_rows"),
+        F.count_if(~is_train).alias("test_rows"),
+        per_feature(F.avg, is_train).alias("train_means"),
+        per_feature(F.min, is_train).alias("lows"),
+        per_feature(F.max, is_train).alias("highs"),
+        per_feature(F.avg, ~is_train).alias("test_means"),
+        F.collect_list(F.when(~is_train, F.array(*values))).alias("tested"),
     )
-    return _with_feature_name(statistics)
+
+    def compare(feature: Column, index: Column) -> Column:
+        low, high = F.get("lows", index), F.get("highs", index)
+        bounds = low - RANGE_TOLERANCE, high + RANGE_TOLERANCE
+        outside = F.filter("tested", lambda example: ~F.get(example, index).between(*bounds))
+        return F.struct(
+            feature.alias("feature"),
+            "train_rows",
+            "test_rows",
+            F.get("train_means", index).alias("train_mean"),
+            low.alias("train_min"),
+            high.alias("train_max"),
+            F.get("test_means", index).alias("test_mean"),
+            F.size(outside).cast("bigint").alias("outside_rows"),
+        )
+
+    return queues.select("queue_id", F.inline(F.transform(F.lit(FEATURES), compare)))
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
