@@ -70,4 +70,4 @@ def point_in_time_frame(spark: SparkSession, data_dir: str, *, window: int = 7,
     revised = count_true(
         days_earlier(QUEUE, ~F.col(f"known_{age}").eqNullSafe(F.col("label")), offset + age) for age in ages
     )
-    return days.select(*CALLS.key, "label", *history, revised.alias("revised"))
+    return spread_by_size(days, QUEUE).select(*CALLS.key, "label", *history, revised.alias("revised"))
