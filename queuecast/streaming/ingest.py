@@ -51,9 +51,12 @@ def stream_calls_upsert(
     def apply(_batch_id: int, batch: DataFrame) -> None:
         with cached(with_date(batch)) as reports:
             job.store.table("quarantine", ["record_id"]).merge(undated(reports))
-            records = reports.where(F.col("date").isNotNull()).select(*CALLS.key, *CALLS.values, "record_id").distinct()
+            dated = reports.where(F.col("date").isNotNull()).select(*CALLS.key, *CALLS.values, "record_id")
+            # One shuffle by day serves both to drop the repeats and to count the versions.
+            records = dated.repartition(*CALLS.key).distinct()
             with revise(history, records, TouchedWeeks(reports).scope()) as known:
-                versions = known.result.join(known.changes, CALLS.key, "left_semi").groupBy(*CALLS.key)
+                earlier = known.kept.join(known.changes, CALLS.key, "left_semi")
+                versions = known.changes.unionByName(earlier).groupBy(*CALLS.key)
                 series.merge(versions.agg(*newest_values(CALLS.values), F.count("*").alias("versions")))
 
     job.follow([CALLS.table], apply)
