@@ -1,5 +1,7 @@
 """The trainers against slow, obvious versions of what they should compute."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -15,7 +17,7 @@ from queuecast.models.pooled.fitting import TrainingSet, fit_candidates, fit_pen
 from queuecast.models.pooled.growth import Block, Request, TreeRows
 from queuecast.models.scoring import predict, predict_by_series, predict_each
 from queuecast.models.settings import FULL_GRID, SEED, Settings, candidate_table
-from queuecast.models.trees import edge_levels, encode, leaf_values, sample_columns
+from queuecast.models.trees import Splits, boost, edge_levels, encode, leaf_values, sample_columns
 from queuecast.operators.features import WEEK_AHEAD
 from queuecast.operators.splits import Calendar, Folds
 from queuecast.sources.tables import SchemaError
@@ -106,6 +108,14 @@ def test_mllib_refuses_penalties_it_cannot_apply():
         gbt_pipeline(FEATURES, SMALL)
 
 
+def test_a_level_is_counted_in_one_go_and_without_the_rows_of_finished_leaves():
+    table, lineup = make_examples(series=1, days=200), [Settings(depth, n_estimators=1) for depth in (1, 3)]
+    codes, label = table[FEATURES].to_numpy(np.uint8).T, table["label"].to_numpy()
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        boost([codes] * 2, [label - label.mean()] * 2, lineup, Splits.none(1, 2, depth=3), [np.arange(len(FEATURES))])
+    assert [len(call.args[1]) for call in add.at.call_args_list] == [2 * codes.size, codes.size, codes.size]
+
+
 @pytest.mark.parametrize("trees_per_task", [4096, 5, 1])
 def test_per_series_models_equal_greedy_boosting(spark, trees_per_task):
     table = pd.concat([make_examples(series=2, days=150), make_examples(series=1, days=1).assign(series=2)])
