@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from queuecast.models import per_series
 from queuecast.models.ensemble import NODES
 from queuecast.models.explaining import explain_by_series
 from queuecast.models.mllib import gbt_pipeline
@@ -128,6 +129,26 @@ def test_per_series_models_equal_greedy_boosting(spark, trees_per_task):
     np.testing.assert_allclose(scored.toPandas()["prediction"], np.concatenate(expected))
 
 
+def test_series_are_boosted_side_by_side_into_the_models_they_get_alone(spark, monkeypatch):
+    series = F.col("series")
+    own = {"max_depth": 1 + series % 4, "n_estimators": 3 + series % 2, "reg_alpha": series}
+    settings = {name: F.lit(value) for name, value in SMALL._asdict().items()} | own
+    rows = spark.createDataFrame(make_examples(series=20, days=30)).withColumns(settings)
+    lineups = spark.sparkContext.accumulator(0)
+
+    def count_and_boost(*arguments):
+        lineups.add(1)
+        return boost(*arguments)
+
+    monkeypatch.setattr(per_series, "boost", count_and_boost)
+    monkeypatch.setattr(per_series, "spread_groups", lambda rows, _: rows.coalesce(1))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "45"}):
+        together = sorted(values(fit_each(rows, KEYS, FEATURES)))
+    assert lineups.value == 4
+    monkeypatch.setattr(per_series, "FITS_SIDE_BY_SIDE", 1)
+    assert together == sorted(values(fit_each(rows, KEYS, FEATURES)))
+
+
 def test_cross_validation_equals_a_separate_fit_per_candidate_and_fold(spark):
     table, folds = make_examples(series=1, days=240), Folds(count=2, size=30, gap=3)
     other = Settings(max_depth=1, learning_rate=0.1, n_estimators=5, colsample_bytree=0.4, reg_lambda=50, reg_alpha=500)
