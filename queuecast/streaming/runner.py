@@ -13,7 +13,6 @@ from queuecast.operators.partitions import small_tasks
 from queuecast.session import default_settings
 from queuecast.sources.tables import stream_table, table_path
 from queuecast.storage.files import stored_bytes
-from queuecast.storage.scratch import cached
 from queuecast.storage.store import Store
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -48,13 +47,15 @@ class StreamJob:
         return stream
 
     def follow(self, tables: list[str], apply: Callable[..., None]) -> None:
-        """Call `apply(batch_id, *rows)` with what has newly arrived in each of the input tables."""
+        """Call `apply(batch_id, *rows)` with what has newly arrived in each of the input tables.
+
+        Each use of the rows reads their files again. A cached copy would be over ten times as large.
+        """
         tagged = (self.source(table).select(F.struct("*").alias(table)) for table in tables)
         stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
         def split(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) as rows:
-                apply(batch_id, *(rows.where(F.col(table).isNotNull()).select(f"{table}.*") for table in tables))
+            apply(batch_id, *(batch.where(F.col(table).isNotNull()).select(f"{table}.*") for table in tables))
 
         self.run(stream, split)
 
