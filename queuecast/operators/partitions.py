@@ -72,9 +72,11 @@ def small_tasks(spark: SparkSession, stored_bytes: int) -> AbstractContextManage
 
     Such rows take ten times more room in a task than in a file or a shuffle. Sizes that the session has chosen stay.
     """
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_count(spark, stored_bytes))
+    tasks = task_count(spark, stored_bytes)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks)
     settings = {
         "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.files.minPartitionNum": str(tasks),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
     }
