@@ -55,12 +55,16 @@ def outgrows_shuffles(rows: DataFrame) -> bool:
     return input_bytes(rows) > STORED_BYTES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_crowded(scan: DataFrame, key: str) -> Column:
+def outgrows_task(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` call for more than one task."""
+    return input_bytes(rows) > STORED_BYTES_PER_TASK
+
+
+def is_crowded(scan: DataFrame, key: str, tasks: int) -> Column:
     """A condition that holds for each `key` with over twice a task's share of the rows, and for those hashed with it.
 
     The rows are counted now. That reads only this column, and collects one number per task.
     """
-    tasks = task_count(scan.sparkSession, input_bytes(scan))
     bucket = F.pmod(F.hash(key), F.lit(tasks))
     sizes = dict(scan.groupBy(bucket).count().collect())
     limit = 2 * sum(sizes.values()) / tasks

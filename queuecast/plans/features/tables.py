@@ -22,10 +22,10 @@ def feed_features(
 
     With `queues`, a table with a `queue_id`, no features are computed for the queues that it lacks.
     """
-    calls = CALLS.load(spark, data_dir)
+    calls = CALLS.load_histories(spark, data_dir)
     if queues is not None:
         calls = calls.join(queues.select("queue_id").distinct(), "queue_id", "left_semi")
-    return build_features(calls, RESERVATIONS.load(spark, data_dir), framing)
+    return build_features(calls, RESERVATIONS.load_histories(spark, data_dir), framing)
 
 
 def file_features(

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.functions.dates import parse_day
-from queuecast.operators.partitions import is_crowded, outgrows_shuffles, spread_by_size
+from queuecast.operators.partitions import is_crowded, outgrows_shuffles, outgrows_task, task_count
 from queuecast.operators.versions import newest
 from queuecast.sources.tables import read_table
+from queuecast.storage.files import input_bytes
 
 RESERVATION_COUNTS = ("reservations_2months_advance", "total_reservations")
 HOLIDAY_FLAGS = ("summer_break", "christmas_break", "special_day")
@@ -48,15 +49,32 @@ class Feed:
         table = read_table(spark, data_dir, self.table)
         return self.series(self._spread_by_day(table) if outgrows_shuffles(table) else with_date(table))
 
-    def _spread_by_day(self, table: DataFrame) -> DataFrame:
-        """The dated reports, partitioned by key, since an aggregate's own shuffle cannot be given a number of tasks.
+    def load_histories(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The rows of `load`, for jobs that go on series by series. Those of a large feed come as `histories`."""
+        table = read_table(spark, data_dir, self.table)
+        if outgrows_task(table):
+            return self.histories(table, task_count(spark, input_bytes(table)))
+        return self.series(with_date(table))
+
+    def histories(self, table: DataFrame, tasks: int) -> DataFrame:
+        """The series of some raw reports, each in one of `tasks` partitions and in date order.
 
-        Series with enough reports to overfill a task are reduced beforehand, where they are read.
+        They can be grouped by series where they lie, and in that order they take less room in a cache or a shuffle.
         """
-        crowded = is_crowded(table, self.series_id)
+        reports = self._thinned(table, tasks).repartition(tasks, self.series_id)
+        return self.series(reports).sortWithinPartitions(*self.key)
+
+    def _spread_by_day(self, table: DataFrame) -> DataFrame:
+        """The dated reports, partitioned by key, since an aggregate's own shuffle cannot be given a number of tasks."""
+        tasks = task_count(table.sparkSession, input_bytes(table))
+        return self._thinned(table, tasks).repartition(tasks, *self.key)
+
+    def _thinned(self, table: DataFrame, tasks: int) -> DataFrame:
+        """The dated reports. Series with enough of them to overfill one of `tasks` are reduced where they are read."""
+        crowded = is_crowded(table, self.series_id, tasks)
         reduced = self.series(with_date(table.where(crowded)))
         others = with_date(table.where(~crowded)).where(F.col("date").isNotNull()).select(*reduced.columns)
-        return spread_by_size(others.union(reduced), self.key)
+        return others.union(reduced)
 
 
 CALLS = Feed("calls", "call_days", "queue_id", ("market_id", "calls", "weekday"))
