@@ -23,13 +23,14 @@ def stream_weekly_totals(
 ) -> DataFrame:
     """Maintain weekly call totals per market, taking back counts that are later corrected.
 
-    A correction can move a day to another market, so the week it leaves is summed again too.
+    A correction can move a day to another market, so the week it leaves is summed again too. A micro-batch is
+    reduced in as many tasks as read it, whatever the session's settings, and a queue's weeks are summed in its task.
     """
     job = StreamJob(spark, data_dir, store_dir, "weekly_totals", pace)
     series, totals = job.store.table("calls", CALLS.key, by_month="date"), job.store.table("totals", MARKET_WEEK)
 
     def apply(_batch_id: int, batch: DataFrame) -> None:
-        with cached(CALLS.series(with_date(batch))) as days:
+        with cached(CALLS.histories(batch, max(1, batch.rdd.getNumPartitions()))) as days:
             weeks, week = TouchedWeeks(days), week_start("date").alias("week_start")
             with revise(series, days, weeks.scope()) as calls:
                 stale = calls.changes.unionByName(calls.displaced).select("market_id", week).distinct()
