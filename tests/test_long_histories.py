@@ -12,7 +12,7 @@ from queuecast.models import mllib
 from queuecast.models.pooled import fitting
 from queuecast.models.scoring import predict
 from queuecast.models.settings import Settings
-from queuecast.operators.splits import Calendar
+from queuecast.operators.splits import Calendar, Folds
 from queuecast.storage import scratch
 from tests.helpers import assert_same_rows
 from tests.test_models import FEATURES, SMALL, make_examples
@@ -56,3 +56,15 @@ def test_passes_write_nothing_and_leave_nothing_cached_however_they_are_summed(s
     with mock.patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as persist:
         assert fitting.fit_penalised(examples, FEATURES, train, SMALL, max_broadcast_rows=0).model == expected
     assert [call.args[0].is_cached for call in persist.call_args_list] == [False] * 9
+
+
+def test_the_folds_of_a_long_history_share_their_passes_and_not_their_rows(examples, monkeypatch):
+    periods = [split.train for split in Calendar.of(examples).folds(Folds(count=2, size=30)).values()]
+    settings, passes = PLAIN._replace(n_estimators=2), mock.Mock(wraps=fitting._summed_histograms)
+    monkeypatch.setattr(mllib, "MAX_UNPACKED_ROWS", 0)
+    monkeypatch.setattr(fitting, "_summed_histograms", passes)
+    models = mllib.fit_gbt_per_period(examples, FEATURES, periods, settings)
+    assert passes.call_count == settings.n_estimators * settings.max_depth
+    for period, model in zip(periods, models, strict=True):
+        alone = mllib.fit_gbt(examples.where(period.holds()), FEATURES, period, settings)
+        assert_same_rows(*(predict(examples, each, ["series", "date"]) for each in (model, alone)))
