@@ -18,7 +18,7 @@ from queuecast.models.pooled.fitting import TrainingSet, fit_candidates, fit_pen
 from queuecast.models.pooled.growth import Block, Request, TreeRows
 from queuecast.models.scoring import predict, predict_by_series, predict_each
 from queuecast.models.settings import FULL_GRID, SEED, Settings, candidate_table
-from queuecast.models.trees import Splits, boost, edge_levels, encode, leaf_values, sample_columns
+from queuecast.models.trees import Splits, _cells, boost, edge_levels, encode, leaf_values, sample_columns
 from queuecast.operators.features import WEEK_AHEAD
 from queuecast.operators.splits import Calendar, Folds
 from queuecast.sources.tables import SchemaError
@@ -117,6 +117,13 @@ def test_a_level_is_counted_in_one_go_and_without_the_rows_of_finished_leaves():
     assert [len(call.args[1]) for call in add.at.call_args_list] == [2 * codes.size, codes.size, codes.size]
 
 
+@pytest.mark.parametrize("features, bins, width", [(5, 7, 1), (32, 32, 2), (256, 1, 2), (300, 256, 4)])
+def test_histogram_cells_are_as_narrow_as_their_range_allows(features, bins, width):
+    cells = _cells(np.full((features, 2), bins - 1, np.uint8), bins)
+    assert cells.tolist() == [list(range((bins - 1) * features, bins * features))] * 2
+    assert cells.itemsize == width
+
+
 @pytest.mark.parametrize("trees_per_task", [4096, 5, 1])
 def test_per_series_models_equal_greedy_boosting(spark, trees_per_task):
     table = pd.concat([make_examples(series=2, days=150), make_examples(series=1, days=1).assign(series=2)])
