@@ -1,5 +1,6 @@
 """Boosting in passes over packed rows, held against MLlib and against fits in a single task."""
 
+import math
 from unittest import mock
 
 import numpy as np
@@ -10,11 +11,12 @@ from pyspark.ml.regression import GBTRegressor
 
 from queuecast.models import mllib
 from queuecast.models.pooled import fitting
+from queuecast.models.pooled.binning import period_edges
 from queuecast.models.scoring import predict
 from queuecast.models.settings import Settings
 from queuecast.operators.splits import Calendar, Folds
 from queuecast.storage import scratch
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, day, session_settings
 from tests.test_models import FEATURES, SMALL, make_examples
 
 PLAIN = Settings(max_depth=3, learning_rate=0.2, n_estimators=4)
@@ -68,3 +70,23 @@ def test_the_folds_of_a_long_history_share_their_passes_and_not_their_rows(examp
     for period, model in zip(periods, models, strict=True):
         alone = mllib.fit_gbt(examples.where(period.holds()), FEATURES, period, settings)
         assert_same_rows(*(predict(examples, each, ["series", "date"]) for each in (model, alone)))
+
+
+def test_only_the_first_root_counts_the_rows(examples, train, monkeypatch):
+    settings, passes = PLAIN._replace(max_depth=1, n_estimators=3), mock.Mock(wraps=fitting._summed_histograms)
+    monkeypatch.setattr(fitting, "_summed_histograms", passes)
+    fit = fitting.fit_penalised(examples.coalesce(1), FEATURES, train, settings, max_broadcast_rows=0)
+    assert [call.args[2][0, 0].request.knows_counts for call in passes.call_args_list] == [False, True, True]
+    assert fit.rows.sum(axis=1).tolist() == [train.rows] * 3
+
+
+def test_edges_are_quantiles_of_the_rounded_values_of_all_batches(spark):
+    def rounded(value: float) -> float:
+        fraction, exponent = math.frexp(value if math.isfinite(value) else 0)
+        return math.ldexp(math.floor(fraction * 2**12), exponent - 12)
+
+    amounts = [*np.random.default_rng(1).normal(0, 1e4, 60).tolist(), *[-0.0, math.nan, math.inf, -8.0, 1e300] * 8]
+    rows = spark.createDataFrame([(day(0), amount) for amount in amounts], "date date, x double").coalesce(1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        edges = period_edges(rows, ["x"], [Calendar.of(rows).whole()], bins=5)
+    assert edges[0, 0].tolist() == [sorted(map(rounded, amounts))[place] for place in (9, 34, 65, 90)]
