@@ -90,3 +90,20 @@ def test_edges_are_quantiles_of_the_rounded_values_of_all_batches(spark):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         edges = period_edges(rows, ["x"], [Calendar.of(rows).whole()], bins=5)
     assert edges[0, 0].tolist() == [sorted(map(rounded, amounts))[place] for place in (9, 34, 65, 90)]
+
+
+@pytest.mark.parametrize("count", [2, 3])
+def test_candidates_that_split_alike_are_counted_together(spark, examples, train, count, monkeypatch):
+    grid = [SMALL._replace(max_depth=2, n_estimators=2, reg_alpha=alpha) for alpha in range(count)]
+    training, histograms = fitting.TrainingSet(examples.coalesce(1), FEATURES, [train]), fitting._task_histograms
+    sent = spark.sparkContext.accumulator(0)
+
+    def count_and_send(*arguments):
+        for histogram in histograms(*arguments):
+            sent.add(1)
+            yield histogram
+
+    monkeypatch.setattr(fitting, "_task_histograms", count_and_send)
+    (together,), (alone,) = (fitting.fit_candidates(training, grid, max_broadcast_rows=n) for n in (0, train.rows))
+    assert [fit.model for fit in together] == [fit.model for fit in alone]
+    assert sent.value == 4
