@@ -103,6 +103,13 @@ def test_strict_scan_fails_on_a_broken_export(spark, tmp_path, text):
         scan_csv(spark, write_file(tmp_path / "calls.csv", text), CALL_UPLOADS).collect()
 
 
+def test_strict_scan_types_added_columns_by_all_their_values(spark, tmp_path):
+    text = f"date;calls;weekday;whole;real;huge;padded;empty\n1-1-2020;1;3;;1;1;1;\n2-1-2020;1;4;-7;2.0;{2**63}; 5;\n"
+    rows = scan_csv(spark, write_file(tmp_path / "calls.csv", text), CALL_UPLOADS, added_columns=True)
+    assert [kind for _, kind in rows.dtypes[-5:]] == ["bigint", "double", "double", "double", "double"]
+    assert [row[-5:] for row in values(rows)] == [(None, 1, 1, 1, None), (-7, 2, 2**63, 5, None)]
+
+
 def test_strict_scan_names_a_missing_column(spark, tmp_path):
     with pytest.raises(SchemaError, match="lacks the columns calls"):
         scan_csv(spark, write_file(tmp_path / "calls.csv", EXPORT.replace("calls", "count")), CALL_UPLOADS)
